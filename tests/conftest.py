@@ -63,9 +63,8 @@ def output_dir(tmp_path):
 
 @pytest.fixture(scope="session")
 def small_models(spark, odd_dir, tmp_path_factory):
-    """The folders of two quickly trained models, for tests of what is done with a model's answers."""
-    folders = {kind: str(tmp_path_factory.mktemp(kind)) for kind in ("match", "season")}
-    boosting = Boosting(trees=3, depth=4)
-    match_model_train(spark, odd_dir, model_dir=folders["match"], boosting=boosting)
-    season_model_train(spark, odd_dir, model_dir=folders["season"], boosting=boosting)
-    return folders
+    """A folder with both kinds of model, quickly trained, for tests of what is done with a model's answers."""
+    folder = str(tmp_path_factory.mktemp("models"))
+    for train in (match_model_train, season_model_train):
+        train(spark, odd_dir, folder, Boosting(trees=3, depth=4))
+    return folder

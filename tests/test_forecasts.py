@@ -10,8 +10,9 @@ import pytest
 from tests.support.tables import assert_same, by, only, rows, run_sql, write_tables
 from touchline.functions.features import MATCH_FEATURES
 from touchline.functions.football import PROBABILITIES
-from touchline.models.boosting import Boosting, ModelNotFound
+from touchline.models.boosting import Boosting
 from touchline.models.match import MatchModel
+from touchline.models.versions import ModelFolder, ModelNotFound
 from touchline.plans.forecasts import reports, scoring, training
 from touchline.plans.training.extracts import team_season_extract
 from touchline.plans.training.features import match_stratified_split
@@ -152,24 +153,24 @@ def test_season_models_train_on_a_file_without_ids(spark, odd_dir, tmp_path):
     write_csv(data, str(tmp_path / "seasons"))
     scored = training.train_season_model(spark, str(tmp_path / "seasons"), str(tmp_path / "model"), QUICK)
     assert len(by("team_season_id", scored)) == data.count()
-    assert Warehouse(spark, str(tmp_path / "model"))["held_out_quality"].count() == 2
+    assert reports.season_model_report(spark, odd_dir, str(tmp_path / "model")).count() == 2
 
 
 def test_a_missing_feature_counts_as_zero(spark, small_models):
-    model = MatchModel.load(spark, small_models["match"])
+    model = ModelFolder(spark, MatchModel, small_models).model()
     zeros = spark.createDataFrame([(1, *[0.0] * len(MATCH_FEATURES))], ["id", *MATCH_FEATURES])
     assert_same(model.score(zeros.select("id")), model.score(zeros).drop(*MATCH_FEATURES))
 
 
-def test_scoring_without_the_right_model_fails_clearly(spark, odd_dir, tmp_path, small_models):
+def test_scoring_without_a_saved_model_fails_clearly(spark, odd_dir, tmp_path):
     with pytest.raises(ModelNotFound, match="no match model"):
         scoring.match_outcome_scoring(spark, odd_dir, model_dir=str(tmp_path))
     with pytest.raises(ModelNotFound, match="no season model"):
-        scoring.season_outlook_scoring(spark, odd_dir, model_dir=small_models["match"])
+        scoring.season_outlook_scoring(spark, odd_dir, model_dir=str(tmp_path))
 
 
 def test_refresh_forecasts_only_unplayed_matches(spark, odd, odd_dir, output_dir, small_models):
-    first, second = (by("match_id", scoring.match_forecast_refresh(spark, odd_dir, output_dir, small_models["match"])) for _ in range(2))
+    first, second = (by("match_id", scoring.match_forecast_refresh(spark, odd_dir, output_dir, small_models)) for _ in range(2))
     assert first == second and any(row["refreshed"] for row in first.values())
     entered = {(row["season_id"], row["team_id"]) for row in odd["team_seasons"]}
     for match in odd["league_matches"]:

@@ -8,6 +8,7 @@ from tests.support.application import Application
 from tests.support.tables import assert_same, by, only, rows, run_sql, write_tables
 from touchline.functions.football import PROBABILITIES
 from touchline.models.match import MatchModel
+from touchline.models.versions import ModelFolder
 from touchline.plans.admin.replay import request_log_replay
 from touchline.plans.fans.audience import approx_team_audience
 from touchline.plans.fans.follows import stored_follows
@@ -25,10 +26,10 @@ def accepted_ids(data_dir, kind):
 
 
 def test_match_game_scores_stores_and_ranks_each_pick_once(spark, odd, odd_dir, output_dir, small_models):
-    played, again = (by("request_id", match_pick_game(spark, odd_dir, output_dir, small_models["match"])) for _ in range(2))
+    played, again = (by("request_id", match_pick_game(spark, odd_dir, output_dir, small_models)) for _ in range(2))
     assert played == again and played.keys() == accepted_ids(odd_dir, "match_outcome")
     assert {pick["overridden"] for pick in played.values()} == {True, False}
-    answers = by("request_id", MatchModel.load(spark, small_models["match"]).score(match_request_features(spark, odd_dir)))
+    answers = by("request_id", ModelFolder(spark, MatchModel, small_models).model().score(match_request_features(spark, odd_dir)))
     for key, pick in played.items():
         gap = answers[key]["points_diff"]
         shown = [*PROBABILITIES, "model_outcome"]
@@ -46,7 +47,7 @@ def test_match_game_scores_stores_and_ranks_each_pick_once(spark, odd, odd_dir,
 
 
 def test_season_game_rewards_picks_near_the_models(spark, odd, odd_dir, tmp_path, output_dir, small_models):
-    blind = by("request_id", season_pick_game(spark, odd_dir, model_dir=small_models["season"]))
+    blind = by("request_id", season_pick_game(spark, odd_dir, model_dir=small_models))
     assert blind.keys() == accepted_ids(odd_dir, "season_performance")
     copied = {
         key: {"predicted_points": round(pick["model_points"]), "predicted_position": round(pick["model_position"])}
@@ -55,7 +56,7 @@ def test_season_game_rewards_picks_near_the_models(spark, odd, odd_dir, tmp_path
     }
     requests = [{**row, **copied.get(row["request_id"], {})} for row in odd["api_requests"]]
     folder = write_tables(tmp_path / "informed", {**odd, "api_requests": requests})
-    played = by("request_id", season_pick_game(spark, folder, output_dir, small_models["season"]))
+    played = by("request_id", season_pick_game(spark, folder, output_dir, small_models))
     assert copied and all(played[key]["is_correct"] for key in copied)
     for pick in played.values():
         points_close = abs(pick["predicted_points"] - pick["model_points"]) <= 0.05 * pick["model_points"] > 0
@@ -100,12 +101,14 @@ def test_audience_estimates_are_close_also_for_a_huge_following(spark, odd, tmp_
     exact = {(row["team_id"], row["channel"]): row["fans"] for row in run_sql("exact_team_audience", folder)}
     estimates = {(row["team_id"], row["channel"]): row["approx_fans"] for row in rows(approx_team_audience(spark, folder))}
     assert estimates == pytest.approx(exact, rel=0.03)
+    repeated = write_tables(tmp_path / "repeated", {**odd, "user_follows": (odd["user_follows"] + crowd)[::-1] * 2})
+    assert_same(approx_team_audience(spark, repeated), approx_team_audience(spark, folder))
 
 
 def test_replay_equals_serving_the_whole_log_in_order(spark, odd, odd_dir, output_dir, small_models):
     application = Application(odd)
     served = application.serve("register", "create", "update", "delete", "follow", "unfollow", "pick")
-    verdicts = request_log_replay(spark, odd_dir, output_dir, small_models["match"], small_models["season"])
+    verdicts = request_log_replay(spark, odd_dir, output_dir, small_models)
     assert {key: row["status"] for key, row in by("request_id", verdicts).items()} == served
 
     written = Warehouse(spark, output_dir)

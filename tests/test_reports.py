@@ -2,13 +2,14 @@
 
 import pytest
 
-from tests.support.tables import assert_same, by, rows, run_sql
+from tests.support.tables import assert_same, by, rows, run_sql, write_tables
 from touchline import cli
+from touchline.plans.fans.accounts import users_page
 from touchline.plans.game.cooldown import pick_eligibility
 from touchline.plans.game.leaderboard import leaderboard_top, prediction_history
 from touchline.plans.league.directory import players_page, teams_page
 from touchline.plans.league.matches import matches_page, team_recent_matches
-from touchline.plans.quality.constraints import null_report
+from touchline.plans.quality.constraints import key_report, null_report
 from touchline.sources.schemas import DATABASE_TABLES
 
 
@@ -18,6 +19,7 @@ def test_later_pages(spark, odd_dir):
     history = [row for row in run_sql("prediction_history", odd_dir) if 2 < row["history_no"] <= 5]
     assert_same(prediction_history(spark, odd_dir, skip=2, limit=3), history)
     assert list(by("team_id", teams_page(spark, odd_dir, skip=7))) == [8, 9]
+    assert list(by("user_id", users_page(spark, odd_dir, skip=1, limit=2))) == [2, 3]
 
 
 def test_pages_of_one_team(spark, odd, odd_dir):
@@ -42,6 +44,13 @@ def test_everyone_may_pick_long_after_their_last_pick(spark, odd_dir):
     assert all(row["can_submit"] for row in rows(pick_eligibility(spark, odd_dir, now="2030-01-01")))
 
 
+def test_key_report_finds_a_row_that_was_loaded_twice(spark, odd, tmp_path):
+    folder = write_tables(tmp_path, {**odd, "teams": odd["teams"] + odd["teams"][:1]})
+    surplus = {(row["table_name"], row["key_columns"]): row["n_surplus_rows"] for row in rows(key_report(spark, folder))}
+    assert {key: count for key, count in surplus.items() if count} == {("teams", "team_id"): 1, ("teams", "team_name"): 1}
+    assert ("match_events", "match_id, event_id") in surplus
+
+
 def test_null_report_counts_every_column(spark, odd, odd_dir):
     report = {(row["table_name"], row["column_name"]): row for row in rows(null_report(spark, odd_dir))}
     assert {key: (row["n_rows"], row["n_null"]) for key, row in report.items()} == {

@@ -39,7 +39,7 @@ def test_a_table_can_be_replaced_by_a_function_of_itself(spark, odd, odd_dir, ou
     assert_same(Warehouse(spark, odd_dir)["teams"], odd["teams"])
 
 
-def test_the_second_of_two_writers_of_a_table_is_refused(spark, odd_dir, output_dir):
+def test_the_second_of_two_writers_of_a_folder_is_refused(spark, odd_dir, output_dir):
     first, second = Warehouse(spark, odd_dir, output_dir), Warehouse(spark, odd_dir, output_dir)
     first.commit(replace={"numbers": spark.range(1)})
     with pytest.raises(RuntimeError, match="another job"):

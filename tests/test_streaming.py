@@ -62,8 +62,8 @@ def test_stream_ends_like_the_batch(spark, feed, odd_dir, output_dir, job):
 
 
 def test_live_game_takes_back_displaced_picks(spark, feed, odd_dir, tmp_path, output_dir, small_models):
-    live = feed(game.stream_match_pick_game, "api_requests", model_dir=small_models["match"])
-    played = match_pick_game(spark, odd_dir, str(tmp_path / "batch"), small_models["match"])
+    live = feed(game.stream_match_pick_game, "api_requests", model_dir=small_models)
+    played = match_pick_game(spark, odd_dir, str(tmp_path / "batch"), small_models)
     expected = played.groupBy("user_id").agg(
         F.count("*").alias("new_picks"),
         F.count_if("overridden").alias("override_picks"),

@@ -1,7 +1,7 @@
 """Taking HTML apart with built-in string and array functions.
 
 Tag names may be in any case and attribute values in either kind of quotes or none. Broken markup gives some result
-and never an error. The patterns are possessive, so they do not backtrack through long pages.
+and never an error. The patterns' loops are possessive, so they neither backtrack nor recurse on long pages.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NAME_ENDS = r"(?=[\s/>])"
-_REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+_REST_OF_TAG = r"""[^>=]*(?:>|(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*)*+>)"""
 _ANY_TAG = rf"<[/!?]?[a-zA-Z]{_REST_OF_TAG}"
 _ANY_ATTRIBUTE = r"""[\s/]*+[^\s>=/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 
-# The elements that HTML defines to have no end tag.
+# The elements that HTML defines to have no end tag, and those that hold nothing but rows or cells.
 _VOID_ELEMENTS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
+_TABLE_SKELETON = "thead|tbody|tfoot|tr"
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -42,10 +43,27 @@ def decode_entities(text: Column) -> Column:
     return F.coalesce(F.when(text.contains("&"), decoded), text)
 
 
+def _single_spaced(text: Column) -> Column:
+    return F.regexp_replace(text, r"(?U)\s+", " ")
+
+
+def _finished(words: Column) -> Column:
+    """Decode and trim single-spaced text. Entities may stand for blanks, so decoded text is spaced once more."""
+    decoded = F.when(words.contains("&"), _single_spaced(decode_entities(words))).otherwise(words)
+    return bind(F.trim(decoded), lambda trimmed: F.when(trimmed != "", trimmed))
+
+
 def text(html: Column) -> Column:
     """What a reader sees: no tags, entities decoded, white space reduced to single blanks, and null if empty."""
-    words = F.regexp_replace(bind(F.regexp_replace(html, _ANY_TAG, ""), decode_entities), r"(?U)\s+", " ")
-    return bind(F.trim(words), lambda trimmed: F.when(trimmed != "", trimmed))
+    return bind(_single_spaced(F.regexp_replace(html, _ANY_TAG, "")), _finished)
+
+
+def cell_texts(row: Column) -> Column:
+    """The `text` of each cell of a table row."""
+    # The tags go in one pass over the row. Of a cell's start tag it leaves "<t", which cannot occur in text.
+    marked = F.regexp_replace(row, rf"<(?:(?=[tT][hdHD]{_NAME_ENDS}).(?<=(..))|[/!?]?[a-zA-Z]){_REST_OF_TAG}", "$1")
+    cells = F.slice(F.split(_single_spaced(marked), "<[tT]"), 2, 2**30)
+    return F.transform(cells, _finished)
 
 
 def start_tag_with(tag: str, attribute: str, holding: str = "") -> str:
@@ -66,23 +84,34 @@ def first_href(html: Column, containing: str = "") -> Column:
     return F.get(hrefs(html, containing), 0)
 
 
-def flat_elements(html: Column, tag: str, ended_by: str | None = None) -> Column:
-    """Each element of a kind that does not nest, such as rows, cells and links, with its start tag.
+def _flat_element(tag: str, ended_by: str) -> Column:
+    return F.lit(rf"<(?i:{tag}){_NAME_ENDS}[^<]*(?:<(?!/?(?i:{ended_by}){_NAME_ENDS})[^<]*)*+")
 
-    An element runs up to the next start or end tag of `ended_by`, by default its own kind, so end tags may be missing.
-    """
-    content = rf"(?:[^<]++|<(?!/?(?i:{ended_by or tag}){_NAME_ENDS}))*+"
-    return F.regexp_extract_all(html, F.lit(rf"<(?i:{tag}){_NAME_ENDS}{_REST_OF_TAG}{content}"), 0)
+
+def flat_elements(html: Column, tag: str) -> Column:
+    """Each element of a kind that does not nest, such as rows and links, with its start tag. End tags may be missing."""
+    return F.regexp_extract_all(html, _flat_element(tag, tag), 0)
+
+
+def head_rows(table: Column) -> Column:
+    return flat_elements(F.call_function("regexp_extract", table, _flat_element("thead", "thead|tbody|tfoot"), F.lit(0)), "tr")
+
+
+def body_rows(table: Column) -> Column:
+    """The rows of all `tbody` elements of a table."""
+    return flat_elements(F.array_join(F.regexp_extract_all(table, _flat_element("tbody", "tbody|tfoot"), 0), ""), "tr")
 
 
 def _over_pieces(html: Column, tags: str, body: Callable[[Column, Column], Column]) -> Column:
-    """Cut the markup before each of the `tags` and pass `body` the pieces and their steps in depth: +1, -1 or 0."""
-    boundary = rf"(?=</?(?i:{tags}){_NAME_ENDS})(?!<{_REST_OF_TAG}(?<=[\s\"']/>))"
-    # The blank makes the first piece the text before any tag, also where the markup starts with one.
-    pieces = F.split(F.concat(F.lit(" "), html), boundary)
+    """Cut the markup at the "<" of each of the `tags`, and pass `body` the pieces and their steps in depth.
+
+    The first piece is what precedes all tags and has step 0. A start tag has step 1 and an end tag -1.
+    """
+    self_closing = rf"{_REST_OF_TAG}(?<=[\s\"']/>)"
+    pieces = F.split(html, rf"<(?=/?(?i:{tags}){_NAME_ENDS})(?!(?!/){self_closing})")
 
     def step(piece: Column, place: Column) -> Column:
-        return F.when(place == 0, 0).when(piece.startswith("</"), -1).otherwise(1)
+        return F.when(place == 0, 0).when(piece.startswith("/"), -1).otherwise(1)
 
     return bind(pieces, lambda cut: bind(F.transform(cut, step), lambda steps: body(cut, steps)))
 
@@ -99,19 +128,25 @@ def _steps_to_depth(steps: Column, depth: int) -> Column:
 
 def _starts(pieces: Column, start_tag: str) -> Column:
     """The places, from 1, of the pieces that begin with the pattern `start_tag`."""
-    places = F.transform(pieces, lambda piece, place: F.when(piece.rlike(rf"\A{start_tag}"), place + 1))
-    return F.filter(places, lambda place: place.isNotNull())
+    opening = r"\A" + start_tag.removeprefix("<")
+
+    def place_if_start(piece: Column, place: Column) -> Column:
+        return F.when((place > 0) & ~piece.startswith("/") & piece.rlike(opening), place + 1)
+
+    return F.array_compact(F.transform(pieces, place_if_start))
 
 
 def _element_at(pieces: Column, steps: Column, start: Column) -> Column:
-    return F.array_join(F.slice(pieces, start, _steps_to_depth(F.slice(steps, start + 1, F.size(steps)), -1)), "")
+    """The markup from the piece at `start` up to its end tag."""
+    length = _steps_to_depth(F.slice(steps, start + 1, F.size(steps)), -1)
+    return F.concat(F.when(start > 1, "<").otherwise(""), F.array_join(F.slice(pieces, start, length), "<"))
 
 
 def nested_elements(html: Column, tag: str, start_tag: str | None = None) -> Column:
     """Each element of a kind that may nest, with all that it contains; optionally only those with `start_tag`."""
 
     def find(pieces: Column, steps: Column) -> Column:
-        return F.transform(_starts(pieces, start_tag or "<(?!/)"), lambda start: _element_at(pieces, steps, start))
+        return F.transform(_starts(pieces, start_tag or "<"), lambda start: _element_at(pieces, steps, start))
 
     return _over_pieces(html, tag, find)
 
@@ -127,7 +162,7 @@ def with_parents(html: Column, tag: str, describe: Callable[[Column, Column], Co
 
         return F.transform(_starts(pieces, f"<(?i:{tag}){_NAME_ENDS}"), describe_at)
 
-    return _over_pieces(html, rf"(?!(?:{_VOID_ELEMENTS}){_NAME_ENDS})[a-z][^\s/>]*+(?!/>)", find)
+    return _over_pieces(html, rf"(?!(?:{_TABLE_SKELETON}|{_VOID_ELEMENTS}){_NAME_ENDS})[a-z][^\s/>]*+(?!/>)", find)
 
 
 def without_inner_tables(table: Column) -> Column:
@@ -136,9 +171,9 @@ def without_inner_tables(table: Column) -> Column:
     def flatten(pieces: Column, steps: Column) -> Column:
         def cleaned(piece: Column, place: Column) -> Column:
             depth = F.aggregate(F.slice(steps, 1, place + 1), F.lit(0), lambda total, step: total + step)
-            structure = rf"</?(?i:thead|tbody|tfoot|tr|th|td){_NAME_ENDS}{_REST_OF_TAG}"
+            structure = rf"</?(?i:{_TABLE_SKELETON}|th|td){_NAME_ENDS}{_REST_OF_TAG}"
             return F.when(depth > 1, F.regexp_replace(piece, structure, "")).otherwise(piece)
 
-        return F.array_join(F.transform(pieces, cleaned), "")
+        return F.array_join(F.transform(pieces, cleaned), "<")
 
-    return _over_pieces(table, "table", flatten)
+    return bind(table, lambda whole: F.when(whole.rlike(r"<(?i:table)(?<!\A.{6})"), _over_pieces(whole, "table", flatten)).otherwise(whole))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 from typing import ClassVar, Self
 
 from pyspark.ml.functions import array_to_vector
@@ -17,11 +18,10 @@ from touchline.session import concurrently
 from touchline.sources import files
 from touchline.sources.scratch import materialize
 
-VERSIONS = "_versions"
-
 # Every level of every tree is a Spark job, so partitions have to be large to be worth scheduling.
 EXAMPLES_PER_PARTITION = 50_000
 TREES_PER_CHECKPOINT = 4
+MODELS_KEPT_LOADED = 4
 
 
 @dataclass(frozen=True)
@@ -32,10 +32,6 @@ class Boosting:
     seed: int = SEED
 
 
-class ModelNotFound(FileNotFoundError):
-    pass
-
-
 @dataclass(frozen=True)
 class BoostedModel:
     """Several boosted ensembles over the same standardised features. Subclasses say what they predict."""
@@ -54,19 +50,14 @@ class BoostedModel:
         cls, examples: DataFrame, key: str, features: Sequence[str], targets: Mapping[str, Column], boosting: Boosting
     ) -> Self:
         """Fit one ensemble per target, all at the same time, each on the examples where its target is not null."""
-        examples = materialize(
-            examples.select(key, *features, *[target.cast("double").alias(f"_{name}") for name, target in targets.items()])
-        )
         count = examples.count()
         if not count:
             raise ValueError(f"there are no examples to train the {cls.kind} model on")
+        # A layout that depends only on the rows makes the scaling and the trees the same from run to run.
+        examples = materialize(examples.repartition(math.ceil(count / EXAMPLES_PER_PARTITION), key).sortWithinPartitions(key))
         scaling = Scaling.fit(examples, features)
-        # A layout that depends only on the rows makes the trees the same from run to run.
-        prepared = materialize(
-            examples.repartition(math.ceil(count / EXAMPLES_PER_PARTITION), key)
-            .sortWithinPartitions(key)
-            .select(_vector(scaling).alias("_features"), *[f"_{name}" for name in targets])
-        )
+        labels = [target.cast("double").alias(f"_{name}") for name, target in targets.items()]
+        prepared = materialize(examples.select(_vector(scaling).alias("_features"), *labels))
 
         def fit(name: str):
             estimator = cls.estimator_type(
@@ -101,16 +92,12 @@ class BoostedModel:
         gains = sum(self.ensembles[name].featureImportances.toArray() for name in names or self.ensembles)
         return dict(zip(self.scaling.features, (gains / (gains.sum() or 1)).tolist()))
 
-    def save(self, spark: SparkSession, model_dir: str) -> None:
-        """Add this model to `model_dir` as its newest version. Until it is complete, readers get the one before."""
-        versions = files.Journal(spark, f"{model_dir}/{VERSIONS}")
-        folder = files.unused_path(model_dir)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the ensembles, the scaling with its feature order, and the label order to a new folder."""
         concurrently(spark, lambda name: self.ensembles[name].save(f"{folder}/{name}"), self.ensembles)
-        versions.add(
+        files.Journal(spark, f"{folder}/description").add(
             {
-                "kind": self.kind,
                 "labels": self.labels,
-                "folder": folder.rpartition("/")[2],
                 "ensembles": list(self.ensembles),
                 "scaling": asdict(self.scaling),
                 "boosting": asdict(self.boosting),
@@ -118,19 +105,12 @@ class BoostedModel:
         )
 
     @classmethod
-    def is_saved(cls, spark: SparkSession, model_dir: str) -> bool:
-        saved = files.Journal(spark, f"{model_dir}/{VERSIONS}").latest()
-        return saved is not None and saved["kind"] == cls.kind
-
-    @classmethod
-    def load(cls, spark: SparkSession, model_dir: str) -> Self:
-        """The newest model in `model_dir`, with its scaling and feature order."""
-        if not cls.is_saved(spark, model_dir):
-            raise ModelNotFound(f"{model_dir} holds no {cls.kind} model; train one with {cls.kind}_model_train")
-        saved = files.Journal(spark, f"{model_dir}/{VERSIONS}").latest()
-        paths = [f"{model_dir}/{saved['folder']}/{name}" for name in saved["ensembles"]]
-        ensembles = dict(zip(saved["ensembles"], concurrently(spark, cls.ensemble_type.load, paths)))
-        return cls(Scaling(**saved["scaling"]), ensembles, Boosting(**saved["boosting"]))
+    @lru_cache(maxsize=MODELS_KEPT_LOADED)
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that `save` wrote. Such a folder never changes, so a session reads it only once."""
+        saved = files.Journal(spark, f"{folder}/description").latest()
+        ensembles = concurrently(spark, lambda name: cls.ensemble_type.load(f"{folder}/{name}"), saved["ensembles"])
+        return cls(Scaling(**saved["scaling"]), dict(zip(saved["ensembles"], ensembles)), Boosting(**saved["boosting"]))
 
 
 def _vector(scaling: Scaling) -> Column:

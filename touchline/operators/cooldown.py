@@ -1,7 +1,8 @@
 """At most one accepted request per key in any 24 hours.
 
 Only accepted requests restart the clock, so each verdict depends on the one before and no window can express the
-rule. Walking through a key's requests in one task would not survive a script that sends a third of all rows. Instead:
+rule. A key with few requests is simply walked through in order. That would not survive a script that sends a third of
+all rows, so the requests of such a hot key are spread over many tasks, with the same result:
 
 1. The day is cut into bands of clock time. The request accepted after one at 09:15:20 is the first from 09:15:20 on
    the next day. It lies in the same band of that day, or else it is the very first request of some later day's band.
@@ -15,12 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.time import a_day_after
+from touchline.operators.joins import lookup_table
+from touchline.sources.schemas import REQUEST_ORDER
 from touchline.sources.scratch import materialize
 
+MAX_REQUESTS_PER_WALK = 20_000
+
 
 def _last(items: Column) -> Column:
     return F.element_at(items, -1)
@@ -67,12 +72,7 @@ def _accepted(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return runs.join(taken, [*keys, "start"], "left_semi").select(*keys, F.inline("run"))
 
 
-def apply_cooldown(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `accepted` and `next_available` to requests, taken in order of `received_at`, then `request_id`.
-
-    `requests` has one row per request and is read twice. Its `clock` column, the same for all rows of a key, is the
-    time of the key's last accepted request before these, or null. Exactly 24 hours after the clock is late enough.
-    """
+def _judge_in_bands(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     time, clock = F.col("received_at"), F.col("clock")
     accepted = _accepted(requests.filter(clock.isNull() | (time >= a_day_after(clock))), keys)
 
@@ -97,3 +97,40 @@ def apply_cooldown(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
             a_day_after(clock_after).alias("next_available"),
         )
     )
+
+
+def _judge_by_walking(requests: DataFrame, clocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def take(chain: Column, request: Column) -> Column:
+        clock = _last(chain).received_at
+        link = F.struct(*[request[column].alias(column) for column in REQUEST_ORDER])
+        return _extended(chain, link, clock.isNull() | (request.received_at >= a_day_after(clock)))
+
+    details = requests.drop(*keys, *REQUEST_ORDER).columns
+    start = F.array(F.struct(F.col("clock").alias("received_at"), F.lit(None).cast("bigint").alias("request_id")))
+    so_far = Window.partitionBy(*keys).orderBy(*REQUEST_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    clock_after = F.coalesce(F.max(F.when(F.col("accepted"), F.col("received_at"))).over(so_far), "clock")
+    return (
+        requests.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(*REQUEST_ORDER, *details))).alias("requests"))
+        .join(clocks, list(keys), "left")
+        .withColumn("taken", F.aggregate("requests", start, take).request_id)
+        .select(*keys, "clock", "taken", F.inline("requests"))
+        .withColumn("accepted", F.array_contains("taken", F.col("request_id")).eqNullSafe(True))
+        .select(*requests.columns, "accepted", a_day_after(clock_after).alias("next_available"))
+    )
+
+
+def apply_cooldown(
+    requests: DataFrame, clocks: DataFrame, keys: Sequence[str], max_requests_per_walk: int = MAX_REQUESTS_PER_WALK
+) -> DataFrame:
+    """Add `accepted` and `next_available` to requests, taken in order of `received_at`, then `request_id`.
+
+    `requests` has one row per request and is read several times. `clocks` has at most one row per key, whose `clock`
+    is the time of its last accepted request before these. Exactly 24 hours after the clock is late enough.
+    """
+    hot = materialize(requests.groupBy(*keys).count().filter(F.col("count") > max_requests_per_walk).drop("count"))
+    if hot.isEmpty():
+        return _judge_by_walking(requests, clocks, keys)
+    hot = lookup_table(hot.join(clocks, list(keys), "left"))
+    ordinary = _judge_by_walking(requests.join(hot, list(keys), "left_anti"), clocks, keys)
+    return ordinary.unionByName(_judge_in_bands(requests.join(hot, list(keys)), keys))

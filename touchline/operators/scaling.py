@@ -20,12 +20,14 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaling:
         """Measure all features in one pass. A constant feature gets scale 1, so that it scales to exactly 0."""
-        means, scales = [], []
-        for feature in features:
-            varies = F.min(feature) < F.max(feature)
-            means.append(F.when(varies, F.avg(feature)).otherwise(F.zeroifnull(F.min(feature))))
-            scales.append(F.when(varies, F.stddev_pop(feature)).otherwise(1.0))
-        return cls(list(features), *rows.agg(F.array(*means), F.array(*scales)).first())
+        varies = F.min("col") < F.max("col")
+        mean = F.when(varies, F.avg("col")).otherwise(F.min("col"))
+        scale = F.when(varies, F.stddev_pop("col")).otherwise(1.0)
+        per_feature = rows.select(F.posexplode(F.array(*features))).groupBy("pos").agg(mean, scale)
+        means, scales = [0.0] * len(features), [1.0] * len(features)
+        for place, *measured in per_feature.collect():
+            means[place], scales[place] = measured
+        return cls(list(features), means, scales)
 
     def scaled(self) -> list[Column]:
         """Each feature, standardised."""

@@ -24,7 +24,7 @@ from touchline.operators.merge import with_new_ids
 from touchline.plans.admin import creates, patches
 from touchline.plans.admin.deletes import delete_requests
 from touchline.plans.fans import accounts, follows
-from touchline.plans.forecasts.training import saved_models
+from touchline.plans.forecasts.training import both_models
 from touchline.plans.game import picks
 from touchline.plans.game.checks import OK, PICK_MATCH, PICK_ROUTES, check_requests
 from touchline.plans.game.cooldown import judge_picks, prediction_type
@@ -188,8 +188,8 @@ def replay_picks(
     sent = _masked(_masked(_of(log, *PICK_ROUTES), users.lifetimes, "user_id"), teams.lifetimes, "team_id", "away_team_id")
     columns = list(dict.fromkeys(picks.MATCH_PICK + picks.SEASON_PICK))
     checked, valid = materialize(check_requests(sent, PICK_ROUTES, teams.rows, users.rows, columns)), F.col("status") == OK
-    judged = judge_picks(checked.filter(valid).withColumn("prediction_type", prediction_type()), stored)
-    accepted, on_match = materialize(judged.filter("accepted")), F.col("route") == PICK_MATCH
+    judged = materialize(judge_picks(checked.filter(valid).withColumn("prediction_type", prediction_type()), stored))
+    accepted, on_match = judged.filter("accepted"), F.col("route") == PICK_MATCH
     scored = union_all(
         [
             picks.score_match_picks(models[0], accepted.filter(on_match)),
@@ -206,11 +206,7 @@ def replay_picks(
 
 
 def request_log_replay(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    match_model_dir: str | None = None,
-    season_model_dir: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Replay all sign-ups, edits, deletions, follows and picks on the dumps, in time order, and write all tables.
 
@@ -225,7 +221,7 @@ def request_log_replay(
         return concurrently(spark, lambda step: step(), steps)
 
     models, users, teams = together(
-        lambda: saved_models(Warehouse(spark, data_dir), match_model_dir, season_model_dir),
+        lambda: both_models(Warehouse(spark, data_dir), model_dir),
         lambda: replay_users(log, stored_users),
         lambda: replay_teams(log, stored_users, dumps["teams"]),
     )

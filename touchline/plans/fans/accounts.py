@@ -9,12 +9,12 @@ from touchline.functions.rules import SIGN_UP_RULES, any_broken
 from touchline.operators.claims import refused_claims
 from touchline.operators.joins import flag_found, union_all
 from touchline.operators.merge import collapse, with_new_ids
-from touchline.operators.ordering import numbered
+from touchline.operators.ordering import MAX_PAGE_SIZE, numbered, page
 from touchline.plans.game.leaderboard import best_first, prediction_totals, unranked_entries, with_zero_totals
 from touchline.plans.requests import CREATED, INVALID, Ledger, sent_to
 from touchline.sources.schemas import REQUEST_ORDER, TABLES
 from touchline.sources.scratch import materialize
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Warehouse, as_table
 
 
 def judge_sign_ups(requests: DataFrame, users: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def user_seed_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     firsts = collapse(entries, ["username"], REQUEST_ORDER, first=[*REQUEST_ORDER, "email", "full_name"])
     accounts = new_accounts(firsts.join(users, "username", "left_anti"), users)
-    warehouse.commit(append={"app_users": accounts})
+    warehouse.commit(replace={"app_users": users.unionByName(as_table("app_users", accounts))})
     everyone = union_all(
         [users.withColumn("inserted", F.lit(False)), accounts.drop("user_id").withColumn("inserted", F.lit(True))]
     )
@@ -106,3 +106,8 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "accuracy_percentage",
         "board_rank",
     )
+
+
+def users_page(spark: SparkSession, data_dir: str, skip: int = 0, limit: int = MAX_PAGE_SIZE) -> DataFrame:
+    """One page of the profiles, as admins see them."""
+    return page(user_profiles(spark, data_dir), ["user_id"], skip, limit, "list_no")

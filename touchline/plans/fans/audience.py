@@ -37,6 +37,8 @@ def approx_team_audience(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("sketch"))
         .withColumn("channel", F.explode(F.array("channel", F.lit("any"))))
         .groupBy("team_id", "channel")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_fans"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        # Merged with itself, a sketch estimates from its registers alone, whatever the order of the rows was.
+        .select("team_id", "channel", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("approx_fans"))
         .join(tables["teams"].select("team_id"), "team_id")
     )

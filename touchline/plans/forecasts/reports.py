@@ -1,7 +1,4 @@
-"""How good the models and the stored forecasts are.
-
-The held-out rows are drawn again as in training, so a `model_dir` should hold a model of these same tables.
-"""
+"""How good the models and the stored forecasts are. The models are judged on the rows held out from their training."""
 
 from __future__ import annotations
 
@@ -21,43 +18,28 @@ from touchline.functions.football import (
 from touchline.operators.joins import union_all
 from touchline.operators.metrics import class_report
 from touchline.operators.ordering import page, top_within
-from touchline.plans.forecasts.training import (
-    match_evaluation,
-    saved_match_model,
-    saved_models,
-    saved_season_model,
-    season_evaluation,
-    split_matches,
-    split_seasons,
-)
-from touchline.plans.training.extracts import match_outcomes, team_season_rows
-from touchline.sources.scratch import materialize
+from touchline.plans.forecasts.training import MATCH, SEASON, both_models, match_evaluation, season_evaluation, trained
 from touchline.sources.warehouse import Warehouse
 
 FEATURES_SHOWN = {"match": 15, "points": 10, "position": 10}
 EXTREMES_SHOWN = 5
 
 
-def _scored_seasons(tables: Warehouse, model_dir: str | None) -> DataFrame:
-    return saved_season_model(tables, model_dir).score(split_seasons(team_season_rows(tables, "team_season_id")))
-
-
 def match_model_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The match model's confusion matrix, precision, recall, F1 and accuracy on the held-out matches."""
-    tables = Warehouse(spark, data_dir)
-    model = saved_match_model(tables, model_dir)
-    return match_evaluation(model.score(split_matches(match_outcomes(tables)).filter("is_test")))
+    return match_evaluation(trained(MATCH, Warehouse(spark, data_dir), model_dir).predictions().filter("is_test"))
 
 
 def season_model_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The held-out errors of the points model and the position model."""
-    return season_evaluation(_scored_seasons(Warehouse(spark, data_dir), model_dir))
+    return season_evaluation(trained(SEASON, Warehouse(spark, data_dir), model_dir).predictions())
 
 
 def season_best_worst(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The five held-out teams whose position the models got best, and the five that they got worst."""
-    held_out = materialize(
-        _scored_seasons(Warehouse(spark, data_dir), model_dir)
+    held_out = (
+        trained(SEASON, Warehouse(spark, data_dir), model_dir)
+        .predictions()
         .filter("is_test")
         .select(
             "team_season_id",
@@ -78,11 +60,9 @@ def season_best_worst(spark: SparkSession, data_dir: str, model_dir: str | None
     )
 
 
-def model_feature_importance(
-    spark: SparkSession, data_dir: str, match_model_dir: str | None = None, season_model_dir: str | None = None
-) -> DataFrame:
+def model_feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The features that matter most to the match, points and position models, by their share of the splits' gain."""
-    match, season = saved_models(Warehouse(spark, data_dir), match_model_dir, season_model_dir)
+    match, season = both_models(Warehouse(spark, data_dir), model_dir)
     shares = {"match": match.importances(), **{target: season.importances(target) for target in season.labels}}
     importances = spark.createDataFrame(
         [(model, FEATURES_SHOWN[model], *share) for model in shares for share in shares[model].items()],

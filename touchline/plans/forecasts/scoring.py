@@ -14,13 +14,7 @@ from touchline.functions.time import DUMP_TIME, moment
 from touchline.models.boosting import Boosting
 from touchline.models.season import SeasonModel
 from touchline.operators.ordering import numbered_within
-from touchline.plans.forecasts.training import (
-    MATCH_ANSWER,
-    SEASON_ANSWER,
-    saved_match_model,
-    saved_season_model,
-    train_season_model,
-)
+from touchline.plans.forecasts.training import MATCH, MATCH_ANSWER, SEASON, SEASON_ANSWER, train_season_model, trained
 from touchline.plans.game.checks import OK, PREDICT_MATCH, PREDICT_SEASON, check_requests
 from touchline.plans.ingest.season import ingest
 from touchline.plans.stages import Stages
@@ -46,7 +40,7 @@ def match_outcome_scoring(
 ) -> DataFrame:
     """Write the match model's answer to every valid match prediction request."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    model = saved_match_model(warehouse, model_dir)
+    model = trained(MATCH, warehouse, model_dir).model()
     valid, refused = _checked(warehouse, PREDICT_MATCH, "team_id", "away_team_id", "team_stats", "away_stats")
     asked = valid.select("request_id", F.col("team_id").alias("home_team_id"), "away_team_id", *sent_match_features())
     answers = model.score(asked).select("request_id", "home_team_id", "away_team_id", *MATCH_ANSWER)
@@ -59,7 +53,7 @@ def season_outlook_scoring(
 ) -> DataFrame:
     """Write the season models' answer to every valid season prediction request."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    model = saved_season_model(warehouse, model_dir)
+    model = trained(SEASON, warehouse, model_dir).model()
     valid, refused = _checked(warehouse, PREDICT_SEASON, "team_id", "team_stats")
     asked = valid.select("request_id", "team_id", *sent_season_features())
     answers = model.score(asked).select("request_id", "team_id", *SEASON_ANSWER)
@@ -75,7 +69,7 @@ def match_forecast_refresh(
     Returns all forecasts, refreshed or not. A stored tip for the score stays, since the model gives none.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    model, matches = saved_match_model(warehouse, model_dir), warehouse["league_matches"]
+    model, matches = trained(MATCH, warehouse, model_dir).model(), warehouse["league_matches"]
     due = with_season_figures(matches.filter("home_score is null and away_score is null"), warehouse["team_seasons"])
     features = [*side_by_side_features(), *serving_xg_features(F.col("home_xg"), F.col("away_xg"))]
     forecast = F.struct(
@@ -107,7 +101,7 @@ def predicted_league_table(
 ) -> DataFrame:
     """Write the predicted final table of every season, its teams ordered by predicted points."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    predicted = predicted_tables(warehouse, saved_season_model(warehouse, model_dir), tie_break="team_id")
+    predicted = predicted_tables(warehouse, trained(SEASON, warehouse, model_dir).model(), tie_break="team_id")
     warehouse.commit(replace={"predicted_tables": predicted})
     return warehouse["predicted_tables"].drop("ext_id", "points")
 
@@ -121,14 +115,14 @@ def pages_to_predicted_tables(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     stages = Stages(warehouse, "pages_to_predicted_tables", f"{ingest(warehouse).inputs} {boosting}")
-    training_set, model_dir = "ingest/season_training_set", f"{warehouse.output_dir}/ingest/season_model"
+    training_set, model_dir = "ingest/season_training_set", f"{warehouse.output_dir}/models"
     if stages.due("export"):
         stages.finish("export", export={training_set: team_season_rows(warehouse, "team_season_id")})
     if stages.due("train"):
         train_season_model(spark, warehouse.paths(training_set)[0], model_dir, boosting)
         stages.finish("train")
     if stages.due("predict"):
-        predicted = predicted_tables(warehouse, SeasonModel.load(spark, model_dir), tie_break="ext_id")
+        predicted = predicted_tables(warehouse, trained(SEASON, warehouse, model_dir).model(), tie_break="ext_id")
         stages.finish("predict", replace={"ingest/predicted_tables": predicted})
     warehouse.commit(link={"predicted_tables": ["ingest/predicted_tables"]})
     return warehouse["predicted_tables"].drop("team_id").withColumnRenamed("ext_id", "team_ext_id")

@@ -1,8 +1,14 @@
-"""Training the models, and finding the trained model that a scoring job should use."""
+"""Training the models, and finding the trained model that a scoring job should use.
+
+One `model_dir` can hold both kinds of model. Without one, models are kept for the running application only.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from dataclasses import astuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +19,7 @@ from touchline.functions.time import moment
 from touchline.models.boosting import BoostedModel, Boosting
 from touchline.models.match import MatchModel
 from touchline.models.season import TARGETS, SeasonModel
+from touchline.models.versions import ModelFolder
 from touchline.operators.metrics import class_report, regression_errors
 from touchline.operators.ordering import numbered
 from touchline.operators.splits import hold_out
@@ -21,7 +28,8 @@ from touchline.plans.stages import fingerprint
 from touchline.plans.training.extracts import MATCH_OUTCOMES_SCHEMA, TEAM_SEASONS_SCHEMA, match_outcomes, team_season_rows
 from touchline.plans.training.features import match_examples, season_examples
 from touchline.session import concurrently
-from touchline.sources.csv_files import read_csv
+from touchline.sources import files
+from touchline.sources.csv_files import read_csv, write_csv
 from touchline.sources.schemas import STANDING_FIGURES
 from touchline.sources.scratch import materialize, scratch_dir
 from touchline.sources.warehouse import Warehouse
@@ -32,16 +40,6 @@ MATCH_ANSWER = (*PROBABILITIES, "model_outcome")
 SEASON_ANSWER = ("model_points", "model_position")
 
 
-def split_matches(outcomes: DataFrame) -> DataFrame:
-    """The match examples with `is_test`, a fifth of each result."""
-    return hold_out(match_examples(outcomes), "match_id", strata=["result"])
-
-
-def split_seasons(team_seasons: DataFrame) -> DataFrame:
-    """The season examples with `is_test`, the same fifth for both targets."""
-    return hold_out(season_examples(team_seasons, "team_season_id", "team"), "team_season_id")
-
-
 def match_evaluation(scored: DataFrame) -> DataFrame:
     return class_report(scored, "result", "model_outcome", OUTCOMES)
 
@@ -60,29 +58,42 @@ def season_evaluation(scored: DataFrame) -> DataFrame:
     return scored.agg(F.array(*per_target).alias("targets")).select(F.inline("targets"))
 
 
-def _report(spark: SparkSession, model_dir: str, **reports: DataFrame) -> None:
-    """Keep a training run's few report rows beside its model, and log them."""
-    folder = Warehouse(spark, model_dir, model_dir)
-    folder.commit(replace=reports)
-    for name in reports:
-        log.info("%s: %s", name, [row.asDict() for row in folder[name].collect()])
+def _train(
+    model_type: type[BoostedModel],
+    examples: DataFrame,
+    model_dir: str,
+    boosting: Boosting,
+    evaluate: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Fit on the examples that are not held out, and publish the model once its saved copy has scored them all."""
+    spark, examples = examples.sparkSession, materialize(examples)
+    folder = ModelFolder(spark, model_type, model_dir)
+    version = folder.new_version()
+    model_type.fit(examples.filter("not is_test"), boosting).save(spark, version)
+    model = model_type.load(spark, version)
+    model.score(examples).drop(*model.scaling.features).write.parquet(f"{version}/predictions")
+    predictions = spark.read.parquet(f"{version}/predictions")
+    evaluation = materialize(evaluate(predictions))
+    evaluation.write.parquet(f"{version}/evaluation")
+    folder.publish(version)
+    log.info("%s model %s on held-out rows: %s", model_type.kind, version, evaluation.collect())
+    return predictions
 
 
 def train_match_model(
     spark: SparkSession, training_file: str, model_dir: str, boosting: Boosting = Boosting()
 ) -> DataFrame:
-    """Train, save and evaluate the match model on a 26-column CSV file or folder. Returns all rows, scored."""
-    examples = materialize(split_matches(read_csv(spark, training_file, MATCH_OUTCOMES_SCHEMA)))
-    MatchModel.fit(examples.filter("not is_test"), boosting).save(spark, model_dir)
-    scored = MatchModel.load(spark, model_dir).score(examples)
-    scored = materialize(scored.select("match_id", "result", "is_test", *MATCH_ANSWER))
-    held_out = match_evaluation(scored.filter("is_test"))
-    _report(spark, model_dir, result_counts=scored.groupBy("result").count(), held_out_quality=held_out)
+    """Train, save and evaluate the match model on a 26-column CSV file or folder. Returns all rows, scored.
+
+    A fifth of the matches with each result is held out.
+    """
+    examples = hold_out(match_examples(read_csv(spark, training_file, MATCH_OUTCOMES_SCHEMA)), "match_id", ["result"])
+    scored = _train(MatchModel, examples, model_dir, boosting, lambda rows: match_evaluation(rows.filter("is_test")))
+    log.info("matches by result: %s", dict(scored.groupBy("result").count().collect()))
     return scored
 
 
-def read_season_file(spark: SparkSession, path: str) -> DataFrame:
-    """The 12-column season data set. Rows are numbered unless the file starts with a `team_season_id` column."""
+def _read_season_file(spark: SparkSession, path: str) -> DataFrame:
     if spark.read.csv(path, header=True, multiLine=True).columns[0] == "team_season_id":
         return read_csv(spark, path, f"team_season_id bigint, {TEAM_SEASONS_SCHEMA}")
     rows = read_csv(spark, path, TEAM_SEASONS_SCHEMA)
@@ -92,75 +103,67 @@ def read_season_file(spark: SparkSession, path: str) -> DataFrame:
 def train_season_model(
     spark: SparkSession, training_file: str, model_dir: str, boosting: Boosting = Boosting()
 ) -> DataFrame:
-    """Train, save and evaluate both season models on a CSV file or folder. Returns all rows, scored."""
-    examples = materialize(split_seasons(read_season_file(spark, training_file)))
-    SeasonModel.fit(examples.filter("not is_test"), boosting).save(spark, model_dir)
-    scored = SeasonModel.load(spark, model_dir).score(examples)
-    scored = materialize(scored.select("team_season_id", *TARGETS.values(), "is_test", *SEASON_ANSWER))
-    _report(spark, model_dir, held_out_quality=season_evaluation(scored))
-    return scored
+    """Train, save and evaluate both season models on a 12-column CSV file or folder. Returns all rows, scored.
+
+    The rows are numbered unless a `team_season_id` column comes first. The same fifth is held out for both targets.
+    """
+    examples = season_examples(_read_season_file(spark, training_file), "team_season_id", "team")
+    scored = _train(SeasonModel, hold_out(examples, "team_season_id"), model_dir, boosting, season_evaluation)
+    return scored.select("team_season_id", *TARGETS.values(), "is_test", *SEASON_ANSWER)
 
 
-def _scratch_model_dir(model_type: type[BoostedModel], training_set: DataFrame, boosting: Boosting) -> str:
-    """Where this application keeps the model of a training set if the caller names no folder."""
-    settings = f"{boosting.trees}-{boosting.depth}-{boosting.learning_rate}-{boosting.seed}"
-    return f"{scratch_dir(training_set.sparkSession)}/models/{model_type.kind}-{settings}-{fingerprint(training_set)}"
+class Recipe(NamedTuple):
+    """How a kind of model comes about: its training set, and the job that trains it on a file of that."""
 
+    model_type: type[BoostedModel]
+    training_set: Callable[[Warehouse], DataFrame]
+    train: Callable[[SparkSession, str, str, Boosting], DataFrame]
 
-def saved_match_model(tables: Warehouse, model_dir: str | None) -> MatchModel:
-    """The model in `model_dir`, which must exist. Without a folder, the model of these tables, trained on first use."""
-    if model_dir is None:
-        outcomes = match_outcomes(tables)
-        model_dir = _scratch_model_dir(MatchModel, outcomes, Boosting())
-        if not MatchModel.is_saved(tables.spark, model_dir):
-            MatchModel.fit(split_matches(outcomes).filter("not is_test")).save(tables.spark, model_dir)
-    return MatchModel.load(tables.spark, model_dir)
+
+MATCH = Recipe(MatchModel, match_outcomes, train_match_model)
+SEASON = Recipe(SeasonModel, lambda tables: team_season_rows(tables, "team_season_id"), train_season_model)
 
 
-def saved_season_model(tables: Warehouse, model_dir: str | None) -> SeasonModel:
-    """Like `saved_match_model`, for the season models."""
+def _scratch_model_dir(recipe: Recipe, tables: Warehouse, boosting: Boosting) -> str:
+    """A folder of this application's own, named after the settings and the content of the training set."""
+    name = "-".join(map(str, [recipe.model_type.kind, *astuple(boosting), fingerprint(recipe.training_set(tables))]))
+    return f"{scratch_dir(tables.spark)}/models/{name}"
+
+
+def _export_and_train(recipe: Recipe, tables: Warehouse, model_dir: str | None, boosting: Boosting) -> DataFrame:
+    model_dir = model_dir or _scratch_model_dir(recipe, tables, boosting)
+    training_file = files.unused_path(f"{model_dir}/training_sets")
+    write_csv(recipe.training_set(tables), training_file)
+    return recipe.train(tables.spark, training_file, model_dir, boosting)
+
+
+def trained(recipe: Recipe, tables: Warehouse, model_dir: str | None) -> ModelFolder:
+    """The model folder `model_dir`. Without one, that of the model of these tables, which is trained on first use."""
     if model_dir is None:
-        team_seasons = team_season_rows(tables, "team_season_id")
-        model_dir = _scratch_model_dir(SeasonModel, team_seasons, Boosting())
-        if not SeasonModel.is_saved(tables.spark, model_dir):
-            SeasonModel.fit(split_seasons(team_seasons).filter("not is_test")).save(tables.spark, model_dir)
-    return SeasonModel.load(tables.spark, model_dir)
+        model_dir = _scratch_model_dir(recipe, tables, Boosting())
+        if not ModelFolder(tables.spark, recipe.model_type, model_dir).has_model():
+            log.warning("no model folder was given, so a %s model is trained first", recipe.model_type.kind)
+            _export_and_train(recipe, tables, model_dir, Boosting())
+    return ModelFolder(tables.spark, recipe.model_type, model_dir)
 
 
-def saved_models(
-    tables: Warehouse, match_model_dir: str | None, season_model_dir: str | None
-) -> tuple[MatchModel, SeasonModel]:
-    """Both kinds of model, fetched side by side."""
-    folders = {saved_match_model: match_model_dir, saved_season_model: season_model_dir}
-    return tuple(concurrently(tables.spark, lambda saved: saved(tables, folders[saved]), folders))
+def both_models(tables: Warehouse, model_dir: str | None) -> list[BoostedModel]:
+    """The match model and the season model, fetched side by side."""
+    return concurrently(tables.spark, lambda recipe: trained(recipe, tables, model_dir).model(), [MATCH, SEASON])
 
 
 def match_model_train(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_dir: str | None = None,
-    boosting: Boosting = Boosting(),
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """Export the match training set and train the match model on it. Returns every match with its chances."""
-    warehouse, name = Warehouse(spark, data_dir, output_dir), "match_outcomes_extract"
-    warehouse.commit(export={name: match_outcomes(warehouse)})
-    model_dir = model_dir or _scratch_model_dir(MatchModel, warehouse[name], boosting)
-    return train_match_model(spark, warehouse.paths(name)[0], model_dir, boosting)
+    return _export_and_train(MATCH, Warehouse(spark, data_dir), model_dir, boosting)
 
 
 def season_model_train(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_dir: str | None = None,
-    boosting: Boosting = Boosting(),
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """Export the season training set and train both season models on it. Returns every row with its predictions."""
-    warehouse, name = Warehouse(spark, data_dir, output_dir), "season_training_set"
-    warehouse.commit(export={name: team_season_rows(warehouse, "team_season_id")})
-    model_dir = model_dir or _scratch_model_dir(SeasonModel, warehouse[name], boosting)
-    return train_season_model(spark, warehouse.paths(name)[0], model_dir, boosting)
+    return _export_and_train(SEASON, Warehouse(spark, data_dir), model_dir, boosting)
 
 
 def kick_off_examples(matches: DataFrame) -> DataFrame:

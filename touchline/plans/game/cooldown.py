@@ -30,22 +30,21 @@ def valid_picks(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("status") == OK).withColumn("prediction_type", prediction_type()).drop("route", "status")
 
 
-def last_pick_times(predictions: DataFrame) -> DataFrame:
-    """The latest `created_at` of each fan and daily kind."""
-    return materialize(_timed_daily(predictions).groupBy(*PICKER).agg(F.max("created_at").alias("created_at")))
+def stored_clocks(predictions: DataFrame) -> DataFrame:
+    """The `clock` of each fan and daily kind: the time of their latest stored prediction."""
+    return _timed_daily(predictions).groupBy(*PICKER).agg(F.max("created_at").alias("clock"))
 
 
 def judge_picks(picks: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Add `accepted` and `next_available` to valid picks. A fan's clock starts at their latest stored prediction."""
-    clocks = last_pick_times(predictions).withColumnRenamed("created_at", "clock")
-    return apply_cooldown(materialize(picks.join(clocks, PICKER, "left")), PICKER)
+    """Add `accepted` and `next_available` to valid picks, which should be materialized."""
+    return apply_cooldown(picks, stored_clocks(predictions), PICKER)
 
 
 def pick_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or refuse every valid pick, and say when the fan may pick again."""
     tables = Warehouse(spark, data_dir)
     checked = check_requests(tables["api_requests"], PICK_ROUTES, tables["teams"], tables["app_users"])
-    judged = judge_picks(valid_picks(checked), tables["user_predictions"])
+    judged = judge_picks(materialize(valid_picks(checked)), tables["user_predictions"])
     return judged.select("request_id", *PICKER, "received_at", "accepted", "next_available")
 
 

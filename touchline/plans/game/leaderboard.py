@@ -64,7 +64,6 @@ def unranked_entries(users: DataFrame) -> DataFrame:
 
 
 def _known_totals(users: DataFrame, predictions: DataFrame) -> DataFrame:
-    # An inner join, since Spark would move a semi join below the aggregation, where hot users are not yet reduced.
     return prediction_totals(predictions).join(users.select("user_id"), "user_id")
 
 

@@ -13,7 +13,7 @@ from touchline.models.match import MatchModel
 from touchline.models.season import SeasonModel
 from touchline.operators.joins import union_all
 from touchline.operators.merge import with_new_ids
-from touchline.plans.forecasts.training import MATCH_ANSWER, SEASON_ANSWER, saved_match_model, saved_season_model
+from touchline.plans.forecasts.training import MATCH, MATCH_ANSWER, SEASON, SEASON_ANSWER, trained
 from touchline.plans.game.checks import OK, PICK_MATCH, PICK_SEASON, check_requests
 from touchline.plans.game.cooldown import PICKER, judge_picks, valid_picks
 from touchline.plans.game.leaderboard import leaderboard
@@ -78,7 +78,7 @@ def _play(warehouse: Warehouse, route: str, columns: Sequence[str], score: Calla
     """Validate, apply the cooldown, score and store a route's new picks, and rebuild the leaderboard, in one commit."""
     ledger, users, predictions = Ledger(warehouse, route), warehouse["app_users"], warehouse["user_predictions"]
     checked = materialize(check_requests(ledger.unseen(), [route], warehouse["teams"], users, columns))
-    judged = judge_picks(valid_picks(checked), predictions)
+    judged = materialize(judge_picks(valid_picks(checked), predictions))
     filed, new_seasons = file_predictions(score(judged.filter("accepted")), predictions, warehouse["seasons"])
     too_soon = judged.filter("not accepted").withColumn("status", F.lit(COOLING_DOWN))
     refused = union_all([too_soon, checked.filter(F.col("status") != OK)])
@@ -96,7 +96,7 @@ def match_pick_game(
 ) -> DataFrame:
     """Play all match picks: a pick of the outcome that the model favours earns a point. Returns the accepted ones."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    score = partial(score_match_picks, saved_match_model(warehouse, model_dir))
+    score = partial(score_match_picks, trained(MATCH, warehouse, model_dir).model())
     details = ("predicted_outcome", "overridden", *MATCH_ANSWER)
     return _play(warehouse, PICK_MATCH, MATCH_PICK, score).select(*_PICK_SHOWN, *details, "is_correct", "points_earned")
 
@@ -106,6 +106,6 @@ def season_pick_game(
 ) -> DataFrame:
     """Play all season picks: one close to the models' points and position earns a point. Returns the accepted ones."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    score = partial(score_season_picks, saved_season_model(warehouse, model_dir))
+    score = partial(score_season_picks, trained(SEASON, warehouse, model_dir).model())
     details = ("predicted_points", "predicted_position", *SEASON_ANSWER)
     return _play(warehouse, PICK_SEASON, SEASON_PICK, score).select(*_PICK_SHOWN, *details, "is_correct", "points_earned")

@@ -30,7 +30,11 @@ def current_pages(site_pages: DataFrame, kinds: Sequence[str] | None = None) ->
     wanted = F.col("page_kind").isin(*kinds) if kinds else F.lit(True)
     # Fetches of other kinds take part in the choice, but their markup stays out of the shuffle.
     fetched = site_pages.filter(was_fetched()).select(*PAGE, F.when(wanted, F.col("html")).alias("html"))
-    return last_fetch(fetched, "url").filter(wanted).withColumn("html", markup.visible(F.col("html")))
+    current, cores = last_fetch(fetched, "url").filter(wanted), site_pages.sparkSession.sparkContext.defaultParallelism
+    if len(site_pages.inputFiles()) < cores:
+        # Markup compresses so well that Spark would leave all the parsing of a few files to one or two tasks.
+        current = current.repartition(cores, "page_id")
+    return current.withColumn("html", markup.visible(F.col("html")))
 
 
 def links(pages: DataFrame) -> DataFrame:

@@ -50,15 +50,6 @@ def _data_table(tables: Column) -> Column:
     )
 
 
-def _section_rows(table: Column, section: str) -> Column:
-    sections = markup.flat_elements(table, section, ended_by="thead|tbody|tfoot")
-    return markup.flat_elements(F.array_join(sections, ""), "tr")
-
-
-def _cell_texts(row: Column) -> Column:
-    return F.transform(markup.flat_elements(row, "t[hd]"), markup.text)
-
-
 def _column_names(header: Column) -> Column:
     """The header's texts, with '.1', '.2' and so on after repeated ones."""
 
@@ -78,13 +69,13 @@ def table_rows(pages: DataFrame) -> DataFrame:
     data_table = markup.bind(markup.nested_elements(F.col("html"), "table"), _data_table)
     return (
         pages.select(*PAGE, markup.without_inner_tables(data_table).alias("table"))
-        .withColumn("header", _cell_texts(F.try_element_at(_section_rows(table, "thead"), F.lit(-1))))
+        .withColumn("header", markup.cell_texts(F.try_element_at(markup.head_rows(table), F.lit(-1))))
         .withColumn("columns", _column_names(header))
         .select(
             *PAGE,
             "header",
             "columns",
-            F.posexplode(F.when(header.isNull(), F.array(F.lit(None))).otherwise(_section_rows(table, "tbody"))),
+            F.posexplode(F.when(header.isNull(), F.array(F.lit(None))).otherwise(markup.body_rows(table))),
         )
         .select(
             *PAGE,
@@ -92,7 +83,7 @@ def table_rows(pages: DataFrame) -> DataFrame:
             "columns",
             F.when(header.isNotNull(), F.col("pos") + 1).alias("row_no"),
             F.col("col").alias("row_html"),
-            _cell_texts(F.col("col")).alias("cells"),
+            markup.cell_texts(F.col("col")).alias("cells"),
             F.when(header.isNull(), NO_TABLE).alias("reject_reason"),
         )
         .filter(header.isNull() | (F.col("cells") != header))

@@ -61,6 +61,17 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(_of_table(name, key_repeats(tables[name], key)) for name, key in keys.items())
 
 
+def key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the repeats of each database table's primary key and unique names, which the other jobs rely on."""
+    tables = Warehouse(spark, data_dir)
+    return union_all(
+        _of_table(name, key_repeats(tables[name], key).select(F.lit(", ".join(key)).alias("key_columns"), "*"))
+        for name, table in DATABASE_TABLES.items()
+        for key in (table.key, *[(column,) for column in table.unique_names])
+        if set(key) <= set(table.required)
+    )
+
+
 def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in every column, and say whether the column is required, has a default or is optional."""
     tables = Warehouse(spark, data_dir)

@@ -40,9 +40,8 @@ class Journal:
         self._spark = spark
         self._folder = folder
         system, location = _locate(spark, folder)
-        self._length = 0
-        if system.exists(location):
-            self._length = len(system.globStatus(location.suffix("/*.json")))
+        entries = system.globStatus(location.suffix("/*.json")) if system.exists(location) else []
+        self._length = int(entries[-1].getPath().getName().removesuffix(".json")) if len(entries) else 0
 
     def __len__(self) -> int:
         return self._length

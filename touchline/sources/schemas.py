@@ -28,12 +28,13 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. `natural_key` is what ought to be unique besides the generated `key`."""
+    """A stored table. Besides its `key`, the `natural_key` and each of the `unique_names` ought to be unique."""
 
     schema: str
     key: tuple[str, ...]
     required: tuple[str, ...]
     natural_key: tuple[str, ...] = ()
+    unique_names: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
 
@@ -54,6 +55,7 @@ DATABASE_TABLES = {
         key=("team_id",),
         required=("team_id", "team_name"),
         natural_key=("ext_id",),
+        unique_names=("team_name",),
     ),
     "players": Table(
         schema="""player_id bigint, full_name string, dob date, nationality string, player_position string,
@@ -118,6 +120,7 @@ DATABASE_TABLES = {
         key=("user_id",),
         required=("user_id", "username", "email"),
         natural_key=("email",),
+        unique_names=("username",),
         defaults={"is_admin": False, "is_active": True},
     ),
     "user_follows": Table(

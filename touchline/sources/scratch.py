@@ -7,6 +7,8 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.sources import files
+
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -16,13 +18,16 @@ def scratch_dir(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None)
     with _CHOOSING_FOLDER:
-        if context.getCheckpointDir() is None:
-            shared = spark.conf.get("spark.checkpoint.dir", None)
-            if not shared and not context.master.startswith("local"):
+        current = context.getCheckpointDir() or ""
+        if shared and not current.startswith(files.absolute(spark, shared).rstrip("/") + "/"):
+            context.setCheckpointDir(shared)
+        elif not current:
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="touchline-"))
-    return context.getCheckpointDir()
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
+        return context.getCheckpointDir()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

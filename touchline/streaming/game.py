@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.time import a_day_before, moment
+from touchline.operators.cooldown import apply_cooldown
 from touchline.operators.joins import lookup_table, union_all
 from touchline.operators.ordering import numbered
-from touchline.plans.forecasts.training import saved_match_model
+from touchline.plans.forecasts.training import MATCH, trained
 from touchline.plans.game.checks import OK, PICK_MATCH, PICK_ROUTES, check_requests
-from touchline.plans.game.cooldown import PICKER, judge_picks, last_pick_times, valid_picks
+from touchline.plans.game.cooldown import PICKER, stored_clocks, valid_picks
 from touchline.plans.game.leaderboard import TOTALS, best_first, prediction_totals, with_accuracy, with_zero_totals
 from touchline.plans.game.picks import MATCH_PICK, score_match_picks
 from touchline.sources.schemas import REQUEST_ORDER
@@ -36,7 +37,7 @@ class LiveCooldown:
         self._name = name
         self._routes = routes
         self._keep = keep
-        self._stored_clocks = last_pick_times(warehouse["user_predictions"])
+        self._stored_clocks = materialize(stored_clocks(warehouse["user_predictions"]))
 
     def arrivals(self, pace: Pace) -> DataFrame:
         requests = self._warehouse.stream("api_requests", pace.max_files_per_batch)
@@ -49,7 +50,7 @@ class LiveCooldown:
         picks, clocks = valid_picks(checked).withColumn("was_accepted", F.lit(False)), self._stored_clocks
         if self._name in self._warehouse:
             picks, clocks = self._with_history(picks)
-        judged = materialize(judge_picks(picks, clocks))
+        judged = materialize(apply_cooldown(picks, clocks, PICKER))
         return judged, {
             self._name: Keyed(judged.drop("was_accepted"), VERDICT_KEY),
             f"{self._name}_refused": Keyed(checked.filter(F.col("status") != OK), ["request_id"]),
@@ -63,13 +64,14 @@ class LiveCooldown:
         # A pick accepted more than a day before cannot hold a new one back, so older files are skipped.
         recent = self._warehouse[self._name].filter(time > a_day_before(moment(earliest))).join(reopened, PICKER)
         recent, is_open = materialize(recent).withColumnRenamed("accepted", "was_accepted"), time >= F.col("since")
-        standing = recent.filter(~is_open & F.col("was_accepted")).select(*PICKER, time.alias("created_at"))
+        standing = recent.filter(~is_open & F.col("was_accepted")).select(*PICKER, time.alias("clock"))
         once_each = (
             picks.unionByName(recent.filter(is_open).select(*picks.columns))
             .groupBy(*picks.drop("was_accepted").columns)
             .agg(F.bool_or("was_accepted").alias("was_accepted"))
         )
-        return once_each, standing.unionByName(self._stored_clocks.join(reopened, PICKER, "left_semi"))
+        clocks = standing.unionByName(self._stored_clocks.join(reopened, PICKER, "left_semi"))
+        return materialize(once_each), clocks.groupBy(*PICKER).agg(F.max("clock").alias("clock"))
 
 
 def stream_pick_cooldown(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -94,7 +96,7 @@ def stream_match_pick_game(
     A scored pick that a late one displaces stays in `live_scored_picks` with `stands` false and gives its point back.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    model = saved_match_model(warehouse, model_dir)
+    model = trained(MATCH, warehouse, model_dir).model()
     cooldown = LiveCooldown(warehouse, "live_match_picks", [PICK_MATCH], MATCH_PICK)
     stored_totals = materialize(prediction_totals(warehouse["user_predictions"]))
     overridden, points = F.col("overridden").cast("int"), F.col("points_earned")

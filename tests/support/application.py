@@ -9,11 +9,28 @@ DAY = timedelta(hours=24)
 TABLE_OF = {"team": "teams", "player": "players", "match": "league_matches", "user": "app_users", "season": "seasons"}
 FIELDS = {
     "team": ["team_name", "founded_year", "stadium_name", "city", "logo_url"],
-    "player": ["full_name", "dob", "nationality", "player_position", "height_cm", "weight_kg", "shirt_number", "team_id"],
+    "player": [
+        "full_name",
+        "dob",
+        "nationality",
+        "player_position",
+        "height_cm",
+        "weight_kg",
+        "shirt_number",
+        "team_id",
+    ],
     "match": ["match_date", "venue", "home_score", "away_score", "home_xg", "away_xg", "attendance"],
 }
 REQUIRED = {"team_name", "full_name", "match_date", "season_id", "home_team_id", "away_team_id"}
-LONGEST = {"team_name": 100, "stadium_name": 100, "city": 100, "venue": 100, "logo_url": 255, "full_name": 150, "nationality": 50}
+LONGEST = {
+    "team_name": 100,
+    "stadium_name": 100,
+    "city": 100,
+    "venue": 100,
+    "logo_url": 255,
+    "full_name": 150,
+    "nationality": 50,
+}
 ALLOWED = {
     "player_position": ["Goalkeeper", "Defender", "Midfielder", "Forward"],
     "height_cm": range(1, 250),
@@ -45,12 +62,16 @@ class Application:
     def __init__(self, tables):
         self.tables = {name: [dict(row) for row in rows] for name, rows in tables.items()}
         self.last_pick = {}
-        for row in sorted((row for row in tables["user_predictions"] if row["created_at"]), key=lambda row: row["created_at"]):
+        for row in sorted(
+            (row for row in tables["user_predictions"] if row["created_at"]), key=lambda row: row["created_at"]
+        ):
             self.last_pick[row["user_id"], row["prediction_type"]] = row["created_at"]
 
     def serve(self, *route_prefixes):
         """Serve the matching requests, each once and in order. Returns their statuses by request id."""
-        requests = {row["request_id"]: row for row in self.tables["api_requests"] if row["route"].startswith(route_prefixes)}
+        requests = {
+            row["request_id"]: row for row in self.tables["api_requests"] if row["route"].startswith(route_prefixes)
+        }
         statuses = {}
         for request in sorted(requests.values(), key=lambda row: (row["received_at"], row["request_id"])):
             action, _, entity = request["route"].partition("_")
@@ -65,7 +86,9 @@ class Application:
         return statuses
 
     def find(self, entity, key):
-        return next((row for row in self.tables[TABLE_OF[entity]] if row[f"{entity}_id"] == key and "gone" not in row), None)
+        return next(
+            (row for row in self.tables[TABLE_OF[entity]] if row[f"{entity}_id"] == key and "gone" not in row), None
+        )
 
     def rows(self, table):
         return [row for row in self.tables[table] if "gone" not in row]
@@ -75,9 +98,12 @@ class Application:
         return "created"
 
     def register(self, request, _):
-        username, email, full_name, password = _sent(request, ["username", "email", "full_name", "password_length"]).values()
+        sent = _sent(request, ["username", "email", "full_name", "password_length"])
+        username, email, full_name, password = sent.values()
         well_formed = email and len(email) <= 100 and re.fullmatch(r"[^@]+@[^@]+\.[^@]+", email)
-        if not (3 <= len(username or "") <= 50 and well_formed and (password or 0) >= 6 and len(full_name or "") <= 150):
+        if not (
+            3 <= len(username or "") <= 50 and well_formed and (password or 0) >= 6 and len(full_name or "") <= 150
+        ):
             return "invalid"
         values = {"username": username, "email": email}
         for field, value in values.items():
@@ -102,7 +128,9 @@ class Application:
     def create(self, request, entity):
         values = _sent(request, FIELDS[entity])
         if entity == "match":
-            values.update(season_id=request["season_id"], home_team_id=request["team_id"], away_team_id=request["away_team_id"])
+            values.update(
+                season_id=request["season_id"], home_team_id=request["team_id"], away_team_id=request["away_team_id"]
+            )
         return self.refusal(values, {}) or self.insert(TABLE_OF[entity], f"{entity}_id", values)
 
     def update(self, request, entity):
@@ -119,10 +147,16 @@ class Application:
 
     def remove(self, entity, target):
         target["gone"] = True
-        keeps_row = {"team": ["players", "user_predictions"], "player": ["match_events", "user_predictions"], "match": []}
+        keeps_row = {
+            "team": ["players", "user_predictions"],
+            "player": ["match_events", "user_predictions"],
+            "match": [],
+        }
         for table in self.tables.keys() - {"api_requests", "site_pages"}:
             for row in self.rows(table):
-                for column in [name for name in row if name.endswith(f"{entity}_id") and row[name] == target[f"{entity}_id"]]:
+                for column in [
+                    name for name in row if name.endswith(f"{entity}_id") and row[name] == target[f"{entity}_id"]
+                ]:
                     if table in keeps_row[entity]:
                         row[column] = None
                     elif table == "league_matches":
@@ -141,7 +175,9 @@ class Application:
             return "unknown_target"
         if self.follows(request, entity):
             return "already_following"
-        self.tables["user_follows"].append({"user_id": request["user_id"], key: request[key], "followed_at": request["received_at"]})
+        self.tables["user_follows"].append(
+            {"user_id": request["user_id"], key: request[key], "followed_at": request["received_at"]}
+        )
         return "applied"
 
     def unfollow(self, request, entity):
@@ -153,8 +189,12 @@ class Application:
     def pick(self, request, entity):
         sides = [("team_id", "team_stats"), ("away_team_id", "away_stats")][: 2 if entity == "match" else 1]
         for team, stats in sides:
-            figures = {name: (request[stats] or {}).get(name) for name in ("points", "wins", "draws", "losses", "gf", "ga", "gd")}
-            if None in (request[team], *figures.values()) or figures["wins"] + figures["draws"] + figures["losses"] == -1:
+            figures = {
+                name: (request[stats] or {}).get(name)
+                for name in ("points", "wins", "draws", "losses", "gf", "ga", "gd")
+            }
+            complete = request[team] is not None and None not in figures.values()
+            if not complete or figures["wins"] + figures["draws"] + figures["losses"] == -1:
                 return "invalid"
         if entity == "match":
             kind, complete = "match_outcome", request["predicted_outcome"] in ("H", "D", "A")
@@ -169,5 +209,10 @@ class Application:
         if picker in self.last_pick and now - self.last_pick[picker] < DAY:
             return "cooling_down"
         self.last_pick[picker] = now
-        values = {"user_id": picker[0], "prediction_type": kind, "predicted_team_id": request["team_id"], "created_at": now}
+        values = {
+            "user_id": picker[0],
+            "prediction_type": kind,
+            "predicted_team_id": request["team_id"],
+            "created_at": now,
+        }
         return self.insert("user_predictions", "prediction_id", values)

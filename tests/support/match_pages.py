@@ -67,7 +67,11 @@ def note_kinds(site_pages):
         for number, note in enumerate(notes(Tree(page["html"]).root), 1):
             text = note.text()
             digits = re.search("[0-9]+", text)
-            kinds = [kind for word, kind in [("own goal", "Own Goal"), ("pen", "Penalty Goal"), ("", "Goal")] if word in text.lower()]
+            kinds = [
+                kind
+                for word, kind in [("own goal", "Own Goal"), ("pen", "Penalty Goal"), ("", "Goal")]
+                if word in text.lower()
+            ]
             yield {
                 "page_id": page["page_id"],
                 "note_no": number,
@@ -106,4 +110,6 @@ def match_details(pages, tables, team_of=lambda player, match: player["team_id"]
             if player and team_of(player, match) in sides:
                 for minute in re.findall("[^,]+? ([0-9]{1,9})['′]", note.text()):
                     goals.add((match["match_id"], player["player_id"], int(minute), team_of(player, match)))
-    return list(lineups.values()), [dict(zip(["match_id", "player_id", "event_minute", "team_id"], goal)) for goal in goals]
+    return list(lineups.values()), [
+        dict(zip(["match_id", "player_id", "event_minute", "team_id"], goal)) for goal in goals
+    ]

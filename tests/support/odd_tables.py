@@ -13,10 +13,29 @@ INT_MAX = 2**31 - 1
 START = datetime(2024, 12, 28)
 
 TEAM_NAMES = ["Alder", "alder", "Birch & Co", "Čedar Town", "Dale's End", 'Elm "B"', "Fir, North", "Glen ", "Θόρης"]
-TEXTS = [None, "", " padded ", "two\nlines", "cr\r\nlf", 'a "quote", a comma', "back\\slash", "#1", "😀" * 100, "x" * 101]
+TEXTS = [
+    None,
+    "",
+    " padded ",
+    "two\nlines",
+    "cr\r\nlf",
+    'a "quote", a comma',
+    "back\\slash",
+    "#1",
+    "😀" * 100,
+    "x" * 101,
+]
 POSITIONS = ["Goalkeeper", "Defender", "Midfielder", "Forward", "Forward", "forward", None]
 EVENT_TYPES = ["Goal", "Goal", "Goal", "Assist", "Yellow Card", "Red Card", "goal", "Red Card ", None]
-PREDICTION_TYPES = ["match_outcome", "season_performance", "season_winner", "top_scorer", "top_assists", "golden_boot", "?"]
+PREDICTION_TYPES = [
+    "match_outcome",
+    "season_performance",
+    "season_winner",
+    "top_scorer",
+    "top_assists",
+    "golden_boot",
+    "?",
+]
 ROUTE_WEIGHTS = {
     **dict.fromkeys(["pick_match", "pick_season"], 14),
     **dict.fromkeys(["register", "update_team", "follow_team", "follow_player"], 8),
@@ -113,7 +132,9 @@ class Maker(random.Random):
         }
 
     def match(self, number):
-        chances = {name: self.mostly(Decimal(self.choice(["0.3", "0.4", "1.2"]))) for name in ("p_home", "p_draw", "p_away")}
+        chances = {
+            name: self.mostly(Decimal(self.choice(["0.3", "0.4", "1.2"]))) for name in ("p_home", "p_draw", "p_away")
+        }
         forecast = {"predicted_at": self.mostly(self.day()), "score_home": self.mostly(1), "score_away": 1, **chances}
         return {
             "match_id": number,
@@ -208,10 +229,14 @@ class Maker(random.Random):
     def request(self, number):
         def stats():
             xg = self.mostly(1.5, None, float("nan"), float("inf"))
-            return self.choice([{**self.figures(["points", "wins", "draws", "losses", "gf", "ga", "gd"]), "xg": xg}] * 30 + [None])
+            return self.choice(
+                [{**self.figures(["points", "wins", "draws", "losses", "gf", "ga", "gd"]), "xg": xg}] * 30 + [None]
+            )
 
         payload = self.payload()
-        fields = [field for field in [*payload, "team_id", None] if self.random() < (0.7 if field == "team_name" else 0.3)]
+        fields = [
+            field for field in [*payload, "team_id", None] if self.random() < (0.7 if field == "team_name" else 0.3)
+        ]
         return {
             "request_id": number,
             "received_at": START + timedelta(hours=3 * self.randrange(56), microseconds=self.choice([0, 0, 1, -1])),
@@ -232,7 +257,9 @@ class Maker(random.Random):
         }
 
     def link(self, section, ext_id, text):
-        return self.mostly(f'<a href="/en/{section}/{ext_id}/x">{text}</a>', text, f'<a href="/en/{section}/">{text}</a>')
+        return self.mostly(
+            f'<a href="/en/{section}/{ext_id}/x">{text}</a>', text, f'<a href="/en/{section}/">{text}</a>'
+        )
 
     def team_link(self, number=None):
         number = number or self.randint(1, TEAMS + 2)
@@ -256,12 +283,21 @@ class Maker(random.Random):
             [self.mostly(team, "", "3="), self.team_link(team), 3, "", 1, 9, 8, "+1", self.mostly(team, "9*", "1" * 10)]
             for team in self.sample(range(1, TEAMS + 3), 9)
         ]
-        return self.table("key", ["Sign"], [["*"]]) + self.table(self.choice(["All_Standings", "results"]), header, body)
+        return self.table("key", ["Sign"], [["*"]]) + self.table(
+            self.choice(["All_Standings", "results"]), header, body
+        )
 
     def squad_html(self):
-        pools = [["7", "8.0", "tbc", ""], ["vel VEL", "ha HAL", "VEL", "Ørland"], ["GK", "fw,MF", "X", ""], ["23-145", "1000", "?"]]
+        pools = [
+            ["7", "8.0", "tbc", ""],
+            ["vel VEL", "ha HAL", "VEL", "Ørland"],
+            ["GK", "fw,MF", "X", ""],
+            ["23-145", "1000", "?"],
+        ]
         body = [[self.player_link(), *map(self.choice, pools)] for _ in range(8)]
-        return self.table("stats_standard_9", ["Player", self.choice(["#", "Num", "Kit"]), "Nation", "Pos", "Age"], body)
+        return self.table(
+            "stats_standard_9", ["Player", self.choice(["#", "Num", "Kit"]), "Nation", "Pos", "Age"], body
+        )
 
     def fixtures_html(self):
         def fixture():
@@ -269,7 +305,16 @@ class Maker(random.Random):
             score = self.mostly(self.choice(["2–1", "0-0", " 1 &ndash; 3\n"]), "", "Off", "1–1 (4–3)", "(4) 1–1 (3)")
             xg = [self.mostly("1.255", "", "?", "99.99", "99.994", "-1.0") for _ in range(2)]
             report = self.link("matches", site_id("c", self.mostly(self.randint(1, 30), 999)), "Match <b>report</b>")
-            return [day, self.team_link(self.id(4)), xg[0], score, xg[1], self.team_link(), self.mostly("Park", ""), report]
+            return [
+                day,
+                self.team_link(self.id(4)),
+                xg[0],
+                score,
+                xg[1],
+                self.team_link(),
+                self.mostly("Park", ""),
+                report,
+            ]
 
         header = ["Date", "Home", "xG", "Score", "xG", "Away", "Venue", ""]
         return self.table(self.choice(["sched_1", "games"]), header, [fixture() for _ in range(14)])

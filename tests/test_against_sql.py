@@ -1,5 +1,7 @@
 """Every job that has a statement in SQL returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.tables import assert_same, run_sql
@@ -9,10 +11,24 @@ from touchline.plans.sql import sql_files
 JOBS = {name: job for name, job in jobs().items() if name in sql_files()}
 
 
+@pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, data_dir):
+    """The selected jobs' results. On tables this small a job mostly waits, so several run at a time."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name])
+            for name in dict.fromkeys(selected)
+        }
+
+
 @pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
-def test_job_matches_its_sql(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    result, expected = JOBS[name](spark, data_dir), run_sql(name, data_dir)
-    assert result.columns == list(expected[0])
-    assert_same(result, expected)
+def test_job_matches_its_sql(data_dir, results, name):
+    result, expected = results[name].result(), run_sql(name, data_dir)
+    assert result.column_names == list(expected[0])
+    assert_same(result.to_pylist(), expected)

@@ -81,7 +81,11 @@ def test_season_models_beat_the_training_mean_on_held_out_rows(spark, sample_dir
 
 
 def test_best_and_worst_are_the_extremes_of_the_held_out_rows(spark, sample_dir, trained):
-    misses = {row["team_season_id"]: abs(row["league_position"] - row["model_position"]) for row in trained["season"] if row["is_test"]}
+    misses = {
+        row["team_season_id"]: abs(row["league_position"] - row["model_position"])
+        for row in trained["season"]
+        if row["is_test"]
+    }
     expected = [
         {"list_name": name, "place": place, "team_season_id": key}
         for name, sign in [("best", 1), ("worst", -1)]
@@ -109,10 +113,10 @@ def test_predicted_tables_follow_the_stored_points(spark, sample_dir, trained):
 
 def test_requests_are_answered_by_the_figures_sent(spark, sample_dir, trained):
     requests = by("request_id", Warehouse(spark, sample_dir)["api_requests"].filter("route like 'predict%'").distinct())
-    valid = {row["request_id"] for row in run_sql("model_request_checks", sample_dir) if row["status"] == "ok"} & requests.keys()
+    valid = {row["request_id"] for row in run_sql("model_request_checks", sample_dir) if row["status"] == "ok"}
     matches = by("request_id", scoring.match_outcome_scoring(spark, sample_dir))
     seasons = by("request_id", scoring.season_outlook_scoring(spark, sample_dir))
-    assert matches.keys() | seasons.keys() == valid
+    assert matches.keys() | seasons.keys() == valid & requests.keys()
     assert_chances(matches.values())
     leads = [requests[key]["team_stats"]["points"] > requests[key]["away_stats"]["points"] for key in matches]
     assert correlation(leads, [row["p_home"] for row in matches.values()]) > 0.2
@@ -121,7 +125,9 @@ def test_requests_are_answered_by_the_figures_sent(spark, sample_dir, trained):
 
 
 def test_point_in_time_model_is_tested_on_later_matches(spark, sample_dir, trained):
-    later = Warehouse(spark, sample_dir)["league_matches"].filter("match_date >= '2024-07-01' and home_score + away_score is not null")
+    later = Warehouse(spark, sample_dir)["league_matches"].filter(
+        "match_date >= '2024-07-01' and home_score + away_score is not null"
+    )
     assert by("match_id", trained["point_in_time"]).keys() == by("match_id", later).keys()
     assert_chances(trained["point_in_time"])
 
@@ -142,7 +148,10 @@ def test_kick_off_features_ignore_own_and_later_scores(spark, odd, odd_dir, tmp_
 
 def test_held_out_rows_do_not_influence_the_model(spark, odd, odd_dir, tmp_path):
     first = by("match_id", training.match_model_train(spark, odd_dir, boosting=QUICK))
-    altered = [{**row, "home_xg": 77} if first.get(row["match_id"], {}).get("is_test") else row for row in odd["league_matches"]]
+    altered = [
+        {**row, "home_xg": 77} if first.get(row["match_id"], {}).get("is_test") else row
+        for row in odd["league_matches"]
+    ]
     folder = write_tables(tmp_path / "altered", {**odd, "league_matches": altered[::-1]})
     second = rows(training.match_model_train(spark, folder, boosting=QUICK))
     assert_same(*([row for row in scored if not row["is_test"]] for scored in (first.values(), second)))
@@ -170,12 +179,17 @@ def test_scoring_without_a_saved_model_fails_clearly(spark, odd_dir, tmp_path):
 
 
 def test_refresh_forecasts_only_unplayed_matches(spark, odd, odd_dir, output_dir, small_models):
-    first, second = (by("match_id", scoring.match_forecast_refresh(spark, odd_dir, output_dir, small_models)) for _ in range(2))
+    first, second = (
+        by("match_id", scoring.match_forecast_refresh(spark, odd_dir, output_dir, small_models)) for _ in range(2)
+    )
     assert first == second and any(row["refreshed"] for row in first.values())
     entered = {(row["season_id"], row["team_id"]) for row in odd["team_seasons"]}
     for match in odd["league_matches"]:
         row, shown = first.get(match["match_id"]), ["predicted_at", *PROBABILITIES]
-        if all(match[f"{side}_score"] is None and (match["season_id"], match[f"{side}_team_id"]) in entered for side in ("home", "away")):
+        if all(
+            match[f"{side}_score"] is None and (match["season_id"], match[f"{side}_team_id"]) in entered
+            for side in ("home", "away")
+        ):
             assert row["refreshed"] and row["predicted_at"] == datetime(2024, 12, 1)
             assert abs(sum(row[name] for name in PROBABILITIES) - 1) <= 0.0002
         elif match["forecast"]:

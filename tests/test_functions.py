@@ -25,16 +25,34 @@ def check(spark):
 
 
 SITE_CASES = {
-    site.external_id: {"/en/x/0a1b2c3d/N": "0a1b2c3d", "/0A1B2C3D/": None, "/0a1b2c3d4/": None, "/0a1b2c3d": None, None: None},
+    site.external_id: {
+        "/en/x/0a1b2c3d/N": "0a1b2c3d",
+        "/0A1B2C3D/": None,
+        "/0a1b2c3d4/": None,
+        "/0a1b2c3d": None,
+        None: None,
+    },
     site.fallback_team_id: {"Élan Town FC": "team_élan_town_fc"},
-    site.position_name: {"GK": "Goalkeeper", "df,MF": "Defender", "FW,MF": "Forward", "F": "Midfielder", None: "Midfielder"},
+    site.position_name: {
+        "GK": "Goalkeeper",
+        "df,MF": "Defender",
+        "FW,MF": "Forward",
+        "F": "Midfielder",
+        None: "Midfielder",
+    },
     site.nationality_code: {"eng ENG": "ENG", "fr FRA": None, "Wales": "WAL", "ENG": "ENG", None: None},
     site.whole_number: {"+7": 7, "-3": -3, "9*": None, "1.0": None, "1234567890": None, "٣": None},
     site.truncated_number: {"8.9": 8, "007": 7, "-1": None, "tbc": None},
     site.calendar_date: {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024-2-9": None, "2024": None},
     site.expected_goals: {"1.255": Decimal("1.26"), "99.99": Decimal("99.99"), "99.991": None, "-1": None, "1e1": None},
     site.score_halves: {"2–1": ["2", "1"], "2-1": ["2", "1"], "-1–2": ["-1", "2"], "1–1 (4–3)": None, "Off": None},
-    site.goal_minutes: {"Al 12'": [12], "Al 45+2'": [], "Al 12', 30'": [12], "Al 5′, Bo 90' Cy 7'": [5, 90, 7], "12'": []},
+    site.goal_minutes: {
+        "Al 12'": [12],
+        "Al 45+2'": [],
+        "Al 12', 30'": [12],
+        "Al 5′, Bo 90' Cy 7'": [5, 90, 7],
+        "12'": [],
+    },
     site.first_minute: {"Al 45+2'": 45, "Al 1234567890' 3": None, "Al": None},
     site.goal_kind: {"Al (Own Goal, pen)": "Own Goal", "Jo Penny 3'": "Penalty Goal", "Al": "Goal", None: "Goal"},
     markup.text: {
@@ -64,7 +82,11 @@ def test_birth_date_counts_back_from_the_fetch(check):
 
 def test_addresses(check):
     page = "https://stats.test:81/en/League-Stats"
-    check(site.absolute_url, {("/a", page): "https://stats.test:81/a", ("http://x/a", page): "http://x/a"}, "string string")
+    check(
+        site.absolute_url,
+        {("/a", page): "https://stats.test:81/a", ("http://x/a", page): "http://x/a"},
+        "string string",
+    )
     check(site.fixtures_url, {page: "https://stats.test:81/en/schedule/League-Scores-and-Fixtures"})
 
 
@@ -82,7 +104,9 @@ def test_parents_are_found_past_siblings_and_empty_elements(check):
 def test_cells_need_no_end_tags_and_may_hold_tables(check):
     inner = "<table><tr><td>b<td><table><tr><td>c</table><td>d</table>"
     cases = {f"<table><tr><th>a<td>{inner}</td><td></td></table>": ["a", "bcd", None]}
-    check(lambda table: F.transform(markup.flat_elements(markup.without_inner_tables(table), "t[hd]"), markup.text), cases)
+    check(
+        lambda table: F.transform(markup.flat_elements(markup.without_inner_tables(table), "t[hd]"), markup.text), cases
+    )
 
 
 def test_long_texts_are_read_to_their_end(check):
@@ -97,9 +121,15 @@ def test_ties_favour_the_home_side_then_the_away_side(spark):
 
 def test_the_override_needs_a_gap_above_ten(spark):
     points = [(20, 10), (21, 10), (-(2**31), 2**31 - 1)]
-    frame = spark.createDataFrame(points, "home int, away int").withColumns(dict.fromkeys(football.PROBABILITIES, F.lit(0.3)))
+    frame = spark.createDataFrame(points, "home int, away int").withColumns(
+        dict.fromkeys(football.PROBABILITIES, F.lit(0.3))
+    )
     result = frame.withColumns(football.mismatch_override(F.col("home"), F.col("away"))).drop("home", "away")
-    assert list(map(tuple, result.collect())) == [(0.3, 0.3, 0.3, False), (0.85, 0.1, 0.05, True), (0.05, 0.1, 0.85, True)]
+    assert list(map(tuple, result.collect())) == [
+        (0.3, 0.3, 0.3, False),
+        (0.85, 0.1, 0.05, True),
+        (0.05, 0.1, 0.85, True),
+    ]
 
 
 def test_season_picks_at_the_edges_of_the_tolerance(check):

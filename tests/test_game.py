@@ -22,14 +22,20 @@ from touchline.sources.warehouse import Warehouse
 
 
 def accepted_ids(data_dir, kind):
-    return {row["request_id"] for row in run_sql("pick_cooldown", data_dir) if row["accepted"] and row["prediction_type"] == kind}
+    return {
+        row["request_id"]
+        for row in run_sql("pick_cooldown", data_dir)
+        if row["accepted"] and row["prediction_type"] == kind
+    }
 
 
 def test_match_game_scores_stores_and_ranks_each_pick_once(spark, odd, odd_dir, output_dir, small_models):
     played, again = (by("request_id", match_pick_game(spark, odd_dir, output_dir, small_models)) for _ in range(2))
     assert played == again and played.keys() == accepted_ids(odd_dir, "match_outcome")
     assert {pick["overridden"] for pick in played.values()} == {True, False}
-    answers = by("request_id", ModelFolder(spark, MatchModel, small_models).model().score(match_request_features(spark, odd_dir)))
+    answers = by(
+        "request_id", ModelFolder(spark, MatchModel, small_models).model().score(match_request_features(spark, odd_dir))
+    )
     for key, pick in played.items():
         gap = answers[key]["points_diff"]
         shown = [*PROBABILITIES, "model_outcome"]
@@ -40,10 +46,17 @@ def test_match_game_scores_stores_and_ranks_each_pick_once(spark, odd, odd_dir,
     written = Warehouse(spark, output_dir)
     predictions, years = by("prediction_id", written["user_predictions"]), by("season_id", written["seasons"])
     new = [predictions[key] for key in predictions.keys() - by("prediction_id", odd["user_predictions"]).keys()]
-    assert Counter(years[row["season_id"]]["season_year"] for row in new) == Counter(pick["season_year"] for pick in played.values())
+    assert Counter(years[row["season_id"]]["season_year"] for row in new) == Counter(
+        pick["season_year"] for pick in played.values()
+    )
     assert len(years) == len(odd["seasons"]) + 1
     assert_same(written["leaderboard"], leaderboard.leaderboard_rebuild(spark, output_dir))
-    assert {row["status"] for row in rows(written["pick_match_refused"])} == {"no_user", "invalid", "unknown_team", "cooling_down"}
+    assert {row["status"] for row in rows(written["pick_match_refused"])} == {
+        "no_user",
+        "invalid",
+        "unknown_team",
+        "cooling_down",
+    }
 
 
 def test_season_game_rewards_picks_near_the_models(spark, odd, odd_dir, tmp_path, output_dir, small_models):
@@ -62,7 +75,9 @@ def test_season_game_rewards_picks_near_the_models(spark, odd, odd_dir, tmp_path
         points_close = abs(pick["predicted_points"] - pick["model_points"]) <= 0.05 * pick["model_points"] > 0
         assert pick["points_earned"] == (points_close and abs(pick["predicted_position"] - pick["model_position"]) <= 1)
     stored = Warehouse(spark, output_dir)["user_predictions"].filter(f"prediction_id > {len(odd['user_predictions'])}")
-    assert_same(stored.select("predicted_value"), [{"predicted_value": pick["predicted_points"]} for pick in played.values()])
+    assert_same(
+        stored.select("predicted_value"), [{"predicted_value": pick["predicted_points"]} for pick in played.values()]
+    )
 
 
 @pytest.mark.parametrize(
@@ -99,7 +114,9 @@ def test_audience_estimates_are_close_also_for_a_huge_following(spark, odd, tmp_
     crowd = [{"user_id": 100 + number, "team_id": 1} for number in range(200_000)]
     folder = write_tables(tmp_path, {**odd, "user_follows": odd["user_follows"] + crowd})
     exact = {(row["team_id"], row["channel"]): row["fans"] for row in run_sql("exact_team_audience", folder)}
-    estimates = {(row["team_id"], row["channel"]): row["approx_fans"] for row in rows(approx_team_audience(spark, folder))}
+    estimates = {
+        (row["team_id"], row["channel"]): row["approx_fans"] for row in rows(approx_team_audience(spark, folder))
+    }
     assert estimates == pytest.approx(exact, rel=0.03)
     repeated = write_tables(tmp_path / "repeated", {**odd, "user_follows": (odd["user_follows"] + crowd)[::-1] * 2})
     assert_same(approx_team_audience(spark, repeated), approx_team_audience(spark, folder))
@@ -114,7 +131,9 @@ def test_replay_equals_serving_the_whole_log_in_order(spark, odd, odd_dir, outpu
     written = Warehouse(spark, output_dir)
     for name in DATABASE_TABLES.keys() - {"seasons", "user_follows"}:
         # The application above has no models, so it does not score or file picks.
-        table = written[name].drop(*["season_id", "predicted_value", "is_correct", "points_earned"] * (name == "user_predictions"))
+        table = written[name].drop(
+            *["season_id", "predicted_value", "is_correct", "points_earned"] * (name == "user_predictions")
+        )
         assert_same(table, [only(row, table.columns) for row in application.rows(name)])
     follows = spark.createDataFrame(application.rows("user_follows"), TABLES["user_follows"].schema)
     assert_same(stored_follows(written["user_follows"]), stored_follows(follows))

@@ -42,7 +42,11 @@ def test_bad_pages_and_rows_are_set_aside_with_a_reason(spark, odd_dir, output_d
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(merges.team_season_upsert, "team_seasons"), (merges.player_upsert, "players"), (merges.match_upsert, "league_matches")],
+    [
+        (merges.team_season_upsert, "team_seasons"),
+        (merges.player_upsert, "players"),
+        (merges.match_upsert, "league_matches"),
+    ],
 )
 def test_merging_again_changes_nothing(spark, odd_dir, output_dir, job, table):
     first = rows(job(spark, odd_dir, output_dir))
@@ -76,13 +80,21 @@ def test_lineups_merge_into_the_newest_stored_rows(spark, odd, odd_dir, output_d
 
 def test_goals_are_appended_once(spark, sample_dir, output_dir):
     tables = read_tables(sample_dir)
-    stored = {tuple(only(event, GOAL_KEY).values()) for event in tables["match_events"] if event["event_type"] == "Goal"}
+    stored = {
+        tuple(only(event, GOAL_KEY).values()) for event in tables["match_events"] if event["event_type"] == "Goal"
+    }
     goals = match_details(current_match_pages(tables["site_pages"]), tables)[1]
     before = Counter(event["match_id"] for event in tables["match_events"])
     parsed = Counter(goal["match_id"] for goal in goals)
     new = Counter(goal["match_id"] for goal in goals if tuple(goal.values()) not in stored)
     expected = [
-        {"match_id": key, "n_before": before[key], "n_appended": new[key], "n_skipped": parsed[key] - new[key], "n_after": after}
+        {
+            "match_id": key,
+            "n_before": before[key],
+            "n_appended": new[key],
+            "n_skipped": parsed[key] - new[key],
+            "n_after": after,
+        }
         for key, after in (before + new).items()
     ]
     assert_same(merges.goal_event_append(spark, sample_dir, output_dir), expected)
@@ -103,20 +115,26 @@ def load_row_by_row(data_dir):
 
     names = {row["team_ext_id"]: row["team_name"] for row in parsed("standings")}
     teams = {name: ext_id for ext_id, name in sorted(names.items(), reverse=True)}
-    table_rows, squad_rows = ([row for row in parsed(kind) if row["team_ext_id"] in teams.values()] for kind in ("standings", "squad"))
+    table_rows, squad_rows = (
+        [row for row in parsed(kind) if row["team_ext_id"] in teams.values()] for kind in ("standings", "squad")
+    )
     squads = {(row["season_id"], row["player_ext_id"]): row["team_ext_id"] for row in squad_rows}
     matches = {}
     for row in parsed("fixtures"):
         if {row["home_team"], row["away_team"]} <= teams.keys():
             sides = {f"{side}_team_id": teams[row[f"{side}_team"]] for side in ("home", "away")}
-            matches.setdefault(row["match_ext_id"], {**row, **sides, "ext_id": row["match_ext_id"], "match_id": len(matches)})
+            matches.setdefault(
+                row["match_ext_id"], {**row, **sides, "ext_id": row["match_ext_id"], "match_id": len(matches)}
+            )
     loaded = {
         "teams": [{"team_id": ext_id, "team_name": name} for name, ext_id in teams.items()],
         "players": [{"player_id": int(ext_id, 16), "ext_id": ext_id} for _, ext_id in squads],
         "league_matches": list(matches.values()),
     }
     pages = [page for page in current_match_pages(tables["site_pages"]) if page["season_id"] in seasons]
-    lineups, goals = match_details(pages, loaded, lambda player, match: squads.get((match["season_id"], player["ext_id"])))
+    lineups, goals = match_details(
+        pages, loaded, lambda player, match: squads.get((match["season_id"], player["ext_id"]))
+    )
     season_of = [match["season_id"] for match in matches.values()]
     counts = {
         "n_teams": Counter(key for key, _ in {(row["season_id"], row["team_ext_id"]) for row in table_rows}),
@@ -126,7 +144,10 @@ def load_row_by_row(data_dir):
         "n_goals": Counter(season_of[row["match_id"]] for row in goals),
     }
     assert all(counts.values())
-    return [{"season_id": key, "season_year": year, **{name: counts[name][key] for name in counts}} for key, year in seasons.items()]
+    return [
+        {"season_id": key, "season_year": year, **{name: counts[name][key] for name in counts}}
+        for key, year in seasons.items()
+    ]
 
 
 def test_full_load_equals_loading_row_by_row(spark, sample_dir, output_dir):
@@ -136,7 +157,9 @@ def test_full_load_equals_loading_row_by_row(spark, sample_dir, output_dir):
     assert {"no_table", "bad_score", "unknown_team"} <= reasons(Warehouse(spark, output_dir)["ingest_rejects"])
 
 
-def test_full_load_resumes_after_a_stop_and_starts_over_on_new_input(spark, odd, odd_dir, tmp_path, output_dir, monkeypatch):
+def test_full_load_resumes_after_a_stop_and_starts_over_on_new_input(
+    spark, odd, odd_dir, tmp_path, output_dir, monkeypatch
+):
     def stop(warehouse):
         raise InterruptedError
 

@@ -32,7 +32,11 @@ def test_pages_of_one_team(spark, odd, odd_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "options"), [(leaderboard_top, {"skip": -1}), (leaderboard_top, {"limit": 101}), (team_recent_matches, {"limit": 51})]
+    ("job", "options"), [
+        (leaderboard_top, {"skip": -1}),
+        (leaderboard_top, {"limit": 101}),
+        (team_recent_matches, {"limit": 51}),
+    ]
 )
 def test_page_bounds_are_enforced(spark, odd_dir, job, options):
     with pytest.raises(ValueError):
@@ -46,8 +50,13 @@ def test_everyone_may_pick_long_after_their_last_pick(spark, odd_dir):
 
 def test_key_report_finds_a_row_that_was_loaded_twice(spark, odd, tmp_path):
     folder = write_tables(tmp_path, {**odd, "teams": odd["teams"] + odd["teams"][:1]})
-    surplus = {(row["table_name"], row["key_columns"]): row["n_surplus_rows"] for row in rows(key_report(spark, folder))}
-    assert {key: count for key, count in surplus.items() if count} == {("teams", "team_id"): 1, ("teams", "team_name"): 1}
+    surplus = {
+        (row["table_name"], row["key_columns"]): row["n_surplus_rows"] for row in rows(key_report(spark, folder))
+    }
+    assert {key: count for key, count in surplus.items() if count} == {
+        ("teams", "team_id"): 1,
+        ("teams", "team_name"): 1,
+    }
     assert ("match_events", "match_id, event_id") in surplus
 
 
@@ -90,5 +99,7 @@ def test_command_line_chains_jobs_through_an_output_folder(spark, odd_dir, tmp_p
 
 
 def test_command_line_offers_the_fields_of_settings_as_options():
-    options = cli.build_parser().parse_args(["train_match_model", "--training-file", "a", "--model-dir", "b", "--depth", "3"])
+    options = cli.build_parser().parse_args(
+        ["train_match_model", "--training-file", "a", "--model-dir", "b", "--depth", "3"]
+    )
     assert (options.trees, options.depth, options.learning_rate) == (200, 3, 0.1)

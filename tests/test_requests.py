@@ -55,7 +55,10 @@ def test_patching_equals_serving_each_request(spark, request, output_dir, folder
     served = application.serve(f"update_{entity}")
     targets = {row["request_id"]: row[key] for row in application.tables["api_requests"]}
     applied = Counter(targets[request_id] for request_id, status in served.items() if status == "applied")
-    expected = [{**only(row, [key, *FIELDS[entity]]), "n_applied": applied[row[key]]} for row in application.rows(TABLE_OF[entity])]
+    expected = [
+        {**only(row, [key, *FIELDS[entity]]), "n_applied": applied[row[key]]}
+        for row in application.rows(TABLE_OF[entity])
+    ]
 
     assert_same(job(spark, data_dir, output_dir), expected)
     written = Warehouse(spark, output_dir)
@@ -75,7 +78,8 @@ def test_sample_sign_ups_get_accounts_and_unranked_leaderboard_rows(spark, sampl
     assert statuses(user_registration(spark, sample_dir, output_dir)) == served
     entries = rows(Warehouse(spark, output_dir)["leaderboard"])
     assert len(entries) == list(served.values()).count("created")
-    assert {(entry["total_points"], entry["accuracy_percentage"], entry["rank_sequential"]) for entry in entries} == {(0, 0, None)}
+    for entry in entries:
+        assert (entry["total_points"], entry["accuracy_percentage"], entry["rank_sequential"]) == (0, 0, None)
 
 
 def test_seeding_again_inserts_nothing(spark, odd_dir, output_dir):

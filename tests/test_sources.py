@@ -62,7 +62,22 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_csv_keeps_any_text(spark, output_dir):
-    texts = [*TEXTS, '"', '""', "\r", "\n", "a\rb", "\t", " ", "\\", '\\"', "null", "﻿mark", "nul\0byte", "x" * 100_000]
+    texts = [
+        *TEXTS,
+        '"',
+        '""',
+        "\r",
+        "\n",
+        "a\rb",
+        "\t",
+        " ",
+        "\\",
+        '\\"',
+        "null",
+        "\ufeffmark",
+        "nul\0byte",
+        "x" * 100_000,
+    ]
     frame = spark.createDataFrame([(text, text) for text in texts * 2], "first string, last string")
     write_csv(frame, output_dir)
     assert_same(read_csv(spark, output_dir, frame.schema), frame)

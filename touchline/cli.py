@@ -82,7 +82,9 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
         elif default is inspect.Parameter.empty:
             parser.add_argument(flag, type=kind, required=True)
         else:
-            parser.add_argument(flag, type=kind, default=default, help=None if default is None else f"default: {default}")
+            parser.add_argument(
+                flag, type=kind, default=default, help=None if default is None else f"default: {default}"
+            )
 
 
 def _arguments(target: Callable, options: argparse.Namespace) -> dict[str, object]:
@@ -100,7 +102,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(command, job)
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
-        command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print otherwise (default: 20)")
+        command.add_argument(
+            "--show", metavar="ROWS", type=int, default=20, help="rows to print otherwise (default: 20)"
+        )
         command.set_defaults(job=job)
     return parser
 

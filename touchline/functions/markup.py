@@ -84,22 +84,23 @@ def first_href(html: Column, containing: str = "") -> Column:
     return F.get(hrefs(html, containing), 0)
 
 
-def _flat_element(tag: str, ended_by: str) -> Column:
-    return F.lit(rf"<(?i:{tag}){_NAME_ENDS}[^<]*(?:<(?!/?(?i:{ended_by}){_NAME_ENDS})[^<]*)*+")
+def _flat_element(tag: str, ended_by: str) -> str:
+    return rf"<(?i:{tag}){_NAME_ENDS}[^<]*(?:<(?!/?(?i:{ended_by}){_NAME_ENDS})[^<]*)*+"
 
 
 def flat_elements(html: Column, tag: str) -> Column:
-    """Each element of a kind that does not nest, such as rows and links, with its start tag. End tags may be missing."""
-    return F.regexp_extract_all(html, _flat_element(tag, tag), 0)
+    """Each element of a kind that does not nest, such as rows and links. End tags may be missing."""
+    return F.regexp_extract_all(html, F.lit(_flat_element(tag, tag)), 0)
 
 
 def head_rows(table: Column) -> Column:
-    return flat_elements(F.call_function("regexp_extract", table, _flat_element("thead", "thead|tbody|tfoot"), F.lit(0)), "tr")
+    return flat_elements(F.regexp_extract(table, _flat_element("thead", "thead|tbody|tfoot"), 0), "tr")
 
 
 def body_rows(table: Column) -> Column:
     """The rows of all `tbody` elements of a table."""
-    return flat_elements(F.array_join(F.regexp_extract_all(table, _flat_element("tbody", "tbody|tfoot"), 0), ""), "tr")
+    bodies = F.regexp_extract_all(table, F.lit(_flat_element("tbody", "tbody|tfoot")), 0)
+    return flat_elements(F.array_join(bodies, ""), "tr")
 
 
 def _over_pieces(html: Column, tags: str, body: Callable[[Column, Column], Column]) -> Column:
@@ -176,4 +177,8 @@ def without_inner_tables(table: Column) -> Column:
 
         return F.array_join(F.transform(pieces, cleaned), "<")
 
-    return bind(table, lambda whole: F.when(whole.rlike(r"<(?i:table)(?<!\A.{6})"), _over_pieces(whole, "table", flatten)).otherwise(whole))
+    def flatten_if_nested(whole: Column) -> Column:
+        is_nested = F.regexp_count(whole, F.lit("<(?i:table)")) > 1
+        return F.when(is_nested, _over_pieces(whole, "table", flatten)).otherwise(whole)
+
+    return bind(table, flatten_if_nested)

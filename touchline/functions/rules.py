@@ -76,7 +76,12 @@ STORED_RULES = {
         within("weight_kg", 1, 199),
         within("shirt_number", 1, 99),
     ),
-    "league_matches": (length("venue", 100), at_least("home_score", 0), at_least("away_score", 0), at_least("attendance", 0)),
+    "league_matches": (
+        length("venue", 100),
+        at_least("home_score", 0),
+        at_least("away_score", 0),
+        at_least("attendance", 0),
+    ),
     "app_users": (length("username", 50, least=3), pattern("email", EMAIL_PATTERN), length("full_name", 150)),
     "user_predictions": (one_of("prediction_type", (*SEASON_LONG_TYPES, *DAILY_TYPES)),),
 }

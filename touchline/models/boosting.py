@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.scaling import Scaling
 from touchline.operators.splits import SEED
-from touchline.session import concurrently
+from touchline.session import concurrently, shuffle_partitions
 from touchline.sources import files
 from touchline.sources.scratch import materialize
 
@@ -53,8 +53,9 @@ class BoostedModel:
         count = examples.count()
         if not count:
             raise ValueError(f"there are no examples to train the {cls.kind} model on")
-        # A layout that depends only on the rows makes the scaling and the trees the same from run to run.
-        examples = materialize(examples.repartition(math.ceil(count / EXAMPLES_PER_PARTITION), key).sortWithinPartitions(key))
+        # A layout that does not depend on the input files makes the scaling and the trees the same from run to run.
+        partitions = min(math.ceil(count / EXAMPLES_PER_PARTITION), shuffle_partitions(examples.sparkSession))
+        examples = materialize(examples.repartition(partitions, key).sortWithinPartitions(key))
         scaling = Scaling.fit(examples, features)
         labels = [target.cast("double").alias(f"_{name}") for name, target in targets.items()]
         prepared = materialize(examples.select(_vector(scaling).alias("_features"), *labels))

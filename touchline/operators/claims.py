@@ -12,7 +12,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import flag_found, union_all
+from touchline.operators.joins import flag_found, same_rows, union_all
 from touchline.operators.ordering import running
 from touchline.sources.schemas import REQUEST_ORDER
 from touchline.sources.scratch import materialize
@@ -45,6 +45,8 @@ def refused_claims(
 
 
 def _replay(history: DataFrame) -> DataFrame:
+    """Go through a history of checked size in one task."""
+
     def refuse(batches):
         names_of, holders = {}, Counter()
         for batch in batches:
@@ -70,11 +72,12 @@ def _sweep_until_stable(history: DataFrame) -> DataFrame:
     refused = history.select("request_id").limit(0)
     while True:
         guess, refused = refused, materialize(_sweep(history, refused))
-        if guess.union(refused).groupBy("request_id").count().filter("count = 1").isEmpty():
+        if same_rows(guess, refused):
             return refused
 
 
 def _sweep(history: DataFrame, refused: DataFrame) -> DataFrame:
+    """The claims that find a name held by another owner, supposing that exactly those in `refused` fail."""
     granted = ~F.col("refused")
     by_owner = running(
         flag_found(history, "request_id", refused, "refused"),

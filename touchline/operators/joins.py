@@ -8,10 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.session import shuffle_partitions
 from touchline.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
-SUBSCRIBERS_PER_SHARD = 500
+
+# A tile of `fan_out` pairs about this many items with about this many subscriptions.
+TILE_EDGE = 500
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,6 +22,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def counts_side_by_side(keys: Sequence[str], **frames: DataFrame) -> DataFrame:
+    """For each key in any of the frames, its number of rows in each of them, in a column named after the frame."""
+    stacked = union_all(rows.select(*keys, F.lit(1).alias(name)) for name, rows in frames.items())
+    return stacked.groupBy(*keys).agg(*[F.count(name).alias(name) for name in frames])
+
+
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two frames hold the same rows, equally often."""
+    return counts_side_by_side(left.columns, _left=left, _right=right).filter("_left != _right").isEmpty()
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Prepare computed rows of a few fixed-width columns for joins with much larger tables.
 
@@ -35,29 +49,27 @@ def flag_found(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataF
     return rows.join(known, F.col(column) == F.col(flag), "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def fan_out(items: DataFrame, subscriptions: DataFrame, topic: Sequence[str], subscriber: str) -> DataFrame:
-    """Pair each item with every subscription to its topic.
+def fan_out(items: DataFrame, subscriptions: DataFrame, topic: Sequence[str]) -> DataFrame:
+    """Pair each item with every subscription to its topic. Both inputs are read twice.
 
-    The result dwarfs both inputs, which adaptive execution cannot foresee. So the subscribers of a popular topic are
-    salted into shards, its items are copied to each shard, and the number of partitions is fixed.
+    The result dwarfs the inputs, which adaptive execution cannot foresee. So a topic with many rows on either side is
+    salted into tiles of bounded size, and the number of partitions is fixed.
     """
-    popular = lookup_table(
-        subscriptions.groupBy(*topic)
-        .agg(F.ceil(F.count("*") / SUBSCRIBERS_PER_SHARD).alias("_shards"))
-        .filter(F.col("_shards") > 1)
+    sides = {"_items": items, "_subscriptions": subscriptions}
+    busy = lookup_table(
+        counts_side_by_side(topic, **sides)
+        .withColumns({side: F.greatest(F.ceil(F.col(side) / TILE_EDGE), F.lit(1)) for side in sides})
+        .filter(F.greatest(*sides) > 1)
     )
-    shards = F.coalesce("_shards", F.lit(1))
-    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = (
-        subscriptions.join(popular, list(topic), "left")
-        .withColumn("_shard", F.pmod(F.xxhash64(subscriber), shards))
-        .drop("_shards")
-        .repartition(partitions, *topic, "_shard")
-    )
-    copied = (
-        items.join(popular, list(topic), "left")
-        .withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        .drop("_shards")
-        .repartition(partitions, *topic, "_shard")
-    )
-    return copied.join(salted, [*topic, "_shard"]).drop("_shard")
+
+    def tiled(side: str, other: str) -> DataFrame:
+        rows = sides[side]
+        return (
+            rows.join(busy, list(topic), "left")
+            .fillna(1, list(sides))
+            .withColumn(side, F.pmod(F.xxhash64(*rows.columns), side))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(shuffle_partitions(rows.sparkSession), *topic, *sides)
+        )
+
+    return tiled("_items", "_subscriptions").join(tiled("_subscriptions", "_items"), [*topic, *sides]).drop(*sides)

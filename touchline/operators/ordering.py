@@ -29,6 +29,11 @@ def _sliced(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
+def _if_several_slices(sliced: DataFrame) -> DataFrame:
+    """The materialized rows, or none if they fit one slice, which lets Spark drop the jobs for the corrections."""
+    return sliced if sliced.rdd.getNumPartitions() > 1 else sliced.limit(0)
+
+
 def _corrected(local: DataFrame, corrections: DataFrame, keys: Sequence[str]) -> DataFrame:
     part = F.struct("_slice", *keys)
     corrections = corrections.withColumn("_part", part).drop("_slice", *keys)
@@ -46,7 +51,7 @@ def numbered(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFr
         .sortWithinPartitions(*order)
         .withColumn(name, F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION))
     )
-    sizes = dict(local.groupBy("_slice").count().collect())
+    sizes = dict(_if_several_slices(local).groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
     slice_start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})[_slice]")
     return local.withColumn(name, F.col(name) + slice_start).drop("_slice")
@@ -63,7 +68,8 @@ def numbered_within(
     sliced = materialize(_sliced(rows, [*keys, *order]))
     whole_group = _preceding(keys, ["_slice"]).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     corrections = (
-        sliced.groupBy("_slice", *keys)
+        _if_several_slices(sliced)
+        .groupBy("_slice", *keys)
         .agg(F.count("*").alias("_rows"))
         .select(
             "_slice",
@@ -100,7 +106,8 @@ def running(
     )
     earlier_slices = _preceding(keys, ["_slice"])
     corrections = (
-        local.groupBy("_slice", *keys)
+        _if_several_slices(local)
+        .groupBy("_slice", *keys)
         .agg(*[folds[name](values[name]).alias(name) for name in values])
         .select(
             "_slice",

@@ -5,7 +5,8 @@ with written as (
     union all select 'player_nicknames', count(*) from (select unnest(list_distinct(nicknames)) from players)
     union all select 'match_predictions', count(forecast) from league_matches
     union all select 'user_follows_teams', count(team_id) from (select distinct user_id, team_id from user_follows)
-    union all select 'user_follows_players', count(player_id) from (select distinct user_id, player_id from user_follows)
+    union all select 'user_follows_players', count(player_id)
+        from (select distinct user_id, player_id from user_follows)
 ),
 defaulted (table_name, cells) as (
     select 'team_seasons', sum(7 - list_count([points, wins, draws, losses, goals_for, goals_against, goal_diff]))

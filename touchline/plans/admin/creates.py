@@ -6,12 +6,13 @@ request.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.rules import NEW_MATCH_RULES, PLAYER_RULES, TEAM_RULES, any_broken
+from touchline.functions.rules import NEW_MATCH_RULES, any_broken
 from touchline.operators.joins import flag_found
 from touchline.operators.merge import collapse, with_new_ids
+from touchline.plans.admin.entities import MATCH, PLAYER, TEAM, Entity
 from touchline.plans.requests import (
     CREATED,
     FORBIDDEN,
@@ -24,30 +25,15 @@ from touchline.plans.requests import (
     sent_to,
     with_permission,
 )
-from touchline.sources.schemas import REQUEST_ORDER, TABLES
+from touchline.sources.schemas import REQUEST_ORDER
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
 
-# The columns that an admin can set.
-TEAM_FIELDS = ("team_name", "founded_year", "stadium_name", "city", "logo_url")
-PLAYER_FIELDS = ("full_name", "dob", "nationality", "player_position", "height_cm", "weight_kg", "shirt_number", "team_id")
-MATCH_FIELDS = ("match_date", "venue", "home_score", "away_score", "home_xg", "away_xg", "attendance")
-
-
-def sent_values(fields: tuple[str, ...]) -> list[Column]:
-    """The values that a request gives for `fields`, with expected goals rounded as they will be stored."""
-
-    def value(field: str) -> Column:
-        sent = F.col(field if field == "team_id" else f"payload.{field}")
-        return (F.round(sent, 2) if field.endswith("_xg") else sent).alias(field)
-
-    return [value(field) for field in fields]
-
 
 def check_new_teams(requests: DataFrame, users: DataFrame) -> DataFrame:
     """The create_team requests with the `status` that they would have if their names were free."""
-    sent = with_permission(sent_to(requests, ["create_team"], *sent_values(TEAM_FIELDS)), admins(users))
-    status = F.when(~F.col("permitted"), FORBIDDEN).when(any_broken(TEAM_RULES), INVALID).otherwise(CREATED)
+    sent = with_permission(sent_to(requests, ["create_team"], *TEAM.sent_values()), admins(users))
+    status = F.when(~F.col("permitted"), FORBIDDEN).when(any_broken(TEAM.rules), INVALID).otherwise(CREATED)
     return sent.withColumn("status", status).drop("permitted")
 
 
@@ -62,10 +48,10 @@ def judge_new_teams(requests: DataFrame, users: DataFrame, teams: DataFrame) ->
 
 def judge_new_players(requests: DataFrame, users: DataFrame, teams: DataFrame) -> DataFrame:
     """The create_player requests with their `status`. A player need not have a team."""
-    sent = with_permission(sent_to(requests, ["create_player"], *sent_values(PLAYER_FIELDS)), admins(users))
+    sent = with_permission(sent_to(requests, ["create_player"], *PLAYER.sent_values()), admins(users))
     status = (
         F.when(~F.col("permitted"), FORBIDDEN)
-        .when(any_broken(PLAYER_RULES), INVALID)
+        .when(any_broken(PLAYER.rules), INVALID)
         .when(F.col("team_id").isNotNull() & ~F.col("team_known"), UNKNOWN_TEAM)
         .otherwise(CREATED)
     )
@@ -75,7 +61,7 @@ def judge_new_players(requests: DataFrame, users: DataFrame, teams: DataFrame) -
 def judge_new_matches(requests: DataFrame, users: DataFrame, teams: DataFrame, seasons: DataFrame) -> DataFrame:
     """The create_match requests with their `status`. A match may repeat a stored one."""
     ids = ["season_id", F.col("team_id").alias("home_team_id"), "away_team_id"]
-    sent = with_permission(sent_to(requests, ["create_match"], *ids, *sent_values(MATCH_FIELDS)), admins(users))
+    sent = with_permission(sent_to(requests, ["create_match"], *ids, *MATCH.sent_values()), admins(users))
     sent = flag_found(sent, "home_team_id", teams, "home_known")
     sent = flag_found(sent, "away_team_id", teams, "away_known")
     sent = flag_found(sent, "season_id", seasons, "season_known")
@@ -89,10 +75,10 @@ def judge_new_matches(requests: DataFrame, users: DataFrame, teams: DataFrame, s
     return sent.withColumn("status", status).drop("permitted", "home_known", "away_known", "season_known")
 
 
-def _create(warehouse: Warehouse, ledger: Ledger, table: str, judged: DataFrame) -> DataFrame:
+def _create(warehouse: Warehouse, ledger: Ledger, entity: Entity, judged: DataFrame) -> DataFrame:
     judged, is_created = materialize(judged), F.col("status") == CREATED
-    created = with_new_ids(judged.filter(is_created), warehouse[table], TABLES[table].key[0], REQUEST_ORDER)
-    ledger.commit(created, judged.filter(~is_created), append={table: created})
+    created = with_new_ids(judged.filter(is_created), warehouse[entity.table], entity.key, REQUEST_ORDER)
+    ledger.commit(created, judged.filter(~is_created), append={entity.table: created})
     return ledger.seen()
 
 
@@ -102,7 +88,7 @@ def team_create(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     ledger = Ledger(warehouse, "team_create")
     judged = judge_new_teams(ledger.unseen(), warehouse["app_users"], warehouse["teams"])
     shown = ("team_name", "founded_year", "stadium_name", "city")
-    return _create(warehouse, ledger, "teams", judged).select("request_id", *shown, "status")
+    return _create(warehouse, ledger, TEAM, judged).select("request_id", *shown, "status")
 
 
 def player_create(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,7 +97,7 @@ def player_create(spark: SparkSession, data_dir: str, output_dir: str | None = N
     ledger = Ledger(warehouse, "player_create")
     judged = judge_new_players(ledger.unseen(), warehouse["app_users"], warehouse["teams"])
     shown = ("full_name", "player_position", "shirt_number", "team_id")
-    return _create(warehouse, ledger, "players", judged).select("request_id", *shown, "status")
+    return _create(warehouse, ledger, PLAYER, judged).select("request_id", *shown, "status")
 
 
 def match_create(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -120,6 +106,15 @@ def match_create(spark: SparkSession, data_dir: str, output_dir: str | None = No
     ledger = Ledger(warehouse, "match_create")
     judged = judge_new_matches(ledger.unseen(), warehouse["app_users"], warehouse["teams"], warehouse["seasons"])
     types = dict(warehouse["league_matches"].dtypes)
-    shown = ("season_id", "home_team_id", "away_team_id", "match_date", "home_score", "away_score", "home_xg", "away_xg")
+    shown = (
+        "season_id",
+        "home_team_id",
+        "away_team_id",
+        "match_date",
+        "home_score",
+        "away_score",
+        "home_xg",
+        "away_xg",
+    )
     stored = [F.when(F.col("status") == CREATED, F.col(name).try_cast(types[name])).alias(name) for name in shown]
-    return _create(warehouse, ledger, "league_matches", judged).select("request_id", "status", *stored)
+    return _create(warehouse, ledger, MATCH, judged).select("request_id", "status", *stored)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.cascade import cascade, survivors
 from touchline.operators.joins import flag_found, lookup_table, union_all
+from touchline.plans.admin.entities import ENTITIES, Entity
 from touchline.plans.requests import (
     APPLIED,
     FORBIDDEN,
@@ -25,12 +26,10 @@ from touchline.sources.schemas import TABLES
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
 
-ENTITY_TABLES = {"team": "teams", "player": "players", "match": "league_matches"}
-
 
 def delete_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     """The delete requests with `entity`, `target_id` and `permitted`."""
-    routes = [f"delete_{entity}" for entity in ENTITY_TABLES]
+    routes = [f"delete_{entity.name}" for entity in ENTITIES]
     sent = sent_to(requests, routes, route_entity().alias("entity"), target_id().alias("target_id"))
     return with_permission(sent, admins(users))
 
@@ -39,8 +38,8 @@ def judge_deletes(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
     """The delete requests with their `status`."""
     sent = materialize(delete_requests(requests, tables["app_users"]))
     checked = union_all(
-        flag_found(sent.filter(F.col("entity") == entity), "target_id", tables[table], "known")
-        for entity, table in ENTITY_TABLES.items()
+        flag_found(sent.filter(F.col("entity") == entity.name), "target_id", tables[entity.table], "known")
+        for entity in ENTITIES
     )
     status = F.when(~F.col("permitted"), FORBIDDEN).when(~F.col("known"), UNKNOWN_TARGET).otherwise(APPLIED)
     return checked.withColumn("status", status).drop("permitted", "known")
@@ -49,10 +48,10 @@ def judge_deletes(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
 def targets_by_table(applied: DataFrame) -> dict[str, DataFrame]:
     """The distinct ids that delete requests name, for `cascade`."""
 
-    def ids(entity: str) -> DataFrame:
-        return lookup_table(applied.filter(F.col("entity") == entity).select("target_id").distinct())
+    def ids(entity: Entity) -> DataFrame:
+        return lookup_table(applied.filter(F.col("entity") == entity.name).select("target_id").distinct())
 
-    return dict(zip(ENTITY_TABLES.values(), concurrently(applied.sparkSession, ids, ENTITY_TABLES)))
+    return dict(zip([entity.table for entity in ENTITIES], concurrently(applied.sparkSession, ids, ENTITIES)))
 
 
 def _effects(name: str, marked: DataFrame) -> DataFrame:

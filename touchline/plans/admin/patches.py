@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.rules import MATCH_RULES, PLAYER_RULES, TEAM_RULES, Rule, any_sent_broken, was_sent
+from touchline.functions.rules import any_sent_broken, was_sent
 from touchline.operators.claims import refused_claims
 from touchline.operators.joins import flag_found
 from touchline.operators.merge import patch
-from touchline.plans.admin.creates import MATCH_FIELDS, PLAYER_FIELDS, TEAM_FIELDS, sent_values
+from touchline.plans.admin.entities import MATCH, PLAYER, TEAM, Entity
 from touchline.plans.requests import (
     APPLIED,
     FORBIDDEN,
@@ -26,72 +26,75 @@ from touchline.plans.requests import (
     sent_to,
     with_permission,
 )
-from touchline.sources.schemas import REQUEST_ORDER, TABLES
+from touchline.sources.schemas import REQUEST_ORDER
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse, conform
 
 
-def judge_updates(
-    requests: DataFrame, users: DataFrame, stored: DataFrame, entity: str, fields: tuple[str, ...], rules: tuple[Rule, ...]
-) -> DataFrame:
-    """The update requests for teams, players or matches, with the `status` that sender, values and target give."""
-    key = f"{entity}_id"
-    sent = sent_to(requests, [f"update_{entity}"], key, "sent_fields", *sent_values(fields))
+def judge_updates(requests: DataFrame, users: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
+    """The update requests for a kind of row, with the `status` that their sender, values and target give."""
+    sent = sent_to(requests, [f"update_{entity.name}"], entity.key, "sent_fields", *entity.sent_values())
     status = (
         F.when(~F.col("permitted"), FORBIDDEN)
-        .when(any_sent_broken(rules), INVALID)
+        .when(any_sent_broken(entity.rules), INVALID)
         .when(~F.col("known"), UNKNOWN_TARGET)
         .otherwise(APPLIED)
     )
-    checked = flag_found(with_permission(sent, admins(users)), key, stored, "known")
+    checked = flag_found(with_permission(sent, admins(users)), entity.key, stored, "known")
     return checked.withColumn("status", status).drop("permitted", "known")
 
 
-def refuse(judged: DataFrame, condition: Column, status: str) -> DataFrame:
-    """Give `status` to the requests that had passed so far and meet `condition`."""
-    return judged.withColumn("status", F.when((F.col("status") == APPLIED) & condition, status).otherwise(F.col("status")))
+def _refuse(judged: DataFrame, condition: Column, status: str) -> DataFrame:
+    return judged.withColumn("status", F.when(condition, status).otherwise(F.col("status")))
 
 
-def name_holdings(teams: DataFrame) -> DataFrame:
-    """The stored teams as owners of their names, for `refused_claims`."""
-    return teams.select(F.col("team_id").cast("string").alias("owner"), F.array("team_name").alias("names"))
+def renames(judged: DataFrame) -> DataFrame:
+    return judged.filter((F.col("status") == APPLIED) & was_sent("team_name"))
 
 
-def name_claims(requests: DataFrame) -> DataFrame:
-    """Requests as claims on their `team_name`. One that has no `team_id` yet claims it for itself."""
-    owner = F.coalesce(F.col("team_id").cast("string"), F.concat(F.lit("request "), "request_id"))
-    return requests.withColumns({"owner": owner, "names": F.array_compact(F.array("team_name"))})
+def name_clashes(requests: DataFrame, teams: DataFrame) -> DataFrame:
+    """The ids of the requests whose `team_name` another team holds at their moment.
+
+    A request without a `team_id` is for a new team, and one without a name gives up the team's name.
+    """
+    team, names = F.col("team_id").cast("string"), F.array_compact(F.array("team_name"))
+    owner = F.coalesce(team, F.concat(F.lit("request "), "request_id"))
+    return refused_claims(
+        requests.withColumns({"owner": owner, "names": names}), teams.withColumns({"owner": team, "names": names})
+    )
+
+
+def refuse_clashes(judged: DataFrame, clashes: DataFrame) -> DataFrame:
+    return _refuse(flag_found(judged, "request_id", clashes, "clash"), F.col("clash"), NAME_TAKEN).drop("clash")
 
 
 def judge_team_updates(requests: DataFrame, users: DataFrame, teams: DataFrame) -> DataFrame:
     """The update_team requests with their `status`. A name can only be taken while no other team holds it."""
-    judged = materialize(judge_updates(requests, users, teams, "team", TEAM_FIELDS, TEAM_RULES))
-    renames = judged.filter((F.col("status") == APPLIED) & was_sent("team_name"))
-    clashes = refused_claims(name_claims(renames), name_holdings(teams))
-    return refuse(flag_found(judged, "request_id", clashes, "clash"), F.col("clash"), NAME_TAKEN).drop("clash")
+    judged = materialize(judge_updates(requests, users, teams, TEAM))
+    return refuse_clashes(judged, name_clashes(renames(judged), teams))
 
 
 def judge_player_updates(requests: DataFrame, users: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """The update_player requests with their `status`. A transfer needs a known team, or none."""
-    judged = judge_updates(requests, users, players, "player", PLAYER_FIELDS, PLAYER_RULES)
-    to_unknown_team = was_sent("team_id") & F.col("team_id").isNotNull() & ~F.col("team_known")
-    return refuse(flag_found(judged, "team_id", teams, "team_known"), to_unknown_team, UNKNOWN_TEAM).drop("team_known")
+    judged = flag_found(judge_updates(requests, users, players, PLAYER), "team_id", teams, "team_known")
+    transfers = (F.col("status") == APPLIED) & was_sent("team_id") & F.col("team_id").isNotNull()
+    return _refuse(judged, transfers & ~F.col("team_known"), UNKNOWN_TEAM).drop("team_known")
 
 
-def patched(stored: DataFrame, judged: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """A table, whose first column is its key, after the requests that were applied."""
+def patched(stored: DataFrame, judged: DataFrame, entity: Entity) -> DataFrame:
+    """A table after the requests that were applied."""
     applied = judged.filter(F.col("status") == APPLIED)
-    return conform(patch(stored, applied, stored.columns[0], fields, REQUEST_ORDER), stored.schema)
+    return conform(patch(stored, applied, entity.key, entity.fields, REQUEST_ORDER), stored.schema)
 
 
-def _apply(warehouse: Warehouse, ledger: Ledger, table: str, fields: tuple[str, ...], judged: DataFrame) -> DataFrame:
-    judged, applied, key = materialize(judged), F.col("status") == APPLIED, TABLES[table].key[0]
-    updated = patched(warehouse[table], judged, fields)
-    ledger.commit(judged.filter(applied), judged.filter(~applied), replace={table: updated})
+def _apply(warehouse: Warehouse, ledger: Ledger, entity: Entity, judged: DataFrame) -> DataFrame:
+    judged, applied = materialize(judged), F.col("status") == APPLIED
+    updated = patched(warehouse[entity.table], judged, entity)
+    ledger.commit(judged.filter(applied), judged.filter(~applied), replace={entity.table: updated})
     return (
-        warehouse[table]
-        .join(ledger.accepted().groupBy(key).count(), key, "left")
-        .select(key, *fields, F.zeroifnull("count").alias("n_applied"))
+        warehouse[entity.table]
+        .join(ledger.accepted().groupBy(entity.key).count(), entity.key, "left")
+        .select(entity.key, *entity.fields, F.zeroifnull("count").alias("n_applied"))
     )
 
 
@@ -100,7 +103,7 @@ def team_patch(spark: SparkSession, data_dir: str, output_dir: str | None = None
     warehouse = Warehouse(spark, data_dir, output_dir)
     ledger = Ledger(warehouse, "team_patch")
     judged = judge_team_updates(ledger.unseen(), warehouse["app_users"], warehouse["teams"])
-    return _apply(warehouse, ledger, "teams", TEAM_FIELDS, judged)
+    return _apply(warehouse, ledger, TEAM, judged)
 
 
 def player_patch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,13 +111,12 @@ def player_patch(spark: SparkSession, data_dir: str, output_dir: str | None = No
     warehouse = Warehouse(spark, data_dir, output_dir)
     ledger = Ledger(warehouse, "player_patch")
     judged = judge_player_updates(ledger.unseen(), warehouse["app_users"], warehouse["players"], warehouse["teams"])
-    return _apply(warehouse, ledger, "players", PLAYER_FIELDS, judged)
+    return _apply(warehouse, ledger, PLAYER, judged)
 
 
 def match_patch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply admins' corrections of dates, scores, expected goals and attendance in order."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     ledger = Ledger(warehouse, "match_patch")
-    matches = warehouse["league_matches"]
-    judged = judge_updates(ledger.unseen(), warehouse["app_users"], matches, "match", MATCH_FIELDS, MATCH_RULES)
-    return _apply(warehouse, ledger, "league_matches", MATCH_FIELDS, judged)
+    judged = judge_updates(ledger.unseen(), warehouse["app_users"], warehouse["league_matches"], MATCH)
+    return _apply(warehouse, ledger, MATCH, judged)

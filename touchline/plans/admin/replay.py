@@ -9,28 +9,29 @@ so deletions can cascade once, at the end.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.rules import MATCH_RULES, TEAM_RULES, was_sent
+from touchline.functions.football import MATCH_OUTCOME
 from touchline.models.match import MatchModel
 from touchline.models.season import SeasonModel
 from touchline.operators.cascade import cascade, survivors
-from touchline.operators.claims import refused_claims
-from touchline.operators.joins import flag_found, lookup_table, union_all
+from touchline.operators.joins import flag_found, lookup_table, same_rows, union_all
 from touchline.operators.merge import with_new_ids
 from touchline.plans.admin import creates, patches
 from touchline.plans.admin.deletes import delete_requests
+from touchline.plans.admin.entities import MATCH, PLAYER, TEAM
 from touchline.plans.fans import accounts, follows
 from touchline.plans.forecasts.training import both_models
 from touchline.plans.game import picks
-from touchline.plans.game.checks import OK, PICK_MATCH, PICK_ROUTES, check_requests
-from touchline.plans.game.cooldown import judge_picks, prediction_type
+from touchline.plans.game.checks import OK, PICK_ROUTES, check_requests
+from touchline.plans.game.cooldown import judge_picks, valid_picks
 from touchline.plans.game.leaderboard import leaderboard
-from touchline.plans.requests import APPLIED, CREATED, FORBIDDEN, NAME_TAKEN, UNKNOWN_TARGET
-from touchline.session import concurrently
+from touchline.plans.requests import APPLIED, CREATED, FORBIDDEN, UNKNOWN_TARGET
+from touchline.session import together
 from touchline.sources.schemas import DATABASE_TABLES, REQUEST_ORDER
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse, as_table, conform
@@ -75,30 +76,38 @@ def _created(judged: DataFrame, stored: DataFrame) -> DataFrame:
     return with_new_ids(judged.filter(F.col("status") == CREATED), stored, stored.columns[0], REQUEST_ORDER)
 
 
+def _births(created: DataFrame, key: str) -> DataFrame:
+    never = F.when(F.lit(False), _moment())
+    return created.select(F.col(key).alias("id"), _moment().alias("born"), never.alias("died"))
+
+
+def _deaths(lifetimes: DataFrame) -> DataFrame:
+    return lifetimes.filter("died is not null").select("id", "died")
+
+
 def _with_deletes(
-    log: DataFrame, users: DataFrame, entity: str, stored: DataFrame, created: DataFrame, doomed: DataFrame | None = None
+    deletes: DataFrame, stored: DataFrame, created: DataFrame, doomed: Sequence[DataFrame] = ()
 ) -> Replayed:
-    """Add the `created` rows to a table and end each lifetime at its first valid delete, or when `doomed` says."""
-    key = stored.columns[0]
-    rows = stored.unionByName(conform(created, stored.schema))
-    births = created.select(F.col(key).alias("id"), _moment().alias("born"), F.when(F.lit(False), _moment()).alias("died"))
-    deletes = materialize(flag_found(delete_requests(_of(log, f"delete_{entity}"), users), "target_id", rows, "known"))
-    effective = _masked(deletes.filter("permitted and known"), births, "target_id").filter(F.col("target_id") != NO_SUCH_ID)
-    events = [births, effective.select(F.col("target_id").alias("id"), _moment().alias("died"))]
+    """Add the `created` rows to a table, and end each lifetime at its first valid delete or when `doomed` says."""
+    rows, births = stored.unionByName(conform(created, stored.schema)), _births(created, stored.columns[0])
+    deletes = materialize(flag_found(deletes, "target_id", rows, "known"))
+    is_there = F.col("known") & (F.col("target_id") != NO_SUCH_ID)
+    effective = _masked(deletes, births, "target_id").filter(F.col("permitted") & is_there)
     lifetimes = lookup_table(
-        union_all(events if doomed is None else [*events, doomed])
+        union_all([births, effective.select(F.col("target_id").alias("id"), _moment().alias("died")), *doomed])
         .groupBy("id")
         .agg(F.min("born").alias("born"), F.min("died").alias("died"))
     )
-    is_there = F.col("known") & (F.col("target_id") != NO_SUCH_ID)
     status = F.when(~F.col("permitted"), FORBIDDEN).when(is_there, APPLIED).otherwise(UNKNOWN_TARGET)
     return Replayed(rows, _verdicts(_masked(deletes, lifetimes, "target_id").withColumn("status", status)), lifetimes)
 
 
 def replay_users(log: DataFrame, stored: DataFrame) -> Replayed:
+    """Sign-ups depend on nothing else, and users are never deleted."""
     judged = materialize(accounts.judge_sign_ups(log, stored))
     created = accounts.new_accounts(judged.filter(F.col("status") == CREATED), stored)
-    return _with_deletes(log.limit(0), stored, "user", stored, created)._replace(verdicts=_verdicts(judged))
+    rows = stored.unionByName(conform(created, stored.schema))
+    return Replayed(rows, _verdicts(judged), lookup_table(_births(created, "user_id")))
 
 
 def replay_teams(log: DataFrame, users: DataFrame, stored: DataFrame) -> Replayed:
@@ -108,67 +117,67 @@ def replay_teams(log: DataFrame, users: DataFrame, stored: DataFrame) -> Replaye
     So the pass is repeated until the ids that requests name stay with the same teams, which is usually at once.
     """
     new_teams = materialize(creates.check_new_teams(log, users))
-    named_ids = _of(log, "update_team", "delete_team").select("team_id")
+    deletes = delete_requests(_of(log, "delete_team"), users)
+    named_ids = _of(log, "update_team", "delete_team").select("team_id").distinct()
 
-    def addressed(created: DataFrame) -> DataFrame:
-        return created.join(named_ids.distinct(), "team_id", "left_semi").select("team_id", "request_id")
-
-    def settled(judged: DataFrame, clashes: DataFrame) -> DataFrame:
-        status = F.when(F.col("clash"), NAME_TAKEN).otherwise(F.col("status"))
-        return flag_found(judged, "request_id", clashes, "clash").withColumn("status", status).drop("clash")
-
-    created = new_teams.limit(0).withColumn("team_id", F.lit(NO_SUCH_ID))
+    guess = new_teams.limit(0).select(F.lit(NO_SUCH_ID).alias("team_id"), *REQUEST_ORDER)
     while True:
-        guess = created
-        teams = _with_deletes(log, users, "team", stored, guess)
+        teams = _with_deletes(deletes, stored, guess)
         sent = _masked(_of(log, "update_team"), teams.lifetimes, "team_id")
-        updates = materialize(patches.judge_updates(sent, users, teams.rows, "team", creates.TEAM_FIELDS, TEAM_RULES))
-        claims = union_all(
-            [
-                new_teams.filter(F.col("status") == CREATED).join(addressed(guess), "request_id", "left"),
-                updates.filter((F.col("status") == APPLIED) & was_sent("team_name")),
-                teams.lifetimes.filter("died is not null").select(F.col("id").alias("team_id"), "died.*"),
-            ]
-        )
-        clashes = materialize(refused_claims(patches.name_claims(claims), patches.name_holdings(stored)))
-        created = _created(settled(new_teams, clashes), stored)
-        if addressed(guess).union(addressed(created)).groupBy("team_id", "request_id").count().filter("count = 1").isEmpty():
+        updates = materialize(patches.judge_updates(sent, users, teams.rows, TEAM))
+        claims = [
+            new_teams.filter(F.col("status") == CREATED).join(guess, list(REQUEST_ORDER), "left"),
+            patches.renames(updates),
+            _deaths(teams.lifetimes).select(F.col("id").alias("team_id"), "died.*"),
+        ]
+        clashes = materialize(patches.name_clashes(union_all(claims), stored))
+        creations = patches.refuse_clashes(new_teams, clashes)
+        created = _created(creations, stored)
+        addressed = materialize(created.join(named_ids, "team_id", "left_semi").select(*guess.columns))
+        if same_rows(guess, addressed):
             break
-    teams, updates = _with_deletes(log, users, "team", stored, created), settled(updates, clashes)
-    verdicts = _verdicts(settled(new_teams, clashes), updates, teams.verdicts)
-    return Replayed(materialize(patches.patched(teams.rows, updates, creates.TEAM_FIELDS)), verdicts, teams.lifetimes)
+        guess = addressed
+
+    teams, updates = _with_deletes(deletes, stored, created), patches.refuse_clashes(updates, clashes)
+    rows = materialize(patches.patched(teams.rows, updates, TEAM))
+    return Replayed(rows, _verdicts(creations, updates, teams.verdicts), teams.lifetimes)
 
 
 def replay_players(log: DataFrame, users: DataFrame, stored: DataFrame, teams: Replayed) -> Replayed:
+    """A player can only join a team that is there at the time."""
     sent = _masked(_of(log, "create_player", "update_player"), teams.lifetimes, "team_id")
     new_players = materialize(creates.judge_new_players(sent, users, teams.rows))
-    players = _with_deletes(log, users, "player", stored, _created(new_players, stored))
+    players = _with_deletes(delete_requests(_of(log, "delete_player"), users), stored, _created(new_players, stored))
     sent = _masked(sent, players.lifetimes, "player_id")
     updates = materialize(patches.judge_player_updates(sent, users, players.rows, teams.rows))
-    rows = materialize(patches.patched(players.rows, updates, creates.PLAYER_FIELDS))
+    rows = materialize(patches.patched(players.rows, updates, PLAYER))
     return Replayed(rows, _verdicts(new_players, updates, players.verdicts), players.lifetimes)
 
 
-def replay_matches(log: DataFrame, users: DataFrame, stored: DataFrame, teams: Replayed, seasons: DataFrame) -> Replayed:
+def replay_matches(
+    log: DataFrame, users: DataFrame, stored: DataFrame, teams: Replayed, seasons: DataFrame
+) -> Replayed:
+    """A match needs both its teams, and goes with the first of them to be deleted."""
     sent = _masked(_of(log, "create_match"), teams.lifetimes, "team_id", "away_team_id")
     new_matches = materialize(creates.judge_new_matches(sent, users, teams.rows, seasons))
     created = _created(new_matches, stored)
     with_their_teams = (
         union_all(rows.select("match_id", "home_team_id", "away_team_id") for rows in (stored, created))
         .select("match_id", F.explode(F.array("home_team_id", "away_team_id")).alias("id"))
-        .join(teams.lifetimes.filter("died is not null"), "id")
+        .join(_deaths(teams.lifetimes), "id")
         .select(F.col("match_id").alias("id"), "died")
     )
-    matches = _with_deletes(log, users, "match", stored, created, doomed=with_their_teams)
+    matches = _with_deletes(delete_requests(_of(log, "delete_match"), users), stored, created, [with_their_teams])
     sent = _masked(_of(log, "update_match"), matches.lifetimes, "match_id")
-    updates = materialize(patches.judge_updates(sent, users, matches.rows, "match", creates.MATCH_FIELDS, MATCH_RULES))
-    rows = materialize(patches.patched(matches.rows, updates, creates.MATCH_FIELDS))
+    updates = materialize(patches.judge_updates(sent, users, matches.rows, MATCH))
+    rows = materialize(patches.patched(matches.rows, updates, MATCH))
     return Replayed(rows, _verdicts(new_matches, updates, matches.verdicts), matches.lifetimes)
 
 
 def replay_follows(
     log: DataFrame, stored: DataFrame, users: Replayed, teams: Replayed, players: Replayed
 ) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The follow table before deletions cascade, and the verdicts."""
     sent = _masked(log.filter(F.col("route").contains("follow_")), users.lifetimes, "user_id")
     sent = _masked(_masked(sent, teams.lifetimes, "team_id"), players.lifetimes, "player_id")
     before = materialize(follows.stored_follows(stored))
@@ -185,15 +194,18 @@ def replay_picks(
     teams: Replayed,
     models: tuple[MatchModel, SeasonModel],
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    sent = _masked(_masked(_of(log, *PICK_ROUTES), users.lifetimes, "user_id"), teams.lifetimes, "team_id", "away_team_id")
+    """The prediction and season tables before deletions cascade, and the verdicts."""
+    sent = _masked(_of(log, *PICK_ROUTES), users.lifetimes, "user_id")
+    sent = _masked(sent, teams.lifetimes, "team_id", "away_team_id")
     columns = list(dict.fromkeys(picks.MATCH_PICK + picks.SEASON_PICK))
-    checked, valid = materialize(check_requests(sent, PICK_ROUTES, teams.rows, users.rows, columns)), F.col("status") == OK
-    judged = materialize(judge_picks(checked.filter(valid).withColumn("prediction_type", prediction_type()), stored))
-    accepted, on_match = judged.filter("accepted"), F.col("route") == PICK_MATCH
+    checked = materialize(check_requests(sent, PICK_ROUTES, teams.rows, users.rows, columns))
+    judged = materialize(judge_picks(valid_picks(checked), stored))
+    accepted, on_match = judged.filter("accepted"), F.col("prediction_type") == MATCH_OUTCOME
+    match_model, season_model = models
     scored = union_all(
         [
-            picks.score_match_picks(models[0], accepted.filter(on_match)),
-            picks.score_season_picks(models[1], accepted.filter(~on_match)),
+            picks.score_match_picks(match_model, accepted.filter(on_match)),
+            picks.score_season_picks(season_model, accepted.filter(~on_match)),
         ]
     )
     filed, new_seasons = picks.file_predictions(scored, stored, seasons)
@@ -202,7 +214,7 @@ def replay_picks(
         "seasons": seasons.unionByName(as_table("seasons", new_seasons)),
     }
     status = F.when(F.col("accepted"), CREATED).otherwise(picks.COOLING_DOWN)
-    return tables, _verdicts(judged.withColumn("status", status), checked.filter(~valid))
+    return tables, _verdicts(judged.withColumn("status", status), checked.filter(F.col("status") != OK))
 
 
 def request_log_replay(
@@ -216,16 +228,14 @@ def request_log_replay(
     log, dumps = warehouse.input("api_requests"), {name: warehouse.input(name) for name in DATABASE_TABLES}
     # Nobody becomes an admin through the log, so admins' requests are checked against the dumped users.
     stored_users, seasons = dumps["app_users"], dumps["seasons"]
-
-    def together(*steps):
-        return concurrently(spark, lambda step: step(), steps)
-
     models, users, teams = together(
+        spark,
         lambda: both_models(Warehouse(spark, data_dir), model_dir),
         lambda: replay_users(log, stored_users),
         lambda: replay_teams(log, stored_users, dumps["teams"]),
     )
     players, matches, (pick_tables, pick_verdicts) = together(
+        spark,
         lambda: replay_players(log, stored_users, dumps["players"], teams),
         lambda: replay_matches(log, stored_users, dumps["league_matches"], teams, seasons),
         lambda: replay_picks(log, dumps["user_predictions"], seasons, users, teams, models),
@@ -235,9 +245,11 @@ def request_log_replay(
     deletable = {"teams": teams, "players": players, "league_matches": matches}
     replayed = {"app_users": users, **deletable}
     tables = {**dumps, **pick_tables, **follow_tables, **{name: table.rows for name, table in replayed.items()}}
-    deleted = {name: table.lifetimes.filter("died is not null") for name, table in deletable.items()}
+    deleted = {name: _deaths(table.lifetimes) for name, table in deletable.items()}
     tables.update({name: survivors(rows) for name, rows in cascade(tables, deleted).items()})
     tables["leaderboard"] = leaderboard(tables["app_users"], tables["user_predictions"])
-    tables["replay_verdicts"] = _verdicts(pick_verdicts, follow_verdicts, *[table.verdicts for table in replayed.values()])
+    tables["replay_verdicts"] = _verdicts(
+        pick_verdicts, follow_verdicts, *[table.verdicts for table in replayed.values()]
+    )
     warehouse.commit(replace=tables)
     return warehouse["replay_verdicts"]

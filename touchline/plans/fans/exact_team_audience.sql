@@ -3,7 +3,9 @@ with engagements as (
     union all
     select predicted_team_id, 'prediction', user_id from user_predictions
     union all
-    select unnest([team_id, away_team_id]), 'pick', user_id from api_requests where route in ('pick_match', 'pick_season')
+    select unnest([team_id, away_team_id]), 'pick', user_id
+    from api_requests
+    where route in ('pick_match', 'pick_season')
 )
 select team_id, coalesce(channel, 'any') as channel, count(distinct user_id) as fans
 from engagements semi join teams using (team_id)

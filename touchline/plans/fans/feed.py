@@ -70,13 +70,15 @@ def deliver(news: DataFrame, followers: DataFrame) -> DataFrame:
     def applies(since: str) -> Column:
         return F.col(since).isNull() | (F.col(since) <= F.col("created_at"))
 
-    reached = fan_out(news, followers, TARGET, "user_id").filter(applies("since"))
+    reached = fan_out(news, followers, TARGET).filter(applies("since"))
     team_follows = followers.filter(F.col("target_type") == "team").select(
         F.col("user_id").alias("fan"), F.col("target_id").alias("team"), F.col("since").alias("team_since")
     )
     has_it = (F.col("fan") == F.col("user_id")) & (F.col("team") == F.col("unless_team_id")) & applies("team_since")
     second_audience = reached.filter("unless_team_id is not null").join(team_follows, has_it, "left_anti")
-    return reached.filter("unless_team_id is null").unionByName(second_audience).drop(*TARGET, "unless_team_id", "since")
+    return reached.filter("unless_team_id is null").unionByName(second_audience).drop(
+        *TARGET, "unless_team_id", "since"
+    )
 
 
 def _whole_feed(tables: Warehouse) -> DataFrame:

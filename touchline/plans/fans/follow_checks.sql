@@ -1,5 +1,6 @@
 with checks as (
-    select request_id, user_id, route[7:] as target_type, if(route = 'check_team', team_id, player_id) as target_id, turn
+    select request_id, user_id, route[7:] as target_type,
+        if(route = 'check_team', team_id, player_id) as target_id, turn
     from ${distinct_requests}
     where route in ('check_team', 'check_player') and by_active_user
 )

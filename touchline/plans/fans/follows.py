@@ -33,7 +33,9 @@ FOLLOW = ["user_id", *TARGET]
 
 def follow_rows(user_follows: DataFrame) -> DataFrame:
     """The follow table with a `target_type` and `target_id` in place of its two target columns."""
-    targets = [F.struct(F.lit(kind).alias("target_type"), F.col(f"{kind}_id").alias("target_id")) for kind in TARGET_TYPES]
+    targets = [
+        F.struct(F.lit(kind).alias("target_type"), F.col(f"{kind}_id").alias("target_id")) for kind in TARGET_TYPES
+    ]
     return user_follows.select("user_id", F.inline(F.array(*targets)), "followed_at").dropna(subset="target_id")
 
 
@@ -117,7 +119,9 @@ def follow_requests_apply(spark: SparkSession, data_dir: str, output_dir: str |
     by_type = {
         f"user_follows_{kind}s": as_follow_table(follows.filter(F.col("target_type") == kind)) for kind in TARGET_TYPES
     }
-    ledger.commit(judged.filter(applied), judged.filter(~applied), replace=by_type, link={"user_follows": list(by_type)})
+    ledger.commit(
+        judged.filter(applied), judged.filter(~applied), replace=by_type, link={"user_follows": list(by_type)}
+    )
     return follow_rows(warehouse["user_follows"])
 
 

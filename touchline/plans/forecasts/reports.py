@@ -17,7 +17,7 @@ from touchline.functions.football import (
 )
 from touchline.operators.joins import union_all
 from touchline.operators.metrics import class_report
-from touchline.operators.ordering import page, top_within
+from touchline.operators.ordering import page
 from touchline.plans.forecasts.training import MATCH, SEASON, both_models, match_evaluation, season_evaluation, trained
 from touchline.sources.warehouse import Warehouse
 
@@ -64,13 +64,12 @@ def model_feature_importance(spark: SparkSession, data_dir: str, model_dir: str
     """The features that matter most to the match, points and position models, by their share of the splits' gain."""
     match, season = both_models(Warehouse(spark, data_dir), model_dir)
     shares = {"match": match.importances(), **{target: season.importances(target) for target in season.labels}}
-    importances = spark.createDataFrame(
-        [(model, FEATURES_SHOWN[model], *share) for model in shares for share in shares[model].items()],
-        "model string, shown int, feature string, importance double",
-    )
-    order = [F.desc("importance"), "feature"]
-    ranked = top_within(importances, ["model"], order, max(FEATURES_SHOWN.values()), "feature_rank")
-    return ranked.filter("feature_rank <= shown").select("model", "feature_rank", "feature", "importance")
+    listed = [
+        F.struct(F.lit(model), F.lit(place), F.lit(feature), F.lit(shares[model][feature]))
+        for model, shown in FEATURES_SHOWN.items()
+        for place, feature in enumerate(sorted(shares[model], key=lambda name: (-shares[model][name], name))[:shown], 1)
+    ]
+    return spark.range(1).select(F.inline(F.array(*listed))).toDF("model", "feature_rank", "feature", "importance")
 
 
 def judged_forecasts(matches: DataFrame) -> DataFrame:

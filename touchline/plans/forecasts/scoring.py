@@ -62,7 +62,11 @@ def season_outlook_scoring(
 
 
 def match_forecast_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, now: str = DUMP_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    now: str = DUMP_TIME,
 ) -> DataFrame:
     """Forecast all unplayed matches whose teams have table rows, and store the chances in the matches' `forecast`.
 
@@ -79,7 +83,9 @@ def match_forecast_refresh(
         *[F.col(name).cast("decimal(5,4)").alias(name) for name in PROBABILITIES],
     )
     fresh = model.score(due.select("match_id", "forecast", *features)).select("match_id", forecast.alias("fresh"))
-    merged = matches.join(materialize(fresh), "match_id", "left").withColumn("forecast", F.coalesce("fresh", "forecast"))
+    merged = matches.join(materialize(fresh), "match_id", "left").withColumn(
+        "forecast", F.coalesce("fresh", "forecast")
+    )
     forecasts = merged.filter("forecast is not null").select(
         "match_id", F.col("fresh").isNotNull().alias("refreshed"), "forecast.*"
     )

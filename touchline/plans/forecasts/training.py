@@ -25,7 +25,12 @@ from touchline.operators.ordering import numbered
 from touchline.operators.splits import hold_out
 from touchline.plans.league.standings import records_before_matches
 from touchline.plans.stages import fingerprint
-from touchline.plans.training.extracts import MATCH_OUTCOMES_SCHEMA, TEAM_SEASONS_SCHEMA, match_outcomes, team_season_rows
+from touchline.plans.training.extracts import (
+    MATCH_OUTCOMES_SCHEMA,
+    TEAM_SEASONS_SCHEMA,
+    match_outcomes,
+    team_season_rows,
+)
 from touchline.plans.training.features import match_examples, season_examples
 from touchline.session import concurrently
 from touchline.sources import files
@@ -200,7 +205,9 @@ def match_model_point_in_time(
     warehouse = Warehouse(spark, data_dir, output_dir)
     examples = materialize(kick_off_examples(warehouse["league_matches"]))
     is_later = F.col("match_date") >= moment(test_from)
-    model = MatchModel.fit(examples.filter(~is_later), boosting, [*STANDING_FEATURES, "home_form_points", "away_form_points"])
+    model = MatchModel.fit(
+        examples.filter(~is_later), boosting, [*STANDING_FEATURES, "home_form_points", "away_form_points"]
+    )
     scored = materialize(model.score(examples.filter(is_later)).select("match_id", "result", *MATCH_ANSWER))
     warehouse.commit(replace={"point_in_time_quality": match_evaluation(scored)})
     log.info("accuracy from %s on: %.4f", test_from, warehouse["point_in_time_quality"].first().accuracy)

@@ -44,7 +44,11 @@ def _well_formed() -> Column:
 
 
 def check_requests(
-    requests: DataFrame, routes: Sequence[str], teams: DataFrame, users: DataFrame | None = None, keep: Sequence[str] = ()
+    requests: DataFrame,
+    routes: Sequence[str],
+    teams: DataFrame,
+    users: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The requests of some model routes, each once, with `route`, `status` and the columns to `keep`.
 

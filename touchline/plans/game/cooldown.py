@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.football import DAILY_TYPES, MATCH_OUTCOME, SEASON_PERFORMANCE
@@ -16,18 +16,14 @@ from touchline.sources.warehouse import Warehouse
 PICKER = ["user_id", "prediction_type"]
 
 
-def prediction_type() -> Column:
-    """The kind of prediction that a pick route makes."""
-    return F.when(F.col("route") == PICK_MATCH, MATCH_OUTCOME).otherwise(SEASON_PERFORMANCE)
-
-
 def _timed_daily(predictions: DataFrame) -> DataFrame:
     return predictions.filter(F.col("prediction_type").isin(*DAILY_TYPES) & F.col("created_at").isNotNull())
 
 
 def valid_picks(checked: DataFrame) -> DataFrame:
     """The picks that passed `check_requests`, with their `prediction_type`."""
-    return checked.filter(F.col("status") == OK).withColumn("prediction_type", prediction_type()).drop("route", "status")
+    kind = F.when(F.col("route") == PICK_MATCH, MATCH_OUTCOME).otherwise(SEASON_PERFORMANCE)
+    return checked.filter(F.col("status") == OK).withColumn("prediction_type", kind).drop("route", "status")
 
 
 def stored_clocks(predictions: DataFrame) -> DataFrame:

@@ -108,7 +108,9 @@ def approx_leaderboard_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = [percentile / 100 for percentile in CUTOFF_PERCENTILES]
     return (
         _known_totals(tables["app_users"], tables["user_predictions"])
-        .agg(F.count("*").alias("n_fans"), F.percentile_approx("total_points", shares, CUTOFF_ACCURACY).alias("cutoffs"))
+        .agg(
+            F.count("*").alias("n_fans"), F.percentile_approx("total_points", shares, CUTOFF_ACCURACY).alias("cutoffs")
+        )
         .select("n_fans", F.posexplode("cutoffs").alias("place", "cutoff_points"))
         .select(F.get(F.lit(list(CUTOFF_PERCENTILES)), "place").alias("percentile"), "n_fans", "cutoff_points")
     )

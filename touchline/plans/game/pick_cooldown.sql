@@ -1,11 +1,13 @@
 with recursive picks as materialized (
-    select request_id, user_id, if(on_match, 'match_outcome', 'season_performance') as prediction_type, received_at, turn
+    select request_id, user_id, if(on_match, 'match_outcome', 'season_performance') as prediction_type,
+        received_at, turn
     from ${checked_requests}
     where status = 'ok' and route like 'pick%'
 ),
 clocks (user_id, prediction_type, turn, clock) as (
     select user_id, prediction_type, 0::bigint, max(created_at)
-    from (select distinct user_id, prediction_type from picks) left join user_predictions using (user_id, prediction_type)
+    from (select distinct user_id, prediction_type from picks)
+    left join user_predictions using (user_id, prediction_type)
     group by user_id, prediction_type
     union all
     select user_id, prediction_type, min(picks.turn), min(received_at)

@@ -74,7 +74,9 @@ def file_predictions(scored: DataFrame, predictions: DataFrame, seasons: DataFra
     return filed.join(F.broadcast(years.select("season_year", "season_id")), "season_year"), years.filter("created")
 
 
-def _play(warehouse: Warehouse, route: str, columns: Sequence[str], score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _play(
+    warehouse: Warehouse, route: str, columns: Sequence[str], score: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Validate, apply the cooldown, score and store a route's new picks, and rebuild the leaderboard, in one commit."""
     ledger, users, predictions = Ledger(warehouse, route), warehouse["app_users"], warehouse["user_predictions"]
     checked = materialize(check_requests(ledger.unseen(), [route], warehouse["teams"], users, columns))
@@ -108,4 +110,6 @@ def season_pick_game(
     warehouse = Warehouse(spark, data_dir, output_dir)
     score = partial(score_season_picks, trained(SEASON, warehouse, model_dir).model())
     details = ("predicted_points", "predicted_position", *SEASON_ANSWER)
-    return _play(warehouse, PICK_SEASON, SEASON_PICK, score).select(*_PICK_SHOWN, *details, "is_correct", "points_earned")
+    return _play(warehouse, PICK_SEASON, SEASON_PICK, score).select(
+        *_PICK_SHOWN, *details, "is_correct", "points_earned"
+    )

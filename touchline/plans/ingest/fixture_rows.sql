@@ -28,5 +28,6 @@ where score is not null and report is not null and home_team is not null and awa
     and regexp_full_match(day, '\d{4}-\d\d-\d\d') and match_date is not null
     and (len(halves) <> 2 or list_bool_and([regexp_full_match(trim(half), '\d{1,9}') for half in halves]))
     and list_bool_and([
-        figure is null or regexp_full_match(figure, '\d+(\.\d+)?') and try_cast(figure as double) <= 99.99 for figure in xg
+        figure is null or regexp_full_match(figure, '\d+(\.\d+)?') and try_cast(figure as double) <= 99.99
+        for figure in xg
     ])

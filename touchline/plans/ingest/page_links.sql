@@ -2,7 +2,9 @@ with anchors as (
     select page_id, url, unnest(found) as markup, generate_subscripts(found, 1) as place
     from (select *, regexp_extract_all(html, '(?s)<a\s.*?</a>') as found from ${fetched_pages} where is_current)
 ),
-links as (select *, regexp_extract(markup, 'href=["'']([^"'']*)', 1) as href, ${text_of_markup} as link_text from anchors),
+links as (
+    select *, regexp_extract(markup, 'href=["'']([^"'']*)', 1) as href, ${text_of_markup} as link_text from anchors
+),
 kinds as (
     select *,
         case

@@ -2,7 +2,8 @@ with read as (
     select page_id, row_no, season_id,
         cells[list_position([regexp_matches(name, 'Squad|Team') for name in names], true)] as team_name,
         regexp_extract(regexp_extract(row_html, '[^"'']*/en/squads/[^"'']*'), '/([0-9a-f]{8})/', 1) as linked_id,
-        [coalesce(cells[list_position(names, name)], '0') for name in ['Pts', 'W', 'D', 'L', 'GF', 'GA', 'GD']] as figures,
+        [coalesce(cells[list_position(names, name)], '0') for name in ['Pts', 'W', 'D', 'L', 'GF', 'GA', 'GD']]
+            as figures,
         [cells[list_position(names, name)] for name in ['Rk', 'Pos', 'Position']] as positions
     from ${table_rows}
     where is_current and page_kind = 'standings'

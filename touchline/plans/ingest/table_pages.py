@@ -44,7 +44,9 @@ def _data_table(tables: Column) -> Column:
 
     kind = F.col("page_kind")
     return (
-        F.when(kind == STANDINGS, F.coalesce(by_id(STANDINGS), first(lambda table: markup.text(table).contains("Squad"))))
+        F.when(
+            kind == STANDINGS, F.coalesce(by_id(STANDINGS), first(lambda table: markup.text(table).contains("Squad")))
+        )
         .when(kind == FIXTURES, F.coalesce(by_id(FIXTURES), F.get(tables, 0)))
         .when(kind == SQUAD, by_id(SQUAD))
     )
@@ -110,7 +112,9 @@ def standings_rows(pages: DataFrame) -> DataFrame:
     """A typed row per team on standings pages. A missing figure is 0; one that is no whole number rejects the row."""
     name_heading = F.get(F.filter("columns", lambda heading: heading.rlike("Squad|Team")), 0)
     linked_id = site.external_id(markup.first_href(F.col("row_html"), site.SQUAD_PATH))
-    figures = {name: site.whole_number(F.coalesce(_cell(heading), F.lit("0"))) for name, heading in FIGURE_HEADINGS.items()}
+    figures = {
+        name: site.whole_number(F.coalesce(_cell(heading), F.lit("0"))) for name, heading in FIGURE_HEADINGS.items()
+    }
     unreadable = F.expr(" or ".join(f"{name} is null" for name in figures))
     return (
         _rows_with(table_rows(pages), team_name=_cell(name_heading))

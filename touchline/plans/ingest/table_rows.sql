@@ -25,7 +25,8 @@ lines as (
     )
 ),
 texts as (
-    select *, [${text_of_markup} for markup in regexp_extract_all(row_html, '(?s)<t[hd]\b.*?</t[hd]>')] as cells from lines
+    select *, [${text_of_markup} for markup in regexp_extract_all(row_html, '(?s)<t[hd]\b.*?</t[hd]>')] as cells
+    from lines
 ),
 headers as (
     select page_id, cells as header,

@@ -156,7 +156,9 @@ def season_table_seed(spark: SparkSession, data_dir: str, output_dir: str | None
     missing = (
         numbered_within(entrants, ["season_id"], ["team_id"], "league_position")
         .join(stored, TEAM_SEASON, "left_anti")
-        .select(*TEAM_SEASON, *[F.lit(0).alias(name) for name in STANDING_FIGURES], F.col("league_position").cast("int"))
+        .select(
+            *TEAM_SEASON, *[F.lit(0).alias(name) for name in STANDING_FIGURES], F.col("league_position").cast("int")
+        )
     )
     opened = with_new_ids(missing, stored, "team_season_id", TEAM_SEASON)
     warehouse.commit(append={"team_seasons": opened})

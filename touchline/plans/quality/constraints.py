@@ -79,8 +79,11 @@ def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_column(name: str, column: str) -> Column:
         table = DATABASE_TABLES[name]
         policy = "required" if column in table.required else "defaulted" if column in table.defaults else "optional"
-        return F.expr(
-            f"struct('{column}' column_name, '{policy}' null_policy, count(*) n_rows, count(*) - count({column}) n_null)"
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(policy).alias("null_policy"),
+            F.count("*").alias("n_rows"),
+            (F.count("*") - F.count(column)).alias("n_null"),
         )
 
     def of_table(name: str) -> DataFrame:

@@ -5,8 +5,8 @@ with children as (
     union all by name select 'match_lineups' as table_name, match_id, player_id, team_id from match_lineups
     union all by name select 'match_events' as table_name, match_id, player_id, team_id from match_events
     union all by name select 'user_follows' as table_name, user_id, team_id, player_id from user_follows
-    union all by name select 'user_predictions' as table_name, user_id, season_id, predicted_team_id, predicted_player_id
-        from user_predictions
+    union all by name select 'user_predictions' as table_name, user_id, season_id,
+        predicted_team_id, predicted_player_id from user_predictions
 )
 select table_name, column_name, missing_id, count(*) as n_rows
 from (unpivot children on columns(* exclude (table_name)) into name column_name value missing_id)

@@ -82,7 +82,9 @@ def match_stratified_split(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = Warehouse(spark, data_dir, output_dir)
     labelled = match_outcomes(warehouse).withColumn("label", outcome_label(F.col("result")))
     split = materialize(hold_out(labelled, "match_id", strata=["result"]))
-    warehouse.commit(replace={"match_training_set": split.filter("not is_test"), "match_test_set": split.filter("is_test")})
+    warehouse.commit(
+        replace={"match_training_set": split.filter("not is_test"), "match_test_set": split.filter("is_test")}
+    )
     return split.select("match_id", "result", "label", "is_test")
 
 

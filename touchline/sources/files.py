@@ -19,9 +19,9 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
+def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
-    return system.isDirectory(location)
+    return system.isFile(location)
 
 
 def unused_path(parent: str) -> str:

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property, partial
-from operator import call
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from touchline.session import concurrently
+from touchline.session import together
 from touchline.sources import files
 from touchline.sources.csv_files import read_csv, write_csv
 from touchline.sources.schemas import TABLES
@@ -36,7 +35,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give `rows` exactly the columns of `schema`; those it lacks are null."""
     values = {name: f"`{name}`" for name in rows.columns}
     return rows.selectExpr(
-        *[f"cast({values.get(field.name, 'null')} as {field.dataType.simpleString()}) `{field.name}`" for field in schema]
+        *[
+            f"cast({values.get(field.name, 'null')} as {field.dataType.simpleString()}) `{field.name}`"
+            for field in schema
+        ]
     )
 
 
@@ -146,15 +148,17 @@ class Warehouse:
         return declared
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """The files of `<data_dir>/<name>.parquet` as they arrive."""
-        path = f"{self.data_dir}/{name}.parquet"
-        if not files.is_folder(self.spark, path):
-            # The file source takes a single file only in the form of a pattern.
-            path = f"{self.data_dir}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(TABLES[name].schema)
+        """The files of an input table as they arrive."""
+        reader = self.spark.readStream.schema(self._inputs[name]["schema"])
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(path)
+
+        def watched(path: str) -> DataFrame:
+            # The file source takes a single file only in the form of a pattern.
+            folder, _, leaf = path.rpartition("/")
+            return reader.parquet(f"{folder}/{{{leaf}}}" if files.is_file(self.spark, path) else path)
+
+        return reduce(DataFrame.union, map(watched, self._inputs[name]["paths"]))
 
     def commit(
         self,
@@ -174,7 +178,7 @@ class Warehouse:
             for write, changes in ((self._replace, replace), (self._append, append), (self._export, export))
             for name, rows in (changes or {}).items()
         }
-        tables = {**self._tables, **dict(zip(writes, concurrently(self.spark, call, writes.values())))}
+        tables = {**self._tables, **dict(zip(writes, together(self.spark, *writes.values())))}
         for name, parts in (link or {}).items():
             tables[name] = {**tables[parts[0]], "paths": [path for part in parts for path in tables[part]["paths"]]}
         progress = {**self.progress, **(progress or {})}

@@ -14,14 +14,16 @@ from touchline.sources.warehouse import Keyed, Warehouse
 from touchline.streaming.runner import Changes, Pace, accumulated, run_stream
 
 
-def stream_activity_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_activity_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append an item to `live_activity_feed` for each arriving goal and fan of its team or scorer, once per goal."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     followers, matches = subscriptions(warehouse["user_follows"], warehouse["app_users"]), warehouse["league_matches"]
     shown = ("user_id", "related_match_id", "event_minute", "related_player_id", "related_team_id", "created_at")
 
     def changes_for(new_goals: DataFrame) -> Changes:
-        items = deliver(goal_news(new_goals, matches), followers)
+        items = deliver(materialize(goal_news(new_goals, matches)), followers)
         return {"live_activity_feed": items.select(*shown, "activity_type", "title", F.lit(False).alias("is_read"))}
 
     events = warehouse.stream("match_events", pace.max_files_per_batch)

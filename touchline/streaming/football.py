@@ -23,7 +23,9 @@ def _combined(sightings: DataFrame) -> DataFrame:
     )
 
 
-def stream_page_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_page_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep `live_results` current from arriving fixtures pages: the score as last seen, the rest as first seen."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     fixed = ("season_id", "match_date", "home_team", "away_team")
@@ -62,7 +64,9 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def stream_event_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_event_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append arriving match events to `live_match_events`, each once, however far apart its copies come."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     events = warehouse.stream("match_events", pace.max_files_per_batch).dropDuplicates(list(EVENT_IDENTITY))
@@ -70,9 +74,13 @@ def stream_event_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     return warehouse["live_match_events"].select(*EVENT_IDENTITY)
 
 
-def stream_standings(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep `live_standings` current as results arrive. Positions are worked out on reading, as one result moves many."""
+def stream_standings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep `live_standings` current as results arrive. Positions are worked out on reading."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     records = season_records(warehouse.stream("league_matches", pace.max_files_per_batch))
-    run_stream(warehouse, "stream_standings", records, lambda changed: {"live_standings": Keyed(changed, TEAM_SEASON)}, pace)
+    run_stream(
+        warehouse, "stream_standings", records, lambda changed: {"live_standings": Keyed(changed, TEAM_SEASON)}, pace
+    )
     return with_league_position(warehouse["live_standings"])

@@ -74,7 +74,9 @@ class LiveCooldown:
         return materialize(once_each), clocks.groupBy(*PICKER).agg(F.max("clock").alias("clock"))
 
 
-def stream_pick_cooldown(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_pick_cooldown(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Enforce the 24-hour cooldown on arriving picks, in `live_picks`. Returns a summary per fan and kind."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     cooldown = LiveCooldown(warehouse, "live_picks", PICK_ROUTES)
@@ -100,7 +102,12 @@ def stream_match_pick_game(
     cooldown = LiveCooldown(warehouse, "live_match_picks", [PICK_MATCH], MATCH_PICK)
     stored_totals = materialize(prediction_totals(warehouse["user_predictions"]))
     overridden, points = F.col("overridden").cast("int"), F.col("points_earned")
-    gains = {"new_picks": F.lit(1), "override_picks": overridden, "override_points": overridden * points, "new_points": points}
+    gains = {
+        "new_picks": F.lit(1),
+        "override_picks": overridden,
+        "override_points": overridden * points,
+        "new_points": points,
+    }
     added = {"total_predictions": "new_picks", "correct_predictions": "new_points", "total_points": "new_points"}
 
     def changes_for(batch: DataFrame) -> Changes:
@@ -108,7 +115,9 @@ def stream_match_pick_game(
         won = score_match_picks(model, judged.filter("accepted and not was_accepted"))
         displaced = judged.filter("was_accepted and not accepted")
         lost = warehouse.get("live_scored_picks", like=won).join(displaced, "request_id", "left_semi")
-        scored = materialize(union_all([won.withColumn("stands", F.lit(True)), lost.withColumn("stands", F.lit(False))]))
+        scored = materialize(
+            union_all([won.withColumn("stands", F.lit(True)), lost.withColumn("stands", F.lit(False))])
+        )
 
         sign = F.when(F.col("stands"), 1).otherwise(-1)
         moves = scored.select("user_id", *[(sign * gain).alias(name) for name, gain in gains.items()])
@@ -126,13 +135,19 @@ def stream_match_pick_game(
     return warehouse["live_game_leaderboard"].select("user_id", *gains, "total_predictions", "total_points")
 
 
-def stream_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep `live_leaderboard` current as scored predictions arrive. Ranks are worked out on reading."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     users = warehouse["app_users"]
 
     def changes_for(changed: DataFrame) -> Changes:
-        return {"live_leaderboard": Keyed(changed.join(users, "user_id").select("user_id", "username", *TOTALS), ["user_id"])}
+        return {
+            "live_leaderboard": Keyed(
+                changed.join(users, "user_id").select("user_id", "username", *TOTALS), ["user_id"]
+            )
+        }
 
     totals = prediction_totals(warehouse.stream("user_predictions", pace.max_files_per_batch))
     run_stream(warehouse, "stream_leaderboard", totals, changes_for, pace)

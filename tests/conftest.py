@@ -9,9 +9,6 @@ from touchline.models.boosting import Boosting
 from touchline.plans.forecasts.training import match_model_train, season_model_train
 from touchline.session import build_session
 
-# Thousands of tiny queries never repay the optimising compiler.
-SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"{SHORT_RUN_JVM} -Dderby.stream.error.file={folder}/derby.log",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={folder}/derby.log",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

@@ -85,7 +85,6 @@ def test_season_game_rewards_picks_near_the_models(spark, odd, odd_dir, tmp_path
     [
         (seasons.season_picks_settle, "user_predictions"),
         (seasons.season_get_or_create, "seasons"),
-        (leaderboard.leaderboard_merge, "frozen_leaderboard"),
         (season_table_seed, "team_seasons"),
         (event_dedupe, "match_events"),
     ],
@@ -99,6 +98,25 @@ def test_running_again_changes_nothing(spark, odd, odd_dir, output_dir, job, tab
     assert_same(Warehouse(spark, output_dir)[table], once)
 
 
+def test_merging_totals_keeps_the_stored_ranks(spark, odd, odd_dir, tmp_path, output_dir):
+    earlier = {
+        "app_users": [user for user in odd["app_users"] if user["user_id"] != 2],
+        "user_predictions": odd["user_predictions"][:60],
+    }
+    stored = by(
+        "user_id", leaderboard.leaderboard_rebuild(spark, write_tables(tmp_path / "earlier", earlier), output_dir)
+    )
+    merged, again = (by("user_id", leaderboard.leaderboard_merge(spark, odd_dir, output_dir)) for _ in range(2))
+    for fresh in run_sql("stream_leaderboard", odd_dir):
+        assert only(merged[fresh["user_id"]], leaderboard.TOTALS) == only(fresh, leaderboard.TOTALS)
+    assert {key: row["stored_rank"] for key, row in merged.items()} == {
+        2: None,
+        **{key: row["rank_shared"] for key, row in stored.items()},
+    }
+    assert merged[2]["merge_action"] == "inserted" and merged[2]["shown_rank"]
+    assert again == {**merged, 2: {**merged[2], "merge_action": "updated"}}
+
+
 def test_cutoffs_stand_at_their_percentiles(spark, sample_dir, tmp_path):
     totals = sorted(row["total_points"] for row in run_sql("stream_leaderboard", sample_dir))
     cutoffs = by("percentile", leaderboard.approx_leaderboard_cutoffs(spark, sample_dir))
@@ -123,7 +141,9 @@ def test_audience_estimates_are_close_also_for_a_huge_following(spark, odd, tmp_
 
 
 def test_replay_equals_serving_the_whole_log_in_order(spark, odd, odd_dir, output_dir, small_models):
-    application = Application(odd)
+    # A stored row with both a team and a player stands for two follows, which end independently.
+    separate = [{**row, other: None} for row in odd["user_follows"] for other in ("team_id", "player_id")]
+    application = Application({**odd, "user_follows": separate})
     served = application.serve("register", "create", "update", "delete", "follow", "unfollow", "pick")
     verdicts = request_log_replay(spark, odd_dir, output_dir, small_models)
     assert {key: row["status"] for key, row in by("request_id", verdicts).items()} == served

@@ -1,6 +1,7 @@
 """Match pages, merges and the full load against page-by-page versions."""
 
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -8,6 +9,7 @@ from tests.support.match_pages import current_match_pages, match_details, note_k
 from tests.support.tables import assert_same, by, only, read_tables, rows, run_sql, write_tables
 from touchline.plans.ingest import merges, season
 from touchline.plans.ingest.match_pages import GOAL_KEY, goal_note_kinds, match_page_goals, match_page_lineups
+from touchline.plans.ingest.pages import page_links
 from touchline.plans.ingest.table_pages import fixtures_page_load, page_table_cells
 from touchline.plans.quality.constraints import orphan_report
 from touchline.sources.warehouse import Warehouse
@@ -40,6 +42,26 @@ def test_bad_pages_and_rows_are_set_aside_with_a_reason(spark, odd_dir, output_d
     assert without_table and not with_cells & without_table.keys()
 
 
+def test_broken_pages_do_not_stop_a_load(spark, odd, odd_dir, tmp_path):
+    # Deliberately corrupted markup, made up for this test.
+    wreckage = [
+        "",
+        "<a " + "x=1 " * 50_000 + 'href="/en/players/">',
+        "<a <table <div " * 20_000,
+        "</div></table></small><table id=sched_standings_stats_standard><thead><tbody><tr>",
+        '<div class="scorebox"><small>&#99999999999; &#x110000; &#xD800; &; 12345678901234\'<table a="',
+        "<table><thead><tr></thead><tbody><tr><td>Squad</table>",
+    ]
+    first = {"season_id": 1, "http_status": 200, "fetched_at": odd["site_pages"][0]["fetched_at"]}
+    broken = [
+        {**first, "page_id": -number, "url": f"broken {number}", "page_kind": kind, "html": html}
+        for number, (html, kind) in enumerate(product(wreckage, ["standings", "squad", "fixtures", "match"]))
+    ]
+    folder = write_tables(tmp_path, {**odd, "site_pages": odd["site_pages"] + broken})
+    assert_same(season.season_ingest(spark, folder), load_row_by_row(odd_dir))
+    assert page_links(spark, folder).filter("page_id <= 0").count() == 4
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [

@@ -1,5 +1,7 @@
 """Streams end in the same tables as the batch statements, whatever the order of arrival, and across a crash."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -82,3 +84,30 @@ def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     folder = write_tables(tmp_path, {}, skip=["league_matches"])
     (tmp_path / "league_matches.parquet").mkdir()
     assert rows(football.stream_standings(spark, folder)) == []
+
+
+def test_a_stream_does_not_start_over_on_top_of_its_own_tables(spark, odd_dir, output_dir):
+    football.stream_event_ingest(spark, odd_dir, output_dir)
+    with pytest.raises(StreamingQueryException, match="resume it"):
+        football.stream_event_ingest(spark, output_dir)
+
+
+def test_with_an_interval_a_stream_waits_for_new_files(spark, odd, odd_dir, tmp_path, output_dir):
+    folder = write_tables(tmp_path / "input", odd, skip=["match_events"])
+    arrivals = Path(folder) / "match_events.parquet"
+    write_file(arrivals / "first.parquet", "match_events", odd["match_events"][:100])
+    write_file(tmp_path / "second.parquet", "match_events", odd["match_events"][100:])
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(football.stream_event_ingest, spark, folder, output_dir, Pace(interval="100 milliseconds"))
+        while not spark.streams.active and not result.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "second.parquet").rename(arrivals / "second.parquet")
+            # The first wait may be answered by a look at the folder that was already under way.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same(result.result(), run_sql("stream_event_ingest", odd_dir))

@@ -13,14 +13,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NAME_ENDS = r"(?=[\s/>])"
-_REST_OF_TAG = r"""[^>=]*(?:>|(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*)*+>)"""
+# From a tag's name to its ">", passing over any ">" in a quoted value.
+_REST_OF_TAG = r"""[^<>=]*(?:>|(?:=\s*(?:"[^"]*"|'[^']*')?[^<>=]*)*+>)"""
 _ANY_TAG = rf"<[/!?]?[a-zA-Z]{_REST_OF_TAG}"
-_ANY_ATTRIBUTE = r"""[\s/]*+[^\s>=/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+_ANY_ATTRIBUTE = r"""[\s/]*+[^\s<>=/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s<>]*+))?+"""
 
 # The elements that HTML defines to have no end tag, and those that hold nothing but rows or cells.
 _VOID_ELEMENTS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 _TABLE_SKELETON = "thead|tbody|tfoot|tr"
 
+# Markup this deep is broken, and each level would repeat all that is inside it. As in a browser, deeper tags are mere
+# content of the elements around them.
+MAX_DEPTH = 256
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` evaluated once even if `body` uses it inside a loop."""
@@ -61,7 +66,7 @@ def text(html: Column) -> Column:
 def cell_texts(row: Column) -> Column:
     """The `text` of each cell of a table row."""
     # The tags go in one pass over the row. Of a cell's start tag it leaves "<t", which cannot occur in text.
-    marked = F.regexp_replace(row, rf"<(?:(?=[tT][hdHD]{_NAME_ENDS}).(?<=(..))|[/!?]?[a-zA-Z]){_REST_OF_TAG}", "$1")
+    marked = F.regexp_replace(row, rf"(<[tT])[hdHD]{_NAME_ENDS}{_REST_OF_TAG}|{_ANY_TAG}", "$1")
     cells = F.slice(F.split(_single_spaced(marked), "<[tT]"), 2, 2**30)
     return F.transform(cells, _finished)
 
@@ -72,7 +77,8 @@ def start_tag_with(tag: str, attribute: str, holding: str = "") -> str:
         rf"{opening}{inside}*?{holding}{inside}*+"
         for opening, inside in (('(?<=")', '[^"]'), ("(?<=')", "[^']"), ("""(?<!["'])""", r"[^\s>]"))
     )
-    return rf"""<(?i:{tag})(?=\s)(?:{_ANY_ATTRIBUTE})*?[\s/]*+(?i:{attribute})\s*+=\s*+["']?+({value})"""
+    name = rf"[\s/]*+(?i:{attribute})\s*+=\s*+"
+    return rf"""<(?i:{tag})(?=\s)(?:(?!{name}){_ANY_ATTRIBUTE})*+{name}["']?+({value})"""
 
 
 def hrefs(html: Column, containing: str = "") -> Column:
@@ -103,51 +109,63 @@ def body_rows(table: Column) -> Column:
     return flat_elements(F.array_join(bodies, ""), "tr")
 
 
-def _over_pieces(html: Column, tags: str, body: Callable[[Column, Column], Column]) -> Column:
-    """Cut the markup at the "<" of each of the `tags`, and pass `body` the pieces and their steps in depth.
+def _depths(pieces: Column) -> Column:
+    """The number of open elements in each piece.
 
-    The first piece is what precedes all tags and has step 0. A start tag has step 1 and an end tag -1.
+    Arrays have no running sum, but if the k-th start tag is the n-th tag, then n - k end tags came before it.
     """
-    self_closing = rf"{_REST_OF_TAG}(?<=[\s\"']/>)"
-    pieces = F.split(html, rf"<(?=/?(?i:{tags}){_NAME_ENDS})(?!(?!/){self_closing})")
 
-    def step(piece: Column, place: Column) -> Column:
-        return F.when(place == 0, 0).when(piece.startswith("/"), -1).otherwise(1)
+    def tags(ends: bool, depth: Callable[[Column, Column], Column]) -> Column:
+        numbers = F.transform(pieces, lambda piece, n: F.when(((n > 0) & piece.startswith("/")) == ends, n))
+        return F.transform(F.array_compact(numbers), lambda n, k: F.struct(n.alias("n"), depth(n, k).alias("depth")))
 
-    return bind(pieces, lambda cut: bind(F.transform(cut, step), lambda steps: body(cut, steps)))
+    return F.sort_array(F.concat(tags(False, lambda n, k: 2 * k - n), tags(True, lambda n, k: n - 2 * (k + 1)))).depth
 
 
-def _steps_to_depth(steps: Column, depth: int) -> Column:
-    """How many of `steps` it takes to reach `depth` from 0; one more than there are if they never do."""
-    return F.aggregate(
-        steps,
-        F.array(F.lit(0), F.lit(0)),
-        lambda walk, step: F.when(walk[0] == depth, walk).otherwise(F.array(walk[0] + step, walk[1] + 1)),
-        lambda walk: walk[1] + (walk[0] != depth).cast("int"),
-    )
+def _over_pieces(html: Column, tags: str, body: Callable[[Column, Column], Column]) -> Column:
+    """Cut the markup at the "<" of each of the `tags`, and pass `body` the pieces and their depths.
+
+    The first piece is what precedes all tags.
+    """
+    self_closing = rf"{_REST_OF_TAG}(?<=[\s\"']/>)"
+    pieces = F.split(html, rf"<(?=/?(?i:{tags}){_NAME_ENDS})(?!(?!/){self_closing})")
+    return bind(pieces, lambda cut: bind(_depths(cut), lambda depths: body(cut, depths)))
 
 
-def _starts(pieces: Column, start_tag: str) -> Column:
+def _starts(pieces: Column, depths: Column, start_tag: str) -> Column:
     """The places, from 1, of the pieces that begin with the pattern `start_tag`."""
     opening = r"\A" + start_tag.removeprefix("<")
 
     def place_if_start(piece: Column, place: Column) -> Column:
-        return F.when((place > 0) & ~piece.startswith("/") & piece.rlike(opening), place + 1)
+        is_start = (place > 0) & ~piece.startswith("/") & piece.rlike(opening)
+        return F.when(is_start & (F.get(depths, place) <= MAX_DEPTH), place + 1)
 
     return F.array_compact(F.transform(pieces, place_if_start))
 
 
-def _element_at(pieces: Column, steps: Column, start: Column) -> Column:
-    """The markup from the piece at `start` up to its end tag."""
-    length = _steps_to_depth(F.slice(steps, start + 1, F.size(steps)), -1)
+def _distance_to_outside(depths: Column, start: Column, path: Column) -> Column:
+    """How far along `path`, some of the `depths`, the element at `start` is left; 0 if it never is."""
+    return F.array_position(path, F.element_at(depths, start) - 1).cast("int")
+
+
+def _element_at(pieces: Column, depths: Column, start: Column) -> Column:
+    """The markup from the piece at `start` up to its end tag or, without one, to the end."""
+    to_end_tag = _distance_to_outside(depths, start, F.slice(depths, start + 1, F.size(depths)))
+    length = bind(to_end_tag, lambda found: F.when(found > 0, found).otherwise(F.size(pieces)))
     return F.concat(F.when(start > 1, "<").otherwise(""), F.array_join(F.slice(pieces, start, length), "<"))
 
 
-def nested_elements(html: Column, tag: str, start_tag: str | None = None) -> Column:
+def _parent_of(pieces: Column, depths: Column, start: Column) -> Column:
+    """The element around the one at `start`, or all the markup if there is none."""
+    back = _distance_to_outside(depths, start - 1, F.reverse(F.slice(depths, 1, start - 2)))
+    return bind(back, lambda found: _element_at(pieces, depths, F.when(found > 0, start - found).otherwise(1)))
+
+
+def nested_elements(html: Column, tag: str, start_tag: str = "<") -> Column:
     """Each element of a kind that may nest, with all that it contains; optionally only those with `start_tag`."""
 
-    def find(pieces: Column, steps: Column) -> Column:
-        return F.transform(_starts(pieces, start_tag or "<"), lambda start: _element_at(pieces, steps, start))
+    def find(pieces: Column, depths: Column) -> Column:
+        return F.transform(_starts(pieces, depths, start_tag), lambda start: _element_at(pieces, depths, start))
 
     return _over_pieces(html, tag, find)
 
@@ -155,27 +173,25 @@ def nested_elements(html: Column, tag: str, start_tag: str | None = None) -> Col
 def with_parents(html: Column, tag: str, describe: Callable[[Column, Column], Column]) -> Column:
     """`describe(element, parent)` for each `tag` element. The parent is only looked for if `describe` gets to it."""
 
-    def find(pieces: Column, steps: Column) -> Column:
+    def find(pieces: Column, depths: Column) -> Column:
         def describe_at(start: Column) -> Column:
-            parent_start = F.greatest(start - _steps_to_depth(F.reverse(F.slice(steps, 1, start - 1)), 1), F.lit(1))
-            parent = bind(parent_start, lambda place: _element_at(pieces, steps, place))
-            return bind(_element_at(pieces, steps, start), lambda element: describe(element, parent))
+            parent = _parent_of(pieces, depths, start)
+            return bind(_element_at(pieces, depths, start), lambda element: describe(element, parent))
 
-        return F.transform(_starts(pieces, f"<(?i:{tag}){_NAME_ENDS}"), describe_at)
+        return F.transform(_starts(pieces, depths, f"<(?i:{tag}){_NAME_ENDS}"), describe_at)
 
     return _over_pieces(html, rf"(?!(?:{_TABLE_SKELETON}|{_VOID_ELEMENTS}){_NAME_ENDS})[a-z][^\s/>]*+(?!/>)", find)
 
 
 def without_inner_tables(table: Column) -> Column:
     """A table in which tables inside cells have lost their rows and cells, but not their text and links."""
+    structure = rf"</?(?i:{_TABLE_SKELETON}|th|td){_NAME_ENDS}{_REST_OF_TAG}"
 
-    def flatten(pieces: Column, steps: Column) -> Column:
-        def cleaned(piece: Column, place: Column) -> Column:
-            depth = F.aggregate(F.slice(steps, 1, place + 1), F.lit(0), lambda total, step: total + step)
-            structure = rf"</?(?i:{_TABLE_SKELETON}|th|td){_NAME_ENDS}{_REST_OF_TAG}"
-            return F.when(depth > 1, F.regexp_replace(piece, structure, "")).otherwise(piece)
+    def cleaned(piece: Column, depth: Column) -> Column:
+        return F.when(depth > 1, F.regexp_replace(piece, structure, "")).otherwise(piece)
 
-        return F.array_join(F.transform(pieces, cleaned), "<")
+    def flatten(pieces: Column, depths: Column) -> Column:
+        return F.array_join(F.zip_with(pieces, depths, cleaned), "<")
 
     def flatten_if_nested(whole: Column) -> Column:
         is_nested = F.regexp_count(whole, F.lit("<(?i:table)")) > 1

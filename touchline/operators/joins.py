@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.session import shuffle_partitions
 from touchline.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 
 # A tile of `fan_out` pairs about this many items with about this many subscriptions.
 TILE_EDGE = 500
+PAIRS_PER_PARTITION = 10_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,14 +34,17 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
     return counts_side_by_side(left.columns, _left=left, _right=right).filter("_left != _right").isEmpty()
 
 
+def _broadcast_if_few(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Prepare computed rows of a few fixed-width columns for joins with much larger tables.
 
     The rows are counted and broadcast if they are few. Otherwise the join shuffles, and since both sides then start
     from stored rows, adaptive execution can split its hot keys.
     """
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    return _broadcast_if_few(materialize(rows))
 
 
 def flag_found(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
@@ -53,14 +57,14 @@ def fan_out(items: DataFrame, subscriptions: DataFrame, topic: Sequence[str]) ->
     """Pair each item with every subscription to its topic. Both inputs are read twice.
 
     The result dwarfs the inputs, which adaptive execution cannot foresee. So a topic with many rows on either side is
-    salted into tiles of bounded size, and the number of partitions is fixed.
+    salted into tiles of bounded size, and the number of partitions follows the number of pairs.
     """
     sides = {"_items": items, "_subscriptions": subscriptions}
-    busy = lookup_table(
-        counts_side_by_side(topic, **sides)
-        .withColumns({side: F.greatest(F.ceil(F.col(side) / TILE_EDGE), F.lit(1)) for side in sides})
-        .filter(F.greatest(*sides) > 1)
-    )
+    counts = materialize(counts_side_by_side(topic, **sides))
+    workload = counts.agg(F.sum((F.col("_items") + 1.0) * (F.col("_subscriptions") + 1))).first()[0] or 0
+    partitions = max(math.ceil(workload / PAIRS_PER_PARTITION), items.sparkSession.sparkContext.defaultParallelism)
+    tiles = counts.withColumns({side: F.greatest(F.ceil(F.col(side) / TILE_EDGE), F.lit(1)) for side in sides})
+    busy = _broadcast_if_few(tiles.filter(F.greatest(*sides) > 1))
 
     def tiled(side: str, other: str) -> DataFrame:
         rows = sides[side]
@@ -69,7 +73,7 @@ def fan_out(items: DataFrame, subscriptions: DataFrame, topic: Sequence[str]) ->
             .fillna(1, list(sides))
             .withColumn(side, F.pmod(F.xxhash64(*rows.columns), side))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .repartition(shuffle_partitions(rows.sparkSession), *topic, *sides)
+            .repartition(partitions, *topic, *sides)
         )
 
     return tiled("_items", "_subscriptions").join(tiled("_subscriptions", "_items"), [*topic, *sides]).drop(*sides)

@@ -20,7 +20,7 @@ from touchline.sources.warehouse import Warehouse, as_table
 def judge_sign_ups(requests: DataFrame, users: DataFrame) -> DataFrame:
     """The register requests with their `status`.
 
-    A request refused for its user name does not use up its address, nor the other way round, so whether a later
+    A request refused for its user name does not use up its address, nor the reverse, so whether a later
     request gets either depends on the verdicts before it.
     """
     fields = [f"payload.{field}" for field in ("username", "email", "full_name", "password_length")]

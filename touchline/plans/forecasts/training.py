@@ -6,7 +6,7 @@ One `model_dir` can hold both kinds of model. Without one, models are kept for t
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import astuple
 from typing import NamedTuple
 
@@ -68,7 +68,7 @@ def _train(
     examples: DataFrame,
     model_dir: str,
     boosting: Boosting,
-    evaluate: Callable[[DataFrame], DataFrame],
+    evaluate: Callable[[DataFrame], Mapping[str, DataFrame]],
 ) -> DataFrame:
     """Fit on the examples that are not held out, and publish the model once its saved copy has scored them all."""
     spark, examples = examples.sparkSession, materialize(examples)
@@ -78,13 +78,21 @@ def _train(
     model = model_type.load(spark, version)
     model.score(examples).drop(*model.scaling.features).write.parquet(f"{version}/predictions")
     predictions = spark.read.parquet(f"{version}/predictions")
-    evaluation = materialize(evaluate(predictions))
-    evaluation.write.parquet(f"{version}/evaluation")
+    for name, report in evaluate(predictions).items():
+        report.write.parquet(f"{version}/{name}")
+        log.info("%s of the %s model: %s", name, model_type.kind, report.collect())
     folder.publish(version)
-    log.info("%s model %s on held-out rows: %s", model_type.kind, version, evaluation.collect())
     return predictions
 
 
+def _match_reports(scored: DataFrame) -> Mapping[str, DataFrame]:
+    return {"result_counts": scored.groupBy("result").count(), "evaluation": match_evaluation(scored.filter("is_test"))}
+
+
+def _season_reports(scored: DataFrame) -> Mapping[str, DataFrame]:
+    return {"evaluation": season_evaluation(scored)}
+
+
 def train_match_model(
     spark: SparkSession, training_file: str, model_dir: str, boosting: Boosting = Boosting()
 ) -> DataFrame:
@@ -93,9 +101,7 @@ def train_match_model(
     A fifth of the matches with each result is held out.
     """
     examples = hold_out(match_examples(read_csv(spark, training_file, MATCH_OUTCOMES_SCHEMA)), "match_id", ["result"])
-    scored = _train(MatchModel, examples, model_dir, boosting, lambda rows: match_evaluation(rows.filter("is_test")))
-    log.info("matches by result: %s", dict(scored.groupBy("result").count().collect()))
-    return scored
+    return _train(MatchModel, examples, model_dir, boosting, _match_reports)
 
 
 def _read_season_file(spark: SparkSession, path: str) -> DataFrame:
@@ -113,7 +119,7 @@ def train_season_model(
     The rows are numbered unless a `team_season_id` column comes first. The same fifth is held out for both targets.
     """
     examples = season_examples(_read_season_file(spark, training_file), "team_season_id", "team")
-    scored = _train(SeasonModel, hold_out(examples, "team_season_id"), model_dir, boosting, season_evaluation)
+    scored = _train(SeasonModel, hold_out(examples, "team_season_id"), model_dir, boosting, _season_reports)
     return scored.select("team_season_id", *TARGETS.values(), "is_test", *SEASON_ANSWER)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.football import accuracy_percentage
-from touchline.functions.time import moment
 from touchline.operators.joins import lookup_table
 from touchline.operators.merge import upsert
 from touchline.operators.ordering import MAX_PAGE_SIZE, check_page, numbered, page, top_within
@@ -63,8 +62,18 @@ def unranked_entries(users: DataFrame) -> DataFrame:
     return zeros.select("user_id", "username", *TOTALS, *[F.lit(None).cast("bigint").alias(name) for name in RANKS])
 
 
-def _known_totals(users: DataFrame, predictions: DataFrame) -> DataFrame:
-    return prediction_totals(predictions).join(users.select("user_id"), "user_id")
+def entrants(users: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The name and totals of each known user who has made a prediction."""
+    return prediction_totals(predictions).join(users, "user_id").select("user_id", "username", *TOTALS)
+
+
+def merge_totals(warehouse: Warehouse, board: DataFrame) -> DataFrame:
+    """Publish `board` with fresh totals as the leaderboard. Returns its entries with their stored and shown ranks."""
+    fresh = entrants(warehouse["app_users"], warehouse["user_predictions"])
+    merged = numbered(upsert(board, fresh, ["user_id"], TOTALS), best_first(), "place")
+    warehouse.commit(replace={"leaderboard": merged.select(*board.columns)})
+    ranks = [F.col("rank_shared").alias("stored_rank"), F.coalesce("rank_shared", "place").alias("shown_rank")]
+    return merged.select("user_id", *TOTALS, *ranks, "merge_action")
 
 
 def leaderboard_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,23 +92,13 @@ def leaderboard_top(spark: SparkSession, data_dir: str, skip: int = 0, limit: in
     return page(entries, best_first(), skip, limit, "board_rank").select("user_id", "board_rank", *shown)
 
 
-def leaderboard_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, ranked_at: str = "2024-07-01"
-) -> DataFrame:
-    """Merge fresh totals into a board whose ranks stay frozen, and show the rank that readers see.
+def leaderboard_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the leaderboard's totals up to date between rebuilds, leaving its ranks as they are.
 
-    The first run builds that board, `frozen_leaderboard`, from the predictions made before `ranked_at`. Entries added
-    later have no rank and are shown with their place by points.
+    A fan who is new on the board has no rank yet and is shown with their place by points.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    users, predictions, table = warehouse["app_users"], warehouse["user_predictions"], "frozen_leaderboard"
-    if table not in warehouse:
-        early = with_ranks(_known_totals(users, predictions.filter(F.col("created_at") < moment(ranked_at))))
-        warehouse.commit(replace={table: early.select("user_id", *TOTALS, F.col("rank_shared").alias("stored_rank"))})
-    stored = warehouse[table]
-    merged = numbered(upsert(stored, _known_totals(users, predictions), ["user_id"], TOTALS), best_first(), "place")
-    warehouse.commit(replace={table: merged.select(*stored.columns)})
-    return merged.select(*stored.columns, F.coalesce("stored_rank", "place").alias("shown_rank"), "merge_action")
+    return merge_totals(warehouse, warehouse.get("leaderboard", like=unranked_entries(warehouse["app_users"])))
 
 
 def approx_leaderboard_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +106,7 @@ def approx_leaderboard_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     shares = [percentile / 100 for percentile in CUTOFF_PERCENTILES]
     return (
-        _known_totals(tables["app_users"], tables["user_predictions"])
+        entrants(tables["app_users"], tables["user_predictions"])
         .agg(
             F.count("*").alias("n_fans"), F.percentile_approx("total_points", shares, CUTOFF_ACCURACY).alias("cutoffs")
         )

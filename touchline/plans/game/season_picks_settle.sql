@@ -18,7 +18,7 @@ decided as (
     where end_date < date '2024-12-01'
     group by all
 ),
-reviewed as (
+judged as (
     select *,
         is_correct is null and leader_ids is not null as settled_now,
         list_contains(leader_ids, if(prediction_type = 'season_winner', predicted_team_id, predicted_player_id)) is true
@@ -29,4 +29,4 @@ reviewed as (
 select prediction_id, user_id, season_id, prediction_type, settled_now,
     if(settled_now, is_right, is_correct) as is_correct,
     if(settled_now, is_right::int, points_earned) as points_earned
-from reviewed
+from judged

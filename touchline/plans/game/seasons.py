@@ -67,7 +67,7 @@ def settle(predictions: DataFrame, leaders: DataFrame) -> DataFrame:
     choice = F.when(F.col("contest") == TITLE, F.col("predicted_team_id")).otherwise(F.col("predicted_player_id"))
     is_open = F.col("prediction_type").isin(*CONTESTS) & F.col("is_correct").isNull()
     settled_now, right = F.col("decided").isNotNull(), F.col("leads").isNotNull()
-    reviewed = (
+    open_picks = (
         predictions.filter(is_open)
         .withColumn("contest", F.try_element_at(contests, "prediction_type"))
         .withColumn("leader_id", choice)
@@ -77,7 +77,7 @@ def settle(predictions: DataFrame, leaders: DataFrame) -> DataFrame:
         .withColumn("points_earned", F.when(settled_now, right.cast("int")).otherwise(F.col("points_earned")))
         .select(*predictions.columns, settled_now.alias("settled_now"))
     )
-    return materialize(reviewed).unionByName(predictions.filter(~is_open).withColumn("settled_now", F.lit(False)))
+    return materialize(open_picks).unionByName(predictions.filter(~is_open).withColumn("settled_now", F.lit(False)))
 
 
 def season_get_or_create(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -16,6 +16,9 @@ def sql_files() -> dict[str, Path]:
     return {path.stem: path for path in sorted(Path(__file__).parents[1].rglob("*.sql"))}
 
 
-def sql_for(name: str) -> str:
-    statement = sql_files()[name].read_text(encoding="utf-8")
+def expand(statement: str) -> str:
     return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{sql_for(other[1])})", statement)
+
+
+def sql_for(name: str) -> str:
+    return expand(sql_files()[name].read_text(encoding="utf-8"))

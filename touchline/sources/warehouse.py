@@ -82,7 +82,8 @@ class Warehouse:
         self._requested_output_dir = output_dir
         upstream = files.Journal(spark, f"{self.data_dir}/{COMMITS}").latest()
         if upstream:
-            self._inputs = {**upstream["inputs"], **upstream["tables"]}
+            in_place = output_dir and self.output_dir == self.data_dir
+            self._inputs = {**upstream["inputs"], **({} if in_place else upstream["tables"])}
         else:
             self._inputs = {
                 name: {"schema": table.schema, "paths": [f"{self.data_dir}/{name}.parquet"]}
@@ -134,6 +135,9 @@ class Warehouse:
         """The folders that hold a table: one, plus one for each append."""
         return self._entry(name)["paths"] if name in self else []
 
+    def is_input(self, name: str) -> bool:
+        return name in self._inputs
+
     def input(self, name: str) -> DataFrame:
         """A table as it is in `data_dir`, whatever has been published since."""
         return self._read(self._inputs[name])

@@ -5,12 +5,14 @@ import pytest
 from tests.support.tables import assert_same, by, rows, run_sql, write_tables
 from touchline import cli
 from touchline.plans.fans.accounts import users_page
+from touchline.plans.fans.feed import activity_feed
 from touchline.plans.game.cooldown import pick_eligibility
 from touchline.plans.game.leaderboard import leaderboard_top, prediction_history
 from touchline.plans.league.directory import players_page, teams_page
 from touchline.plans.league.matches import matches_page, team_recent_matches
 from touchline.plans.quality.constraints import key_report, null_report
 from touchline.sources.schemas import DATABASE_TABLES
+from touchline.sources.warehouse import Warehouse
 
 
 def test_later_pages(spark, odd_dir):
@@ -48,6 +50,12 @@ def test_everyone_may_pick_long_after_their_last_pick(spark, odd_dir):
     assert all(row["can_submit"] for row in rows(pick_eligibility(spark, odd_dir, now="2030-01-01")))
 
 
+def test_written_feed_items_are_unread_and_have_unique_ids(spark, odd_dir, output_dir):
+    count = activity_feed(spark, odd_dir, output_dir).count()
+    items = by("activity_id", Warehouse(spark, output_dir)["activity_feed"])
+    assert len(items) == count and {item["is_read"] for item in items.values()} == {False}
+
+
 def test_key_report_finds_a_row_that_was_loaded_twice(spark, odd, tmp_path):
     folder = write_tables(tmp_path, {**odd, "teams": odd["teams"] + odd["teams"][:1]})
     surplus = {

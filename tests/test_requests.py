@@ -6,6 +6,7 @@ import pytest
 
 from tests.support.application import FIELDS, TABLE_OF, Application
 from tests.support.tables import assert_same, by, only, read_tables, rows, write_tables
+from touchline.operators.cascade import cascade, survivors
 from touchline.plans.admin.creates import match_create, player_create, team_create
 from touchline.plans.admin.deletes import cascade_delete
 from touchline.plans.admin.patches import match_patch, player_patch, team_patch
@@ -105,3 +106,13 @@ def test_refused_follow_requests_get_their_reason(spark, odd, odd_dir, output_di
     follows = rows(follow_requests_apply(spark, odd_dir, output_dir))
     assert_same(follow_requests_apply(spark, odd_dir, output_dir), follows)
     assert statuses(Warehouse(spark, output_dir)["follow_requests_refused"]) == refused
+
+
+def test_deleting_a_fan_and_a_season_leaves_nothing_that_points_at_them(spark, odd_dir):
+    first = spark.range(1, 2)
+    marked = cascade(Warehouse(spark, odd_dir), {"app_users": first, "seasons": first})
+    left = {name: rows(survivors(table)) for name, table in marked.items()}
+    assert all(left.values())
+    assert not [row for table in left.values() for row in table if 1 in (row.get("user_id"), row.get("season_id"))]
+    gone = by("match_id", marked["league_matches"].filter("effect = 'deleted'"))
+    assert gone and not [row for row in left["match_events"] + left["match_lineups"] if row["match_id"] in gone]

@@ -43,7 +43,7 @@ JOB_MODULES = (
 def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables of an input or output folder, with the paths of their current files."""
     tables = Warehouse(spark, data_dir)
-    listed = [(name, path) for name in tables.names() for path in tables.paths(name)]
+    listed = [(name, path) for name in tables for path in tables.paths(name)]
     return spark.createDataFrame(listed, "table_name string, path string")
 
 
@@ -95,6 +95,7 @@ def _arguments(target: Callable, options: argparse.Namespace) -> dict[str, objec
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="touchline", description="Football data jobs on PySpark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():
@@ -110,6 +111,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that `arguments`, by default those of the process, ask for."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)

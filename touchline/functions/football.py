@@ -16,7 +16,8 @@ GOAL, ASSIST = "Goal", "Assist"
 POSITIONS = ("Goalkeeper", "Defender", "Midfielder", "Forward")
 
 # The kinds of prediction: two that are scored when sent, and four that wait for the end of the season.
-MATCH_OUTCOME, SEASON_PERFORMANCE = "match_outcome", "season_performance"
+MATCH_OUTCOME = "match_outcome"
+SEASON_PERFORMANCE = "season_performance"
 DAILY_TYPES = (MATCH_OUTCOME, SEASON_PERFORMANCE)
 SEASON_LONG_TYPES = ("season_winner", "top_scorer", "top_assists", "golden_boot")
 
@@ -49,6 +50,7 @@ def total_goals() -> Column:
 
 
 def outcome_label(result: Column) -> Column:
+    """0, 1 or 2 for an away win, a draw or a home win."""
     return (F.array_position(F.lit(list(OUTCOMES)), result) - 1).cast("int")
 
 

@@ -100,6 +100,7 @@ def flat_elements(html: Column, tag: str) -> Column:
 
 
 def head_rows(table: Column) -> Column:
+    """The rows of a table's first `thead`."""
     return flat_elements(F.regexp_extract(table, _flat_element("thead", "thead|tbody|tfoot"), 0), "tr")
 
 

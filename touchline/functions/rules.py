@@ -34,6 +34,7 @@ def length(column: str, most: int, least: int = 0) -> Rule:
 
 
 def within(column: str, low: float, high: float) -> Rule:
+    """Both bounds are allowed. NaN is not."""
     return Rule(column, "range", lambda value: value.between(low, high))
 
 
@@ -46,6 +47,7 @@ def one_of(column: str, values: Sequence[str]) -> Rule:
 
 
 def pattern(column: str, regex: str) -> Rule:
+    """The whole value matches `regex`."""
     return Rule(column, "pattern", lambda value: value.rlike(rf"\A(?:{regex})\z"))
 
 

@@ -36,6 +36,7 @@ def fallback_team_id(team_name: Column) -> Column:
 
 
 def absolute_url(href: Column, page_url: Column) -> Column:
+    """A link's address, with the page's scheme and host in front if it starts with a slash."""
     origin = F.regexp_extract(page_url, "^([^:/?#]+://[^/?#]*)", 1)
     return F.when(href.startswith("/"), F.concat(origin, href)).otherwise(href)
 
@@ -49,6 +50,7 @@ def is_match_link(href: Column, link_text: Column) -> Column:
 
 
 def link_kind(href: Column, link_text: Column) -> Column:
+    """'squad', 'player', 'match', or null for any other link."""
     return (
         F.when(href.contains(SQUAD_PATH), "squad")
         .when(href.contains(PLAYER_PATH), "player")
@@ -84,6 +86,7 @@ def score_halves(text: Column) -> Column:
 
 
 def goal_count(half: Column) -> Column:
+    """The goals in one of the `score_halves`."""
     return _captured(F.trim(half), r"\A([0-9]{1,9})\z").cast("int")
 
 
@@ -112,10 +115,12 @@ def goal_minutes(note: Column) -> Column:
 
 
 def first_minute(note: Column) -> Column:
+    """The first number in a scorer note."""
     return _captured(note, r"\A[^0-9]*+([0-9]{1,9})(?![0-9])").cast("int")
 
 
 def goal_kind(note: Column) -> Column:
+    """Own goal, penalty or plain goal. Any 'pen' counts as a penalty, even inside a name."""
     lowered = F.lower(note)
     return (
         F.when(lowered.contains("own goal"), "Own Goal").when(lowered.contains("pen"), "Penalty Goal").otherwise("Goal")

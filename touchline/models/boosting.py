@@ -26,6 +26,8 @@ MODELS_KEPT_LOADED = 4
 
 @dataclass(frozen=True)
 class Boosting:
+    """The size of each ensemble."""
+
     trees: int = 200
     depth: int = 6
     learning_rate: float = 0.1

@@ -9,7 +9,7 @@ from touchline.sources import files
 
 
 class ModelNotFound(FileNotFoundError):
-    pass
+    """A model folder holds no finished model of the kind that was asked for."""
 
 
 class ModelFolder:

@@ -76,4 +76,6 @@ def fan_out(items: DataFrame, subscriptions: DataFrame, topic: Sequence[str]) ->
             .repartition(partitions, *topic, *sides)
         )
 
-    return tiled("_items", "_subscriptions").join(tiled("_subscriptions", "_items"), [*topic, *sides]).drop(*sides)
+    # Spark's size estimates know nothing of the copies, so it must not choose to broadcast a side.
+    tiled_items = tiled("_items", "_subscriptions").hint("merge")
+    return tiled_items.join(tiled("_subscriptions", "_items"), [*topic, *sides]).drop(*sides)

@@ -134,6 +134,7 @@ def top_within(rows: DataFrame, keys: Sequence[str], order: Order, n: int, name:
 
 
 def check_page(skip: int, limit: int, max_limit: int = MAX_PAGE_SIZE) -> None:
+    """Refuse page parameters that the application does not allow."""
     if skip < 0:
         raise ValueError(f"skip must not be negative, got {skip}")
     if not 1 <= limit <= max_limit:

@@ -39,7 +39,8 @@ def check_new_teams(requests: DataFrame, users: DataFrame) -> DataFrame:
 
 def judge_new_teams(requests: DataFrame, users: DataFrame, teams: DataFrame) -> DataFrame:
     """The create_team requests with their `status`. Of the valid ones for a free name, the first gets it."""
-    checked, valid = materialize(check_new_teams(requests, users)), F.col("status") == CREATED
+    checked = materialize(check_new_teams(requests, users))
+    valid = F.col("status") == CREATED
     firsts = collapse(checked.filter(valid), ["team_name"], REQUEST_ORDER, first=["request_id"])
     winners = firsts.join(teams, "team_name", "left_anti").select("request_id")
     status = F.when(valid & ~F.col("won"), NAME_TAKEN).otherwise(F.col("status"))

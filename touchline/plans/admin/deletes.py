@@ -64,7 +64,8 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Carry admins' deletions through all tables in one commit. Returns each row that was deleted or set to null."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     ledger = Ledger(warehouse, "cascade_delete")
-    judged, applied = materialize(judge_deletes(ledger.unseen(), warehouse)), F.col("status") == APPLIED
+    judged = materialize(judge_deletes(ledger.unseen(), warehouse))
+    applied = F.col("status") == APPLIED
     marked = cascade(warehouse, targets_by_table(judged.filter(applied)))
     ledger.commit(
         judged.filter(applied),

@@ -49,6 +49,7 @@ def _refuse(judged: DataFrame, condition: Column, status: str) -> DataFrame:
 
 
 def renames(judged: DataFrame) -> DataFrame:
+    """The team updates that have passed so far and set the name."""
     return judged.filter((F.col("status") == APPLIED) & was_sent("team_name"))
 
 
@@ -57,7 +58,8 @@ def name_clashes(requests: DataFrame, teams: DataFrame) -> DataFrame:
 
     A request without a `team_id` is for a new team, and one without a name gives up the team's name.
     """
-    team, names = F.col("team_id").cast("string"), F.array_compact(F.array("team_name"))
+    team = F.col("team_id").cast("string")
+    names = F.array_compact(F.array("team_name"))
     owner = F.coalesce(team, F.concat(F.lit("request "), "request_id"))
     return refused_claims(
         requests.withColumns({"owner": owner, "names": names}), teams.withColumns({"owner": team, "names": names})
@@ -65,6 +67,7 @@ def name_clashes(requests: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def refuse_clashes(judged: DataFrame, clashes: DataFrame) -> DataFrame:
+    """Refuse the requests that `name_clashes` has found."""
     return _refuse(flag_found(judged, "request_id", clashes, "clash"), F.col("clash"), NAME_TAKEN).drop("clash")
 
 

@@ -89,7 +89,8 @@ def _with_deletes(
     deletes: DataFrame, stored: DataFrame, created: DataFrame, doomed: Sequence[DataFrame] = ()
 ) -> Replayed:
     """Add the `created` rows to a table, and end each lifetime at its first valid delete or when `doomed` says."""
-    rows, births = stored.unionByName(conform(created, stored.schema)), _births(created, stored.columns[0])
+    rows = stored.unionByName(conform(created, stored.schema))
+    births = _births(created, stored.columns[0])
     deletes = materialize(flag_found(deletes, "target_id", rows, "known"))
     is_there = F.col("known") & (F.col("target_id") != NO_SUCH_ID)
     effective = _masked(deletes, births, "target_id").filter(F.col("permitted") & is_there)
@@ -138,7 +139,8 @@ def replay_teams(log: DataFrame, users: DataFrame, stored: DataFrame) -> Replaye
             break
         guess = addressed
 
-    teams, updates = _with_deletes(deletes, stored, created), patches.refuse_clashes(updates, clashes)
+    teams = _with_deletes(deletes, stored, created)
+    updates = patches.refuse_clashes(updates, clashes)
     rows = materialize(patches.patched(teams.rows, updates, TEAM))
     return Replayed(rows, _verdicts(creations, updates, teams.verdicts), teams.lifetimes)
 
@@ -200,7 +202,8 @@ def replay_picks(
     columns = list(dict.fromkeys(picks.MATCH_PICK + picks.SEASON_PICK))
     checked = materialize(check_requests(sent, PICK_ROUTES, teams.rows, users.rows, columns))
     judged = materialize(judge_picks(valid_picks(checked), stored))
-    accepted, on_match = judged.filter("accepted"), F.col("prediction_type") == MATCH_OUTCOME
+    accepted = judged.filter("accepted")
+    on_match = F.col("prediction_type") == MATCH_OUTCOME
     match_model, season_model = models
     scored = union_all(
         [
@@ -225,7 +228,8 @@ def request_log_replay(
     It always starts from the dumps. Returns the `status` of every request that tried to change something.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    log, dumps = warehouse.input("api_requests"), {name: warehouse.input(name) for name in DATABASE_TABLES}
+    log = warehouse.input("api_requests")
+    dumps = {name: warehouse.input(name) for name in DATABASE_TABLES}
     # Nobody becomes an admin through the log, so admins' requests are checked against the dumped users.
     stored_users, seasons = dumps["app_users"], dumps["seasons"]
     models, users, teams = together(

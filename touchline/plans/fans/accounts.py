@@ -60,8 +60,10 @@ def new_accounts(sign_ups: DataFrame, users: DataFrame) -> DataFrame:
 def user_registration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Register new fans, keeping user names and addresses unique. Returns every sign-up's status."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    ledger, users = Ledger(warehouse, "user_registration"), warehouse["app_users"]
-    judged, created = materialize(judge_sign_ups(ledger.unseen(), users)), F.col("status") == CREATED
+    ledger = Ledger(warehouse, "user_registration")
+    users = warehouse["app_users"]
+    judged = materialize(judge_sign_ups(ledger.unseen(), users))
+    created = F.col("status") == CREATED
     accounts = new_accounts(judged.filter(created), users)
     new_rows = {"app_users": accounts, "leaderboard": unranked_entries(accounts)}
     ledger.commit(accounts, judged.filter(~created), append=new_rows)

@@ -9,9 +9,9 @@ from touchline.functions.football import GOAL, is_played, score_text
 from touchline.operators.joins import fan_out, union_all
 from touchline.operators.ordering import numbered_within
 from touchline.plans.fans.follows import FOLLOW, TARGET, follow_rows
-from touchline.plans.quality.consistency import first_copies
+from touchline.plans.repeats import first_copies
 from touchline.sources.scratch import materialize
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Tables, Warehouse
 
 ITEM = ("activity_type", "related_match_id", "event_id")
 
@@ -81,7 +81,7 @@ def deliver(news: DataFrame, followers: DataFrame) -> DataFrame:
     )
 
 
-def _whole_feed(tables: Warehouse) -> DataFrame:
+def _whole_feed(tables: Tables) -> DataFrame:
     matches = tables["league_matches"]
     goals = first_copies(tables["match_events"].filter(F.col("event_type") == GOAL))
     news = materialize(union_all([goal_news(goals, matches), result_news(matches)]))

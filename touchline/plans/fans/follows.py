@@ -114,7 +114,8 @@ def follow_requests_apply(spark: SparkSession, data_dir: str, output_dir: str |
     ledger = Ledger(warehouse, "follow_requests")
     stored = materialize(stored_follows(warehouse["user_follows"]))
     requests = follow_requests(ledger.unseen(), warehouse["app_users"], warehouse["teams"], warehouse["players"])
-    judged, applied = materialize(judge_follows(materialize(requests), stored)), F.col("status") == APPLIED
+    judged = materialize(judge_follows(materialize(requests), stored))
+    applied = F.col("status") == APPLIED
     follows = follows_after(stored, judged)
     by_type = {
         f"user_follows_{kind}s": as_follow_table(follows.filter(F.col("target_type") == kind)) for kind in TARGET_TYPES

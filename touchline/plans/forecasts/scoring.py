@@ -26,7 +26,7 @@ from touchline.plans.training.features import (
     side_by_side_features,
 )
 from touchline.sources.scratch import materialize
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Tables, Warehouse
 
 
 def _checked(warehouse: Warehouse, route: str, *keep: str) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +73,8 @@ def match_forecast_refresh(
     Returns all forecasts, refreshed or not. A stored tip for the score stays, since the model gives none.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    model, matches = trained(MATCH, warehouse, model_dir).model(), warehouse["league_matches"]
+    model = trained(MATCH, warehouse, model_dir).model()
+    matches = warehouse["league_matches"]
     due = with_season_figures(matches.filter("home_score is null and away_score is null"), warehouse["team_seasons"])
     features = [*side_by_side_features(), *serving_xg_features(F.col("home_xg"), F.col("away_xg"))]
     forecast = F.struct(
@@ -93,7 +94,7 @@ def match_forecast_refresh(
     return warehouse["match_forecasts"].drop("score_home", "score_away")
 
 
-def predicted_tables(tables: Warehouse, model: SeasonModel, tie_break: str) -> DataFrame:
+def predicted_tables(tables: Tables, model: SeasonModel, tie_break: str) -> DataFrame:
     """Every table row with `model_points`, and its `table_position` by those within its season."""
     keys = ("season_id", "team_id", "ext_id")
     scored = model.score(season_examples(team_season_rows(tables, *keys), *keys, "team"))
@@ -121,7 +122,8 @@ def pages_to_predicted_tables(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     stages = Stages(warehouse, "pages_to_predicted_tables", f"{ingest(warehouse).inputs} {boosting}")
-    training_set, model_dir = "ingest/season_training_set", f"{warehouse.output_dir}/models"
+    training_set = "ingest/season_training_set"
+    model_dir = f"{warehouse.output_dir}/models"
     if stages.due("export"):
         stages.finish("export", export={training_set: team_season_rows(warehouse, "team_season_id")})
     if stages.due("train"):

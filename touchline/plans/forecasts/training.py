@@ -46,6 +46,7 @@ SEASON_ANSWER = ("model_points", "model_position")
 
 
 def match_evaluation(scored: DataFrame) -> DataFrame:
+    """The class report of the model's outcomes against the results."""
     return class_report(scored, "result", "model_outcome", OUTCOMES)
 
 

@@ -21,6 +21,7 @@ CUTOFF_ACCURACY = 10_000
 
 
 def best_first() -> list[Column]:
+    """The order of the leaderboard."""
     return [F.desc("total_points"), F.asc("user_id")]
 
 
@@ -98,7 +99,7 @@ def leaderboard_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     A fan who is new on the board has no rank yet and is shown with their place by points.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    return merge_totals(warehouse, warehouse.get("leaderboard", like=unranked_entries(warehouse["app_users"])))
+    return merge_totals(warehouse, warehouse.or_empty("leaderboard", like=unranked_entries(warehouse["app_users"])))
 
 
 def approx_leaderboard_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,9 @@ def _play(
     warehouse: Warehouse, route: str, columns: Sequence[str], score: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Validate, apply the cooldown, score and store a route's new picks, and rebuild the leaderboard, in one commit."""
-    ledger, users, predictions = Ledger(warehouse, route), warehouse["app_users"], warehouse["user_predictions"]
+    ledger = Ledger(warehouse, route)
+    users = warehouse["app_users"]
+    predictions = warehouse["user_predictions"]
     checked = materialize(check_requests(ledger.unseen(), [route], warehouse["teams"], users, columns))
     judged = materialize(judge_picks(valid_picks(checked), predictions))
     filed, new_seasons = file_predictions(score(judged.filter("accepted")), predictions, warehouse["seasons"])

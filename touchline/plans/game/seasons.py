@@ -10,7 +10,7 @@ from touchline.functions.time import DUMP_TIME, moment
 from touchline.operators.merge import collapse, with_new_ids
 from touchline.operators.ordering import top_within
 from touchline.plans.game.checks import PICK_ROUTES
-from touchline.plans.league.scorers import distinct_events
+from touchline.plans.repeats import distinct_events
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
 

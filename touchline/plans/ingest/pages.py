@@ -11,17 +11,22 @@ from touchline.functions import markup, site
 from touchline.operators.ordering import top_within
 from touchline.sources.warehouse import Warehouse
 
-STANDINGS, SQUAD, FIXTURES, MATCH = "standings", "squad", "fixtures", "match"
+STANDINGS = "standings"
+SQUAD = "squad"
+FIXTURES = "fixtures"
+MATCH = "match"
 
 PAGE = ("page_id", "url", "page_kind", "season_id", "fetched_at")
 FETCH_ORDER = ("fetched_at", "page_id")
 
 
 def was_fetched() -> Column:
+    """Whether an attempt brought a page."""
     return (F.col("http_status") == 200) & F.col("html").isNotNull()
 
 
 def last_fetch(rows: DataFrame, key: str) -> DataFrame:
+    """The last row of each `key` in `FETCH_ORDER`."""
     return top_within(rows, [key], [F.desc(column) for column in FETCH_ORDER], 1, "_age").drop("_age")
 
 
@@ -30,7 +35,8 @@ def current_pages(site_pages: DataFrame, kinds: Sequence[str] | None = None) ->
     wanted = F.col("page_kind").isin(*kinds) if kinds else F.lit(True)
     # Fetches of other kinds take part in the choice, but their markup stays out of the shuffle.
     fetched = site_pages.filter(was_fetched()).select(*PAGE, F.when(wanted, F.col("html")).alias("html"))
-    current, cores = last_fetch(fetched, "url").filter(wanted), site_pages.sparkSession.sparkContext.defaultParallelism
+    current = last_fetch(fetched, "url").filter(wanted)
+    cores = site_pages.sparkSession.sparkContext.defaultParallelism
     if len(site_pages.inputFiles()) < cores:
         # Markup compresses so well that Spark would leave all the parsing of a few files to one or two tasks.
         current = current.repartition(cores, "page_id")

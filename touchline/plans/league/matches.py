@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.football import is_played, score_text, total_goals
 from touchline.operators.ordering import MAX_PAGE_SIZE, check_page, numbered, page, page_number, top_within
-from touchline.plans.league.scorers import distinct_events
 from touchline.plans.league.standings import appearances
+from touchline.plans.repeats import distinct_events
 from touchline.sources.warehouse import Warehouse
 
 SIDES = ("home", "away")

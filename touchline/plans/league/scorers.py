@@ -8,17 +8,11 @@ from pyspark.sql import functions as F
 from touchline.functions.football import ASSIST, GOAL
 from touchline.operators.joins import union_all
 from touchline.operators.ordering import top_within
-from touchline.sources.schemas import EVENT_IDENTITY
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Tables, Warehouse
 
 CHART_LENGTH = 10
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Each event once, however often the loader stored it."""
-    return events.select(*EVENT_IDENTITY).distinct()
-
-
 def player_seasons(events: DataFrame, lineups: DataFrame, matches: DataFrame, event_type: str) -> DataFrame:
     """Per season and player, `n_events` of a type and `matches_played`, those with a line-up row or any event."""
     counted = F.col("event_type") == event_type
@@ -43,7 +37,7 @@ def player_seasons(events: DataFrame, lineups: DataFrame, matches: DataFrame, ev
     )
 
 
-def _chart(tables: Warehouse, event_type: str, heading: str, length: int) -> DataFrame:
+def _chart(tables: Tables, event_type: str, heading: str, length: int) -> DataFrame:
     contenders = (
         player_seasons(tables["match_events"], tables["match_lineups"], tables["league_matches"], event_type)
         .filter(F.col("n_events") > 0)

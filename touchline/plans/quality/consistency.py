@@ -6,24 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.football import GOAL, is_played, total_goals
+from touchline.plans.repeats import first_copies
 from touchline.sources.schemas import EVENT_IDENTITY
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse, as_table
 
 
-def first_copies(events: DataFrame) -> DataFrame:
-    """Of each event the copy with the lowest id, with `n_copies`."""
-    return (
-        events.groupBy(*EVENT_IDENTITY)
-        .agg(
-            F.min("event_id").alias("event_id"),
-            *[F.min_by(column, "event_id").alias(column) for column in ("xg", "xa")],
-            F.count("*").alias("n_copies"),
-        )
-        .select("match_id", "event_id", *EVENT_IDENTITY[1:], "xg", "xa", "n_copies")
-    )
-
-
 def seasons_on(days: DataFrame, seasons: DataFrame) -> DataFrame:
     """For each distinct `league_id` and `day`, the number of its seasons that enclose the day and the lowest of them.
 
@@ -87,7 +75,9 @@ def score_event_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("match_id")
         .agg(F.sum(F.when(is_goal, F.col("count"))).alias("raw"), F.count_if(is_goal).alias("distinct"))
     )
-    scored, raw, distinct = total_goals(), F.zeroifnull("raw"), F.zeroifnull("distinct")
+    scored = total_goals()
+    raw = F.zeroifnull("raw")
+    distinct = F.zeroifnull("distinct")
     status = (
         F.when(raw == scored, "agrees")
         .when(distinct == scored, "doubled")

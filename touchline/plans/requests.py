@@ -25,10 +25,12 @@ APPLIED = "applied"
 
 
 def active_users(users: DataFrame) -> DataFrame:
+    """The ids of the users who may follow and pick. A null flag gives no right."""
     return users.filter("is_active").select("user_id")
 
 
 def admins(users: DataFrame) -> DataFrame:
+    """The ids of the users who may create, update and delete."""
     return active_users(users.filter("is_admin"))
 
 
@@ -69,7 +71,8 @@ def with_permission(requests: DataFrame, senders: DataFrame) -> DataFrame:
 class Ledger:
     """The requests that a job has dealt with, in the tables `<job>_accepted` and `<job>_refused`.
 
-    They are committed together with the job's effects, so a rerun takes up only requests that it has not seen.
+    They are committed together with the job's effects, so a rerun takes up only requests that it has not seen. One
+    that turns up late is therefore applied after those of earlier runs; `request_log_replay` restores the true order.
     """
 
     def __init__(self, warehouse: Warehouse, job: str):

@@ -13,12 +13,15 @@ from pathlib import Path
 
 @cache
 def sql_files() -> dict[str, Path]:
+    """The library's statements by name."""
     return {path.stem: path for path in sorted(Path(__file__).parents[1].rglob("*.sql"))}
 
 
 def expand(statement: str) -> str:
+    """Put the statements that `statement` names in place."""
     return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{sql_for(other[1])})", statement)
 
 
 def sql_for(name: str) -> str:
+    """A statement, ready to run."""
     return expand(sql_files()[name].read_text(encoding="utf-8"))

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from touchline.functions.features import Record
 from touchline.functions.football import AWAY_WIN, DRAW, GOAL, HOME_WIN, is_played, match_result
 from touchline.operators.joins import union_all
-from touchline.plans.ingest.merges import latest_lineups
 from touchline.plans.league.matches import SIDES, with_teams
-from touchline.plans.league.scorers import distinct_events
-from touchline.plans.quality.consistency import first_copies
+from touchline.plans.repeats import distinct_events, first_copies, latest_lineups
 from touchline.sources.schemas import STANDING_FIGURES
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Tables, Warehouse
 
 _SIDE_FIGURES = [f"{side}_{figure}" for side in SIDES for figure in Record._fields]
 
@@ -41,7 +39,8 @@ def with_season_figures(matches: DataFrame, team_seasons: DataFrame) -> DataFram
     return matches
 
 
-def match_outcomes(tables: Warehouse) -> DataFrame:
+def match_outcomes(tables: Tables) -> DataFrame:
+    """The match data set. It leaves out matches whose season, teams or table rows are missing."""
     matches = with_season_figures(tables["league_matches"].filter(is_played()), tables["team_seasons"])
     return (
         with_teams(matches, tables["teams"])
@@ -62,7 +61,7 @@ def match_outcomes(tables: Warehouse) -> DataFrame:
     )
 
 
-def team_season_rows(tables: Warehouse, *keys: str) -> DataFrame:
+def team_season_rows(tables: Tables, *keys: str) -> DataFrame:
     """The season data set, preceded by any `keys` from the table row or its team."""
     return (
         tables["team_seasons"]
@@ -80,7 +79,8 @@ def team_season_rows(tables: Warehouse, *keys: str) -> DataFrame:
     )
 
 
-def player_goal_stats(tables: Warehouse) -> DataFrame:
+def player_goal_stats(tables: Tables) -> DataFrame:
+    """The player data set. A player has played in a match if they have a line-up row or any event in it."""
     # Events and line-ups are stacked, not joined, so that neither multiplies the other.
     per_match = (
         union_all(
@@ -119,7 +119,7 @@ def player_goal_stats(tables: Warehouse) -> DataFrame:
     )
 
 
-def _with_names(rows: DataFrame, tables: Warehouse) -> DataFrame:
+def _with_names(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the match's day and teams, the player's name and position, and the name of the row's own team."""
     teams = tables["teams"]
     matches = with_teams(tables["league_matches"], teams).select("match_id", _match_day(), "home_team", "away_team")
@@ -131,13 +131,15 @@ def _with_names(rows: DataFrame, tables: Warehouse) -> DataFrame:
     )
 
 
-def named_events(tables: Warehouse) -> DataFrame:
+def named_events(tables: Tables) -> DataFrame:
+    """The event data set. It leaves out events whose match, teams or player are missing."""
     events = _with_names(first_copies(tables["match_events"]), tables).withColumnRenamed("event_minute", "minute")
     details = ("minute", "event_type", "xg", "player_name", "position", "player_team")
     return events.select("match_id", "match_date", "home_team", "away_team", *details)
 
 
-def named_lineups(tables: Warehouse) -> DataFrame:
+def named_lineups(tables: Tables) -> DataFrame:
+    """The line-up data set. It leaves out rows whose match, teams or player are missing."""
     lineups = _with_names(latest_lineups(tables["match_lineups"]), tables)
     details = ("player_name", "position", "player_team", "is_starter", "minutes_played")
     return lineups.select("match_id", "match_date", "home_team", "away_team", *details)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
@@ -16,6 +16,8 @@ from touchline.sources.csv_files import read_csv, write_csv
 from touchline.sources.schemas import TABLES
 from touchline.sources.scratch import scratch_dir
 
+Tables = Mapping[str, DataFrame]
+
 COMMITS = "_commits"
 
 # An append adds a folder to its table. The one that would exceed this number rewrites the table as a single folder.
@@ -66,7 +68,7 @@ def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("_age", age).filter("_age = 1").drop("_age")
 
 
-class Warehouse:
+class Warehouse(Tables):
     """The tables of `data_dir`, overlaid with those that jobs have published in `output_dir`.
 
     `data_dir` holds one `<table>.parquet` file or folder per table, or is itself the output folder of earlier jobs.
@@ -121,15 +123,18 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         """The current rows of a table. Later commits do not change the returned DataFrame."""
         if name not in self:
-            raise KeyError(f"no table named {name!r}; there are {', '.join(self.names())}")
+            raise KeyError(f"no table named {name!r}; there are {', '.join(self)}")
         return self._read(self._entry(name))
 
-    def get(self, name: str, like: DataFrame) -> DataFrame:
+    def or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table, or no rows in the shape of `like` if it has not been written yet."""
         return self[name] if name in self else like.limit(0)
 
-    def names(self) -> list[str]:
-        return sorted({*self._inputs, *self._tables})
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._inputs.keys() | self._tables.keys()))
+
+    def __len__(self) -> int:
+        return len(self._inputs.keys() | self._tables.keys())
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table: one, plus one for each append."""
@@ -202,8 +207,10 @@ class Warehouse:
         if keys:
             rows = rows.withColumn(_VERSION, F.lit(len(self._journal)))
         entry = self._entry(name) or {**_new_entry(rows), "keys": list(keys)}
-        rows, paths = conform(rows, StructType.fromDDL(entry["schema"])), entry["paths"]
+        rows = conform(rows, StructType.fromDDL(entry["schema"]))
+        paths = entry["paths"]
         if len(paths) >= MAX_FOLDERS_PER_TABLE:
-            rows, paths = _latest(self._scan(entry).union(rows), keys), []
+            rows = _latest(self._scan(entry).union(rows), keys)
+            paths = []
         rows.write.parquet(path)
         return {**entry, "paths": [*paths, path]}

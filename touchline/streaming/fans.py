@@ -19,7 +19,8 @@ def stream_activity_feed(
 ) -> DataFrame:
     """Append an item to `live_activity_feed` for each arriving goal and fan of its team or scorer, once per goal."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    followers, matches = subscriptions(warehouse["user_follows"], warehouse["app_users"]), warehouse["league_matches"]
+    followers = subscriptions(warehouse["user_follows"], warehouse["app_users"])
+    matches = warehouse["league_matches"]
     shown = ("user_id", "related_match_id", "event_minute", "related_player_id", "related_team_id", "created_at")
 
     def changes_for(new_goals: DataFrame) -> Changes:
@@ -37,7 +38,8 @@ def _follow_states(switches: DataFrame, stored: DataFrame) -> DataFrame:
 
     A follow dates from the first follow request after the last unfollow or, if there was none, from the stored row.
     """
-    moment, follows = F.struct(*REQUEST_ORDER), F.col("action") == "follow"
+    moment = F.struct(*REQUEST_ORDER)
+    follows = F.col("action") == "follow"
     last_off = materialize(switches.groupBy(*FOLLOW).agg(F.max(F.when(~follows, moment)).alias("off")))
     never_off = F.col("off").isNull()
     next_on = (
@@ -77,20 +79,22 @@ def stream_follower_counts(
     followers are never counted again.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    users, teams, players = warehouse["app_users"], warehouse["teams"], warehouse["players"]
+    users = warehouse["app_users"]
+    teams = warehouse["teams"]
+    players = warehouse["players"]
     stored = materialize(stored_follows(warehouse["user_follows"]))
     stored = stored.withColumns({"at_start": F.lit(True), "is_following": F.lit(True)})
 
     def changed_follows(before: DataFrame, after: DataFrame) -> Changes:
         moves = _counted(after, 1).unionByName(_counted(before, -1))
-        counts = accumulated(warehouse.get("live_follower_counts", like=moves), moves, TARGET)
+        counts = accumulated(warehouse.or_empty("live_follower_counts", like=moves), moves, TARGET)
         return {"live_follows": Keyed(after, FOLLOW), "live_follower_counts": Keyed(counts, TARGET)}
 
     def changes_for(batch: DataFrame) -> Changes:
         requests = materialize(follow_requests(batch, users, teams, players))
         switches = requests.filter("refusal is null and target_id is not null").drop("refusal")
         touched = switches.select(*FOLLOW).distinct()
-        earlier = warehouse.get("live_follow_requests", like=switches).join(touched, FOLLOW, "left_semi")
+        earlier = warehouse.or_empty("live_follow_requests", like=switches).join(touched, FOLLOW, "left_semi")
         after = materialize(_follow_states(switches.unionByName(earlier), stored))
         return {
             **changed_follows(warehouse["live_follows"].join(after, FOLLOW, "left_semi"), after),

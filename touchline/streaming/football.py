@@ -38,7 +38,7 @@ def stream_page_ingest(
             F.lit(1).alias("n_sightings"),
         )
         seen_again = sightings.select("match_ext_id").distinct()
-        earlier = warehouse.get("live_results", like=sightings).join(seen_again, "match_ext_id", "left_semi")
+        earlier = warehouse.or_empty("live_results", like=sightings).join(seen_again, "match_ext_id", "left_semi")
         return {
             "live_results": Keyed(_combined(sightings.unionByName(earlier)), ["match_ext_id"]),
             "live_results_rejects": rejected(rows),

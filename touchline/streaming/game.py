@@ -45,9 +45,11 @@ class LiveCooldown:
 
     def judge(self, batch: DataFrame) -> tuple[DataFrame, Changes]:
         """The new verdicts that a batch brings, with `was_accepted`, and the changes that record them."""
-        teams, users = self._warehouse["teams"], self._warehouse["app_users"]
+        teams = self._warehouse["teams"]
+        users = self._warehouse["app_users"]
         checked = materialize(check_requests(batch, self._routes, teams, users, self._keep))
-        picks, clocks = valid_picks(checked).withColumn("was_accepted", F.lit(False)), self._stored_clocks
+        picks = valid_picks(checked).withColumn("was_accepted", F.lit(False))
+        clocks = self._stored_clocks
         if self._name in self._warehouse:
             picks, clocks = self._with_history(picks)
         judged = materialize(apply_cooldown(picks, clocks, PICKER))
@@ -63,7 +65,8 @@ class LiveCooldown:
         earliest = reopened.agg(F.min("since").cast("string")).first()[0]
         # A pick accepted more than a day before cannot hold a new one back, so older files are skipped.
         recent = self._warehouse[self._name].filter(time > a_day_before(moment(earliest))).join(reopened, PICKER)
-        recent, is_open = materialize(recent).withColumnRenamed("accepted", "was_accepted"), time >= F.col("since")
+        recent = materialize(recent).withColumnRenamed("accepted", "was_accepted")
+        is_open = time >= F.col("since")
         standing = recent.filter(~is_open & F.col("was_accepted")).select(*PICKER, time.alias("clock"))
         once_each = (
             picks.unionByName(recent.filter(is_open).select(*picks.columns))
@@ -114,14 +117,14 @@ def stream_match_pick_game(
         judged, verdicts = cooldown.judge(batch)
         won = score_match_picks(model, judged.filter("accepted and not was_accepted"))
         displaced = judged.filter("was_accepted and not accepted")
-        lost = warehouse.get("live_scored_picks", like=won).join(displaced, "request_id", "left_semi")
+        lost = warehouse.or_empty("live_scored_picks", like=won).join(displaced, "request_id", "left_semi")
         scored = materialize(
             union_all([won.withColumn("stands", F.lit(True)), lost.withColumn("stands", F.lit(False))])
         )
 
         sign = F.when(F.col("stands"), 1).otherwise(-1)
         moves = scored.select("user_id", *[(sign * gain).alias(name) for name, gain in gains.items()])
-        players = accumulated(warehouse.get("live_game_leaderboard", like=moves), moves, ["user_id"])
+        players = accumulated(warehouse.or_empty("live_game_leaderboard", like=moves), moves, ["user_id"])
         totals = with_zero_totals(players, stored_totals).withColumns(
             {total: F.col(total) + F.col(gain) for total, gain in added.items()}
         )

@@ -51,7 +51,8 @@ def _is_valid(field, value):
 
 
 def _sent(request, fields):
-    values = {field: request["team_id"] if field == "team_id" else request["payload"][field] for field in fields}
+    payload = {**(request["payload"] or {}), "team_id": request["team_id"]}
+    values = {field: payload.get(field) for field in fields}
     for field, value in values.items():
         if isinstance(value, float) and math.isfinite(value):
             values[field] = Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP)

@@ -252,7 +252,7 @@ class Maker(random.Random):
             "predicted_position": self.mostly(self.randint(1, 18)),
             "team_stats": stats(),
             "away_stats": stats(),
-            "payload": payload,
+            "payload": payload if number % 40 else None,
             "sent_fields": self.mostly(fields),
         }
 

@@ -8,12 +8,12 @@ all rows, so the requests of such a hot key are spread over many tasks, with the
    the next day. It lies in the same band of that day, or else it is the very first request of some later day's band.
 2. So each band can, on its own, start a *run* at its first request of each day and follow it from day to day for as
    long as it stays in the band.
-3. What is left per key is a start and an end per day and band, a number bounded by the calendar and not by the rows.
-   One pass over them chains the runs that really happen.
+3. What is left per key is a start and an end per day and band. One pass over those chains the runs that really happen.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +25,7 @@ from touchline.sources.schemas import REQUEST_ORDER
 from touchline.sources.scratch import materialize
 
 MAX_REQUESTS_PER_WALK = 20_000
+USUAL_DAYS_PER_LOG = 100
 
 
 def _last(items: Column) -> Column:
@@ -35,33 +36,43 @@ def _extended(chain: Column, item: Column, fits: Column) -> Column:
     return F.when(fits, F.concat(chain, F.array(item))).otherwise(chain)
 
 
-def _runs(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _first_from(requests: Column, time: Column) -> Column:
+    """The first of the sorted `requests` that came at `time` or later, by binary search."""
+
+    def skip_if_earlier(skipped: Column, bit: Column) -> Column:
+        further = skipped + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(requests, further - 1).received_at < time, further).otherwise(skipped)
+
+    bits = F.sequence(F.ceil(F.log2(F.size(requests))).cast("int"), F.lit(0), F.lit(-1))
+    return F.get(requests, F.aggregate(bits, F.lit(0), skip_if_earlier))
+
+
+def _runs(candidates: DataFrame, keys: Sequence[str], n_bands: int) -> DataFrame:
     """One row per possible run: the requests accepted on consecutive days within a band."""
     time = F.col("received_at")
     day = time.cast("date")
     bands = (
         candidates.groupBy(*keys, "received_at")
         .agg(F.min("request_id").alias("request_id"))
-        # A band is a minute, or less where sampling finds a burst that fills several partitions.
-        .repartitionByRange(*keys, time - day.cast("timestamp_ntz"))
-        .withColumns({"_slice": F.spark_partition_id(), "_minute": F.hour(time) * 60 + F.minute(time)})
-        .groupBy(*keys, "_slice", "_minute")
+        # The cuts come from a sample, so bands are narrow where requests come in bursts.
+        .repartitionByRange(n_bands, *keys, time - day.cast("timestamp_ntz"))
+        .withColumn("_band", F.spark_partition_id())
+        .repartition(n_bands, *keys, "_band")
+        .groupBy(*keys, "_band")
         .agg(F.sort_array(F.collect_list(F.struct(time, "request_id", F.unix_date(day).alias("day")))).alias("band"))
     )
+    starts = F.filter("band", lambda request, place: ~F.get("band", place - 1).day.eqNullSafe(request.day))
 
-    def follow(run: Column, request: Column) -> Column:
-        last = _last(run)
-        return _extended(
-            run, request, (request.day == last.day + 1) & (request.received_at >= a_day_after(last.received_at))
-        )
+    def follow(run: Column, start: Column) -> Column:
+        successor = _first_from(F.col("band"), a_day_after(_last(run).received_at))
+        return _extended(run, successor, (start.day == _last(run).day + 1) & (successor.day == start.day))
 
-    starts = F.filter("band", lambda request, place: ~F.get("band", place - 1).day.eqNullSafe(request.day))
-    runs = F.transform(starts, lambda start: F.aggregate("band", F.array(start), follow))
-    return bands.select(*keys, F.explode(runs).alias("run"))
+    runs = F.transform("starts", lambda start: F.aggregate("starts", F.array(start), follow))
+    return bands.withColumn("starts", starts).select(*keys, F.explode(runs).alias("run"))
 
 
-def _accepted(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    runs = materialize(_runs(candidates, keys)).withColumn("start", F.col("run")[0].received_at)
+def _accepted(candidates: DataFrame, keys: Sequence[str], n_bands: int) -> DataFrame:
+    runs = materialize(_runs(candidates, keys, n_bands)).withColumn("start", F.col("run")[0].received_at)
     spans = F.sort_array(F.collect_list(F.struct("start", _last(F.col("run")).received_at.alias("end"))))
     chained = F.aggregate(
         "spans",
@@ -72,9 +83,9 @@ def _accepted(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return runs.join(taken, [*keys, "start"], "left_semi").select(*keys, F.inline("run"))
 
 
-def _judge_in_bands(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _judge_in_bands(requests: DataFrame, keys: Sequence[str], n_bands: int) -> DataFrame:
     time, clock = F.col("received_at"), F.col("clock")
-    accepted = _accepted(requests.filter(clock.isNull() | (time >= a_day_after(clock))), keys)
+    accepted = _accepted(requests.filter(clock.isNull() | (time >= a_day_after(clock))), keys, n_bands)
 
     # What holds a request back was accepted on the same day or on the day before.
     same_day = F.col("day") == F.col("_day")
@@ -128,9 +139,12 @@ def apply_cooldown(
     `requests` has one row per request and is read several times. `clocks` has at most one row per key, whose `clock`
     is the time of its last accepted request before these. Exactly 24 hours after the clock is late enough.
     """
-    hot = materialize(requests.groupBy(*keys).count().filter(F.col("count") > max_requests_per_walk).drop("count"))
-    if hot.isEmpty():
+    hot = materialize(requests.groupBy(*keys).count().filter(F.col("count") > max_requests_per_walk))
+    hot_requests = hot.agg(F.sum("count")).first()[0]
+    if not hot_requests:
         return _judge_by_walking(requests, clocks, keys)
-    hot = lookup_table(hot.join(clocks, list(keys), "left"))
+    # With this many bands, the requests in a band and the runs of a key both grow only as the square root of the rows.
+    n_bands = math.ceil(math.sqrt(hot_requests / USUAL_DAYS_PER_LOG))
+    hot = lookup_table(hot.drop("count").join(clocks, list(keys), "left"))
     ordinary = _judge_by_walking(requests.join(hot, list(keys), "left_anti"), clocks, keys)
-    return ordinary.unionByName(_judge_in_bands(requests.join(hot, list(keys)), keys))
+    return ordinary.unionByName(_judge_in_bands(requests.join(hot, list(keys)), keys, n_bands))

@@ -92,6 +92,12 @@ def test_a_stream_does_not_start_over_on_top_of_its_own_tables(spark, odd_dir, o
         football.stream_event_ingest(spark, output_dir)
 
 
+def test_a_stream_does_not_go_on_without_its_checkpoint(spark, odd_dir, output_dir):
+    Warehouse(spark, odd_dir, output_dir).commit(progress={"stream_standings": 4})
+    with pytest.raises(RuntimeError, match="is gone"):
+        football.stream_standings(spark, odd_dir, output_dir)
+
+
 def test_with_an_interval_a_stream_waits_for_new_files(spark, odd, odd_dir, tmp_path, output_dir):
     folder = write_tables(tmp_path / "input", odd, skip=["match_events"])
     arrivals = Path(folder) / "match_events.parquet"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import flag_found
+from touchline.operators.joins import union_all
 from touchline.operators.merge import collapse
 from touchline.operators.ordering import running
 from touchline.plans.requests import (
@@ -59,19 +59,16 @@ def follow_requests(
 ) -> DataFrame:
     """Requests about follows, with their `action`, target and any `refusal` that does not depend on other requests."""
     routes = [f"{action}_{kind}" for action in actions for kind in TARGET_TYPES]
-    sent = with_permission(sent_to(requests, routes, "route", target_id().alias("target_id")), active_users(users))
-    sent = flag_found(sent, "target_id", teams, "team_known")
-    sent = flag_found(sent, "target_id", players, "player_known")
-    known = F.when(route_entity() == "team", F.col("team_known")).otherwise(F.col("player_known"))
-    refusal = F.when(~F.col("permitted"), NO_USER).when((route_action() == "follow") & ~known, UNKNOWN_TARGET)
-    return sent.select(
-        *REQUEST_ORDER,
-        "user_id",
-        route_action().alias("action"),
-        route_entity().alias("target_type"),
-        "target_id",
-        refusal.alias("refusal"),
+    target = [route_entity().alias("target_type"), target_id().alias("target_id")]
+    sent = with_permission(sent_to(requests, routes, route_action().alias("action"), *target), active_users(users))
+    # One join for both kinds of target: two in a row on the same id would keep Spark from splitting a popular one.
+    known = union_all(
+        table.select(F.lit(kind).alias("target_type"), F.col(f"{kind}_id").alias("target_id"), F.lit(1).alias("known"))
+        for kind, table in zip(TARGET_TYPES, (teams, players))
     )
+    follows_nobody = (F.col("action") == "follow") & F.col("known").isNull()
+    refusal = F.when(~F.col("permitted"), NO_USER).when(follows_nobody, UNKNOWN_TARGET)
+    return sent.join(known, TARGET, "left").select(*REQUEST_ORDER, *FOLLOW, "action", refusal.alias("refusal"))
 
 
 def with_prior_state(requests: DataFrame, stored: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ class LiveCooldown:
         """Add the known picks that may change their verdict, and find the clocks as they stood before those."""
         time = F.col("received_at")
         reopened = lookup_table(picks.groupBy(*PICKER).agg(F.min(time).alias("since")))
-        earliest = reopened.agg(F.min("since").cast("string")).first()[0]
+        earliest = picks.agg(F.min(time).cast("string")).first()[0]
         # A pick accepted more than a day before cannot hold a new one back, so older files are skipped.
         recent = self._warehouse[self._name].filter(time > a_day_before(moment(earliest))).join(reopened, PICKER)
         recent = materialize(recent).withColumnRenamed("accepted", "was_accepted")

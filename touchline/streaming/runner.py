@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.sources import files
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Keyed, Warehouse, conform
 
@@ -29,6 +30,9 @@ def run_stream(
 
     The batch number is committed along with the changes, so a batch that Spark repeats after a crash is skipped.
     """
+    checkpoint = f"{warehouse.output_dir}/_streams/{job}"
+    if job in warehouse.progress and not files.is_file(warehouse.spark, f"{checkpoint}/metadata"):
+        raise RuntimeError(f"{checkpoint} is gone, so {job} cannot tell what it has read; use a new output folder")
     no_rows = conform(warehouse.spark.range(0).limit(0), rows.schema)
 
     def take(batch: DataFrame, number: int) -> None:
@@ -44,7 +48,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(take)
-    writer.start(checkpointLocation=f"{warehouse.output_dir}/_streams/{job}").awaitTermination()
+    writer.start(checkpointLocation=checkpoint).awaitTermination()
     if job not in warehouse.progress:
         take(no_rows, -1)
 

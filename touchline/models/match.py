@@ -36,9 +36,8 @@ class MatchModel(BoostedModel):
         # The second step needs examples even if the home side has always won.
         if not examples.filter(result != HOME_WIN).isEmpty():
             away_win = F.when(result != HOME_WIN, away_win)
-        return cls._fit(
-            examples, "match_id", features, {"home_win": result == HOME_WIN, "away_win": away_win}, boosting
-        )
+        targets = {"home_win": result == HOME_WIN, "away_win": away_win}
+        return cls._fit(examples, "match_id", features, targets, boosting)
 
     @staticmethod
     def _output_columns(name: str) -> dict[str, str]:

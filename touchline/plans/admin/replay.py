@@ -225,7 +225,8 @@ def request_log_replay(
 ) -> DataFrame:
     """Replay all sign-ups, edits, deletions, follows and picks on the dumps, in time order, and write all tables.
 
-    It always starts from the dumps. Returns the `status` of every request that tried to change something.
+    It always starts from the dumps, and its output is like a fresh dump: later jobs should get only newer requests.
+    Returns the `status` of every request that tried to change something.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     log = warehouse.input("api_requests")

@@ -76,9 +76,8 @@ def deliver(news: DataFrame, followers: DataFrame) -> DataFrame:
     )
     has_it = (F.col("fan") == F.col("user_id")) & (F.col("team") == F.col("unless_team_id")) & applies("team_since")
     second_audience = reached.filter("unless_team_id is not null").join(team_follows, has_it, "left_anti")
-    return reached.filter("unless_team_id is null").unionByName(second_audience).drop(
-        *TARGET, "unless_team_id", "since"
-    )
+    first_audience = reached.filter("unless_team_id is null")
+    return first_audience.unionByName(second_audience).drop(*TARGET, "unless_team_id", "since")
 
 
 def _whole_feed(tables: Tables) -> DataFrame:

@@ -84,9 +84,8 @@ def match_forecast_refresh(
         *[F.col(name).cast("decimal(5,4)").alias(name) for name in PROBABILITIES],
     )
     fresh = model.score(due.select("match_id", "forecast", *features)).select("match_id", forecast.alias("fresh"))
-    merged = matches.join(materialize(fresh), "match_id", "left").withColumn(
-        "forecast", F.coalesce("fresh", "forecast")
-    )
+    merged = matches.join(materialize(fresh), "match_id", "left")
+    merged = merged.withColumn("forecast", F.coalesce("fresh", "forecast"))
     forecasts = merged.filter("forecast is not null").select(
         "match_id", F.col("fresh").isNotNull().alias("refreshed"), "forecast.*"
     )

@@ -112,6 +112,5 @@ def season_pick_game(
     warehouse = Warehouse(spark, data_dir, output_dir)
     score = partial(score_season_picks, trained(SEASON, warehouse, model_dir).model())
     details = ("predicted_points", "predicted_position", *SEASON_ANSWER)
-    return _play(warehouse, PICK_SEASON, SEASON_PICK, score).select(
-        *_PICK_SHOWN, *details, "is_correct", "points_earned"
-    )
+    played = _play(warehouse, PICK_SEASON, SEASON_PICK, score)
+    return played.select(*_PICK_SHOWN, *details, "is_correct", "points_earned")

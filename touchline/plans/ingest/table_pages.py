@@ -43,10 +43,9 @@ def _data_table(tables: Column) -> Column:
         return first(lambda table: table.rlike(r"\A" + markup.start_tag_with("table", "id", f"(?i:{TABLE_IDS[kind]})")))
 
     kind = F.col("page_kind")
+    naming_squads = first(lambda table: markup.text(table).contains("Squad"))
     return (
-        F.when(
-            kind == STANDINGS, F.coalesce(by_id(STANDINGS), first(lambda table: markup.text(table).contains("Squad")))
-        )
+        F.when(kind == STANDINGS, F.coalesce(by_id(STANDINGS), naming_squads))
         .when(kind == FIXTURES, F.coalesce(by_id(FIXTURES), F.get(tables, 0)))
         .when(kind == SQUAD, by_id(SQUAD))
     )

@@ -148,9 +148,8 @@ def named_lineups(tables: Tables) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """The rows, nulls and exact distinct values of every column, in one scan. No rows give zeros."""
     values = F.array(*[F.col(column).cast("string") for column in rows.columns])
-    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).selectExpr(
-        "int(id) as pos", "0L as count"
-    )
+    places = rows.sparkSession.range(len(rows.columns), numPartitions=1)
+    every_column = places.selectExpr("int(id) as pos", "0L as count")
     return (
         union_all([rows.select(F.posexplode(values)).groupBy("pos", "col").count(), every_column])
         .groupBy(F.get(F.lit(rows.columns), "pos").alias("column_name"))

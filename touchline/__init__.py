@@ -1 +1,8 @@
 """Football data jobs on PySpark: ingest, league reports, forecasts and a prediction game."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs inside tasks travels with them, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,7 +10,8 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,18 +53,22 @@ def show_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return Warehouse(spark, data_dir)[table]
 
 
-def jobs() -> dict[str, Job]:
-    """Every public function of the job modules that takes the session as its first parameter."""
-    found = {
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of the modules that takes the session as its first parameter."""
+    return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(member).parameters)[:1] == ["spark"]
     }
-    return {**found, "list_tables": list_tables, "show_table": show_table}
+
+
+def jobs() -> dict[str, Job]:
+    """The football jobs by name."""
+    return {**jobs_in(*JOB_MODULES), "list_tables": list_tables, "show_table": show_table}
 
 
 def _parameters(target: Callable) -> Iterator[tuple[str, type, object]]:
@@ -94,11 +99,11 @@ def _arguments(target: Callable, options: argparse.Namespace) -> dict[str, objec
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="touchline", description="Football data jobs on PySpark.")
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default per football job."""
+    parser = argparse.ArgumentParser(prog="touchline", description="Data jobs on PySpark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(command, job)
@@ -110,9 +115,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run the job that `arguments`, by default those of the process, ask for."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(offered).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
     result = options.job(build_session(), **_arguments(options.job, options))

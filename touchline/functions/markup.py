@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchline.functions.arrays import bind
+
 _NAME_ENDS = r"(?=[\s/>])"
 # From a tag's name to its ">", passing over any ">" in a quoted value.
 _REST_OF_TAG = r"""[^<>=]*(?:>|(?:=\s*(?:"[^"]*"|'[^']*')?[^<>=]*)*+>)"""
@@ -27,11 +29,6 @@ _TABLE_SKELETON = "thead|tbody|tfoot|tr"
 MAX_DEPTH = 256
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` evaluated once even if `body` uses it inside a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def visible(html: Column) -> Column:
     """The markup without comments and scripts."""
     return F.regexp_replace(html, rf"(?s)<(?:!--.*?(?:-->|\z)|(?i:script{_NAME_ENDS}.*?(?:</script\s*>|\z)))", "")

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.session import shuffle_partitions
 from touchline.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
@@ -18,6 +19,14 @@ TILE_EDGE = 500
 PAIRS_PER_PARTITION = 10_000_000
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of `rows` has, in any case."""
+    taken = {name.lower() for name in rows.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -47,6 +56,21 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return _broadcast_if_few(materialize(rows))
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join a narrow `table` that has one row per key to `rows`, any share of which may have the same key.
+
+    A table that is counted to be small is broadcast. Otherwise each key is salted by the column `spread_by`, and a
+    row of the table is copied only to the salts that ask for it; `rows` is then read twice.
+    """
+    keys, table = list(keys), materialize(table)
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), keys, "left")
+    salt = unused_name(rows, "_salt")
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    copies = salted.select(*keys, salt).distinct().join(table, keys)
+    return salted.join(copies.hint("shuffle_hash"), [*keys, salt], "left").drop(salt)
+
+
 def flag_found(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: whether `column` is among `ids`, whose first column holds each id once. Null is never found."""
     known = ids.select(F.col(ids.columns[0]).alias(flag))

@@ -3,77 +3,107 @@
 A *claim* asks for a set of `names` on behalf of an `owner`. It is granted if no other owner holds any of them at that
 moment, and the owner then gives up the names it held. A refused claim changes nothing. This covers sign-ups (a new
 owner asks for a user name and an address), renames, and deletions (a claim for no names).
+
+Owners are linked by the names that they both want. Each connected group of owners is a *dispute*, and disputes are
+gone through in time order, side by side. Of a much-wanted name only the first claims are *heard* in this way. The rest
+are presumed to be refused, which is then checked for all of them at once; any that would have found their names free
+are heard in the next pass. A verdict depends only on earlier ones, so verdicts that pass this check are the true ones.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import flag_found, same_rows, union_all
-from touchline.operators.ordering import running
+from touchline.operators.components import connected_components
+from touchline.operators.joins import flag_found, look_up, union_all
+from touchline.operators.ordering import running, top_within
 from touchline.sources.schemas import REQUEST_ORDER
 from touchline.sources.scratch import materialize
 
-MAX_CLAIMS_IN_ONE_TASK = 200_000
+# Doubled with every further pass.
+HEARD_PER_NAME = 200
 
 # What is held at the start has no time, so it sorts before every request.
 _ORDER = (*REQUEST_ORDER, "owner")
 
 
-def refused_claims(
-    claims: DataFrame, held: DataFrame | None = None, max_claims_in_one_task: int = MAX_CLAIMS_IN_ONE_TASK
-) -> DataFrame:
+def refused_claims(claims: DataFrame, held: DataFrame | None = None) -> DataFrame:
     """The `request_id` of each refused claim.
 
     `claims` has `request_id`, `received_at`, `owner` and `names`; `held` has the `owner` and `names` at the start.
-    Owners that never want a name that anyone else wants are set aside first. If the claims of the others are few, they
-    are simply replayed in order. Otherwise they are settled by distributed sweeps, with the same result.
     """
     history = claims.select(*_ORDER, "names")
     if held is not None:
         history = union_all([history, held.select("owner", "names")])
-    wishes = history.select("owner", F.explode("names").alias("name"))
-    contested = materialize(
-        wishes.groupBy("name").agg((F.min("owner") < F.max("owner")).alias("contested")).filter("contested")
-    )
-    rivals = wishes.join(contested, "name", "left_semi").select("owner").distinct()
-    entangled = materialize(history.join(materialize(rivals), "owner", "left_semi"))
-    return _replay(entangled) if entangled.count() <= max_claims_in_one_task else _sweep_until_stable(entangled)
-
+    history = _of_rivals(history)
+    unheard, doubtful, per_name = history.dropna(subset="request_id"), history, HEARD_PER_NAME
+    while True:
+        unheard = materialize(unheard.join(_earliest(doubtful, per_name), "request_id", "left_anti"))
+        presumed = unheard.select("request_id")
+        refused = materialize(_hear(history.join(presumed, "request_id", "left_anti")).union(presumed))
+        if unheard.isEmpty():
+            return refused
+        doubtful = materialize(unheard.join(_sweep(history, refused), "request_id", "left_anti"))
+        if doubtful.isEmpty():
+            return refused
+        per_name *= 2
 
-def _replay(history: DataFrame) -> DataFrame:
-    """Go through a history of checked size in one task."""
 
-    def refuse(batches):
-        names_of, holders = {}, Counter()
-        for batch in batches:
-            refused = []
-            for claim in batch.select(["request_id", "owner", "names"]).to_pylist():
-                own = names_of.get(claim["owner"], ())
-                taken = any(holders[name] > (name in own) for name in claim["names"])
-                refused.append(taken and claim["request_id"] is not None)
-                if not refused[-1]:
-                    holders.subtract(own)
-                    holders.update(claim["names"])
-                    names_of[claim["owner"]] = claim["names"]
-            yield batch.select(["request_id"]).filter(refused)
+def _wishes(history: DataFrame) -> DataFrame:
+    return history.withColumn("name", F.explode("names"))
 
-    return history.coalesce(1).sortWithinPartitions(*_ORDER).mapInArrow(refuse, "request_id bigint")
 
+def _of_rivals(history: DataFrame) -> DataFrame:
+    """Set aside the owners that never want a name that anyone else wants."""
+    wishes = _wishes(history)
+    contested = materialize(
+        wishes.groupBy("name").agg((F.min("owner") < F.max("owner")).alias("contested")).filter("contested")
+    )
+    rivals = wishes.join(contested, "name", "left_semi").select("owner").distinct()
+    return materialize(history.join(materialize(rivals), "owner", "left_semi"))
+
+
+def _earliest(claims: DataFrame, per_name: int) -> DataFrame:
+    """The ids of the claims that are among the first `per_name` for every one of their names."""
+    early = top_within(_wishes(claims), ["name"], _ORDER, per_name, "place").groupBy("request_id", "names").count()
+    for_all_names = early.filter(F.col("count") == F.size("names"))
+    return union_all(rows.select("request_id") for rows in (for_all_names, claims.filter(F.size("names") == 0)))
+
+
+def _hear(history: DataFrame) -> DataFrame:
+    """The claims that are refused if there are no others than these."""
+    # Should two hashes collide, two disputes merely share a task.
+    owner, name = F.xxhash64("owner"), F.xxhash64(F.lit(0), "name")
+    disputes = connected_components(_wishes(history).select(owner, name))
+    return (
+        look_up(history.withColumn("node", owner), disputes, ["node"], spread_by="request_id")
+        .select(F.coalesce("component", "node").alias("dispute"), *_ORDER, "names")
+        .repartition("dispute")
+        .sortWithinPartitions("dispute", *_ORDER)
+        .mapInArrow(_refusals, "request_id bigint")
+    )
 
-def _sweep_until_stable(history: DataFrame) -> DataFrame:
-    """Guess that nothing is refused, judge all claims by that guess, and repeat until the verdicts stop changing.
 
-    A verdict depends only on earlier ones, so every sweep fixes at least the earliest wrong verdict of each dispute.
-    """
-    refused = history.select("request_id").limit(0)
-    while True:
-        guess, refused = refused, materialize(_sweep(history, refused))
-        if same_rows(guess, refused):
-            return refused
+def _refusals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    dispute = None
+    for batch in batches:
+        refused = []
+        for claim in batch.select(["dispute", "request_id", "owner", "names"]).to_pylist():
+            if claim["dispute"] != dispute:
+                dispute, names_of, holders = claim["dispute"], {}, Counter()
+            own = names_of.get(claim["owner"], ())
+            taken = any(holders[name] > (name in own) for name in claim["names"])
+            refused.append(taken and claim["request_id"] is not None)
+            if not refused[-1]:
+                holders.subtract(own)
+                holders.update(claim["names"])
+                names_of[claim["owner"]] = claim["names"]
+        yield batch.select(["request_id"]).filter(refused)
 
 
 def _sweep(history: DataFrame, refused: DataFrame) -> DataFrame:

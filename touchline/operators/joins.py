@@ -43,7 +43,8 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
     return counts_side_by_side(left.columns, _left=left, _right=right).filter("_left != _right").isEmpty()
 
 
-def _broadcast_if_few(rows: DataFrame) -> DataFrame:
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count stored rows of a few fixed-width columns, and mark them for broadcasting if they are few."""
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
@@ -53,7 +54,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     The rows are counted and broadcast if they are few. Otherwise the join shuffles, and since both sides then start
     from stored rows, adaptive execution can split its hot keys.
     """
-    return _broadcast_if_few(materialize(rows))
+    return broadcast_if_few(materialize(rows))
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
@@ -74,7 +75,10 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: s
 def flag_found(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: whether `column` is among `ids`, whose first column holds each id once. Null is never found."""
     known = ids.select(F.col(ids.columns[0]).alias(flag))
-    return rows.join(known, F.col(column) == F.col(flag), "left").withColumn(flag, F.col(flag).isNotNull())
+    # Nulls are common and would all go to one partition, so they travel under a hash of the row's first column.
+    key = F.coalesce(column, F.hash(rows.columns[0]).cast(rows.schema[column].dataType))
+    found = F.col(flag).isNotNull() & F.col(column).isNotNull()
+    return rows.join(known, key == F.col(flag), "left").withColumn(flag, found)
 
 
 def fan_out(items: DataFrame, subscriptions: DataFrame, topic: Sequence[str]) -> DataFrame:
@@ -88,7 +92,7 @@ def fan_out(items: DataFrame, subscriptions: DataFrame, topic: Sequence[str]) ->
     workload = counts.agg(F.sum((F.col("_items") + 1.0) * (F.col("_subscriptions") + 1))).first()[0] or 0
     partitions = max(math.ceil(workload / PAIRS_PER_PARTITION), items.sparkSession.sparkContext.defaultParallelism)
     tiles = counts.withColumns({side: F.greatest(F.ceil(F.col(side) / TILE_EDGE), F.lit(1)) for side in sides})
-    busy = _broadcast_if_few(tiles.filter(F.greatest(*sides) > 1))
+    busy = broadcast_if_few(tiles.filter(F.greatest(*sides) > 1))
 
     def tiled(side: str, other: str) -> DataFrame:
         rows = sides[side]

@@ -2,12 +2,15 @@
 
 from datetime import date
 from decimal import Decimal
+from html import unescape
+from html.entities import html5
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import rows
 from touchline.functions import features, football, markup, site
+from touchline.functions.entities import decode_entities
 from touchline.functions.time import moment
 
 
@@ -90,15 +93,29 @@ def test_addresses(check):
     check(site.fixtures_url, {page: "https://stats.test:81/en/schedule/League-Scores-and-Fixtures"})
 
 
-def test_elements_nest_to_any_depth(check):
-    deep = "<div>" * 200 + "x" + "</div>" * 200
-    cases = {f"<div id=a>{deep}y</div><div>z</div>": "xy", "<DIV>never closed": "never closed", "</div>none": None}
-    check(lambda html: markup.text(F.get(markup.nested_elements(html, "div"), 0)), cases)
+def test_every_named_reference_and_odd_numbers_decode_as_in_python(check):
+    named = " ".join(f"&{name}" for name in html5)
+    numbered = "&#65 &#x1F600; &#150; &#0; &#xD800; &#x110000; &#99999999999; &#000000000066; &#xFFFFFFFFF; &; &#; & x"
+    check(decode_entities, {named: unescape(named), numbered: unescape(numbered), "?a&copy=1&no;": "?a&copy=1&no;"})
 
 
-def test_parents_are_found_past_siblings_and_empty_elements(check):
-    cases = {"<p>a<b>b</b><br><x/><y z='1'/><i>c</i>d</p><p>e<u><i>f</i></u></p>": ["abcd", "f"], "a<i>b</i>": ["ab"]}
-    check(lambda html: markup.with_parents(html, "i", lambda _, parent: markup.text(parent)), cases)
+def test_elements_nest_to_any_depth(check):
+    deep = "<div>" * 5000 + "x" + "</div>" * 5000
+    cases = {f"<div id=a>{deep}y</div><div>z</div>": "xy", "<DIV>never closed": "never closed", "</div>none": None}
+    check(lambda html: markup.text(markup.first_element(html, "div")), cases)
+    cases = {f"</div>{deep}y<div>z<div>never closed": ["x", "znever closed"], "none": []}
+    check(lambda html: F.transform(markup.outermost_elements(html, "div"), markup.text), cases)
+
+
+def test_parents_are_found_past_siblings_empty_elements_and_omitted_end_tags(check):
+    cases = {
+        "<p>a<b>b</b><br><x/><y z='1'/><i>c</i>d</p><p>e<u><i>f</i></u></p>": ["abcd", "f"],
+        "a<i>b</i>": ["ab"],
+        "<div>a<ul><li>b<li>c</ul><select><option>d<option>e</select><i>f</i></div>g": ["abcdef"],
+        "<ul><li>a<li>b<ol><li>c</li></ol><i>d</i><p>e<li>f</ul><dl><dt>g<dd><i>h</i></dl>": ["bcde", "h"],
+        "<div><p>a<i>b</i><p>c<hr><i>d</i></div>e<table><tr><td>f<td>g<i>h</i><tr><td>j</table>": ["ab", "abcd", "gh"],
+    }
+    check(lambda html: markup.with_parents(html, "i", markup.text, markup.text).parent, cases)
 
 
 def test_cells_need_no_end_tags_and_may_hold_tables(check):

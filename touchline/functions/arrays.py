@@ -24,3 +24,13 @@ def running_sums(numbers: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, widen)
 
     return bind(numbers, scan)
+
+
+def count_below(ascending: Column, limit: Column) -> Column:
+    """How many elements of a sorted array are less than `limit`, by binary search."""
+
+    def advance(count: Column, exponent: Column) -> Column:
+        further = count + F.pow(2, exponent).cast("int")
+        return F.when(F.get(ascending, further - 1) < limit, further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.log2(F.size(ascending) + 1).cast("int"), F.lit(0)), F.lit(0), advance)

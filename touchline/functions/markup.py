@@ -2,17 +2,21 @@
 
 Tag names may be in any case and attribute values in either kind of quotes or none. Broken markup gives some result
 and never an error. The patterns' loops are possessive, so they neither backtrack nor recurse on long pages.
+Elements are located by their place among the tags, at any depth, and only those that are asked for are copied.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.functions.arrays import bind
+from touchline.functions.arrays import bind, count_below
+from touchline.functions.entities import decode_entities
 
 _NAME_ENDS = r"(?=[\s/>])"
 # From a tag's name to its ">", passing over any ">" in a quoted value.
@@ -24,9 +28,14 @@ _ANY_ATTRIBUTE = r"""[\s/]*+[^\s<>=/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s<>]*
 _VOID_ELEMENTS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 _TABLE_SKELETON = "thead|tbody|tfoot|tr"
 
-# Markup this deep is broken, and each level would repeat all that is inside it. As in a browser, deeper tags are mere
-# content of the elements around them.
-MAX_DEPTH = 256
+# The elements whose end tag may be left out: items end with the next item or their list, paragraphs with any block.
+_ITEMS = "caption|dd|dt|li|td|th"
+_LISTS = "dl|menu|ol|table|ul"
+_BLOCKS = (
+    "address|article|aside|blockquote|body|details|dialog|div|fieldset|figcaption|figure|footer|form|h[1-6]|header|"
+    f"hgroup|hr|html|main|nav|p|pre|search|section|{_ITEMS}|{_LISTS}|{_TABLE_SKELETON}"
+)
+_NEVER_PARENTS = "colgroup|optgroup|option|rp|rt"
 
 
 def visible(html: Column) -> Column:
@@ -34,17 +43,6 @@ def visible(html: Column) -> Column:
     return F.regexp_replace(html, rf"(?s)<(?:!--.*?(?:-->|\z)|(?i:script{_NAME_ENDS}.*?(?:</script\s*>|\z)))", "")
 
 
-def decode_entities(text: Column) -> Column:
-    """Replace numeric entities, the named ones of HTML 4 and `&apos;` by their characters."""
-    # Spark has no function for this, but it ships Apache Commons Text.
-    decoded = F.try_reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"),
-        F.lit("unescapeHtml4"),
-        F.replace(text, F.lit("&apos;"), F.lit("'")),
-    )
-    return F.coalesce(F.when(text.contains("&"), decoded), text)
-
-
 def _single_spaced(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)\s+", " ")
 
@@ -120,65 +118,128 @@ def _depths(pieces: Column) -> Column:
     return F.sort_array(F.concat(tags(False, lambda n, k: 2 * k - n), tags(True, lambda n, k: n - 2 * (k + 1)))).depth
 
 
-def _over_pieces(html: Column, tags: str, body: Callable[[Column, Column], Column]) -> Column:
-    """Cut the markup at the "<" of each of the `tags`, and pass `body` the pieces and their depths.
+class _Outline(NamedTuple):
+    """Markup cut at the "<" of some tags. Piece 0 is what precedes them, and an element is the number of its start.
 
-    The first piece is what precedes all tags.
+    `by_depth` holds each piece's `_key`, sorted, so that the nearest piece of some depth is found by binary search.
     """
+
+    pieces: Column
+    depths: Column
+    by_depth: Column
+
+    def starts(self, start_tag: str) -> Column:
+        """The elements whose start tag begins with the pattern `start_tag`."""
+        opening = r"\A(?!/)" + start_tag.removeprefix("<")
+        return F.array_compact(F.transform(self.pieces, lambda piece, n: F.when((n > 0) & piece.rlike(opening), n)))
+
+    def _nearest(self, depth: Column, place: Column, before: bool) -> Column:
+        key = F.get(self.by_depth, count_below(self.by_depth, _key(depth, place)) - int(before))
+        return bind(key - _key(depth, F.lit(0)), lambda n: F.when(n.between(0, F.size(self.pieces)), n.cast("int")))
+
+    def end(self, element: Column) -> Column:
+        """The number of an element's end tag; null if it has none."""
+        return self._nearest(self.depths[element] - 1, element, before=False)
+
+    def parent(self, element: Column) -> Column:
+        """The element around another, or 0, which stands for all the markup."""
+        return F.coalesce(self._nearest(self.depths[element] - 2, element, before=True) + 1, F.lit(0))
+
+    def markup(self, element: Column, if_never_closed: Column | None = None) -> Column:
+        """An element up to its end tag or, without one, up to the piece `if_never_closed` or the very end."""
+        end = F.coalesce(self.end(element), F.lit(if_never_closed), F.size(self.pieces))
+        content = F.array_join(F.slice(self.pieces, element + 1, end - element), "<")
+        return F.concat(F.when(element > 0, "<").otherwise(""), content)
+
+
+def _key(depth: Column, place: Column) -> Column:
+    return depth.cast("bigint") * 2**32 + place
+
+
+def _over_outline(html: Column, tags: str, body: Callable[[_Outline], Column]) -> Column:
+    """`body` of the outline that the `tags` give the markup."""
+
+    def with_depths(pieces: Column, depths: Column) -> Column:
+        return bind(F.sort_array(F.transform(depths, _key)), lambda keys: body(_Outline(pieces, depths, keys)))
+
     self_closing = rf"{_REST_OF_TAG}(?<=[\s\"']/>)"
-    pieces = F.split(html, rf"<(?=/?(?i:{tags}){_NAME_ENDS})(?!(?!/){self_closing})")
-    return bind(pieces, lambda cut: bind(_depths(cut), lambda depths: body(cut, depths)))
+    cut = F.split(html, rf"<(?=/?(?i:{tags}){_NAME_ENDS})(?!(?!/){self_closing})")
+    return bind(cut, lambda pieces: bind(_depths(pieces), lambda depths: with_depths(pieces, depths)))
 
 
-def _starts(pieces: Column, depths: Column, start_tag: str) -> Column:
-    """The places, from 1, of the pieces that begin with the pattern `start_tag`."""
-    opening = r"\A" + start_tag.removeprefix("<")
+def _with_optional_ends(html: Column) -> Column:
+    """Close all paragraphs, and wrap each list item or cell in an `item` element that needs no end tag of theirs."""
+    block = rf"/?(?i:{_BLOCKS}){_NAME_ENDS}"
+    repairs = {
+        rf"<[pP]{_NAME_ENDS}[^<]*+(?:<(?!{block})[^<]*+)*+(?!</[pP]{_NAME_ENDS})": "$0</p>",
+        rf"<(?i:{_ITEMS}){_NAME_ENDS}": "</item><item>$0",
+        rf"<(?i:{_LISTS}){_NAME_ENDS}{_REST_OF_TAG}": "$0<item>",
+        rf"</(?i:{_LISTS}){_NAME_ENDS}": "</item>$0",
+    }
+    for pattern, replacement in repairs.items():
+        html = F.regexp_replace(html, pattern, replacement)
+    return html
 
-    def place_if_start(piece: Column, place: Column) -> Column:
-        is_start = (place > 0) & ~piece.startswith("/") & piece.rlike(opening)
-        return F.when(is_start & (F.get(depths, place) <= MAX_DEPTH), place + 1)
 
-    return F.array_compact(F.transform(pieces, place_if_start))
+def first_element(html: Column, tag: str, start_tag: str = "<") -> Column:
+    """The first `tag` element, optionally the first with `start_tag`, with all that it contains; null without one."""
+    return _over_outline(html, tag, lambda outline: bind(F.get(outline.starts(start_tag), 0), outline.markup))
 
 
-def _distance_to_outside(depths: Column, start: Column, path: Column) -> Column:
-    """How far along `path`, some of the `depths`, the element at `start` is left; 0 if it never is."""
-    return F.array_position(path, F.element_at(depths, start) - 1).cast("int")
+def _outermost(outline: _Outline, elements: Column) -> Column:
+    """Those of the `elements` that start after all earlier ones have ended."""
+    ends = F.sort_array(F.transform(elements, lambda element: F.coalesce(outline.end(element), F.size(outline.pieces))))
+    return bind(ends, lambda ended: F.filter(elements, lambda element, n: count_below(ended, element) == n))
 
 
-def _element_at(pieces: Column, depths: Column, start: Column) -> Column:
-    """The markup from the piece at `start` up to its end tag or, without one, to the end."""
-    to_end_tag = _distance_to_outside(depths, start, F.slice(depths, start + 1, F.size(depths)))
-    length = bind(to_end_tag, lambda found: F.when(found > 0, found).otherwise(F.size(pieces)))
-    return F.concat(F.when(start > 1, "<").otherwise(""), F.array_join(F.slice(pieces, start, length), "<"))
+def outermost_elements(html: Column, tag: str) -> Column:
+    """Each `tag` element that is not inside another, with all that it contains."""
 
+    def find(outline: _Outline) -> Column:
+        outermost = bind(outline.starts("<"), partial(_outermost, outline))
+        return F.transform(outermost, lambda element: outline.markup(element))
 
-def _parent_of(pieces: Column, depths: Column, start: Column) -> Column:
-    """The element around the one at `start`, or all the markup if there is none."""
-    back = _distance_to_outside(depths, start - 1, F.reverse(F.slice(depths, 1, start - 2)))
-    return bind(back, lambda found: _element_at(pieces, depths, F.when(found > 0, start - found).otherwise(1)))
+    return _over_outline(html, tag, find)
 
 
-def nested_elements(html: Column, tag: str, start_tag: str = "<") -> Column:
-    """Each element of a kind that may nest, with all that it contains; optionally only those with `start_tag`."""
+def with_parents(
+    html: Column,
+    tag: str,
+    describe: Callable[[Column], Column],
+    describe_parent: Callable[[Column], Column],
+    outermost: bool = False,
+) -> Column:
+    """A struct of `own` and `parent` for each `tag` element, or each outermost one, that `describe` gives a value.
 
-    def find(pieces: Column, depths: Column) -> Column:
-        return F.transform(_starts(pieces, depths, start_tag), lambda start: _element_at(pieces, depths, start))
+    A parent is described once, however many of these elements it has. An element that is never closed ends where the
+    next one starts.
+    """
 
-    return _over_pieces(html, tag, find)
+    def described(outline: _Outline, elements: Column) -> Column:
+        def one(element: Column, n: Column) -> Column:
+            own = bind(outline.markup(element, if_never_closed=F.get(elements, n + 1)), describe)
+            return F.struct(own.alias("own"), outline.parent(element).alias("parent"))
 
+        return F.filter(F.transform(elements, one), lambda found: found.own.isNotNull())
 
-def with_parents(html: Column, tag: str, describe: Callable[[Column, Column], Column]) -> Column:
-    """`describe(element, parent)` for each `tag` element. The parent is only looked for if `describe` gets to it."""
+    def joined(outline: _Outline, found: Column, parents: Column) -> Column:
+        def one(element: Column, descriptions: Column) -> Column:
+            return element.withField("parent", descriptions[count_below(parents, element.parent)])
 
-    def find(pieces: Column, depths: Column) -> Column:
-        def describe_at(start: Column) -> Column:
-            parent = _parent_of(pieces, depths, start)
-            return bind(_element_at(pieces, depths, start), lambda element: describe(element, parent))
+        descriptions = F.transform(parents, lambda parent: bind(outline.markup(parent), describe_parent))
+        return bind(descriptions, lambda once: F.transform(found, lambda element: one(element, once)))
 
-        return F.transform(_starts(pieces, depths, f"<(?i:{tag}){_NAME_ENDS}"), describe_at)
+    def find(outline: _Outline) -> Column:
+        starts = outline.starts(f"<(?i:{tag}){_NAME_ENDS}")
+        if outermost:
+            starts = bind(starts, partial(_outermost, outline))
+        return bind(
+            bind(starts, partial(described, outline)),
+            lambda found: bind(F.sort_array(F.array_distinct(found.parent)), partial(joined, outline, found)),
+        )
 
-    return _over_pieces(html, rf"(?!(?:{_TABLE_SKELETON}|{_VOID_ELEMENTS}){_NAME_ENDS})[a-z][^\s/>]*+(?!/>)", find)
+    uncounted = "|".join([_TABLE_SKELETON, _VOID_ELEMENTS, _ITEMS, _NEVER_PARENTS])
+    return _over_outline(_with_optional_ends(html), rf"(?!(?:{uncounted}){_NAME_ENDS})[a-z][^\s/>]*+(?!/>)", find)
 
 
 def without_inner_tables(table: Column) -> Column:
@@ -188,11 +249,11 @@ def without_inner_tables(table: Column) -> Column:
     def cleaned(piece: Column, depth: Column) -> Column:
         return F.when(depth > 1, F.regexp_replace(piece, structure, "")).otherwise(piece)
 
-    def flatten(pieces: Column, depths: Column) -> Column:
-        return F.array_join(F.zip_with(pieces, depths, cleaned), "<")
+    def flatten(outline: _Outline) -> Column:
+        return F.array_join(F.zip_with(outline.pieces, outline.depths, cleaned), "<")
 
     def flatten_if_nested(whole: Column) -> Column:
         is_nested = F.regexp_count(whole, F.lit("<(?i:table)")) > 1
-        return F.when(is_nested, _over_pieces(whole, "table", flatten)).otherwise(whole)
+        return F.when(is_nested, _over_outline(whole, "table", flatten)).otherwise(whole)
 
     return bind(table, flatten_if_nested)

@@ -11,4 +11,10 @@ select url, wanted.page_kind, count(page_id) as n_attempts,
 from wanted left join site_pages using (url)
 where url is not null
 group by url, wanted.page_kind
-having count(html) filter (http_status = 200) = 0
+having last(
+    regexp_matches(
+        regexp_replace(html, '(?is)<!--.*?-->|<script\b.*?</script\s*>', '', 'g'),
+        '<(?i:table)[\s/>]|<(?i:div\s([^>]*\s)?class)\s*=\s*(["'']([^"'']*\s)?)?scorebox[\s"''>]'
+    )
+    order by fetched_at, page_id
+) filter (http_status = 200 and html is not null) is not true

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import markup, site
+from touchline.functions.entities import decode_entities
 from touchline.operators.ordering import top_within
 from touchline.sources.warehouse import Warehouse
 
@@ -19,6 +20,8 @@ MATCH = "match"
 PAGE = ("page_id", "url", "page_kind", "season_id", "fetched_at")
 FETCH_ORDER = ("fetched_at", "page_id")
 
+SCOREBOX = markup.start_tag_with("div", "class", r"(?<![\w-])scorebox(?![\w-])")
+
 
 def was_fetched() -> Column:
     """Whether an attempt brought a page."""
@@ -47,7 +50,7 @@ def links(pages: DataFrame) -> DataFrame:
     """The squad, player and match report links of pages, numbered from 1 within each page."""
 
     def read(anchor: Column) -> Column:
-        href = markup.bind(markup.first_href(anchor), markup.decode_entities)
+        href = decode_entities(markup.first_href(anchor))
         return F.struct(href.alias("href"), markup.text(anchor).alias("text"))
 
     anchors = F.transform(markup.flat_elements(F.col("html"), "a"), read)
@@ -73,6 +76,7 @@ def missing_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Write the list of pages that the configured seasons need and that no fetch has brought yet.
 
     A season needs its standings and fixtures pages, the squads that the former links to and the matches of the latter.
+    A url whose current page holds neither a table nor a score box, such as a waiting page, has to be fetched again.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     site_pages, start = warehouse["site_pages"], F.col("standings_url")
@@ -88,12 +92,14 @@ def missing_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
         .filter((F.col("link_kind") == followed_kind) & F.col("ext_id").isNotNull())
         .select(F.col("link_url").alias("url"), F.col("link_kind").alias("page_kind"))
     )
+    has_data = markup.visible(F.col("html")).rlike(rf"<(?i:table)[\s/>]|{SCOREBOX}")
+    page = F.when(was_fetched(), F.struct(*FETCH_ORDER, has_data.alias("has_data")))
     attempts = (
-        site_pages.select("url", *FETCH_ORDER, "http_status", was_fetched().alias("fetched"))
+        site_pages.select("url", *FETCH_ORDER, "http_status", page.alias("page"))
         .groupBy("url")
         .agg(
             F.count("*").alias("n_attempts"),
-            F.bool_or("fetched").alias("fetched"),
+            F.max("page").has_data.alias("fetched"),
             F.max(F.struct(*FETCH_ORDER, "http_status")).alias("last"),
         )
     )

@@ -5,12 +5,11 @@ Parsing needs no shuffle: a page is exploded into its rows, and a row's cells st
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import markup, site
+from touchline.functions.entities import decode_entities
 from touchline.plans.ingest.pages import FIXTURES, PAGE, SQUAD, STANDINGS, current_pages
 from touchline.plans.ingest.quarantine import accepted, rejected
 from touchline.sources.scratch import materialize
@@ -35,20 +34,17 @@ ROW = ("page_id", "row_no", "season_id", "fetched_at")
 NO_TABLE = "no_table"
 
 
-def _data_table(tables: Column) -> Column:
-    def first(condition: Callable[[Column], Column]) -> Column:
-        return F.get(F.filter(tables, condition), 0)
+def _data_table() -> Column:
+    html, kind = F.col("html"), F.col("page_kind")
 
-    def by_id(kind: str) -> Column:
-        return first(lambda table: table.rlike(r"\A" + markup.start_tag_with("table", "id", f"(?i:{TABLE_IDS[kind]})")))
+    def by_id(of_kind: str) -> Column:
+        start_tag = markup.start_tag_with("table", "id", f"(?i:{TABLE_IDS[of_kind]})")
+        return F.when(kind == of_kind, markup.first_element(html, "table", start_tag))
 
-    kind = F.col("page_kind")
-    naming_squads = first(lambda table: markup.text(table).contains("Squad"))
-    return (
-        F.when(kind == STANDINGS, F.coalesce(by_id(STANDINGS), naming_squads))
-        .when(kind == FIXTURES, F.coalesce(by_id(FIXTURES), F.get(tables, 0)))
-        .when(kind == SQUAD, by_id(SQUAD))
-    )
+    def will_do(table: Column) -> Column:
+        return (kind == FIXTURES) | (kind == STANDINGS) & markup.text(table).contains("Squad")
+
+    return F.coalesce(*map(by_id, TABLE_IDS), F.get(F.filter(markup.outermost_elements(html, "table"), will_do), 0))
 
 
 def _column_names(header: Column) -> Column:
@@ -67,9 +63,8 @@ def table_rows(pages: DataFrame) -> DataFrame:
     Rows that repeat the header are dropped. A page without a usable table gives one row, with a `reject_reason`.
     """
     table, header = F.col("table"), F.col("header")
-    data_table = markup.bind(markup.nested_elements(F.col("html"), "table"), _data_table)
     return (
-        pages.select(*PAGE, markup.without_inner_tables(data_table).alias("table"))
+        pages.select(*PAGE, markup.without_inner_tables(_data_table()).alias("table"))
         .withColumn("header", markup.cell_texts(F.try_element_at(markup.head_rows(table), F.lit(-1))))
         .withColumn("columns", _column_names(header))
         .select(
@@ -152,7 +147,7 @@ def squad_rows(pages: DataFrame) -> DataFrame:
 def _report_href(row: Column) -> Column:
     anchors = F.filter(markup.flat_elements(row, "a"), lambda anchor: anchor.contains(site.MATCH_PATH))
     reports = F.filter(anchors, lambda anchor: site.is_match_link(markup.first_href(anchor), markup.text(anchor)))
-    return markup.bind(markup.first_href(F.get(reports, 0)), markup.decode_entities)
+    return decode_entities(markup.first_href(F.get(reports, 0)))
 
 
 def fixture_rows(pages: DataFrame) -> DataFrame:

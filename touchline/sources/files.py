@@ -19,6 +19,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.isFile(location)

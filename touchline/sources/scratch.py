@@ -34,3 +34,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in a reliable checkpoint, for results that are read more than once."""
     scratch_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like `materialize`, with a folder for each of the few values of `column`, so that a filter reads only its own."""
+    path = files.unused_path(scratch_dir(rows.sparkSession))
+    rows.write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

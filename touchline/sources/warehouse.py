@@ -140,6 +140,12 @@ class Warehouse(Tables):
         """The folders that hold a table: one, plus one for each append."""
         return self._entry(name)["paths"] if name in self else []
 
+    def optional(self, name: str) -> DataFrame:
+        """One of the site's tables, which counts as empty if the input folder does not hold it."""
+        if any(files.exists(self.spark, path) for path in self.paths(name)):
+            return self[name]
+        return as_table(name, self.spark.range(0).limit(0))
+
     def is_input(self, name: str) -> bool:
         return name in self._inputs
 

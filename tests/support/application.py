@@ -60,7 +60,8 @@ def _sent(request, fields):
 
 
 class Application:
-    def __init__(self, tables):
+    def __init__(self, tables, reserved_ids=()):
+        self.reserved_ids = reserved_ids
         self.tables = {name: [dict(row) for row in rows] for name, rows in tables.items()}
         self.last_pick = {}
         for row in sorted(
@@ -94,8 +95,13 @@ class Application:
     def rows(self, table):
         return [row for row in self.tables[table] if "gone" not in row]
 
-    def insert(self, table, key, values):
-        self.tables[table].append({key: max((row[key] for row in self.tables[table]), default=0) + 1, **values})
+    def insert(self, request, table, key, values):
+        taken = {row[key] for row in self.tables[table]}
+        reserved = {row["request_id"]: row[key] for row in self.reserved_ids if row.get(key) is not None}
+        new_id = reserved.get(request["request_id"])
+        if new_id is None or new_id in taken:
+            new_id = max([*taken, *reserved.values()], default=0) + 1
+        self.tables[table].append({key: new_id, **values})
         return "created"
 
     def register(self, request, _):
@@ -111,7 +117,7 @@ class Application:
             if any(user[field] == value for user in self.tables["app_users"]):
                 return f"{field}_taken"
         account = {"full_name": full_name, "is_admin": False, "is_active": True, "created_at": request["received_at"]}
-        return self.insert("app_users", "user_id", {**values, **account})
+        return self.insert(request, "app_users", "user_id", {**values, **account})
 
     def refusal(self, values, row):
         if not all(_is_valid(field, value) for field, value in values.items()):
@@ -132,7 +138,7 @@ class Application:
             values.update(
                 season_id=request["season_id"], home_team_id=request["team_id"], away_team_id=request["away_team_id"]
             )
-        return self.refusal(values, {}) or self.insert(TABLE_OF[entity], f"{entity}_id", values)
+        return self.refusal(values, {}) or self.insert(request, TABLE_OF[entity], f"{entity}_id", values)
 
     def update(self, request, entity):
         values = _sent(request, [field for field in FIELDS[entity] if field in (request["sent_fields"] or [])])
@@ -153,7 +159,7 @@ class Application:
             "player": ["match_events", "user_predictions"],
             "match": [],
         }
-        for table in self.tables.keys() - {"api_requests", "site_pages"}:
+        for table in self.tables.keys() - {"api_requests", "site_pages", "reserved_ids"}:
             for row in self.rows(table):
                 for column in [
                     name for name in row if name.endswith(f"{entity}_id") and row[name] == target[f"{entity}_id"]
@@ -216,4 +222,4 @@ class Application:
             "predicted_team_id": request["team_id"],
             "created_at": now,
         }
-        return self.insert("user_predictions", "prediction_id", values)
+        return self.insert(request, "user_predictions", "prediction_id", values)

@@ -2,12 +2,15 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from functools import partial
 from itertools import groupby
 from statistics import correlation, mean
 
+import pandas as pd
 import pytest
 
 from tests.support.tables import assert_same, by, only, rows, run_sql, write_tables
+from touchline.cli import build_parser
 from touchline.functions.features import MATCH_FEATURES
 from touchline.functions.football import PROBABILITIES
 from touchline.models.boosting import Boosting
@@ -24,11 +27,17 @@ QUICK = Boosting(trees=2, depth=3)
 
 
 @pytest.fixture(scope="module")
-def trained(spark, sample_dir):
+def model_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("models"))
+
+
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir, model_dir):
     jobs = {
-        "match": training.match_model_train,
-        "season": training.season_model_train,
+        "match": partial(training.match_model_train, model_dir=model_dir),
+        "season": partial(training.season_model_train, model_dir=model_dir),
         "point_in_time": training.match_model_point_in_time,
+        "from_pages": scoring.pages_to_predicted_tables,
     }
     return dict(zip(jobs, concurrently(spark, lambda job: rows(job(spark, sample_dir)), jobs.values())))
 
@@ -47,7 +56,7 @@ def assert_ordered_tables(table, tie_break):
         assert positions == list(range(1, len(positions) + 1))
 
 
-def test_match_model_beats_the_commonest_result_on_held_out_matches(spark, sample_dir, trained):
+def test_match_model_beats_the_commonest_result_on_held_out_matches(spark, model_dir, trained):
     scored = trained["match"]
     held_out = [row for row in scored if row["is_test"]]
     assert_chances(scored)
@@ -56,7 +65,7 @@ def test_match_model_beats_the_commonest_result_on_held_out_matches(spark, sampl
     accuracy = mean(row["model_outcome"] == row["result"] for row in held_out)
     assert accuracy > max(results.values()) / len(held_out) + 0.05
 
-    report = by("outcome", reports.match_model_report(spark, sample_dir))
+    report = by("outcome", reports.match_model_report(spark, model_dir))
     assert report["weighted"]["accuracy"] == pytest.approx(accuracy)
     assert {result: report[result]["support"] for result in "ADH"} == results
 
@@ -69,10 +78,10 @@ def test_the_written_split_is_the_one_that_training_uses(spark, sample_dir, trai
     assert Warehouse(spark, output_dir)["match_test_set"].count() == sum(row["is_test"] for row in split)
 
 
-def test_season_models_beat_the_training_mean_on_held_out_rows(spark, sample_dir, trained):
+def test_season_models_beat_the_training_mean_on_held_out_rows(spark, model_dir, trained):
     held_out = [row for row in trained["season"] if row["is_test"]]
     assert len(held_out) == -(-len(trained["season"]) // 5)
-    report = by("target", reports.season_model_report(spark, sample_dir))
+    report = by("target", reports.season_model_report(spark, model_dir))
     for target, label in [("points", "points"), ("position", "league_position")]:
         baseline = mean(row[label] for row in trained["season"] if not row["is_test"])
         error = mean(abs(row[label] - row[f"model_{target}"]) for row in held_out)
@@ -80,7 +89,7 @@ def test_season_models_beat_the_training_mean_on_held_out_rows(spark, sample_dir
         assert (report[target]["mae"], report[target]["n_test"]) == (pytest.approx(error), len(held_out))
 
 
-def test_best_and_worst_are_the_extremes_of_the_held_out_rows(spark, sample_dir, trained):
+def test_best_and_worst_are_the_extremes_of_the_held_out_rows(spark, model_dir, trained):
     misses = {
         row["team_season_id"]: abs(row["league_position"] - row["model_position"])
         for row in trained["season"]
@@ -91,31 +100,31 @@ def test_best_and_worst_are_the_extremes_of_the_held_out_rows(spark, sample_dir,
         for name, sign in [("best", 1), ("worst", -1)]
         for place, (_, key) in enumerate(sorted((sign * miss, key) for key, miss in misses.items())[:5], 1)
     ]
-    assert_same(reports.season_best_worst(spark, sample_dir).select(*expected[0]), expected)
+    assert_same(reports.season_best_worst(spark, model_dir).select(*expected[0]), expected)
 
 
-def test_importances_are_ranked_shares(spark, sample_dir, trained):
+def test_importances_are_ranked_shares(spark, model_dir, trained):
     listed = defaultdict(list)
-    for row in sorted(rows(reports.model_feature_importance(spark, sample_dir)), key=lambda row: row["feature_rank"]):
+    for row in sorted(rows(reports.model_feature_importance(spark, model_dir)), key=lambda row: row["feature_rank"]):
         assert row["feature"] != "home_advantage"
         listed[row["model"]].append(row["importance"])
     assert {model: len(shares) for model, shares in listed.items()} == {"match": 15, "points": 10, "position": 10}
     assert all(shares == sorted(shares, reverse=True) and 0.5 < sum(shares) <= 1 for shares in listed.values())
 
 
-def test_predicted_tables_follow_the_stored_points(spark, sample_dir, trained):
-    predicted = scoring.predicted_league_table(spark, sample_dir)
+def test_predicted_tables_follow_the_stored_points(spark, sample_dir, model_dir, trained):
+    predicted = scoring.predicted_league_table(spark, sample_dir, model_dir)
     table = rows(predicted.join(Warehouse(spark, sample_dir)["team_seasons"], ["season_id", "team_id"]))
     assert len(table) == len(trained["season"])
     assert_ordered_tables(table, "team_id")
     assert correlation([row["model_points"] for row in table], [row["points"] or 0 for row in table]) > 0.8
 
 
-def test_requests_are_answered_by_the_figures_sent(spark, sample_dir, trained):
+def test_requests_are_answered_by_the_figures_sent(spark, sample_dir, model_dir, trained):
     requests = by("request_id", Warehouse(spark, sample_dir)["api_requests"].filter("route like 'predict%'").distinct())
     valid = {row["request_id"] for row in run_sql("model_request_checks", sample_dir) if row["status"] == "ok"}
-    matches = by("request_id", scoring.match_outcome_scoring(spark, sample_dir))
-    seasons = by("request_id", scoring.season_outlook_scoring(spark, sample_dir))
+    matches = by("request_id", scoring.match_outcome_scoring(spark, sample_dir, model_dir))
+    seasons = by("request_id", scoring.season_outlook_scoring(spark, sample_dir, model_dir))
     assert matches.keys() | seasons.keys() == valid & requests.keys()
     assert_chances(matches.values())
     leads = [requests[key]["team_stats"]["points"] > requests[key]["away_stats"]["points"] for key in matches]
@@ -130,6 +139,16 @@ def test_point_in_time_model_is_tested_on_later_matches(spark, sample_dir, train
     )
     assert by("match_id", trained["point_in_time"]).keys() == by("match_id", later).keys()
     assert_chances(trained["point_in_time"])
+    over_home_wins, over_away_wins = (
+        mean(row["p_home"] for row in trained["point_in_time"] if row["result"] == result) for result in "HA"
+    )
+    assert over_home_wins > over_away_wins
+
+
+def test_tables_predicted_from_pages_rank_teams_like_their_points(trained):
+    table = pd.DataFrame(trained["from_pages"]).fillna({"points": 0})
+    assert len(table) >= 100
+    assert correlation(table.model_points.rank(), table.points.rank()) > 0.8
 
 
 def test_kick_off_features_ignore_own_and_later_scores(spark, odd, odd_dir, tmp_path):
@@ -147,13 +166,13 @@ def test_kick_off_features_ignore_own_and_later_scores(spark, odd, odd_dir, tmp_
 
 
 def test_held_out_rows_do_not_influence_the_model(spark, odd, odd_dir, tmp_path):
-    first = by("match_id", training.match_model_train(spark, odd_dir, boosting=QUICK))
+    first = by("match_id", training.match_model_train(spark, odd_dir, str(tmp_path / "first"), QUICK))
     altered = [
         {**row, "home_xg": 77} if first.get(row["match_id"], {}).get("is_test") else row
         for row in odd["league_matches"]
     ]
     folder = write_tables(tmp_path / "altered", {**odd, "league_matches": altered[::-1]})
-    second = rows(training.match_model_train(spark, folder, boosting=QUICK))
+    second = rows(training.match_model_train(spark, folder, str(tmp_path / "second"), QUICK))
     assert_same(*([row for row in scored if not row["is_test"]] for scored in (first.values(), second)))
 
 
@@ -162,7 +181,7 @@ def test_season_models_train_on_a_file_without_ids(spark, odd_dir, tmp_path):
     write_csv(data, str(tmp_path / "seasons"))
     scored = training.train_season_model(spark, str(tmp_path / "seasons"), str(tmp_path / "model"), QUICK)
     assert len(by("team_season_id", scored)) == data.count()
-    assert reports.season_model_report(spark, odd_dir, str(tmp_path / "model")).count() == 2
+    assert reports.season_model_report(spark, str(tmp_path / "model")).count() == 2
 
 
 def test_a_missing_feature_counts_as_zero(spark, small_models):
@@ -178,9 +197,15 @@ def test_scoring_without_a_saved_model_fails_clearly(spark, odd_dir, tmp_path):
         scoring.season_outlook_scoring(spark, odd_dir, model_dir=str(tmp_path))
 
 
-def test_refresh_forecasts_only_unplayed_matches(spark, odd, odd_dir, output_dir, small_models):
+def test_the_command_line_asks_for_the_model_folder(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["match_pick_game", "--data-dir", "dumps"])
+    assert "required: --model-dir" in capsys.readouterr().err
+
+
+def test_refresh_forecasts_only_unplayed_matches(spark, odd, odd_dir, small_models, output_dir):
     first, second = (
-        by("match_id", scoring.match_forecast_refresh(spark, odd_dir, output_dir, small_models)) for _ in range(2)
+        by("match_id", scoring.match_forecast_refresh(spark, odd_dir, small_models, output_dir)) for _ in range(2)
     )
     assert first == second and any(row["refreshed"] for row in first.values())
     entered = {(row["season_id"], row["team_id"]) for row in odd["team_seasons"]}

@@ -1,10 +1,12 @@
 """The daily games, settling, the estimates, and the replay of the whole request log."""
 
+import random
 from collections import Counter
 
 import pytest
 
 from tests.support.application import Application
+from tests.support.odd_tables import MATCHES, PLAYERS, TEAMS, USERS
 from tests.support.tables import assert_same, by, only, rows, run_sql, write_tables
 from touchline.functions.football import PROBABILITIES
 from touchline.models.match import MatchModel
@@ -29,8 +31,8 @@ def accepted_ids(data_dir, kind):
     }
 
 
-def test_match_game_scores_stores_and_ranks_each_pick_once(spark, odd, odd_dir, output_dir, small_models):
-    played, again = (by("request_id", match_pick_game(spark, odd_dir, output_dir, small_models)) for _ in range(2))
+def test_match_game_scores_stores_and_ranks_each_pick_once(spark, odd, odd_dir, small_models, output_dir):
+    played, again = (by("request_id", match_pick_game(spark, odd_dir, small_models, output_dir)) for _ in range(2))
     assert played == again and played.keys() == accepted_ids(odd_dir, "match_outcome")
     assert {pick["overridden"] for pick in played.values()} == {True, False}
     answers = by(
@@ -59,7 +61,7 @@ def test_match_game_scores_stores_and_ranks_each_pick_once(spark, odd, odd_dir,
     }
 
 
-def test_season_game_rewards_picks_near_the_models(spark, odd, odd_dir, tmp_path, output_dir, small_models):
+def test_season_game_rewards_picks_near_the_models(spark, odd, odd_dir, tmp_path, small_models, output_dir):
     blind = by("request_id", season_pick_game(spark, odd_dir, model_dir=small_models))
     assert blind.keys() == accepted_ids(odd_dir, "season_performance")
     copied = {
@@ -69,7 +71,7 @@ def test_season_game_rewards_picks_near_the_models(spark, odd, odd_dir, tmp_path
     }
     requests = [{**row, **copied.get(row["request_id"], {})} for row in odd["api_requests"]]
     folder = write_tables(tmp_path / "informed", {**odd, "api_requests": requests})
-    played = by("request_id", season_pick_game(spark, folder, output_dir, small_models))
+    played = by("request_id", season_pick_game(spark, folder, small_models, output_dir))
     assert copied and all(played[key]["is_correct"] for key in copied)
     for pick in played.values():
         points_close = abs(pick["predicted_points"] - pick["model_points"]) <= 0.05 * pick["model_points"] > 0
@@ -140,12 +142,20 @@ def test_audience_estimates_are_close_also_for_a_huge_following(spark, odd, tmp_
     assert_same(approx_team_audience(spark, repeated), approx_team_audience(spark, folder))
 
 
-def test_replay_equals_serving_the_whole_log_in_order(spark, odd, odd_dir, output_dir, small_models):
+def test_replay_equals_serving_the_whole_log_in_order(spark, odd, tmp_path, small_models, output_dir):
+    # Two thirds of the requests have ids reserved, of which many are stored already or handed out twice.
+    draw, highest = random.Random(1), {"user_id": USERS, "team_id": TEAMS, "player_id": PLAYERS, "match_id": MATCHES}
+    reserved = [
+        {"request_id": number, **{key: stored + draw.randint(-1, 9) for key, stored in highest.items()}}
+        for number in sorted({row["request_id"] for row in odd["api_requests"]})
+        if number % 3
+    ]
     # A stored row with both a team and a player stands for two follows, which end independently.
     separate = [{**row, other: None} for row in odd["user_follows"] for other in ("team_id", "player_id")]
-    application = Application({**odd, "user_follows": separate})
+    application = Application({**odd, "user_follows": separate}, reserved)
     served = application.serve("register", "create", "update", "delete", "follow", "unfollow", "pick")
-    verdicts = request_log_replay(spark, odd_dir, output_dir, small_models)
+    folder = write_tables(tmp_path / "input", {**odd, "reserved_ids": reserved})
+    verdicts = request_log_replay(spark, folder, small_models, output_dir)
     assert {key: row["status"] for key, row in by("request_id", verdicts).items()} == served
 
     written = Warehouse(spark, output_dir)

@@ -1,12 +1,13 @@
 """The jobs over the request log against an application that serves one request at a time."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
 from tests.support.application import FIELDS, TABLE_OF, Application
 from tests.support.tables import assert_same, by, only, read_tables, rows, write_tables
-from touchline.operators.cascade import cascade, survivors
+from touchline.operators.cascade import cascade, tables_after
 from touchline.plans.admin.creates import match_create, player_create, team_create
 from touchline.plans.admin.deletes import cascade_delete
 from touchline.plans.admin.patches import match_patch, player_patch, team_patch
@@ -100,6 +101,22 @@ def test_deletes_leave_the_tables_as_serving_them_would(spark, odd, odd_dir, out
     assert statuses(written["cascade_delete_refused"]).items() <= refusals(served).items()
 
 
+@pytest.mark.parametrize(("match_id", "changed"), [(1, {"league_matches", "match_events"}), (3, set())])
+def test_a_delete_rewrites_only_the_tables_that_it_changes(spark, tmp_path, output_dir, match_id, changed):
+    request = {"request_id": 1, "received_at": datetime(2025, 1, 1), "route": "delete_match", "user_id": 1}
+    tables = {
+        "app_users": [{"user_id": 1, "is_admin": True, "is_active": True}],
+        "league_matches": [{"match_id": 1}, {"match_id": 2}],
+        "match_events": [{"match_id": 1, "event_id": 1}],
+        "match_lineups": [{"lineup_id": 1, "match_id": 2}],
+        "api_requests": [{**request, "match_id": match_id}],
+    }
+    folder = write_tables(tmp_path / "input", tables)
+    assert cascade_delete(spark, folder, output_dir).count() == len(changed)
+    before, after = Warehouse(spark, folder), Warehouse(spark, output_dir)
+    assert {name for name in DATABASE_TABLES if after.paths(name) != before.paths(name)} == changed
+
+
 def test_refused_follow_requests_get_their_reason(spark, odd, odd_dir, output_dir):
     refused = refusals(Application(odd).serve("follow", "unfollow"))
     assert set(refused.values()) == {"no_user", "unknown_target", "already_following", "not_following"}
@@ -109,9 +126,9 @@ def test_refused_follow_requests_get_their_reason(spark, odd, odd_dir, output_di
 
 
 def test_deleting_a_fan_and_a_season_leaves_nothing_that_points_at_them(spark, odd_dir):
-    first = spark.range(1, 2)
-    marked = cascade(Warehouse(spark, odd_dir), {"app_users": first, "seasons": first})
-    left = {name: rows(survivors(table)) for name, table in marked.items()}
+    first, tables = spark.range(1, 2), Warehouse(spark, odd_dir)
+    marked = cascade(tables, {"app_users": first, "seasons": first})
+    left = {name: rows(table) for name, table in tables_after(tables, marked).items()}
     assert all(left.values())
     assert not [row for table in left.values() for row in table if 1 in (row.get("user_id"), row.get("season_id"))]
     gone = by("match_id", marked["league_matches"].filter("effect = 'deleted'"))

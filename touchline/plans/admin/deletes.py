@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.cascade import cascade, survivors
+from touchline.operators.cascade import cascade, effects, tables_after
 from touchline.operators.joins import flag_found, lookup_table, union_all
 from touchline.plans.admin.entities import ENTITIES, Entity
 from touchline.plans.requests import (
@@ -22,7 +22,6 @@ from touchline.plans.requests import (
     with_permission,
 )
 from touchline.session import concurrently
-from touchline.sources.schemas import TABLES
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
 
@@ -54,23 +53,21 @@ def targets_by_table(applied: DataFrame) -> dict[str, DataFrame]:
     return dict(zip([entity.table for entity in ENTITIES], concurrently(applied.sparkSession, ids, ENTITIES)))
 
 
-def _effects(name: str, marked: DataFrame) -> DataFrame:
-    row_key = F.array_join(F.array(*TABLES[name].key).cast("array<string>"), "/", "")
-    affected = marked.filter(F.col("effect").isNotNull())
-    return affected.select(F.lit(name).alias("table_name"), row_key.alias("row_key"), "effect")
-
-
 def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Carry admins' deletions through all tables in one commit. Returns each row that was deleted or set to null."""
+    """Carry admins' deletions through all tables in one commit. Returns each row that was deleted or set to null.
+
+    Tables in which nothing changes are not written again.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     ledger = Ledger(warehouse, "cascade_delete")
     judged = materialize(judge_deletes(ledger.unseen(), warehouse))
     applied = F.col("status") == APPLIED
-    marked = cascade(warehouse, targets_by_table(judged.filter(applied)))
+    affected = cascade(warehouse, targets_by_table(judged.filter(applied)))
+    no_effects = spark.createDataFrame([], "table_name string, row_key string, effect string").limit(0)
     ledger.commit(
         judged.filter(applied),
         judged.filter(~applied),
-        append={"cascade_delete_effects": union_all(_effects(name, rows) for name, rows in marked.items())},
-        replace={name: survivors(rows) for name, rows in marked.items()},
+        append={"cascade_delete_effects": union_all([no_effects, *effects(affected)])},
+        replace=tables_after(warehouse, affected),
     )
     return warehouse["cascade_delete_effects"]

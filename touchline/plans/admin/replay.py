@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from touchline.functions.football import MATCH_OUTCOME
 from touchline.models.match import MatchModel
 from touchline.models.season import SeasonModel
-from touchline.operators.cascade import cascade, survivors
+from touchline.operators.cascade import cascade, tables_after
 from touchline.operators.joins import flag_found, lookup_table, same_rows, union_all
 from touchline.operators.merge import with_new_ids
+from touchline.operators.ordering import top_within
 from touchline.plans.admin import creates, patches
 from touchline.plans.admin.deletes import delete_requests
 from touchline.plans.admin.entities import MATCH, PLAYER, TEAM
@@ -72,8 +73,18 @@ def _verdicts(*judged: DataFrame) -> DataFrame:
     return union_all(rows.select("request_id", "status") for rows in judged)
 
 
-def _created(judged: DataFrame, stored: DataFrame) -> DataFrame:
-    return with_new_ids(judged.filter(F.col("status") == CREATED), stored, stored.columns[0], REQUEST_ORDER)
+def _created(judged: DataFrame, stored: DataFrame, reserved: DataFrame) -> DataFrame:
+    """The successful creations, each under the id that was reserved for its request.
+
+    If there is none, or a stored or earlier row has it, the new id goes on from the highest stored or reserved one.
+    """
+    key = stored.columns[0]
+    created, reserved = judged.filter(F.col("status") == CREATED).drop(key), reserved.select("request_id", key).dropna()
+    offered = created.join(reserved, "request_id").join(stored, key, "left_anti")
+    granted = materialize(top_within(offered, [key], REQUEST_ORDER, 1, "_place").drop("_place"))
+    taken = union_all(rows.select(key) for rows in (stored, reserved))
+    others = with_new_ids(created.join(granted, "request_id", "left_anti"), taken, key, REQUEST_ORDER)
+    return granted.unionByName(others)
 
 
 def _births(created: DataFrame, key: str) -> DataFrame:
@@ -103,18 +114,18 @@ def _with_deletes(
     return Replayed(rows, _verdicts(_masked(deletes, lifetimes, "target_id").withColumn("status", status)), lifetimes)
 
 
-def replay_users(log: DataFrame, stored: DataFrame) -> Replayed:
+def replay_users(log: DataFrame, reserved: DataFrame, stored: DataFrame) -> Replayed:
     """Sign-ups depend on nothing else, and users are never deleted."""
     judged = materialize(accounts.judge_sign_ups(log, stored))
-    created = accounts.new_accounts(judged.filter(F.col("status") == CREATED), stored)
+    created = accounts.as_accounts(_created(judged, stored, reserved))
     rows = stored.unionByName(conform(created, stored.schema))
     return Replayed(rows, _verdicts(judged), lookup_table(_births(created, "user_id")))
 
 
-def replay_teams(log: DataFrame, users: DataFrame, stored: DataFrame) -> Replayed:
+def replay_teams(log: DataFrame, reserved: DataFrame, users: DataFrame, stored: DataFrame) -> Replayed:
     """Creations, renames and deletions compete for names, so they are settled together.
 
-    A new team's id depends on which earlier creations succeeded, and requests for that id can change later verdicts.
+    Whether a new id exists depends on which creations succeeded, and requests for that id can change later verdicts.
     So the pass is repeated until the ids that requests name stay with the same teams, which is usually at once.
     """
     new_teams = materialize(creates.check_new_teams(log, users))
@@ -133,7 +144,7 @@ def replay_teams(log: DataFrame, users: DataFrame, stored: DataFrame) -> Replaye
         ]
         clashes = materialize(patches.name_clashes(union_all(claims), stored))
         creations = patches.refuse_clashes(new_teams, clashes)
-        created = _created(creations, stored)
+        created = _created(creations, stored, reserved)
         addressed = materialize(created.join(named_ids, "team_id", "left_semi").select(*guess.columns))
         if same_rows(guess, addressed):
             break
@@ -145,11 +156,14 @@ def replay_teams(log: DataFrame, users: DataFrame, stored: DataFrame) -> Replaye
     return Replayed(rows, _verdicts(creations, updates, teams.verdicts), teams.lifetimes)
 
 
-def replay_players(log: DataFrame, users: DataFrame, stored: DataFrame, teams: Replayed) -> Replayed:
+def replay_players(
+    log: DataFrame, reserved: DataFrame, users: DataFrame, stored: DataFrame, teams: Replayed
+) -> Replayed:
     """A player can only join a team that is there at the time."""
     sent = _masked(_of(log, "create_player", "update_player"), teams.lifetimes, "team_id")
     new_players = materialize(creates.judge_new_players(sent, users, teams.rows))
-    players = _with_deletes(delete_requests(_of(log, "delete_player"), users), stored, _created(new_players, stored))
+    created = _created(new_players, stored, reserved)
+    players = _with_deletes(delete_requests(_of(log, "delete_player"), users), stored, created)
     sent = _masked(sent, players.lifetimes, "player_id")
     updates = materialize(patches.judge_player_updates(sent, users, players.rows, teams.rows))
     rows = materialize(patches.patched(players.rows, updates, PLAYER))
@@ -157,12 +171,12 @@ def replay_players(log: DataFrame, users: DataFrame, stored: DataFrame, teams: R
 
 
 def replay_matches(
-    log: DataFrame, users: DataFrame, stored: DataFrame, teams: Replayed, seasons: DataFrame
+    log: DataFrame, reserved: DataFrame, users: DataFrame, stored: DataFrame, teams: Replayed, seasons: DataFrame
 ) -> Replayed:
     """A match needs both its teams, and goes with the first of them to be deleted."""
     sent = _masked(_of(log, "create_match"), teams.lifetimes, "team_id", "away_team_id")
     new_matches = materialize(creates.judge_new_matches(sent, users, teams.rows, seasons))
-    created = _created(new_matches, stored)
+    created = _created(new_matches, stored, reserved)
     with_their_teams = (
         union_all(rows.select("match_id", "home_team_id", "away_team_id") for rows in (stored, created))
         .select("match_id", F.explode(F.array("home_team_id", "away_team_id")).alias("id"))
@@ -220,29 +234,28 @@ def replay_picks(
     return tables, _verdicts(judged.withColumn("status", status), checked.filter(F.col("status") != OK))
 
 
-def request_log_replay(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
-) -> DataFrame:
+def request_log_replay(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay all sign-ups, edits, deletions, follows and picks on the dumps, in time order, and write all tables.
 
     It always starts from the dumps, and its output is like a fresh dump: later jobs should get only newer requests.
+    New rows get the ids in `reserved_ids`, if the folder has it, so that later requests for them find them.
     Returns the `status` of every request that tried to change something.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    log = warehouse.input("api_requests")
+    log, reserved = warehouse.input("api_requests"), warehouse.optional("reserved_ids")
     dumps = {name: warehouse.input(name) for name in DATABASE_TABLES}
     # Nobody becomes an admin through the log, so admins' requests are checked against the dumped users.
     stored_users, seasons = dumps["app_users"], dumps["seasons"]
     models, users, teams = together(
         spark,
-        lambda: both_models(Warehouse(spark, data_dir), model_dir),
-        lambda: replay_users(log, stored_users),
-        lambda: replay_teams(log, stored_users, dumps["teams"]),
+        lambda: both_models(model_dir, spark),
+        lambda: replay_users(log, reserved, stored_users),
+        lambda: replay_teams(log, reserved, stored_users, dumps["teams"]),
     )
     players, matches, (pick_tables, pick_verdicts) = together(
         spark,
-        lambda: replay_players(log, stored_users, dumps["players"], teams),
-        lambda: replay_matches(log, stored_users, dumps["league_matches"], teams, seasons),
+        lambda: replay_players(log, reserved, stored_users, dumps["players"], teams),
+        lambda: replay_matches(log, reserved, stored_users, dumps["league_matches"], teams, seasons),
         lambda: replay_picks(log, dumps["user_predictions"], seasons, users, teams, models),
     )
     follow_tables, follow_verdicts = replay_follows(log, dumps["user_follows"], users, teams, players)
@@ -251,7 +264,7 @@ def request_log_replay(
     replayed = {"app_users": users, **deletable}
     tables = {**dumps, **pick_tables, **follow_tables, **{name: table.rows for name, table in replayed.items()}}
     deleted = {name: _deaths(table.lifetimes) for name, table in deletable.items()}
-    tables.update({name: survivors(rows) for name, rows in cascade(tables, deleted).items()})
+    tables.update(tables_after(tables, cascade(tables, deleted)))
     tables["leaderboard"] = leaderboard(tables["app_users"], tables["user_predictions"])
     tables["replay_verdicts"] = _verdicts(
         pick_verdicts, follow_verdicts, *[table.verdicts for table in replayed.values()]

@@ -50,11 +50,15 @@ def judge_sign_ups(requests: DataFrame, users: DataFrame) -> DataFrame:
     return judged.select(*REQUEST_ORDER, "username", "email", "full_name", status.alias("status"))
 
 
-def new_accounts(sign_ups: DataFrame, users: DataFrame) -> DataFrame:
-    """Accepted sign-ups as active accounts without admin rights, under new ids."""
+def as_accounts(sign_ups: DataFrame) -> DataFrame:
+    """Accepted sign-ups as active accounts without admin rights."""
     defaults = {column: F.lit(value) for column, value in TABLES["app_users"].defaults.items()}
-    with_ids = with_new_ids(sign_ups, users, "user_id", REQUEST_ORDER)
-    return with_ids.withColumns({**defaults, "created_at": F.col("received_at")})
+    return sign_ups.withColumns({**defaults, "created_at": F.col("received_at")})
+
+
+def new_accounts(sign_ups: DataFrame, users: DataFrame) -> DataFrame:
+    """Accepted sign-ups as accounts under new ids."""
+    return as_accounts(with_new_ids(sign_ups, users, "user_id", REQUEST_ORDER))
 
 
 def user_registration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

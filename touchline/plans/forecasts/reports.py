@@ -25,20 +25,20 @@ FEATURES_SHOWN = {"match": 15, "points": 10, "position": 10}
 EXTREMES_SHOWN = 5
 
 
-def match_model_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def match_model_report(spark: SparkSession, model_dir: str) -> DataFrame:
     """The match model's confusion matrix, precision, recall, F1 and accuracy on the held-out matches."""
-    return match_evaluation(trained(MATCH, Warehouse(spark, data_dir), model_dir).predictions().filter("is_test"))
+    return match_evaluation(trained(MATCH, spark, model_dir).predictions().filter("is_test"))
 
 
-def season_model_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def season_model_report(spark: SparkSession, model_dir: str) -> DataFrame:
     """The held-out errors of the points model and the position model."""
-    return season_evaluation(trained(SEASON, Warehouse(spark, data_dir), model_dir).predictions())
+    return season_evaluation(trained(SEASON, spark, model_dir).predictions())
 
 
-def season_best_worst(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def season_best_worst(spark: SparkSession, model_dir: str) -> DataFrame:
     """The five held-out teams whose position the models got best, and the five that they got worst."""
     held_out = (
-        trained(SEASON, Warehouse(spark, data_dir), model_dir)
+        trained(SEASON, spark, model_dir)
         .predictions()
         .filter("is_test")
         .select(
@@ -60,9 +60,9 @@ def season_best_worst(spark: SparkSession, data_dir: str, model_dir: str | None
     )
 
 
-def model_feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def model_feature_importance(spark: SparkSession, model_dir: str) -> DataFrame:
     """The features that matter most to the match, points and position models, by their share of the splits' gain."""
-    match, season = both_models(Warehouse(spark, data_dir), model_dir)
+    match, season = both_models(model_dir, spark)
     shares = {"match": match.importances(), **{target: season.importances(target) for target in season.labels}}
     listed = [
         F.struct(F.lit(model), F.lit(place), F.lit(feature), F.lit(shares[model][feature]))

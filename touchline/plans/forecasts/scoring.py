@@ -1,6 +1,6 @@
 """Applying the saved models to requests, unplayed matches and league tables.
 
-`model_dir` is the folder of a trained model. Without one, a model is trained on the input tables, once per application.
+`model_dir` is the folder of a trained model. A job fails if that holds none of the kind that it needs.
 """
 
 from __future__ import annotations
@@ -36,11 +36,11 @@ def _checked(warehouse: Warehouse, route: str, *keep: str) -> tuple[DataFrame, D
 
 
 def match_outcome_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the match model's answer to every valid match prediction request."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    model = trained(MATCH, warehouse, model_dir).model()
+    model = trained(MATCH, spark, model_dir).model()
     valid, refused = _checked(warehouse, PREDICT_MATCH, "team_id", "away_team_id", "team_stats", "away_stats")
     asked = valid.select("request_id", F.col("team_id").alias("home_team_id"), "away_team_id", *sent_match_features())
     answers = model.score(asked).select("request_id", "home_team_id", "away_team_id", *MATCH_ANSWER)
@@ -49,11 +49,11 @@ def match_outcome_scoring(
 
 
 def season_outlook_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the season models' answer to every valid season prediction request."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    model = trained(SEASON, warehouse, model_dir).model()
+    model = trained(SEASON, spark, model_dir).model()
     valid, refused = _checked(warehouse, PREDICT_SEASON, "team_id", "team_stats")
     asked = valid.select("request_id", "team_id", *sent_season_features())
     answers = model.score(asked).select("request_id", "team_id", *SEASON_ANSWER)
@@ -62,18 +62,14 @@ def season_outlook_scoring(
 
 
 def match_forecast_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_dir: str | None = None,
-    now: str = DUMP_TIME,
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None, now: str = DUMP_TIME
 ) -> DataFrame:
     """Forecast all unplayed matches whose teams have table rows, and store the chances in the matches' `forecast`.
 
     Returns all forecasts, refreshed or not. A stored tip for the score stays, since the model gives none.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    model = trained(MATCH, warehouse, model_dir).model()
+    model = trained(MATCH, spark, model_dir).model()
     matches = warehouse["league_matches"]
     due = with_season_figures(matches.filter("home_score is null and away_score is null"), warehouse["team_seasons"])
     features = [*side_by_side_features(), *serving_xg_features(F.col("home_xg"), F.col("away_xg"))]
@@ -103,11 +99,11 @@ def predicted_tables(tables: Tables, model: SeasonModel, tie_break: str) -> Data
 
 
 def predicted_league_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the predicted final table of every season, its teams ordered by predicted points."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    predicted = predicted_tables(warehouse, trained(SEASON, warehouse, model_dir).model(), tie_break="team_id")
+    predicted = predicted_tables(warehouse, trained(SEASON, spark, model_dir).model(), tie_break="team_id")
     warehouse.commit(replace={"predicted_tables": predicted})
     return warehouse["predicted_tables"].drop("ext_id", "points")
 
@@ -129,7 +125,7 @@ def pages_to_predicted_tables(
         train_season_model(spark, warehouse.paths(training_set)[0], model_dir, boosting)
         stages.finish("train")
     if stages.due("predict"):
-        predicted = predicted_tables(warehouse, trained(SEASON, warehouse, model_dir).model(), tie_break="ext_id")
+        predicted = predicted_tables(warehouse, trained(SEASON, spark, model_dir).model(), tie_break="ext_id")
         stages.finish("predict", replace={"ingest/predicted_tables": predicted})
     warehouse.commit(link={"predicted_tables": ["ingest/predicted_tables"]})
     return warehouse["predicted_tables"].drop("team_id").withColumnRenamed("ext_id", "team_ext_id")

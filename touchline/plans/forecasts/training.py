@@ -1,13 +1,12 @@
 """Training the models, and finding the trained model that a scoring job should use.
 
-One `model_dir` can hold both kinds of model. Without one, models are kept for the running application only.
+One `model_dir` can hold both kinds of model. No job ever trains a model in passing.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import astuple
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,6 @@ from touchline.operators.metrics import class_report, regression_errors
 from touchline.operators.ordering import numbered
 from touchline.operators.splits import hold_out
 from touchline.plans.league.standings import records_before_matches
-from touchline.plans.stages import fingerprint
 from touchline.plans.training.extracts import (
     MATCH_OUTCOMES_SCHEMA,
     TEAM_SEASONS_SCHEMA,
@@ -36,7 +34,7 @@ from touchline.session import concurrently
 from touchline.sources import files
 from touchline.sources.csv_files import read_csv, write_csv
 from touchline.sources.schemas import STANDING_FIGURES
-from touchline.sources.scratch import materialize, scratch_dir
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -136,43 +134,29 @@ MATCH = Recipe(MatchModel, match_outcomes, train_match_model)
 SEASON = Recipe(SeasonModel, lambda tables: team_season_rows(tables, "team_season_id"), train_season_model)
 
 
-def _scratch_model_dir(recipe: Recipe, tables: Warehouse, boosting: Boosting) -> str:
-    """A folder of this application's own, named after the settings and the content of the training set."""
-    name = "-".join(map(str, [recipe.model_type.kind, *astuple(boosting), fingerprint(recipe.training_set(tables))]))
-    return f"{scratch_dir(tables.spark)}/models/{name}"
-
-
-def _export_and_train(recipe: Recipe, tables: Warehouse, model_dir: str | None, boosting: Boosting) -> DataFrame:
-    model_dir = model_dir or _scratch_model_dir(recipe, tables, boosting)
+def _export_and_train(recipe: Recipe, tables: Warehouse, model_dir: str, boosting: Boosting) -> DataFrame:
     training_file = files.unused_path(f"{model_dir}/training_sets")
     write_csv(recipe.training_set(tables), training_file)
     return recipe.train(tables.spark, training_file, model_dir, boosting)
 
 
-def trained(recipe: Recipe, tables: Warehouse, model_dir: str | None) -> ModelFolder:
-    """The model folder `model_dir`. Without one, that of the model of these tables, which is trained on first use."""
-    if model_dir is None:
-        model_dir = _scratch_model_dir(recipe, tables, Boosting())
-        if not ModelFolder(tables.spark, recipe.model_type, model_dir).has_model():
-            log.warning("no model folder was given, so a %s model is trained first", recipe.model_type.kind)
-            _export_and_train(recipe, tables, model_dir, Boosting())
-    return ModelFolder(tables.spark, recipe.model_type, model_dir)
+def trained(recipe: Recipe, spark: SparkSession, model_dir: str) -> ModelFolder:
+    """The versions of a kind of model in `model_dir`. Using them fails with `ModelNotFound` if there is none."""
+    return ModelFolder(spark, recipe.model_type, model_dir)
 
 
-def both_models(tables: Warehouse, model_dir: str | None) -> list[BoostedModel]:
+def both_models(model_dir: str, spark: SparkSession) -> list[BoostedModel]:
     """The match model and the season model, fetched side by side."""
-    return concurrently(tables.spark, lambda recipe: trained(recipe, tables, model_dir).model(), [MATCH, SEASON])
+    return concurrently(spark, lambda recipe: trained(recipe, spark, model_dir).model(), [MATCH, SEASON])
 
 
-def match_model_train(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, boosting: Boosting = Boosting()
-) -> DataFrame:
+def match_model_train(spark: SparkSession, data_dir: str, model_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Export the match training set and train the match model on it. Returns every match with its chances."""
     return _export_and_train(MATCH, Warehouse(spark, data_dir), model_dir, boosting)
 
 
 def season_model_train(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, boosting: Boosting = Boosting()
+    spark: SparkSession, data_dir: str, model_dir: str, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """Export the season training set and train both season models on it. Returns every row with its predictions."""
     return _export_and_train(SEASON, Warehouse(spark, data_dir), model_dir, boosting)

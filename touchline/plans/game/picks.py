@@ -95,22 +95,18 @@ def _play(
     return ledger.accepted()
 
 
-def match_pick_game(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
-) -> DataFrame:
+def match_pick_game(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
     """Play all match picks: a pick of the outcome that the model favours earns a point. Returns the accepted ones."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    score = partial(score_match_picks, trained(MATCH, warehouse, model_dir).model())
+    score = partial(score_match_picks, trained(MATCH, spark, model_dir).model())
     details = ("predicted_outcome", "overridden", *MATCH_ANSWER)
     return _play(warehouse, PICK_MATCH, MATCH_PICK, score).select(*_PICK_SHOWN, *details, "is_correct", "points_earned")
 
 
-def season_pick_game(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
-) -> DataFrame:
+def season_pick_game(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
     """Play all season picks: one close to the models' points and position earns a point. Returns the accepted ones."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    score = partial(score_season_picks, trained(SEASON, warehouse, model_dir).model())
+    score = partial(score_season_picks, trained(SEASON, spark, model_dir).model())
     details = ("predicted_points", "predicted_position", *SEASON_ANSWER)
     played = _play(warehouse, PICK_SEASON, SEASON_PICK, score)
     return played.select(*_PICK_SHOWN, *details, "is_correct", "points_earned")

@@ -173,6 +173,11 @@ LOG_TABLES = {
         key=("page_id",),
         required=("page_id", "url", "page_kind", "fetched_at"),
     ),
+    "reserved_ids": Table(
+        schema="request_id bigint, user_id bigint, team_id bigint, player_id bigint, match_id bigint",
+        key=("request_id",),
+        required=("request_id",),
+    ),
 }
 
 TABLES = {**DATABASE_TABLES, **LOG_TABLES}

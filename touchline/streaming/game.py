@@ -94,14 +94,14 @@ def stream_pick_cooldown(
 
 
 def stream_match_pick_game(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Play arriving match picks through cooldown and model, and keep the players' totals in `live_game_leaderboard`.
 
     A scored pick that a late one displaces stays in `live_scored_picks` with `stands` false and gives its point back.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    model = trained(MATCH, warehouse, model_dir).model()
+    model = trained(MATCH, spark, model_dir).model()
     cooldown = LiveCooldown(warehouse, "live_match_picks", [PICK_MATCH], MATCH_PICK)
     stored_totals = materialize(prediction_totals(warehouse["user_predictions"]))
     overridden, points = F.col("overridden").cast("int"), F.col("points_earned")

@@ -2,16 +2,21 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_same, rows, run_sql, write_file, write_tables
+from tests.support.application import Application
+from tests.support.tables import assert_same, by, rows, run_sql, write_file, write_tables
+from touchline.operators.joins import fan_out
+from touchline.plans.fans.feed import goal_news, subscriptions
 from touchline.plans.game.picks import match_pick_game
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import fans, football, game
+from touchline.streaming.feed import feed_changes, live_feed, stream_activity_feed, stream_news_feed
 from touchline.streaming.runner import Pace
 
 ONE_FILE = Pace(max_files_per_batch=1)
@@ -19,7 +24,7 @@ SOURCES = {
     football.stream_page_ingest: "site_pages",
     football.stream_event_ingest: "match_events",
     football.stream_standings: "league_matches",
-    fans.stream_activity_feed: "match_events",
+    stream_activity_feed: "match_events",
     fans.stream_follower_counts: "api_requests",
     game.stream_pick_cooldown: "api_requests",
     game.stream_leaderboard: "user_predictions",
@@ -44,10 +49,10 @@ def feed(spark, odd, tmp_path, output_dir, monkeypatch):
         arrive(0)
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
             patched.setattr(Warehouse, "commit", commit_and_die)
-            job(spark, folder, output_dir, pace=ONE_FILE, **options)
+            job(spark, folder, output_dir=output_dir, pace=ONE_FILE, **options)
         arrive(1)
         arrive(2)
-        return job(spark, folder, output_dir, pace=ONE_FILE, **options)
+        return job(spark, folder, output_dir=output_dir, pace=ONE_FILE, **options)
 
     return run
 
@@ -63,9 +68,9 @@ def test_stream_ends_like_the_batch(spark, feed, odd_dir, output_dir, job):
         assert_same(written["live_picks"], run_sql("pick_cooldown", odd_dir))
 
 
-def test_live_game_takes_back_displaced_picks(spark, feed, odd_dir, tmp_path, output_dir, small_models):
+def test_live_game_takes_back_displaced_picks(spark, feed, odd_dir, tmp_path, small_models, output_dir):
     live = feed(game.stream_match_pick_game, "api_requests", model_dir=small_models)
-    played = match_pick_game(spark, odd_dir, str(tmp_path / "batch"), small_models)
+    played = match_pick_game(spark, odd_dir, small_models, str(tmp_path / "batch"))
     expected = played.groupBy("user_id").agg(
         F.count("*").alias("new_picks"),
         F.count_if("overridden").alias("override_picks"),
@@ -80,6 +85,66 @@ def test_live_game_takes_back_displaced_picks(spark, feed, odd_dir, tmp_path, ou
     assert_same(scored.filter("stands").select("request_id", "p_home"), played.select("request_id", "p_home"))
 
 
+def test_news_reach_the_followers_of_all_applied_updates(spark, feed, odd):
+    served = Application(odd).serve("update_team", "update_player")
+    known_users = {user["user_id"] for user in odd["app_users"]}
+    expected = set()
+    for request in (row for row in odd["api_requests"] if served.get(row["request_id"]) == "applied"):
+        kind, at = request["route"].removeprefix("update_"), request["received_at"]
+        team = request["team_id"] if kind == "team" or "team_id" in (request["sent_fields"] or []) else None
+        player = request["player_id"] if kind == "player" else None
+        for follow in odd["user_follows"]:
+            is_concerned = follow["team_id"] == team if follow["player_id"] is None else follow["player_id"] == player
+            has_target = (follow["team_id"], follow["player_id"]) != (None, None)
+            if has_target and is_concerned and follow["user_id"] in known_users and (follow["followed_at"] or at) <= at:
+                expected.add((follow["user_id"], request["request_id"], f"{kind}_news", team, player, at))
+    live = feed(stream_news_feed, "api_requests")
+    assert len(by("activity_id", live)) == len(expected) > 0
+    assert set(map(tuple, live.drop("activity_id", "title").collect())) == expected
+
+
+def test_late_renames_withdraw_and_restore_news_under_the_same_id(spark, tmp_path, output_dir):
+    tables = {
+        "app_users": [{"user_id": 1, "is_admin": True, "is_active": True}],
+        "teams": [{"team_id": 1, "team_name": "One"}, {"team_id": 2, "team_name": "Two"}],
+        "user_follows": [{"user_id": 1, "team_id": 1}],
+        "league_matches": [{"match_id": 1, "match_date": datetime(2025, 1, 1)}],
+        "match_events": [{"match_id": 1, "event_id": 1, "event_type": "Goal", "team_id": 1}],
+    }
+    folder = write_tables(tmp_path / "input", tables, skip=["api_requests"])
+
+    def after_rename(day, team_id, name):
+        sent = {"route": "update_team", "user_id": 1, "payload": {"team_name": name}, "sent_fields": ["team_name"]}
+        request = {**sent, "request_id": day, "received_at": datetime(2025, 1, day), "team_id": team_id}
+        write_file(Path(folder) / "api_requests.parquet" / f"{day}.parquet", "api_requests", [request])
+        return rows(stream_news_feed(spark, folder, output_dir))
+
+    first = after_rename(9, 1, "United")
+    assert [item["request_id"] for item in first] == [9]
+    assert after_rename(3, 2, "United") == []
+    assert after_rename(5, 2, "City") == first
+    stream_activity_feed(spark, folder, output_dir)
+    items = by("activity_id", live_feed(spark, output_dir)).values()
+    assert sorted((item["activity_type"], item["is_read"]) for item in items) == [("goal", False), ("team_news", False)]
+
+
+def test_one_goal_moves_only_its_own_followers_and_other_kinds_of_news_are_set_aside(spark, monkeypatch):
+    fanned_out = []
+    monkeypatch.setattr(
+        "touchline.plans.fans.feed.fan_out",
+        lambda news, follows, topic: fanned_out.append(follows.count()) or fan_out(news, follows, topic),
+    )
+    users = spark.range(1000).selectExpr("id as user_id", "cast(null as timestamp_ntz) as last_login")
+    follows = users.selectExpr("user_id", "user_id % 100 team_id", "bigint(null) player_id", "last_login followed_at")
+    goal = spark.sql("select 1L match_id, 1L event_id, 5 event_minute, 7L team_id, 9L player_id")
+    news = goal_news(goal, spark.sql("select 1L match_id, timestamp_ntz'2025-01-01' match_date"))
+    gossip = news.withColumn("activity_type", F.lit("gossip"))
+    items, rejects = feed_changes(news.union(gossip), subscriptions(follows, users), first_id=50).values()
+    assert fanned_out == [10]
+    assert sorted(by("activity_id", items)) == list(range(50, 60))
+    assert [row["activity_type"] for row in rows(rejects)] == ["gossip"]
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     folder = write_tables(tmp_path, {}, skip=["league_matches"])
     (tmp_path / "league_matches.parquet").mkdir()

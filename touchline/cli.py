@@ -19,25 +19,26 @@ from touchline.plans.admin import catalog, creates, deletes, patches, replay, sn
 from touchline.plans.fans import accounts, audience, feed, follows
 from touchline.plans.forecasts import reports, scoring, training
 from touchline.plans.game import checks, cooldown, leaderboard, picks, seasons
-from touchline.plans.ingest import identities, match_pages, merges, pages, season, table_pages
+from touchline.plans.ingest import identities, leagues, match_pages, merges, pages, season, table_pages, top_up
 from touchline.plans.league import directory, matches, scorers, standings
-from touchline.plans.quality import consistency, constraints
+from touchline.plans.quality import consistency, constraints, repair
 from touchline.plans.training import extracts, features
 from touchline.session import build_session
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import fans, football, game
+from touchline.streaming import feed as live_feed
 
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
-    *(pages, table_pages, match_pages, identities, merges, season),
+    *(pages, table_pages, match_pages, identities, leagues, merges, season, top_up),
     *(standings, scorers, matches, directory),
     *(creates, patches, deletes, catalog, snapshot, replay),
     *(accounts, follows, feed, audience),
     *(checks, cooldown, picks, seasons, leaderboard),
     *(extracts, features, training, scoring, reports),
-    *(constraints, consistency),
-    *(football, fans, game),
+    *(constraints, consistency, repair),
+    *(football, fans, live_feed, game),
 )
 
 

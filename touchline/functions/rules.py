@@ -88,6 +88,10 @@ STORED_RULES = {
     "user_predictions": (one_of("prediction_type", (*SEASON_LONG_TYPES, *DAILY_TYPES)),),
 }
 FORECAST_RULES = tuple(within(f"forecast.{name}", 0, 1) for name in PROBABILITIES)
+VALUE_RULES = {**STORED_RULES, "league_matches": (*STORED_RULES["league_matches"], *FORECAST_RULES)}
+
+ACTIVITY_TYPES = ("match_result", "goal", "team_news", "player_news")
+FEED_RULES = (required("activity_type"), one_of("activity_type", ACTIVITY_TYPES), length("title", 255, least=1))
 
 # What requests must satisfy: the above, and what the columns can hold.
 TEAM_RULES = (*STORED_RULES["teams"], required("team_name"), length("logo_url", 255))

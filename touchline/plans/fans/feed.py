@@ -61,6 +61,21 @@ def goal_news(goals: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def edit_news(edits: DataFrame) -> DataFrame:
+    """A news row per update and audience. An update is of a `player_id`, perhaps to a new `team_id`, or of a team."""
+    of_team = F.col("player_id").isNull()
+    title = F.when(of_team, "Team news").when(F.col("team_id").isNull(), "Player news").otherwise("Transfer news")
+    return edits.select(
+        F.when(of_team, "team_news").otherwise("player_news").alias("activity_type"),
+        "request_id",
+        F.col("team_id").alias("related_team_id"),
+        F.col("player_id").alias("related_player_id"),
+        F.col("received_at").alias("created_at"),
+        title.alias("title"),
+        _audiences("team_id", "player", "player_id"),
+    )
+
+
 def deliver(news: DataFrame, followers: DataFrame) -> DataFrame:
     """One row per piece of news and fan who was following by then. `followers` comes from `subscriptions`.
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.rules import FORECAST_RULES, STORED_RULES, Rule
+from touchline.functions.rules import VALUE_RULES, Rule
 from touchline.operators.joins import union_all
 from touchline.sources.schemas import DATABASE_TABLES, TABLES, ForeignKey
 from touchline.sources.warehouse import Warehouse
@@ -48,8 +48,9 @@ def key_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def value_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every stored value that breaks a length, range, pattern or enumeration rule."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    rules = {**STORED_RULES, "league_matches": (*STORED_RULES["league_matches"], *FORECAST_RULES)}
-    found = union_all(_of_table(name, violations(warehouse[name], TABLES[name].key[0], rules[name])) for name in rules)
+    found = union_all(
+        _of_table(name, violations(warehouse[name], TABLES[name].key[0], rules)) for name, rules in VALUE_RULES.items()
+    )
     warehouse.commit(replace={"value_violations": found})
     return warehouse["value_violations"]
 

@@ -1,38 +1,18 @@
-"""Live goal alerts and follower counts."""
+"""Live follow lists and follower counts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.football import GOAL
-from touchline.plans.fans.feed import deliver, goal_news, subscriptions
+from touchline.operators.joins import lookup_table
 from touchline.plans.fans.follows import FOLLOW, TARGET, follow_requests, stored_follows
-from touchline.sources.schemas import EVENT_IDENTITY, REQUEST_ORDER
+from touchline.sources.schemas import REQUEST_ORDER
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Keyed, Warehouse
 from touchline.streaming.runner import Changes, Pace, accumulated, run_stream
 
 
-def stream_activity_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Append an item to `live_activity_feed` for each arriving goal and fan of its team or scorer, once per goal."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    followers = subscriptions(warehouse["user_follows"], warehouse["app_users"])
-    matches = warehouse["league_matches"]
-    shown = ("user_id", "related_match_id", "event_minute", "related_player_id", "related_team_id", "created_at")
-
-    def changes_for(new_goals: DataFrame) -> Changes:
-        items = deliver(materialize(goal_news(new_goals, matches)), followers)
-        return {"live_activity_feed": items.select(*shown, "activity_type", "title", F.lit(False).alias("is_read"))}
-
-    events = warehouse.stream("match_events", pace.max_files_per_batch)
-    goals = events.filter(F.col("event_type") == GOAL).dropDuplicates(list(EVENT_IDENTITY))
-    run_stream(warehouse, "stream_activity_feed", goals, changes_for, pace)
-    return warehouse["live_activity_feed"].select(*shown)
-
-
 def _follow_states(switches: DataFrame, stored: DataFrame) -> DataFrame:
     """The state of each follow that has `switches`, its whole history of follow and unfollow requests.
 
@@ -93,11 +73,11 @@ def stream_follower_counts(
     def changes_for(batch: DataFrame) -> Changes:
         requests = materialize(follow_requests(batch, users, teams, players))
         switches = requests.filter("refusal is null and target_id is not null").drop("refusal")
-        touched = switches.select(*FOLLOW).distinct()
+        touched = lookup_table(switches.select(*FOLLOW).distinct())
         earlier = warehouse.or_empty("live_follow_requests", like=switches).join(touched, FOLLOW, "left_semi")
-        after = materialize(_follow_states(switches.unionByName(earlier), stored))
+        after = materialize(_follow_states(switches.unionByName(earlier), stored.join(touched, FOLLOW, "left_semi")))
         return {
-            **changed_follows(warehouse["live_follows"].join(after, FOLLOW, "left_semi"), after),
+            **changed_follows(warehouse["live_follows"].join(touched, FOLLOW, "left_semi"), after),
             "live_follow_requests": Keyed(switches, [*FOLLOW, "request_id"]),
             "live_follow_requests_refused": Keyed(requests.filter("refusal is not null"), ["request_id"]),
         }

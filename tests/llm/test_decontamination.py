@@ -106,7 +106,7 @@ def test_empty_tables(spark, prose):
 
 def test_sample_documents(spark, sample_dir, sample_rows):
     def words(text):
-        return f" {' '.join(re.findall(r'[^\W_]+', text.casefold()))} "
+        return " ".join(["", *re.findall(r"[^\W_]+", text.casefold()), ""])
 
     items = {item["item_id"]: words(item["text"]) for item in sample_rows("benchmark")}
     texts = {doc["doc_id"]: words(doc["text"]) for doc in sample_rows("documents")}

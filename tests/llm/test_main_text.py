@@ -46,6 +46,13 @@ def test_layouts(layout):
     assert main_text(f"<!DOCTYPE html><html><head><title>Site</title><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("story", ["<div>{}{}</div>", "{}<article>{}</article>", "<div>{}<div>{}</div></div>"])
+def test_the_title_points_to_an_article_that_is_shorter_than_its_unmarked_comments(story):
+    top = "<title>Bridge closed | The Daily News</title><div><h1>News</h1></div>"
+    comments = f"<div class=x><p>{SECOND}</p></div>" * 8
+    assert main_text(f"{top}{story.format('<h2>Bridge closed</h2>', PARAGRAPHS)}<div>{comments}</div>") == ARTICLE
+
+
 def test_references_white_space_and_broken_markup():
     page = """<article><P title="a>b">Modri&cacute; &amp;amp; <b>bo</i>ld&nbsp;&#x1F600;\n 1 < 2<p>
         <script>document.write("</p><p>no")</script><!-- <p>no --><style>p{}</style>a <a href=x>link</a>.</div>

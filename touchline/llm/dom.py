@@ -29,7 +29,8 @@ _ENDS = {
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-           | (?P<raw>{_RAW_TEXT})(?=[\s/>]) {_ATTRIBUTES} (?:(?<=/)>|.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z))
+           | (?P<raw>{_RAW_TEXT})(?=[\s/>]) {_ATTRIBUTES}
+             (?:(?<=/)> | >?(?P<content>.*?)(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z))
            | (?P<end>/)? (?P<tag>[a-z][^\s/>]*+) (?P<attributes>{_ATTRIBUTES}) >?
            | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -39,6 +40,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _SURPLUS_DIGITS = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_SURPLUS_DIGITS.sub(r"&#\1", text))
+
+
 class Element:
     """An element of a page. `block` is the closest block around it, or itself if it is one."""
 
@@ -52,18 +57,20 @@ class Element:
 
 
 class Page:
-    """`elements` in page order, the body first, and `runs`: texts with their element, or None between blocks."""
+    """The `title`, `elements` in page order from the body on, and `runs`: texts with their element, or breaks."""
 
     def __init__(self, markup: str):
         self._current = Element("body", "", None)
         self._open = defaultdict(list)
         self.elements = [self._current]
         self.runs: list[tuple[str, Element] | None] = []
-        read = 0
+        self.title, read = "", 0
         for found in _MARKUP.finditer(markup):
             self._text(markup[read : found.start()])
             read, tag = found.end(), (found["tag"] or "").lower()
-            if found["end"]:
+            if (found["raw"] or "").lower() == "title":
+                self.title = self.title or _decoded(found["content"] or "")
+            elif found["end"]:
                 self._end(tag)
             elif tag and tag not in _IMPLIED:
                 self._start(tag, found["attributes"])
@@ -73,7 +80,7 @@ class Page:
 
     def _text(self, text: str) -> None:
         if text:
-            self.runs.append((html.unescape(_SURPLUS_DIGITS.sub(r"&#\1", text)), self._current))
+            self.runs.append((_decoded(text), self._current))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:

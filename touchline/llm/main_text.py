@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import dropwhile, groupby, islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +39,8 @@ _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _LINK_LIST_SHARE = 0.6
+# The text that follows the headline counts this many times, so that unmarked comments do not outweigh a short article.
+_HEADLINE_WEIGHT = 6
 
 
 @dataclass
@@ -65,6 +68,10 @@ def composite_density(chars: int, link_chars: int, tags: int, link_tags: int, pa
     return chars / tags * math.log(max(chars / link_chars * tags / link_tags, 1), base)
 
 
+def _tidy(pieces: Iterable[str]) -> str:
+    return " ".join("".join(pieces).split())
+
+
 def _called_furniture(element: Element) -> bool:
     attributes = element.attributes
     if element.tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
@@ -87,11 +94,27 @@ def _is_furniture(element: Element, own: Measures, page_chars: int) -> bool:
     return not wraps_article and _called_furniture(element)
 
 
-def measure(page: Page) -> dict[Element, Measures]:
+def _headline(page: Page) -> Element | None:
+    """Of the headings that are of the first rank or repeated in the page's title, the least likely to name the site."""
+    framed, texts = set(), defaultdict(list)
+    for element in page.elements[1:]:
+        is_frame = element.parent in framed or _called_furniture(element) and element.parent.tag != "article"
+        if is_frame and element.tag not in ("article", "main"):
+            framed.add(element)
+    for text, element in filter(None, page.runs):
+        if element.block.tag in ("h1", "h2", "h3") and element.attributes.get("href") != "/":
+            texts[element.block].append(text)
+    title, headings = _tidy([page.title]), {heading: _tidy(pieces) for heading, pieces in texts.items()}
+    repeated = {heading for heading, text in headings.items() if len(text) > len(title) / 3 and text in title}
+    candidates = [heading for heading in headings if heading.tag == "h1" or heading in repeated]
+    return max(candidates, key=lambda one: (one not in framed, one in repeated, len(headings[one])), default=None)
+
+
+def measure(page: Page, headline: Element | None) -> dict[Element, Measures]:
     """The measures of every element."""
-    measures = {e: Measures(has_headline=e.tag == "h1", has_main=e.tag == "main") for e in page.elements}
+    measures = {e: Measures(has_headline=e is headline, has_main=e.tag == "main") for e in page.elements}
     for text, element in filter(None, page.runs):
-        measures[element].own_chars += len(" ".join(text.split()))
+        measures[element].own_chars += len(_tidy([text]))
     for element in reversed(page.elements):
         own = measures[element]
         own.chars += own.own_chars
@@ -124,18 +147,33 @@ def _path_to_body(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _companions(element: Element, measures: dict[Element, Measures], threshold: float) -> list[Element]:
-    """The siblings that continue an article: its headline, further parts of the same make, and loose paragraphs."""
+def _container(element: Element) -> Element:
+    """The closest box around an element. One paragraph or list can outweigh all around it, but is no whole article."""
+    return next(e for e in _path_to_body(element) if e.tag in CONTAINERS or e.tag in ("td", "body"))
 
-    def make(of: Element) -> tuple[str, str] | None:
-        return (of.tag, of.attributes.get("class")) if of.tag == "section" or of.attributes.get("class") else None
 
+def _core(page: Page, measures: dict[Element, Measures], headline: Element | None) -> Element:
+    """The element with the greatest density sum."""
+    content = (e for text, e in filter(None, page.runs) if text.strip() and not measures[e].is_furniture)
+    following = (e for e in dropwhile(lambda e: e.block is not headline, content) if e.block is not headline)
+    weights = {_container(element): _HEADLINE_WEIGHT for element in islice(following, 1)}
+    candidates = (element for element in page.elements if not measures[element].is_furniture)
+    return max(candidates, key=lambda element: measures[element].density_sum * weights.get(element, 1))
+
+
+def _companions(element: Element, measures: dict[Element, Measures], threshold: float) -> list[Element]:
+    """The siblings that continue an article: further parts of the same make, and loose paragraphs.
+
+    They join if one of them reaches the threshold, or if they stand right beside the headline.
+    """
     siblings = [other for other in element.parent.children if other is not element and not measures[other].is_furniture]
-    dense = [other for other in siblings if measures[other].density >= threshold]
-    headlines = [other for other in siblings if measures[other].has_headline and not measures[element].has_headline]
-    parts = [other for other in dense if make(element) and make(other) == make(element)]
-    continues = element.parent.parent and (headlines or parts or any(other.tag == "p" for other in dense))
-    return [*headlines, *parts, *(other for other in siblings if continues and other.tag in TEXT_BLOCKS)]
+    under_headline = any(measures[other].has_headline and other.tag not in CONTAINERS for other in siblings)
+    make = element.tag, element.attributes.get("class")
+    is_telling = under_headline or make[1] or element.tag == "section"
+    parts = [other for other in siblings if is_telling and (other.tag, other.attributes.get("class")) == make]
+    paragraphs = [other for other in siblings if other.tag in TEXT_BLOCKS and (under_headline or element.parent.parent)]
+    is_dense = any(measures[other].density >= threshold for other in parts + [p for p in paragraphs if p.tag == "p"])
+    return parts + paragraphs if under_headline or is_dense else []
 
 
 def _article(path: list[Element], measures: dict[Element, Measures], threshold: float) -> set[Element]:
@@ -143,13 +181,10 @@ def _article(path: list[Element], measures: dict[Element, Measures], threshold:
     marked = [element for element in path if element.tag == "article"]
     if marked:
         return {marked[0]}
-    # One long paragraph or list can outweigh all around it, but it is only part of an article.
-    containers = [e for e in path[:-1] if e.tag in CONTAINERS or e.tag == "td" and measures[e].has_headline]
-    roots = {containers[0] if containers else path[-1]}
-    for element in containers:
-        roots.update(_companions(element, measures, threshold))
-        if measures[element].has_headline:
-            break
+    boxes = [e for e in path[:-1] if e.tag in CONTAINERS or e.tag == "td" and measures[e].has_headline]
+    roots = {boxes[0] if boxes else path[-1]}
+    for box in takewhile(lambda element: not measures[element].has_headline, boxes):
+        roots.update(_companions(box, measures, threshold))
     return roots
 
 
@@ -162,18 +197,18 @@ def _is_navigation(element: Element, own: Measures) -> bool:
 def main_text(markup: str) -> str:
     """The article's blocks in page order, one per line, with references decoded and white space reduced to blanks."""
     page = Page(markup.removeprefix("\ufeff"))
-    measures = measure(page)
-    core = max((e for e in page.elements if not measures[e].is_furniture), key=lambda e: measures[e].density_sum)
-    path = list(_path_to_body(core))
+    headline = _headline(page)
+    measures = measure(page, headline)
+    path = list(_path_to_body(_core(page, measures, headline)))
     threshold = min(measures[element].density for element in path)
-    roots, shown = _article(path, measures, threshold), set()
+    roots, shown = {headline, *_article(path, measures, threshold)}, set()
     for element in page.elements:
         own = measures[element]
         is_noise = own.is_furniture or _is_navigation(element, own) and own.density <= threshold
         if (element in roots or element.parent in shown) and not is_noise:
             shown.add(element)
     blocks = (runs for is_text, runs in groupby(page.runs, bool) if is_text)
-    lines = (" ".join("".join(text for text, element in runs if element in shown).split()) for runs in blocks)
+    lines = (_tidy(text for text, element in runs if element in shown) for runs in blocks)
     return "\n".join(filter(None, lines))
 
 

@@ -11,7 +11,7 @@ cell. A crowded cell is divided until it is small. That loses no pair, and no ta
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,13 @@ def pivot_table(fingerprints: np.ndarray) -> np.ndarray:
     return np.bitwise_count(fingerprints[:, None] ^ mixed(np.arange(N_PIVOTS))).view(np.int8)
 
 
+def _nowhere_further(left: np.ndarray, right: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each pair of table rows, whether their greatest difference is within `max_distance`."""
+    # Reading eight verdicts as one number is several times faster than a maximum along short rows.
+    too_far = (np.abs(left - right) > max_distance).view(np.uint64)
+    return reduce(np.bitwise_or, too_far.T) == 0
+
+
 def _links_within_cells(cells: pa.Table, max_distance: int) -> pa.RecordBatch:
     """Sort each cell by the first pivot and hold every row against those after it, as far as that pivot allows."""
     cell, ids = cells["cell"].to_numpy(), cells["id"].to_numpy()
@@ -47,7 +54,7 @@ def _links_within_cells(cells: pa.Table, max_distance: int) -> pa.RecordBatch:
         reach += 1
         rows = rows[rows + reach < len(ids)]
         rows = rows[(cell[rows + reach] == cell[rows]) & (table[rows + reach, 0] - table[rows, 0] <= max_distance)]
-        survivors = rows[np.abs(table[rows + reach] - table[rows]).max(axis=1) <= max_distance]
+        survivors = rows[_nowhere_further(table.take(rows, axis=0), table.take(rows + reach, axis=0), max_distance)]
         close = survivors[np.bitwise_count(fingerprints[survivors] ^ fingerprints[survivors + reach]) <= max_distance]
         links.append(np.stack([ids[close], ids[close + reach]]))
     return as_stars(*np.concatenate(links, axis=1))

@@ -6,7 +6,7 @@ before any search, so a huge group of copies costs no more than one document.
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
 _SEED = 42
+_VOTES_AT_ONCE = 2**16 - 1
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -34,9 +35,11 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[place:] for place in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
+    hashes, votes, n_shingles = map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.zeros(64, np.int64), 0
+    while len(part := np.fromiter(islice(hashes, _VOTES_AT_ONCE), ">u8")):
+        votes += np.unpackbits(part.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(part)
+    return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), signed=True)
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:

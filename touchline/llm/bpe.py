@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from touchline.llm.frames import batch_function, whole_text
+from touchline.llm.frames import batch_function, whole_text, with_fields
 from touchline.llm.vocabulary import Vocabulary
 
 # What a task remembers, about 70 MB in all.
@@ -91,13 +91,24 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     If the tokenizer file names no decoder, that text is the tokens as the file spells them, with blanks in between.
     """
-    decoded, separator = vocabulary.decoded, vocabulary.separator
-
-    def text_of(ids: pa.ListScalar) -> str:
-        numbers = ids.values.drop_null().to_numpy().tolist() if ids.is_valid else ()
-        return separator.join(filter(None, map(decoded.get, numbers))).decode(errors="replace")
 
     def texts_of(batch: pa.Array) -> pa.Array:
-        return pa.array(list(map(text_of, batch)), pa.string())
+        numbers = (ids.values.drop_null().to_numpy().tolist() if ids.is_valid else () for ids in batch)
+        return pa.array(list(map(vocabulary.text_of, numbers)), pa.string())
 
     return encoded.withColumn("decoded", batch_function(encoded, lambda: texts_of, "string")("ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and `decode` in one Python worker. Adds `packed_ids`, in 32-bit little-endian form, and `decoded`."""
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        encoder, result = Encoder(vocabulary), pa.struct({"packed_ids": pa.binary(), "decoded": pa.string()})
+
+        def there_and_back(text: str) -> tuple[bytes, str]:
+            ids = encoder.ids(text)
+            return ids.astype("<u4").tobytes(), vocabulary.text_of(ids.tolist())
+
+        return lambda texts: pa.array(list(map(there_and_back, texts.to_pylist())), result)
+
+    return with_fields(docs, batch_function(docs, prepare, "packed_ids binary, decoded string")(whole_text()))

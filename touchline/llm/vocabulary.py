@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import unicodedata
+from collections.abc import Iterable
 from pathlib import Path
 
 import regex
@@ -87,16 +88,20 @@ class Vocabulary:
                 self._origins[merged] = (rank, left, right)
 
     def _read_decoder(self, ids: dict[str, int], decoder: dict | None) -> None:
-        """Find the bytes that each id is `decoded` to, and the `separator` between them."""
+        """Find the bytes that each id is decoded to, and the separator between them."""
         if decoder and decoder["type"] != "ByteLevel":
             raise ValueError(f"unsupported decoder: {decoder['type']}")
         byte_of = {character: byte for byte, character in enumerate(_byte_characters())}
-        self.separator = b"" if decoder else b" "
-        self.decoded = {
+        self._separator = b"" if decoder else b" "
+        self._decoded = {
             number: bytes(map(byte_of.get, token)) if decoder and set(token) <= byte_of.keys() else token.encode()
             for token, number in ids.items()
         }
 
+    def text_of(self, ids: Iterable[int]) -> str:
+        """The decoded text, in which bytes that are no UTF-8 become U+FFFD. Unknown ids are skipped."""
+        return self._separator.join(filter(None, map(self._decoded.get, ids))).decode(errors="replace")
+
     def words(self, text: str) -> list[str]:
         """The normalised pieces of a text that merges stay within."""
         for step in self._normalizers:

@@ -84,7 +84,7 @@ def test_null_report_counts_every_column(spark, odd, odd_dir):
     [
         ("prediction_history", "row_number(), 50, Partial"),
         ("team_recent_matches", "row_number(), 10, Partial"),
-        ("top_scorers", "10, Partial"),
+        ("top_scorers", "Join"),
         ("leaderboard_top", "TakeOrderedAndProject"),
         ("entity_lookup", "PushedFilters: [In(route"),
         ("page_links", "EqualTo(http_status,200)"),

@@ -117,13 +117,25 @@ def running(
     )
 
 
-def top_within(rows: DataFrame, keys: Sequence[str], order: Order, n: int, name: str, ties: bool = False) -> DataFrame:
-    """Keep each group's first `n` rows, with their place as `name`. With `ties`, equal rows share a place.
+def top_within(rows: DataFrame, keys: Sequence[str], order: Order, n: int, name: str) -> DataFrame:
+    """Keep each group's first `n` rows, with their place as `name`.
 
     Spark applies a literal bound on a rank before the shuffle too, so a hot group arrives already cut down.
     """
-    place = F.rank() if ties else F.row_number()
-    return rows.withColumn(name, place.over(Window.partitionBy(*keys).orderBy(*order))).filter(F.col(name) <= n)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, place).filter(F.col(name) <= n)
+
+
+def leaders_within(rows: DataFrame, keys: Sequence[str], tally: str, n: int, name: str) -> DataFrame:
+    """Keep the rows whose `tally` fewer than `n` of their group exceed, with their shared place as `name`.
+
+    Only the distinct tallies are ranked, so tied rows need not meet in one task. Keys and tallies must not be null.
+    """
+    rows = materialize(rows)
+    ahead = F.zeroifnull(F.sum("_tied").over(_preceding(keys, [F.desc(tally)])))
+    places = rows.groupBy(*keys, tally).agg(F.count("*").alias("_tied")).withColumn(name, ahead + 1)
+    leading = places.filter(F.col(name) <= n).select(*keys, tally, F.col(name).cast("int"))
+    return rows.join(materialize(leading), [*keys, tally])
 
 
 def check_page(skip: int, limit: int, max_limit: int = MAX_PAGE_SIZE) -> None:

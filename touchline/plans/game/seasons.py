@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.football import ASSIST, GOAL, SEASON_LONG_TYPES
 from touchline.functions.time import DUMP_TIME, moment
 from touchline.operators.merge import collapse, with_new_ids
-from touchline.operators.ordering import top_within
+from touchline.operators.ordering import leaders_within
 from touchline.plans.game.checks import PICK_ROUTES
 from touchline.plans.repeats import distinct_events
 from touchline.sources.scratch import materialize
@@ -52,7 +52,7 @@ def season_leaders(team_seasons: DataFrame, matches: DataFrame, events: DataFram
         .groupBy("season_id", F.col("event_type").alias("contest"), F.col("player_id").alias("leader_id"))
         .count()
     )
-    players = top_within(tallies, ["season_id", "contest"], [F.desc("count")], 1, "place", ties=True)
+    players = leaders_within(tallies, ["season_id", "contest"], "count", 1, "place")
     champions = team_seasons.filter(F.col("league_position") == 1).select(
         "season_id", F.lit(TITLE).alias("contest"), F.col("team_id").alias("leader_id")
     )

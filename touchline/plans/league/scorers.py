@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.football import ASSIST, GOAL
 from touchline.operators.joins import union_all
-from touchline.operators.ordering import top_within
+from touchline.operators.ordering import leaders_within
 from touchline.sources.warehouse import Tables, Warehouse
 
 CHART_LENGTH = 10
@@ -44,7 +44,7 @@ def _chart(tables: Tables, event_type: str, heading: str, length: int) -> DataFr
         .join(tables["players"].select("player_id", F.col("full_name").alias("player_name"), "team_id"), "player_id")
     )
     return (
-        top_within(contenders, ["season_id"], [F.desc("n_events")], length, "season_rank", ties=True)
+        leaders_within(contenders, ["season_id"], "n_events", length, "season_rank")
         .join(tables["teams"], "team_id", "left")
         .withColumnRenamed("n_events", heading)
         .select("season_id", "player_id", "player_name", "team_name", heading, "matches_played", "season_rank")

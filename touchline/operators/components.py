@@ -38,8 +38,10 @@ def _contracted(edges: DataFrame) -> DataFrame:
     def contract(batch: pa.Table) -> pa.RecordBatch:
         return as_stars(batch["node"].to_numpy(), batch["parent"].to_numpy())
 
-    # Contracting before the shuffle too leaves a hub one edge per batch.
-    thinned = edges.mapInArrow(lambda batches: map(contract, batches), EDGE_SCHEMA)
+    # Contracting before the shuffle too leaves a hub one edge per batch. Sorting makes sure that a task which is run
+    # again after the loss of an executor cuts the same batches, since others may have used part of its first result.
+    ordered = edges.sortWithinPartitions("node", "parent")
+    thinned = ordered.mapInArrow(lambda batches: map(contract, batches), EDGE_SCHEMA)
     return materialize(map_groups(thinned, "node", contract, EDGE_SCHEMA, EDGES_PER_BATCH))
 
 

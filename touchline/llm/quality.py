@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import batch_function, sample_by_id, whole_text
-from touchline.operators.ordering import top_within
 from touchline.sources.scratch import materialize
 
 MAX_TRAINING_ROWS = 20_000
@@ -61,18 +60,19 @@ def _dictionary(lines: list[bytes]) -> bytes:
 def _train_dictionaries(sample: DataFrame) -> Dictionaries:
     """Draw about equally on all documents. Lines count once, and not at all if they occur under both labels."""
     lines = sample.withColumn("lines", F.regexp_extract_all("text", F.lit(rf"[^\n]{{1,{BLOCK_BYTES}}}"), 0))
-    telling = (
+    telling = materialize(
         lines.select("half", "label", F.size("lines").alias("n_lines"), F.explode("lines").alias("line"))
         .groupBy("line")
         .agg(*[F.min(name).alias(name) for name in ("half", "label", "n_lines")], F.max("label").alias("top_label"))
         .filter("label = top_label")
     )
     lot = F.pmod(F.xxhash64("line"), F.lit(1 << 30)) * F.col("n_lines")
-    drawn = top_within(telling, ["half", "label"], [lot, "line"], LINES_PER_DICTIONARY, "place")
-    samples = {(half, label): [] for half in _HALVES for label in _LABELS}
-    for half, label, _, line in sorted(drawn.select("half", "label", "place", "line").collect()):
-        samples[half, label].append(line.encode())
-    return [[_dictionary(samples[half, label]) for label in _LABELS] for half in _HALVES]
+
+    def trained(half: int, label: int) -> bytes:
+        own = telling.filter((F.col("half") == half) & (F.col("label") == label))
+        return _dictionary([row.line.encode() for row in own.orderBy(lot, "line").take(LINES_PER_DICTIONARY)])
+
+    return [[trained(half, label) for label in _LABELS] for half in _HALVES]
 
 
 def _savings(docs: DataFrame, dictionaries: Dictionaries) -> Column:

@@ -145,6 +145,15 @@ def test_one_goal_moves_only_its_own_followers_and_other_kinds_of_news_are_set_a
     assert [row["activity_type"] for row in rows(rejects)] == ["gossip"]
 
 
+def test_a_batch_of_follow_requests_asks_the_files_only_for_its_fans(spark, tmp_path, capsys):
+    spark.range(100).selectExpr("id % 50 user_id", "'team' target_type", "id target_id").write.parquet(f"{tmp_path}/s")
+    state = spark.read.parquet(f"{tmp_path}/s")
+    (touched,) = fans.rows_of_follows(state.filter("target_id in (3, 7)"), state)
+    touched.explain("formatted")
+    assert "In(user_id, [3,7])" in capsys.readouterr().out
+    assert sorted(by("target_id", touched)) == [3, 7]
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     folder = write_tables(tmp_path, {}, skip=["league_matches"])
     (tmp_path / "league_matches.parquet").mkdir()

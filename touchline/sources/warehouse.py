@@ -217,6 +217,7 @@ class Warehouse(Tables):
         paths = entry["paths"]
         if len(paths) >= MAX_FOLDERS_PER_TABLE:
             rows = _latest(self._scan(entry).union(rows), keys)
-            paths = []
+            # Sorted by key, a large folder lets readers of a few keys skip most of it.
+            rows, paths = rows.orderBy(*keys) if keys else rows, []
         rows.write.parquet(path)
         return {**entry, "paths": [*paths, path]}

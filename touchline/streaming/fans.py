@@ -12,6 +12,17 @@ from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Keyed, Warehouse
 from touchline.streaming.runner import Changes, Pace, accumulated, run_stream
 
+# A batch with more fans than this would reach into nearly every file anyway.
+MAX_FANS_IN_FILTER = 10_000
+
+
+def rows_of_follows(switches: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Each table's rows for the follows in `switches`. Large files are sorted by fan, so the scan skips most rows."""
+    touched = lookup_table(switches.select(*FOLLOW).distinct())
+    fans = [str(user_id) for (user_id,) in touched.select("user_id").distinct().take(MAX_FANS_IN_FILTER + 1)]
+    of_fans = f"user_id in ({', '.join(fans) or 'null'})" if len(fans) <= MAX_FANS_IN_FILTER else "true"
+    return [table.filter(of_fans).join(touched, FOLLOW, "left_semi") for table in tables]
+
 
 def _follow_states(switches: DataFrame, stored: DataFrame) -> DataFrame:
     """The state of each follow that has `switches`, its whole history of follow and unfollow requests.
@@ -62,8 +73,6 @@ def stream_follower_counts(
     users = warehouse["app_users"]
     teams = warehouse["teams"]
     players = warehouse["players"]
-    stored = materialize(stored_follows(warehouse["user_follows"]))
-    stored = stored.withColumns({"at_start": F.lit(True), "is_following": F.lit(True)})
 
     def changed_follows(before: DataFrame, after: DataFrame) -> Changes:
         moves = _counted(after, 1).unionByName(_counted(before, -1))
@@ -73,16 +82,18 @@ def stream_follower_counts(
     def changes_for(batch: DataFrame) -> Changes:
         requests = materialize(follow_requests(batch, users, teams, players))
         switches = requests.filter("refusal is null and target_id is not null").drop("refusal")
-        touched = lookup_table(switches.select(*FOLLOW).distinct())
-        earlier = warehouse.or_empty("live_follow_requests", like=switches).join(touched, FOLLOW, "left_semi")
-        after = materialize(_follow_states(switches.unionByName(earlier), stored.join(touched, FOLLOW, "left_semi")))
+        history = warehouse.or_empty("live_follow_requests", like=switches)
+        before, earlier = rows_of_follows(switches, warehouse["live_follows"], history)
+        after = materialize(_follow_states(switches.unionByName(earlier), before.filter("at_start")))
         return {
-            **changed_follows(warehouse["live_follows"].join(touched, FOLLOW, "left_semi"), after),
+            **changed_follows(before, after),
             "live_follow_requests": Keyed(switches, [*FOLLOW, "request_id"]),
             "live_follow_requests_refused": Keyed(requests.filter("refusal is not null"), ["request_id"]),
         }
 
     if "live_follows" not in warehouse:
+        stored = materialize(stored_follows(warehouse["user_follows"]).orderBy(*FOLLOW))
+        stored = stored.withColumns({"at_start": F.lit(True), "is_following": F.lit(True)})
         warehouse.commit(append=changed_follows(stored.limit(0), stored))
     arriving = (
         warehouse.stream("api_requests", pace.max_files_per_batch)

@@ -16,7 +16,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.components import connected_components
@@ -40,7 +40,7 @@ def refused_claims(claims: DataFrame, held: DataFrame | None = None) -> DataFram
     history = claims.select(*_ORDER, "names")
     if held is not None:
         history = union_all([history, held.select("owner", "names")])
-    history = _of_rivals(history)
+    history = materialize(_without_idle_claims(_of_rivals(history)))
     unheard, doubtful, per_name = history.dropna(subset="request_id"), history, HEARD_PER_NAME
     while True:
         unheard = materialize(unheard.join(_earliest(doubtful, per_name), "request_id", "left_anti"))
@@ -59,13 +59,22 @@ def _wishes(history: DataFrame) -> DataFrame:
 
 
 def _of_rivals(history: DataFrame) -> DataFrame:
-    """Set aside the owners that never want a name that anyone else wants."""
+    """Set aside the names that only one owner ever wants, and the owners that want no others."""
     wishes = _wishes(history)
     contested = materialize(
         wishes.groupBy("name").agg((F.min("owner") < F.max("owner")).alias("contested")).filter("contested")
     )
-    rivals = wishes.join(contested, "name", "left_semi").select("owner").distinct()
-    return materialize(history.join(materialize(rivals), "owner", "left_semi"))
+    disputed = materialize(wishes.join(contested, "name", "left_semi").drop("names"))
+    of_rivals = history.join(disputed.select("owner").distinct(), "owner", "left_semi").drop("names")
+    return union_all([disputed, of_rivals]).groupBy(*_ORDER).agg(F.sort_array(F.collect_set("name")).alias("names"))
+
+
+def _without_idle_claims(history: DataFrame) -> DataFrame:
+    """Of an owner's successive claims for no name only the first has an effect. A busy owner spans many slices."""
+    sliced = history.repartitionByRange("owner", *REQUEST_ORDER).withColumn("slice", F.spark_partition_id())
+    wants_nothing = F.size("names") == 0
+    wanted_nothing = F.lag(wants_nothing, 1, False).over(Window.partitionBy("slice", "owner").orderBy(*REQUEST_ORDER))
+    return sliced.withColumn("idle", wants_nothing & wanted_nothing).filter("not idle").drop("slice", "idle")
 
 
 def _earliest(claims: DataFrame, per_name: int) -> DataFrame:

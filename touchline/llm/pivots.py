@@ -104,4 +104,5 @@ def close_links(fingerprints: DataFrame, max_distance: int, max_cell_rows: int =
         raise ValueError(f"max_distance must be from 0 to {max_cell_rows.bit_length() - 1}, got {max_distance}")
     cells = _small_cells(fingerprints.select("id", "fingerprint"), max_distance + 1, max_cell_rows)
     link = partial(_links_within_cells, max_distance=max_distance)
-    return map_groups(cells, "cell", link, EDGE_SCHEMA, _ROWS_PER_TABLE)
+    # Stored, so that whatever reads the links does not need a second Python worker in the same task.
+    return materialize(map_groups(cells, "cell", link, EDGE_SCHEMA, _ROWS_PER_TABLE))

@@ -3,7 +3,8 @@
 An element's density is its characters per tag, weighted down by the links among them. Content has many dense children,
 so the element with the greatest sum of its children's densities is the core of the article. The lowest density on the
 path from there to the body is the threshold: what lies beside the core must reach it to be added, and lists of links
-within must reach it to stay. Reader comments are as dense as articles, so what is marked as furniture is left out.
+within must reach it to stay. Reader comments are as dense as articles, so what is marked as furniture is left out,
+and the box that follows the headline is favoured.
 
 Pages are handled one by one, in linear time and without a shuffle.
 """

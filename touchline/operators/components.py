@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.groups import map_groups
 from touchline.operators.joins import look_up
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize_compact
 
 EDGE_SCHEMA = "node bigint, parent bigint"
 EDGES_PER_BATCH = 500_000
@@ -42,7 +42,7 @@ def _contracted(edges: DataFrame) -> DataFrame:
     # again after the loss of an executor cuts the same batches, since others may have used part of its first result.
     ordered = edges.sortWithinPartitions("node", "parent")
     thinned = ordered.mapInArrow(lambda batches: map(contract, batches), EDGE_SCHEMA)
-    return materialize(map_groups(thinned, "node", contract, EDGE_SCHEMA, EDGES_PER_BATCH))
+    return materialize_compact(map_groups(thinned, "node", contract, EDGE_SCHEMA, EDGES_PER_BATCH))
 
 
 def _to_grandparents(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.session import shuffle_partitions
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, materialize_compact
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -63,7 +63,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: s
     A table that is counted to be small is broadcast. Otherwise each key is salted by the column `spread_by`, and a
     row of the table is copied only to the salts that ask for it; `rows` is then read twice.
     """
-    keys, table = list(keys), materialize(table)
+    keys, table = list(keys), materialize_compact(table)
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), keys, "left")
     salt = unused_name(rows, "_salt")

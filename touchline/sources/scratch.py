@@ -36,6 +36,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_compact(rows: DataFrame, rows_per_file: int = 20_000) -> DataFrame:
+    """Like `materialize`, for a result that may be small and should then not leave a tiny file per shuffle partition.
+
+    The rows are computed in all their partitions and counted. Only the writing is left to fewer tasks.
+    """
+    cached = rows.persist()
+    try:
+        return materialize(cached.coalesce(cached.count() // rows_per_file + 1))
+    finally:
+        cached.unpersist()
+
+
 def materialize_by(rows: DataFrame, column: str) -> DataFrame:
     """Like `materialize`, with a folder for each of the few values of `column`, so that a filter reads only its own."""
     path = files.unused_path(scratch_dir(rows.sparkSession))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from touchline.functions.arrays import bind
 from touchline.llm.frames import whole_text
 from touchline.operators.joins import look_up, unused_name
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, materialize_compact
 
 WILDCARD = "<*>"
 
@@ -100,7 +100,7 @@ def _heads(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     def band(number: int) -> Column:
         return F.xxhash64("leaf", F.lit(number), *[F.get("fields", n) for n in range(number, MAX_FIELDS, n_bands)])
 
-    shapes = materialize(lines.groupBy("leaf", "shape", "fields").agg(F.count("*").alias("n")))
+    shapes = materialize_compact(lines.groupBy("leaf", "shape", "fields").agg(F.count("*").alias("n")))
     banded = shapes.select("n", "shape", "fields", F.explode(F.array(*map(band, range(n_bands)))).alias("band"))
     leaders = (
         banded.groupBy("band")
@@ -181,7 +181,7 @@ def drop_recurring_lines(
     counted = {count_as: F.zeroifnull(F.array_size(numbers))} if count_as else {}
     # Stored line numbers let adaptive execution split a hot document, and a hash join spares sorting the texts.
     return (
-        docs.join(materialize(by_document).hint("shuffle_hash"), _document() == F.col(document), "left")
+        docs.join(materialize_compact(by_document).hint("shuffle_hash"), _document() == F.col(document), "left")
         .withColumns({"text": F.coalesce(shortened, "text"), **counted})
         .drop(document, numbers)
     )

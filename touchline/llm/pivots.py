@@ -22,7 +22,7 @@ from touchline.llm.numerics import mixed
 from touchline.operators.components import EDGE_SCHEMA, as_stars
 from touchline.operators.groups import map_groups
 from touchline.operators.joins import look_up, union_all
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize_compact
 
 N_PIVOTS = 32
 MAX_CELL_ROWS = 1024
@@ -82,7 +82,7 @@ def _small_cells(fingerprints: DataFrame, n_parts: int, max_cell_rows: int) -> D
     signed = F.lit(np.array(first_parts, np.uint64).view(np.int64).tolist()).cast("array<bigint>")
     small, cells = [], _divided(fingerprints.withColumns({"cell": F.lit(0), "parts": signed}))
     while True:
-        crowded = materialize(
+        crowded = materialize_compact(
             cells.groupBy("cell")
             .agg(F.count("*").alias("n"), F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying"))
             .filter(F.col("n") > max_cell_rows)
@@ -90,7 +90,7 @@ def _small_cells(fingerprints: DataFrame, n_parts: int, max_cell_rows: int) -> D
         )
         if crowded.isEmpty():
             return union_all([*small, cells])
-        marked = materialize(look_up(cells, crowded, ["cell"], spread_by="fingerprint"))
+        marked = materialize_compact(look_up(cells, crowded, ["cell"], spread_by="fingerprint"))
         small.append(marked.filter("parts is null").drop("parts"))
         cells = _divided(marked)
 
@@ -105,4 +105,4 @@ def close_links(fingerprints: DataFrame, max_distance: int, max_cell_rows: int =
     cells = _small_cells(fingerprints.select("id", "fingerprint"), max_distance + 1, max_cell_rows)
     link = partial(_links_within_cells, max_distance=max_distance)
     # Stored, so that whatever reads the links does not need a second Python worker in the same task.
-    return materialize(map_groups(cells, "cell", link, EDGE_SCHEMA, _ROWS_PER_TABLE))
+    return materialize_compact(map_groups(cells, "cell", link, EDGE_SCHEMA, _ROWS_PER_TABLE))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import batch_function, sample_by_id, whole_text
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize_compact
 
 MAX_TRAINING_ROWS = 20_000
 THRESHOLD = 0.3
@@ -60,7 +60,7 @@ def _dictionary(lines: list[bytes]) -> bytes:
 def _train_dictionaries(sample: DataFrame) -> Dictionaries:
     """Draw about equally on all documents. Lines count once, and not at all if they occur under both labels."""
     lines = sample.withColumn("lines", F.regexp_extract_all("text", F.lit(rf"[^\n]{{1,{BLOCK_BYTES}}}"), 0))
-    telling = materialize(
+    telling = materialize_compact(
         lines.select("half", "label", F.size("lines").alias("n_lines"), F.explode("lines").alias("line"))
         .groupBy("line")
         .agg(*[F.min(name).alias(name) for name in ("half", "label", "n_lines")], F.max("label").alias("top_label"))
@@ -125,12 +125,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
     """
     known = labels.filter(F.col("quality").isin(*_LABELS)).join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = sample_by_id(known.groupBy("doc_id").agg(F.min("quality").alias("label")), "doc_id", max_rows)
-    sample = materialize(
+    sample = materialize_compact(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .filter(F.col("text") != "")
         .select("text", "label", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half"))
-        .distinct()
+        .distinct(),
+        rows_per_file=2_000,
     )
     dictionaries = _train_dictionaries(sample)
     unseen_saving = _savings(docs, dictionaries)[1 - F.col("half")]

@@ -19,7 +19,7 @@ from touchline.llm.pivots import close_links
 from touchline.operators.components import connected_components
 from touchline.operators.joins import look_up, unused_name
 from touchline.operators.ordering import top_within
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize_compact
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -54,8 +54,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
         return pa.array([fingerprint(text, shingle_words) for text in texts.to_pylist()], pa.int64())
 
     of_text = batch_function(docs, lambda: fingerprints_of, "bigint")(whole_text().cast("binary"))
-    members = materialize(docs.select(F.col("doc_id").cast("bigint"), of_text.alias("fingerprint")))
-    classes = materialize(
+    members = materialize_compact(docs.select(F.col("doc_id").cast("bigint"), of_text.alias("fingerprint")))
+    classes = materialize_compact(
         members.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("n")).dropna()
     )
     components = connected_components(close_links(classes, max_distance))
@@ -78,7 +78,7 @@ def drop_near_duplicates(
     id all stay.
     """
     stays, place = unused_name(docs, "_stays"), unused_name(docs, "_place")
-    exceptions = materialize(
+    exceptions = materialize_compact(
         simhash_groups(docs, shingle_words, max_distance)
         .dropna()
         .groupBy("doc_id")

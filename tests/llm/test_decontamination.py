@@ -86,6 +86,13 @@ def test_an_item_is_not_found_across_two_documents(prose):
     assert index.leaks(pa.array([" ".join(words[:15]), " ".join(words[15:])])).to_pylist() == [[], []]
 
 
+def test_text_that_only_shares_the_benchmarks_words_is_not_embedded(monkeypatch):
+    words = [f"word{n}" for n in range(40)]
+    index = BenchmarkIndex([(1, " ".join(words))], Matching())
+    monkeypatch.setattr(cgk, "lsh_keys", lambda *_: pytest.fail("a window was embedded"))
+    assert index.leaks(pa.array([" ".join(random.Random(1).choices(words, k=5000))])).to_pylist() == [[]]
+
+
 @pytest.mark.parametrize("bytes_per_pass", [1 << 20, 200])
 def test_odd_rows_in_one_pass_or_several(spark, prose, monkeypatch, bytes_per_pass):
     monkeypatch.setattr(decontamination, "MAX_BYTES_PER_PASS", bytes_per_pass)

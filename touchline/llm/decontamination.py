@@ -146,12 +146,18 @@ class BenchmarkIndex:
         words[ranges(starts, ends)[1]] = pc.index_in(lists.values, self._vocabulary).fill_null(0).to_numpy()
         return words, starts, ends
 
+    def _known_trigrams(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the trigrams that a passage has too, each with a bit for every size class that has it."""
+        places = np.flatnonzero((words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0))
+        grams = trigrams(words)[places]
+        entries = np.searchsorted(self._trigrams, grams)
+        is_known = self._trigrams[entries] == grams
+        return places[is_known], self._classes_of_trigram[entries[is_known]]
+
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items in it, each with the edit distance of its closest passage."""
         words, text_starts, text_ends = self._numbered(texts)
-        places = np.flatnonzero((words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0))
-        classes = self._classes_of_trigram[np.searchsorted(self._trigrams, trigrams(words)[places])]
-        places, classes = places[classes > 0], classes[classes > 0]
+        places, classes = self._known_trigrams(words)
         found = [{} for _ in range(len(texts))]
         for number, size_class in enumerate(self._classes):
             starts = size_class.possible_starts(places[(classes >> number) & 1 > 0], len(words))

@@ -6,13 +6,12 @@ The trees are complete and kept as arrays in heap order: the children of node n
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 _REFINEMENTS = 2
-_TUNING_QUERIES = 200
 
 
 @dataclass(frozen=True)
@@ -47,13 +46,15 @@ class Forest:
                 node = 2 * node + 1 + (margin > 0)
             yield tree * (n_splits + 1) + node - n_splits
 
-    def leaves_needed(self, vectors: np.ndarray, k: int, recall: float) -> int:
-        """How many leaves a search must visit to find the share `recall` of the true `k` nearest among `vectors`."""
-        homes, needed = self.leaves(vectors), []
-        for query in vectors[:_TUNING_QUERIES]:
+    def leaves_needed(self, queries: np.ndarray, wanted: Sequence[Sequence[Sequence[int]]], recall: float) -> int:
+        """How many leaves a search must visit to find the share `recall` of the vectors that are `wanted`.
+
+        These are given for each query, as their `leaves`.
+        """
+        needed = []
+        for query, own in zip(queries, wanted):
             turn_of_leaf = np.argsort(list(self.search(query)))
-            nearest = np.argsort(np.einsum("ij,ij->i", vectors - query, vectors - query))[1 : k + 1]
-            needed.extend(turn_of_leaf[homes[nearest]].min(axis=1) + 1)
+            needed.extend(turn_of_leaf[leaves].min() + 1 for leaves in own)
         return int(np.quantile(needed, recall, method="higher")) if needed else 1
 
 

@@ -2,8 +2,9 @@
 
 The forest is grown on a bounded sample, and every vector is then filed under its leaf in each tree. A query takes
 leaves from the trees' shared priority queue and is sent to the vectors in them, which are ranked by exact distance.
-How many leaves it takes is measured beforehand, against brute force on a part of the sample that the trees have not
-seen. On vectors without any structure that is a large share of them.
+How many leaves it takes is measured beforehand: a few vectors that the trees have not seen are held against all rows
+by brute force. The more rows there are, the closer the neighbours and the fewer the leaves. On vectors without any
+structure it remains a large share of them.
 
 Vectors and queries meet by *branch*, a run of neighbouring leaves. A crowded branch is cut into tiles on both sides.
 """
@@ -30,6 +31,7 @@ N_TREES = 4
 LEAF_SIZE = 16
 MAX_SAMPLE_ROWS = 36_000
 RECALL = 0.98
+N_PROBES = 200
 
 TILE_ROWS = 8_192
 
@@ -41,11 +43,11 @@ _PAIRS = "query_id bigint, vec_id bigint, score double"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A forest, all vectors with their `leaves`, and sampled vectors that the forest was not grown on."""
+    """A forest, all vectors with their `leaves`, and up to `N_PROBES` of them that the forest was not grown on."""
 
     forest: Forest
     rows: DataFrame
-    unseen: np.ndarray
+    probes: np.ndarray
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -77,7 +79,34 @@ def build_index(
         return pa.array(list(forest.leaves(_matrix(batch, dimensions))), pa.list_(pa.int32()))
 
     filed = usable.withColumn("leaves", batch_function(usable, lambda: leaves_of, "array<int>")("embedding"))
-    return VectorIndex(forest, materialize(filed), sample[1::2])
+    return VectorIndex(forest, materialize(filed), sample[1::2][:N_PROBES])
+
+
+def leaves_to_visit(index: VectorIndex, k: int, recall: float = RECALL) -> int:
+    """How many leaves the index's probes need for the share `recall` of their true `k` nearest among all rows.
+
+    This reads the index once. Only each batch's nearest are shuffled, and `k` rows per probe are gathered.
+    """
+    probes = index.probes
+    if not len(probes):
+        return 1
+
+    def nearest_in_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        # Measuring from one of the vectors keeps rounding errors small where all lie far from the origin.
+        vectors = _matrix(batch["embedding"], probes.shape[1]) - probes[0]
+        scores = np.square(vectors).sum(axis=1) - 2 * (probes - probes[0]) @ vectors.T
+        best = np.argpartition(scores, min(k, len(batch) - 1), axis=1)[:, : k + 1]
+        probe, row = np.repeat(np.arange(len(probes)), best.shape[1]), best.ravel()
+        return pa.record_batch({"probe": probe, "score": scores[probe, row], "leaves": batch["leaves"].take(row)})
+
+    near = index.rows.select("embedding", "leaves").mapInArrow(
+        lambda batches: map(nearest_in_batch, filter(len, batches)), "probe bigint, score double, leaves array<int>"
+    )
+    wanted = [[] for _ in probes]
+    # A probe's very nearest is itself.
+    for row in top_within(near, ["probe"], ["score", "leaves"], k + 1, "rank").filter("rank > 1").collect():
+        wanted[row.probe].append(row.leaves)
+    return index.forest.leaves_needed(probes, wanted, recall)
 
 
 def _visits(queries: DataFrame, forest: Forest, n_leaves: int) -> DataFrame:
@@ -132,7 +161,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, reca
     `queries` has `vec_id` and `embedding`; those that `build_index` would leave out get no rows. A query does not find
     its own id. Ties go to the smaller `vec_id`, and an id that is repeated counts once, at its smallest distance.
     """
-    n_leaves = index.forest.leaves_needed(index.unseen, k, recall)
+    n_leaves = leaves_to_visit(index, k, recall)
     filed = index.rows.select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
     sides = {
         "filed_tile": filed.withColumn("branch", (F.col("leaf") / _BRANCH_LEAVES).cast("int")),

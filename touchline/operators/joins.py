@@ -57,14 +57,17 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_few(materialize(rows))
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, list_column: str | None = None
+) -> DataFrame:
     """Left-join a narrow `table` that has one row per key to `rows`, any share of which may have the same key.
 
     A table that is counted to be small is broadcast. Otherwise each key is salted by the column `spread_by`, and a
-    row of the table is copied only to the salts that ask for it; `rows` is then read twice.
+    row of the table is copied only to the salts that ask for it; `rows` is then read twice. If the table has a
+    `list_column`, each of its elements counts as a row.
     """
     keys, table = list(keys), materialize_compact(table)
-    if table.count() <= MAX_BROADCAST_ROWS:
+    if (table.select(F.explode_outer(list_column)) if list_column else table).count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), keys, "left")
     salt = unused_name(rows, "_salt")
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))

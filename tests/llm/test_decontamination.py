@@ -9,6 +9,7 @@ from tests.llm.frames import assert_awkward_columns_kept, column, documents, pla
 from touchline.llm import cgk, decontamination
 from touchline.llm.decontamination import BenchmarkIndex, Matching, drop_contaminated, find_leaks
 from touchline.llm.jobs import benchmark_leaks
+from touchline.operators import joins
 
 
 def benchmark(spark, items):
@@ -105,6 +106,18 @@ def test_odd_rows_in_one_pass_or_several(spark, prose, monkeypatch, bytes_per_pa
     assert_awkward_columns_kept(kept)
 
 
+def test_several_passes_and_a_shuffled_join_equal_one_pass(spark, prose, monkeypatch):
+    versions = [prose(20) for _ in range(8)]
+    items = benchmark(spark, [(1, text) for text in versions]).coalesce(1)
+    texts = [" ".join(versions), f"{versions[0].rsplit(' ', 1)[0]} other", prose(30), None]
+    docs = documents(spark, texts * 2).coalesce(1)
+    at_once = sorted(find_leaks(docs, items).collect())
+    assert [row.leaks for row in at_once] == [[(1, 0)], [(1, 1)], [], []] * 2
+    monkeypatch.setattr(decontamination, "MAX_BYTES_PER_PASS", 600)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert sorted(find_leaks(docs, items).collect()) == at_once
+
+
 def test_empty_tables(spark, prose):
     docs, items = documents(spark, [prose(30)]), benchmark(spark, [(1, "short")])
     assert column(find_leaks(docs, items), "leaks") == column(find_leaks(docs, items.limit(0)), "leaks") == [[]]

@@ -4,8 +4,8 @@ Texts are compared as words, ignoring case and punctuation. A window as long as
 document. Windows and items get the keys of `cgk`, repeated until the target recall is reached, and where two keys
 meet, the exact edit distance decides. Windows that provably are too far from all items are not embedded.
 
-The benchmark's keys travel with the tasks, so the corpus is never shuffled. A benchmark of more than
-`MAX_BYTES_PER_PASS` is divided, and the corpus is read once for each part.
+The benchmark's keys travel with the tasks, so the search shuffles nothing. A benchmark of more than
+`MAX_BYTES_PER_PASS` is divided. The corpus is then read once for each part, and only the hits are stored and joined.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import cgk
-from touchline.llm.frames import batch_function, whole_text
+from touchline.llm.frames import batch_function, columns_of, whole_text
 from touchline.llm.numerics import ranges, trigrams
-from touchline.operators.joins import unused_name
-from touchline.sources.scratch import materialize
+from touchline.operators.joins import look_up, union_all, unused_name
+from touchline.sources.scratch import materialize_compact
 
 MAX_BYTES_PER_PASS = 8 << 20
 
@@ -184,14 +184,35 @@ def _stretches(size_class: _SizeClass, words: np.ndarray, starts: np.ndarray, te
     return stretches
 
 
-def _searches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
-    """The leaks of `text` from each part of the benchmark."""
+def _parts(benchmark: DataFrame) -> list[DataFrame]:
+    """The items in parts of about `MAX_BYTES_PER_PASS`."""
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text").distinct()
     n_parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / MAX_BYTES_PER_PASS)
-    for part in range(n_parts):
-        own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).collect()
-        index = BenchmarkIndex(sorted(own, key=lambda item: item.text), matching)
-        yield batch_function(docs, lambda index=index: index.leaks, _LEAKS)(whole_text())
+    return [items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part) for part in range(n_parts)]
+
+
+def _search(docs: DataFrame, part: DataFrame, matching: Matching) -> Column:
+    """The leaks of `text` from one part of the benchmark."""
+    index = BenchmarkIndex(sorted(part.collect(), key=lambda item: item.text), matching)
+    return batch_function(docs, lambda: index.leaks, _LEAKS)(whole_text())
+
+
+def _search_in_passes(docs: DataFrame, parts: Sequence[DataFrame], matching: Matching, name: str) -> DataFrame:
+    """`find_leaks` part by part. Hits are filed under the text's digest, since ids may be null or repeated."""
+    digest, leaks = unused_name(docs, f"_digest_{name}"), unused_name(docs, f"_found_{name}")
+    docs = docs.withColumn(digest, F.unhex(F.sha2(whole_text(), 256)))
+    hits = union_all(
+        materialize_compact(docs.select(F.col(digest), F.inline(_search(docs, part, matching))).distinct())
+        for part in parts
+    )
+    closest = hits.groupBy(digest, "item_id").agg(F.min("edits").alias("edits"))
+    by_text = closest.groupBy(digest).agg(F.collect_list(F.struct("item_id", "edits")).alias(leaks))
+    return (
+        look_up(docs, by_text, [digest], spread_by="doc_id", list_column=leaks)
+        .select(*columns_of(docs), leaks)
+        .withColumn(name, F.sort_array(F.coalesce(leaks, F.array().cast(_LEAKS))))
+        .drop(digest, leaks)
+    )
 
 
 def find_leaks(
@@ -199,13 +220,14 @@ def find_leaks(
 ) -> DataFrame:
     """Add the column `name`: the `item_id` and `edits` of each item of `benchmark` in the whole `text`, by item.
 
-    `benchmark` has `item_id` and `text`; items with equal texts are all reported, and a null id is reported as null.
-    A null or empty text neither leaks nor is searched for, and an empty benchmark leaves all lists empty.
+    `docs` has `doc_id` and `text`, and `benchmark` has `item_id` and `text`. Items with equal texts are all reported,
+    an id with several texts is reported once, with its fewest edits, and a null id is reported as null. A null or
+    empty text neither leaks nor is searched for, and an empty benchmark leaves all lists empty.
     """
-    docs = docs.withColumn(name, F.array().cast(_LEAKS))
-    for number, leaks in enumerate(_searches(docs, benchmark, matching)):
-        docs = (materialize(docs) if number else docs).withColumn(name, F.sort_array(F.concat(name, leaks)))
-    return docs
+    parts = _parts(benchmark)
+    if len(parts) > 1:
+        return _search_in_passes(docs, parts, matching, name)
+    return docs.withColumn(name, F.sort_array(_search(docs, parts[0], matching)) if parts else F.array().cast(_LEAKS))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

@@ -7,6 +7,8 @@ are called, and an empty table stays empty.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,15 +62,29 @@ STAGES = [
 ]
 
 
+def _unused_table(spark: SparkSession, folder: str, name: str) -> str:
+    """`name`, or if an interrupted run has left files under it, `name` with the number of this attempt."""
+    names = (f"{name}_{attempt}" if attempt > 1 else name for attempt in count(1))
+    return next(table for table in names if not files.exists(spark, f"{folder}/{table}.parquet"))
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the `STAGES` to `documents`, each to the stored result of the one before, and return the last result.
 
-    Results go to `<stage>.parquet` in `output_dir`, where they must not exist yet, or else to a new folder under
-    `spark.checkpoint.dir`.
+    Results go to `<stage>.parquet` in `output_dir`, or else in a new folder under `spark.checkpoint.dir`. A journal in
+    `_stages` there names the finished ones, and a second run takes these as they are and goes on after them. So use a
+    new `output_dir` once the input has changed; one that was filled from another input folder is refused.
     """
     output_dir = output_dir or files.unused_path(scratch_dir(spark))
-    docs = read_table(spark, sf_dir, "documents")
+    journal, source = files.Journal(spark, f"{output_dir}/_stages"), files.absolute(spark, sf_dir)
+    progress = journal.latest() or {"input": source, "tables": {}}
+    if progress["input"] != source:
+        raise ValueError(f"{output_dir} holds results for {progress['input']}, not for {source}")
+    docs, finished = read_table(spark, sf_dir, "documents"), progress["tables"]
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}.parquet")
-        docs = read_table(spark, output_dir, name)
+        if name not in finished:
+            finished[name] = _unused_table(spark, output_dir, name)
+            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{finished[name]}.parquet")
+            journal.add(progress)
+        docs = read_table(spark, output_dir, finished[name])
     return docs

@@ -55,6 +55,29 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir, sample_
     assert {row.doc_id: row.ids for row in encoded} == {n: library.encode(text).ids for n, text in clean.items()}
 
 
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, sample_dir, tmp_path, monkeypatch):
+    def interrupted(spark, docs, folder):
+        docs.limit(1).write.parquet(str(tmp_path / "second.parquet"))
+        raise InterruptedError
+
+    def run_with(first, second, folder=sample_dir):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, str(tmp_path)).collect())
+
+    def keeping(condition):
+        return lambda spark, docs, folder: docs.filter(condition)
+
+    def finished_before(*_):
+        pytest.fail("a finished stage was run again")
+
+    with pytest.raises(InterruptedError):
+        run_with(keeping("doc_id between 1 and 6"), interrupted)
+    assert run_with(finished_before, keeping("doc_id > 3")) == [4, 5, 6]
+    assert run_with(finished_before, finished_before) == [4, 5, 6]
+    with pytest.raises(ValueError, match="holds results for"):
+        run_with(finished_before, finished_before, str(tmp_path / "other"))
+
+
 @pytest.mark.parametrize(
     ("stage", "kept_ids"),
     [

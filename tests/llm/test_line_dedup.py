@@ -33,10 +33,27 @@ def test_variable_fields_are_generalised_and_other_lines_stay(spark, prose, monk
         "Posted by <*> in the news section": 6,
         "Posted by our staff for <*> today": 6,
         "Page <*> of <*>": 6,
-        " ".join([*passage.split()[:60], "<*>"]): 6,
+        f"{passage} says <*>": 6,
     }
 
 
+def with_word(line, word, places):
+    return " ".join(word if place in places else token for place, token in enumerate(line.split()))
+
+
+def test_lines_of_any_length_are_compared_token_by_token(spark, prose):
+    similar, too_different, templates = [], [], {}
+    for length in (10, 17, 93, 1000):
+        places = set(range(2, length, 3)[: length * 3 // 10])
+        line, other = prose(length), prose(length)
+        similar += [with_word(line, name, places) for name in NAMES[:3]]
+        too_different += [with_word(other, name, places | {3}) for name in NAMES[:3]]
+        templates[with_word(line, "<*>", places)] = 3
+    docs = documents(spark, [*similar, *too_different])
+    assert column(drop_recurring_lines(docs), "text") == [*[""] * len(similar), *too_different]
+    assert dict(recurring_templates(docs).collect()) == templates
+
+
 def test_copies_count_once_and_the_first_document_may_keep_its_lines(spark, prose):
     copied, shared, endings = f"{prose(20)}\n{prose(20)}", prose(20), [prose(5) for _ in range(3)]
     versions = [f"{shared}\n{ending}" for ending in endings]

@@ -4,16 +4,15 @@ Lines are parsed as a log parser with a tree of fixed depth does (He et al., "Dr
 
 1. Tokens with a digit, and addresses, are known to vary and are masked.
 2. The number of tokens and the leading tokens lead to a *leaf*.
-3. Within its leaf, a line joins the most frequent line that it resembles, its *head*. Fields in which the lines of such
+3. Within its leaf, a line joins the most frequent line that it resembles, its *head*. Tokens in which the lines of such
    a group differ are the variables of the group's *template*.
 
 Unlike in a log parser, the order of the lines does not matter. A line is held only against a few heads, never against
-its whole leaf, and travels as a few hashes. The texts are shuffled once, to meet the numbers of their dropped lines.
+its whole leaf, and travels as a hash per token. The texts are shuffled once, to meet the numbers of dropped lines.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,9 +25,6 @@ from touchline.sources.scratch import materialize, materialize_compact
 
 WILDCARD = "<*>"
 
-# A field is a token, or in a longer line an equal share of the tokens.
-MAX_FIELDS = 16
-
 _KNOWN_VARIABLE = r"(?<!\S)\S*?(?:[0-9@]|://)\S*+"
 
 
@@ -36,7 +32,7 @@ _KNOWN_VARIABLE = r"(?<!\S)\S*?(?:[0-9@]|://)\S*+"
 class TemplateTree:
     """How lines are grouped, and when a group is boilerplate.
 
-    Lines of a template have `leading_tokens` equal tokens, and the share `similarity` of their fields equals their
+    Lines of a template have `leading_tokens` equal tokens, and the share `similarity` of their tokens equals their
     head's. A template recurs if `min_docs` different texts have it. Exact copies of a document thus count once, and
     are left to the deduplication of documents.
     """
@@ -55,24 +51,13 @@ def _tokens(line: Column) -> Column:
     return F.split(F.trim(F.when(is_plain, line).when(masked.rlike(r"\pL"), masked).otherwise(spaced)), " ")
 
 
-def _fields(tokens: Column) -> Column:
-    """The tokens of each field."""
-    n_fields = F.least(F.size(tokens), F.lit(MAX_FIELDS))
-
-    def start(field: Column) -> Column:
-        return (field.cast("bigint") * F.size(tokens) / n_fields).cast("int")
-
-    numbers = F.sequence(F.lit(0), n_fields - 1)
-    return F.transform(numbers, lambda field: F.slice(tokens, start(field) + 1, start(field + 1) - start(field)))
-
-
 def _document() -> Column:
     """What tells documents apart, even where ids are null or repeated."""
     return F.struct("doc_id", F.xxhash64("text").alias("content"))
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line that is not blank with its `leaf`, its hashed `fields`, and `shape`, the hash of all its tokens."""
+    """Each line that is not blank with its `leaf`, the `hashes` of its tokens, and `shape`, the hash of them all."""
     tokens = F.col("tokens")
     return (
         docs.select(_document().alias("document"), F.split("text", "\n").alias("lines"))
@@ -84,73 +69,97 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
             "line_no",
             F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.leading_tokens)).alias("leaf"),
             F.xxhash64(tokens).alias("shape"),
-            F.transform(_fields(tokens), lambda field: F.hash(field)).alias("fields"),
+            F.transform(tokens, lambda token: F.hash(token)).alias("hashes"),
         )
     )
 
 
-def _heads(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """For each shape that joins another: that one as `head`, and a bit in `variables` for each field that differs.
+def _max_differences(tree: TemplateTree) -> Column:
+    """In how many of its `hashes` a line may differ from its head."""
+    return F.size("hashes") - F.ceil(tree.similarity * F.size("hashes")).cast("int")
 
-    The fields are dealt into one more band than may differ, so similar lines agree on a whole band. Each band's most
-    frequent line is a possible head for the others.
-    """
-    n_bands = math.floor((1 - tree.similarity) * MAX_FIELDS) + 1
 
-    def band(number: int) -> Column:
-        return F.xxhash64("leaf", F.lit(number), *[F.get("fields", n) for n in range(number, MAX_FIELDS, n_bands)])
+def _bands(tree: TemplateTree) -> Column:
+    """The tokens after the leading ones, dealt into one more band than may differ, so similar lines share a band."""
+    n_bands = _max_differences(tree) + 1
 
-    shapes = materialize_compact(lines.groupBy("leaf", "shape", "fields").agg(F.count("*").alias("n")))
-    banded = shapes.select("n", "shape", "fields", F.explode(F.array(*map(band, range(n_bands)))).alias("band"))
-    leaders = (
-        banded.groupBy("band")
-        .agg(F.max(F.struct("n", "shape", "fields")).alias("leader"), F.count("*").alias("n_shapes"))
-        .filter("n_shapes > 1")
-    )
-    differing = [
-        F.when(F.get("fields", n) != F.get("leader.fields", n), 1 << n).otherwise(0) for n in range(MAX_FIELDS)
-    ]
-    return (
+    def band(number: Column) -> Column:
+        first = number + tree.leading_tokens
+        places = F.sequence(first, F.greatest(first, F.size("hashes") - 1), n_bands)
+        return F.xxhash64("leaf", number, F.transform(places, lambda place: F.get("hashes", place)))
+
+    return F.transform(F.sequence(F.lit(0), n_bands - 1), band)
+
+
+def _compare(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Add to pairs of `shape` and `head` the shape's `hashes`, and as `differences` the places where the two differ."""
+    hashes = shapes.select("shape", "hashes")
+    of_heads = hashes.toDF("head", "head_hashes").join(pairs.select("head").distinct(), "head")
+    with_own = pairs.join(hashes.hint("shuffle_hash"), "shape")
+    both = look_up(with_own, of_heads, ["head"], spread_by="shape", list_column="head_hashes")
+    places = F.sequence(F.lit(0), F.size("hashes") - 1)
+    return both.withColumn("differences", F.filter(places, lambda n: F.get("hashes", n) != F.get("head_hashes", n)))
+
+
+def _heads(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """For each `shape` that joins another: that one as `head`.
+
+    Each band's most frequent line is a possible head for the others.
+    """
+    banded = shapes.select("shape", F.struct("n", "shape").alias("rank"), F.explode(_bands(tree)).alias("band"))
+    leaders = banded.groupBy("band").agg(F.max("rank").alias("leader"), F.count("*").alias("n")).filter("n > 1")
+    pairs = materialize_compact(
         look_up(banded, leaders, ["band"], spread_by="shape")
-        .filter(F.col("leader.shape") != F.col("shape"))
-        .withColumn("variables", sum(differing))
-        .filter(F.size("fields") - F.bit_count("variables") >= tree.similarity * F.size("fields"))
-        .groupBy("shape")
-        .agg(F.max(F.struct("leader.n", "leader.shape", "variables")).alias("best"))
-        .select("shape", F.col("best.shape").alias("head"), "best.variables")
+        .filter("leader > rank")
+        .select("shape", "leader", F.col("leader.shape").alias("head"))
+        .distinct()
     )
+    similar = _compare(pairs, shapes).filter(F.size("differences") <= _max_differences(tree))
+    return similar.groupBy("shape").agg(F.max("leader")["shape"].alias("head"))
 
 
-def _mine(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """The lines that may recur, each with its `head`, and the recurring templates by head."""
+def _mine(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The lines that may recur, each with its `shape` and `head`, the recurring templates by head, and the shapes."""
     lines = materialize(_parsed_lines(docs, tree))
     busy_leaves = lines.groupBy("leaf").count().filter(F.col("count") >= tree.min_docs)
     busy = materialize(look_up(lines, busy_leaves, ["leaf"], spread_by="document").dropna(subset="count").drop("count"))
-    members = look_up(busy, _heads(busy, tree), ["shape"], spread_by="document").select(
-        "document", "line_no", F.coalesce("head", "shape").alias("head"), F.zeroifnull("variables").alias("variables")
+    shapes = materialize_compact(busy.groupBy("leaf", "shape", "hashes").agg(F.count("*").alias("n")))
+    members = look_up(busy, _heads(shapes, tree), ["shape"], spread_by="document").select(
+        "document", "line_no", "shape", F.coalesce("head", "shape").alias("head")
     )
     templates = members.groupBy("head").agg(
-        F.count_distinct("document.content").alias("n_docs"),
-        F.min(F.struct("document", "line_no")).alias("first"),
-        F.bit_or("variables").alias("variables"),
+        F.count_distinct("document.content").alias("n_docs"), F.min(F.struct("document", "line_no")).alias("first")
     )
-    return members, templates.filter(F.col("n_docs") >= tree.min_docs)
+    return members, templates.filter(F.col("n_docs") >= tree.min_docs), shapes
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """What `drop_recurring_lines` drops: each `template`, with `WILDCARD` for its variables, and its `n_docs`."""
 
-    def shown(field: Column, number: Column) -> Column:
-        return F.when(F.getbit("variables", number) == 1, WILDCARD).otherwise(F.array_join(field, " "))
+    def shown(tokens: Column) -> Column:
+        variables = F.coalesce("variables", F.array())
+        constants = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), variables)
+        placed = F.concat(
+            F.transform(constants, lambda n: F.struct(n.alias("place"), tokens[n].alias("token"))),
+            F.transform(variables, lambda n: F.struct(n.alias("place"), F.lit(WILDCARD).alias("token"))),
+        )
+        return F.array_join(F.sort_array(placed)["token"], " ")
 
     examples = docs.select(_document().alias("document"), "text").select(
         "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    templates = _mine(docs, tree)[1].select("head", "n_docs", "variables", "first.*")
-    fields = bind(_tokens(F.col("line")), _fields)
+    members, templates, shapes = _mine(docs, tree)
+    variables = (
+        _compare(members.filter("shape != head").select("shape", "head").distinct(), shapes)
+        .select("head", F.explode("differences").alias("place"))
+        .groupBy("head")
+        .agg(F.collect_set("place").alias("variables"))
+    )
     return (
-        templates.join(examples, ["document", "line_no"])
-        .select("head", F.array_join(F.transform(fields, shown), " ").alias("template"), "n_docs")
+        templates.select("head", "n_docs", "first.*")
+        .join(examples, ["document", "line_no"])
+        .join(variables, "head", "left")
+        .select("head", bind(_tokens(F.col("line")), shown).alias("template"), "n_docs")
         .distinct()
         .drop("head")
     )
@@ -165,7 +174,7 @@ def drop_recurring_lines(
     text that exists in many versions is not lost altogether. All rows stay, even if nothing is left of their text.
     Blank lines and null texts are never changed, and repeated rows are all changed alike.
     """
-    members, templates = _mine(docs, tree)
+    members, templates, _ = _mine(docs, tree)
     firsts = templates.select("head", F.col("first.document.content").alias("first_content"))
     dropped = look_up(members, firsts, ["head"], spread_by="document").dropna(subset="first_content")
     if keep_first:

@@ -54,6 +54,17 @@ def test_lines_of_any_length_are_compared_token_by_token(spark, prose):
     assert dict(recurring_templates(docs).collect()) == templates
 
 
+@pytest.mark.parametrize("n_leaders, max_broadcast_rows", [(1, 1000), (20, 0)])
+def test_a_template_is_found_behind_more_frequent_unrelated_lines(spark, monkeypatch, n_leaders, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    # Made up for the test: the lines of the template share one band, and all the frequent lines are in it too.
+    words = ["x" * length for length in range(1, n_leaders + 1)]
+    frequent = [*[f"Posted by {word} in {word}" for word in words], "Posted by staff under News"] * 2
+    docs = documents(spark, [*frequent, *[f"Posted by {name} in News" for name in NAMES]])
+    assert column(drop_recurring_lines(docs), "text") == [*frequent, *[""] * len(NAMES)]
+    assert dict(recurring_templates(docs).collect()) == {"Posted by <*> in News": len(NAMES)}
+
+
 def test_copies_count_once_and_the_first_document_may_keep_its_lines(spark, prose):
     copied, shared, endings = f"{prose(20)}\n{prose(20)}", prose(20), [prose(5) for _ in range(3)]
     versions = [f"{shared}\n{ending}" for ending in endings]

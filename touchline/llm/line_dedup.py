@@ -7,8 +7,9 @@ Lines are parsed as a log parser with a tree of fixed depth does (He et al., "Dr
 3. Within its leaf, a line joins the most frequent line that it resembles, its *head*. Tokens in which the lines of such
    a group differ are the variables of the group's *template*.
 
-Unlike in a log parser, the order of the lines does not matter. A line is held only against a few heads, never against
-its whole leaf, and travels as a hash per token. The texts are shuffled once, to meet the numbers of dropped lines.
+Unlike in a log parser, the order of the lines does not matter. Each line gets the head that a comparison with its whole
+leaf would give, but is held only against lines that share a band of tokens with it. Lines travel as a hash per token.
+The texts are shuffled once, to meet the numbers of their dropped lines.
 """
 
 from __future__ import annotations
@@ -20,11 +21,16 @@ from pyspark.sql import functions as F
 
 from touchline.functions.arrays import bind
 from touchline.llm.frames import whole_text
-from touchline.operators.joins import look_up, unused_name
+from touchline.operators.joins import broadcast_if_few, look_up, union_all, unused_name
+from touchline.operators.ordering import top_within
 from touchline.sources.scratch import materialize, materialize_compact
 
 WILDCARD = "<*>"
 
+# Each pass tries more leaders per band, up to the most that Spark picks before a shuffle. The passes are not limited.
+LEADERS_GROWTH = 16
+LEADERS_PER_PASS = 1000
+
 _KNOWN_VARIABLE = r"(?<!\S)\S*?(?:[0-9@]|://)\S*+"
 
 
@@ -92,30 +98,51 @@ def _bands(tree: TemplateTree) -> Column:
 
 
 def _compare(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Add to pairs of `shape` and `head` the shape's `hashes`, and as `differences` the places where the two differ."""
+    """Add to stored pairs of `shape` and `head` the shape's `hashes`, and the places of their `differences`."""
     hashes = shapes.select("shape", "hashes")
-    of_heads = hashes.toDF("head", "head_hashes").join(pairs.select("head").distinct(), "head")
-    with_own = pairs.join(hashes.hint("shuffle_hash"), "shape")
+    of_heads = hashes.toDF("head", "head_hashes").join(broadcast_if_few(pairs.select("head").distinct()), "head")
+    with_own = hashes.join(broadcast_if_few(pairs), "shape")
     both = look_up(with_own, of_heads, ["head"], spread_by="shape", list_column="head_hashes")
     places = F.sequence(F.lit(0), F.size("hashes") - 1)
     return both.withColumn("differences", F.filter(places, lambda n: F.get("hashes", n) != F.get("head_hashes", n)))
 
 
+def _in_bands(banded: DataFrame, having: Column) -> DataFrame:
+    """The rows of the bands for which the aggregate `having` is true, stored."""
+    bands = banded.groupBy("band").agg(having.alias("wanted")).filter("wanted")
+    return materialize_compact(look_up(banded, bands, ["band"], spread_by="shape").filter("wanted").drop("wanted"))
+
+
 def _heads(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """For each `shape` that joins another: that one as `head`.
+    """For each `shape` that resembles others of a higher rank, by frequency and then hash: the highest, as `head`.
 
-    Each band's most frequent line is a possible head for the others.
+    In each pass the highest shapes of each band lead it. They are compared with those in the band that have no better
+    head yet, and then leave it. A large group of similar lines is thus settled as soon as one of them leads; only
+    lines that share a band and resemble no leader are compared pair by pair.
     """
-    banded = shapes.select("shape", F.struct("n", "shape").alias("rank"), F.explode(_bands(tree)).alias("band"))
-    leaders = banded.groupBy("band").agg(F.max("rank").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    pairs = materialize_compact(
-        look_up(banded, leaders, ["band"], spread_by="shape")
-        .filter("leader > rank")
-        .select("shape", "leader", F.col("leader.shape").alias("head"))
-        .distinct()
-    )
-    similar = _compare(pairs, shapes).filter(F.size("differences") <= _max_differences(tree))
-    return similar.groupBy("shape").agg(F.max("leader")["shape"].alias("head"))
+    ranked = shapes.select("shape", F.struct("n", "shape").alias("rank"), F.explode(_bands(tree)).alias("band"))
+    waiting = _in_bands(ranked, having=F.count("*") > 1).withColumn("best", F.col("rank"))
+    matches, n_leaders = [waiting.select("shape", F.col("rank").alias("leader")).limit(0)], 1
+    while not waiting.isEmpty():
+        highest = top_within(waiting, ["band"], [F.desc("rank")], n_leaders, "place")
+        leaders = highest.groupBy("band").agg(F.collect_list("rank").alias("leaders"))
+        led = look_up(waiting, leaders, ["band"], spread_by="shape", list_column="leaders")
+        pairs = materialize_compact(
+            led.select("shape", "best", F.explode("leaders").alias("leader"))
+            .filter("leader > best")
+            .select("shape", "leader", F.col("leader.shape").alias("head"))
+            .distinct()
+        )
+        similar = _compare(pairs, shapes).filter(F.size("differences") <= _max_differences(tree))
+        matches.append(materialize_compact(similar.groupBy("shape").agg(F.max("leader").alias("leader"))))
+        waiting = _in_bands(
+            led.filter(F.col("rank") < F.array_min("leaders"))
+            .join(broadcast_if_few(matches[-1]), "shape", "left")
+            .select("band", "shape", "rank", F.greatest("best", "leader").alias("best")),
+            having=F.max("rank") > F.min("best"),
+        )
+        n_leaders = min(n_leaders * LEADERS_GROWTH, LEADERS_PER_PASS)
+    return union_all(matches).groupBy("shape").agg(F.max("leader")["shape"].alias("head"))
 
 
 def _mine(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -149,8 +176,9 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     members, templates, shapes = _mine(docs, tree)
+    pairs = materialize_compact(members.filter("shape != head").select("shape", "head").distinct())
     variables = (
-        _compare(members.filter("shape != head").select("shape", "head").distinct(), shapes)
+        _compare(pairs, shapes)
         .select("head", F.explode("differences").alias("place"))
         .groupBy("head")
         .agg(F.collect_set("place").alias("variables"))

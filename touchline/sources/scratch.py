@@ -24,7 +24,7 @@ def scratch_dir(spark: SparkSession) -> str:
         if shared and not current.startswith(files.absolute(spark, shared).rstrip("/") + "/"):
             context.setCheckpointDir(shared)
         elif not current:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
         return context.getCheckpointDir()
@@ -48,8 +48,11 @@ def materialize_compact(rows: DataFrame, rows_per_file: int = 20_000) -> DataFra
         cached.unpersist()
 
 
-def materialize_by(rows: DataFrame, column: str) -> DataFrame:
-    """Like `materialize`, with a folder for each of the few values of `column`, so that a filter reads only its own."""
+def materialize_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that a reader pays only for the columns that it needs.
+
+    There is a folder for each of the few values of `columns`, so that a filter reads only its own.
+    """
     path = files.unused_path(scratch_dir(rows.sparkSession))
-    rows.write.partitionBy(column).parquet(path)
+    rows.write.partitionBy(*columns).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

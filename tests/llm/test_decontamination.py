@@ -58,13 +58,53 @@ def test_recall_and_distances_against_brute_force(prose, length):
         for edits in (limit, limit + 2)
         for n, item in enumerate(items)
     ]
-    found = BenchmarkIndex(list(enumerate(items)), Matching()).leaks(pa.array([text for _, text in cases])).to_pylist()
+    found = BenchmarkIndex(list(enumerate(items)), Matching()).hits(pa.array([text for _, text in cases])).to_pylist()
     distances = [brute_force_edits(items[n].split(), text.split()) for n, text in cases]
     for (n, _), leaks, distance in zip(cases, found, distances):
-        assert leaks in ([[], [{"item_id": n, "edits": distance}]] if distance <= limit else [[]])
+        assert leaks in ([[], [{"item_id": n, "edits": distance, "is_short": False}]] if distance <= limit else [[]])
     assert sum(map(bool, found)) >= 0.95 * sum(distance <= limit for distance in distances)
 
 
+# Ways to corrupt a fifth of some words on purpose, given the number of edits and where a run of them starts.
+PATTERNS = {
+    "run deleted": lambda words, n, at: words[:at] + words[at + n :],
+    "run inserted": lambda words, n, at: words[:at] + ["other"] * n + words[at:],
+    "run replaced": lambda words, n, at: words[:at] + ["other"] * n + words[at + n :],
+    "fifths deleted": lambda words, n, at: [word for place, word in enumerate(words) if place % 5 < 4],
+    "fifths inserted": lambda words, n, at: [f"other {w}" if place % 5 == 4 else w for place, w in enumerate(words)],
+    "fifths replaced": lambda words, n, at: ["other" if place % 5 == 4 else w for place, w in enumerate(words)],
+}
+
+
+@pytest.mark.parametrize("length", [10, 30, 60, 64, 65, 300])
+def test_edits_of_one_kind_are_found_at_their_true_distance(prose, length):
+    items, n = [prose(length).split() for _ in range(200 if length < 100 else 20)], length // 5
+    index = BenchmarkIndex([(number, " ".join(words)) for number, words in enumerate(items)], Matching())
+    for name, pattern in PATTERNS.items():
+        texts = [f"{prose(9)} {' '.join(pattern(words, n, (length - n) // 2))} {prose(9)}" for words in items]
+        found = {number: hits for number, hits in enumerate(index.hits(pa.array(texts)).to_pylist()) if hits}
+        assert len(found) >= 0.95 * len(items), name
+        for number in list(found)[:20]:
+            distance = brute_force_edits(items[number], texts[number].split())
+            assert found[number] == [{"item_id": number, "edits": distance, "is_short": False}]
+
+
+@pytest.mark.parametrize("length", [64, 65, 300])
+def test_half_an_item_is_no_leak_at_any_length(prose, length):
+    words = prose(length).split()
+    index = BenchmarkIndex([(1, " ".join(words))], Matching())
+    assert index.hits(pa.array([" ".join(words[: length // 2])])).to_pylist() == [[]]
+
+
+def test_short_items_are_matched_exactly_and_reported_apart(spark):
+    items = benchmark(spark, [(1, "Yes"), (2, "the capital of Peru"), (3, "New York")])
+    docs = documents(spark, ["The capital of Peru?", "the capital of Chile", "yes, in New York", "York, new eyes"])
+    result = find_leaks(docs, items, Matching(max_edit_share=0.3))
+    assert column(result, "short_items") == [[2], [], [1, 3], []] and column(result, "leaks") == [[]] * 4
+    assert drop_contaminated(docs, items).count() == 4
+    assert sorted(row.doc_id for row in drop_contaminated(docs, items, Matching(min_item_words=1)).collect()) == [1, 3]
+
+
 def test_case_punctuation_lines_and_long_items(spark, prose):
     question, answer, long_item, chinese = prose(20) + " straße", prose(20), prose(300), "北京是中国的首都吗"
     items = benchmark(spark, [(1, f"{question}?\n{answer}."), (2, long_item), (3, "too short"), (4, chinese)])
@@ -84,14 +124,14 @@ def test_case_punctuation_lines_and_long_items(spark, prose):
 def test_an_item_is_not_found_across_two_documents(prose):
     words = prose(30).split()
     index = BenchmarkIndex([(1, " ".join(words))], Matching())
-    assert index.leaks(pa.array([" ".join(words[:15]), " ".join(words[15:])])).to_pylist() == [[], []]
+    assert index.hits(pa.array([" ".join(words[:15]), " ".join(words[15:])])).to_pylist() == [[], []]
 
 
 def test_text_that_only_shares_the_benchmarks_words_is_not_embedded(monkeypatch):
     words = [f"word{n}" for n in range(40)]
     index = BenchmarkIndex([(1, " ".join(words))], Matching())
     monkeypatch.setattr(cgk, "lsh_keys", lambda *_: pytest.fail("a window was embedded"))
-    assert index.leaks(pa.array([" ".join(random.Random(1).choices(words, k=5000))])).to_pylist() == [[]]
+    assert index.hits(pa.array([" ".join(random.Random(1).choices(words, k=5000))])).to_pylist() == [[]]
 
 
 @pytest.mark.parametrize("bytes_per_pass", [1 << 20, 200])

@@ -7,7 +7,8 @@ of step soon fall in again, so few edits give a small Hamming distance. A key is
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 
@@ -15,7 +16,9 @@ from touchline.llm.numerics import mixed
 
 SAMPLES_PER_KEY = 3
 
-_TRIALS = 200
+# A walk takes two steps per word, so samples that lie closer would often be of the same word.
+_STEPS_BETWEEN_SAMPLES = 4
+_TRIALS = 100
 _REPETITIONS_PER_TRIAL = 8
 _PADDING = -1
 
@@ -42,37 +45,52 @@ def embed(sequences: np.ndarray, repetitions: range, steps: int) -> np.ndarray:
 
 def lsh_keys(sequences: np.ndarray, repetitions: range) -> np.ndarray:
     """A key for each row of `sequences` and each repetition."""
-    # A walk takes two steps per word. Its end is left out, where it may be over and all sequences look alike.
-    stretch = max(sequences.shape[1] * 7 // 4 // SAMPLES_PER_KEY, 1)
+    # The end of the walk is left out, where it may be over and all sequences look alike.
+    n_steps = sequences.shape[1] * 7 // 4
+    spacing = min(_STEPS_BETWEEN_SAMPLES, n_steps // (SAMPLES_PER_KEY + 1)) * np.arange(SAMPLES_PER_KEY)
     draws = _random_table(repetitions, SAMPLES_PER_KEY, purpose=1)
-    sampled_steps = (draws % stretch).astype(np.int64) + stretch * np.arange(SAMPLES_PER_KEY)
-    embedded = embed(sequences, repetitions, stretch * SAMPLES_PER_KEY)
+    sampled_steps = np.sort(draws % int(n_steps - spacing[-1])).astype(np.int64) + spacing
+    embedded = embed(sequences, repetitions, n_steps)
     keys = draws[:, :1]
     for steps in sampled_steps.T:
         keys = mixed(keys + embedded[steps, :, np.arange(len(repetitions))])
     return keys.T
 
 
-def randomly_edited(words: Sequence[int], edits: int, random: np.random.Generator) -> list[int]:
-    """`words` after so many insertions, deletions and substitutions. New words are 0."""
-    edited = list(words)
-    for kind, where in zip(random.integers(3, size=edits).tolist(), random.random(edits).tolist()):
-        place = int(where * len(edited))
-        edited[place : place + (kind > 0)] = [0] * (kind != 1)
-    return edited
+def _edited_copies(words: Sequence[int], edits: int, random: np.random.Generator) -> Iterator[list[int]]:
+    """`words` with so many insertions, deletions or substitutions, in the middle or spread out. New words are 0.
 
+    Edits of one kind are the hard case: mixed ones would shift the words back and forth, and largely cancel.
+    """
+    together = np.arange(edits) + int((len(words) - edits + 1) * random.uniform(0.25, 0.75))
+    spread = ((np.arange(edits) + random.random()) * len(words) / edits).astype(int)
+    for places in (set(together.tolist()), set(spread.tolist())):
+        for n_new, n_kept in ((1, 1), (0, 0), (1, 0)):
+            pieces = ([0] * n_new + [word] * n_kept if place in places else [word] for place, word in enumerate(words))
+            yield [word for piece in pieces for word in piece]
 
+
+@cache
 def repetitions_for(length: int, edits: int, recall: float) -> int:
-    """How many repetitions let the share `recall` of sequences meet their original after `edits` random edits."""
-    random = np.random.default_rng(length)
-    originals = random.integers(1, 1 << 30, (_TRIALS, length))
-    copies = np.array([(randomly_edited(row, edits, random) + [0] * edits)[:length] for row in originals.tolist()])
+    """How many repetitions let the share `recall` of sequences meet their original, under the worst `edits` tried.
+
+    The trials may miss only half as many, since they are few. They try just the windows at either end of a copy.
+    """
+    if not edits:
+        return 1
+    random, filling = np.random.default_rng(length), [0] * edits
+    trials = [
+        (pattern, [original, (copy + filling)[:length], (filling + copy)[-length:]])
+        for original in random.integers(1, 1 << 30, (_TRIALS, length)).tolist()
+        for pattern, copy in enumerate(_edited_copies(original, edits, random))
+    ]
+    patterns, sequences = map(np.array, zip(*trials))
     used = 0
-    while len(originals) > (1 - recall) * _TRIALS:
+    while np.bincount(patterns).max(initial=0) > (1 - recall) / 2 * _TRIALS:
         more = range(used, used + _REPETITIONS_PER_TRIAL + used // 4)
-        keys = lsh_keys(np.concatenate([originals, copies]), more)
-        missed = (keys[: len(originals)] != keys[len(originals) :]).all(axis=1)
-        originals, copies, used = originals[missed], copies[missed], more.stop
+        keys = lsh_keys(sequences.reshape(-1, length), more).reshape(len(sequences), -1, len(more))
+        missed = (keys[:, :1] != keys[:, 1:]).all(axis=(1, 2))
+        patterns, sequences, used = patterns[missed], sequences[missed], more.stop
     return used
 
 

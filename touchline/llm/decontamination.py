@@ -4,6 +4,9 @@ Texts are compared as words, ignoring case and punctuation. A window as long as
 document. Windows and items get the keys of `cgk`, repeated until the target recall is reached, and where two keys
 meet, the exact edit distance decides. Windows that provably are too far from all items are not embedded.
 
+The embedding's distortion grows with the square of the edits, so a long item is keyed in pieces. If the whole is close
+enough, then so is one of its pieces. A piece only proposes a place; the distance is always that of the whole.
+
 The benchmark's keys travel with the tasks, so the search shuffles nothing. A benchmark of more than
 `MAX_BYTES_PER_PASS` is divided. The corpus is then read once for each part, and only the hits are stored and joined.
 """
@@ -15,6 +18,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +34,9 @@ from touchline.sources.scratch import materialize_compact
 
 MAX_BYTES_PER_PASS = 8 << 20
 
-# The embedding's distortion grows with the square of the edits, so a longer item is searched for in pieces.
-MAX_PASSAGE_WORDS = 64
+MAX_WINDOW_WORDS = 64
 
-_LEAKS = "array<struct<item_id: bigint, edits: int>>"
+_HITS = "array<struct<item_id: bigint, edits: int, is_short: boolean>>"
 _WALKS_AT_ONCE = 20_000
 _ASCII_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
@@ -43,8 +46,9 @@ class Matching:
     """What counts as a leak.
 
     A passage may differ by `max_edit_share` of its words. Exact copies are always found, and those at the greatest
-    distance with probability `recall`. Items of fewer than `min_item_words` would match by chance and are ignored.
-    Each line of at least `min_line_words` also counts by itself, since a question may leak without its answer.
+    distance with probability `recall`. Each line of at least `min_line_words` also counts by itself, since a question
+    may leak without its answer. Items of fewer than `min_item_words` turn up by chance, so they are matched exactly and
+    reported apart from the leaks.
     """
 
     max_edit_share: float = 0.2
@@ -59,6 +63,12 @@ class Matching:
     def max_edits(self, length: int) -> int:
         return int(length * self.max_edit_share + 1e-9)
 
+    def repetitions(self, length: int) -> range:
+        """Those of the shortest passage that may have as many edits, which is the hardest to find."""
+        edits = self.max_edits(length)
+        shortest = next(other for other in range(length + 1) if self.max_edits(other) == edits)
+        return range(cgk.repetitions_for(shortest, edits, self.recall))
+
 
 def split_words(texts: Sequence[str]) -> pa.ListArray:
     """Each text's case-folded runs of letters and digits. In scripts without blanks each character is a word."""
@@ -70,68 +80,71 @@ def split_words(texts: Sequence[str]) -> pa.ListArray:
 
 
 def _passages(items: Sequence[tuple[int, str]], matching: Matching) -> dict[tuple[str, ...], set[int]]:
-    """The word sequences to search for, each with the items that hold it."""
-    parts = [(item_id, text, matching.min_item_words) for item_id, text in items]
+    """The word sequences to search for, whole items and long lines, each with the items that hold it."""
+    parts = [(item_id, text, 1) for item_id, text in items]
     parts += [(item_id, line, matching.min_line_words) for item_id, text in items for line in text.split("\n")]
     passages = defaultdict(set)
     for (item_id, _, min_words), words in zip(parts, split_words([text for _, text, _ in parts]).to_pylist()):
         if words and len(words) >= min_words:
-            pieces = math.ceil(len(words) / MAX_PASSAGE_WORDS)
-            for piece in range(pieces):
-                passages[tuple(words[len(words) * piece // pieces : len(words) * (piece + 1) // pieces])].add(item_id)
+            passages[tuple(words)].add(item_id)
     return passages
 
 
 class _SizeClass:
-    """The passages of one length under their keys."""
+    """The pieces of one length under their keys. `origins` has each one's passage and its place in that."""
 
-    def __init__(self, passages: np.ndarray, item_ids: Sequence[set[int]], matching: Matching):
-        self.passages, self.item_ids = passages, item_ids
-        self.length = passages.shape[1]
+    def __init__(self, pieces: np.ndarray, origins: Sequence[tuple[int, int]], matching: Matching):
+        self.pieces, self.origins = pieces, origins
+        self.length = pieces.shape[1]
         self.max_edits = matching.max_edits(self.length)
-        self._repetitions = range(cgk.repetitions_for(self.length, self.max_edits, matching.recall))
-        keys = np.concatenate([cgk.lsh_keys(part, self._repetitions) for part in self._in_parts(passages)]).ravel()
+        self._repetitions = matching.repetitions(self.length)
+        keys = np.concatenate([cgk.lsh_keys(part, self._repetitions) for part in self._in_parts(pieces)]).ravel()
         order = np.argsort(keys)
-        self._keys, self._passage_of_key = keys[order], (order // len(self._repetitions)).astype(np.int32)
+        self._keys, self._piece_of_key = keys[order], (order // len(self._repetitions)).astype(np.int32)
 
     def _in_parts(self, rows: np.ndarray) -> Iterator[np.ndarray]:
         size = math.ceil(_WALKS_AT_ONCE / len(self._repetitions))
         return (rows[start : start + size] for start in range(0, len(rows), size))
 
-    def possible_starts(self, known: np.ndarray, n_words: int) -> np.ndarray:
-        """The windows that may be close to a passage, given the places of the trigrams that are `known` from any.
+    def possible_starts(self, known: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The windows that may be close to a piece, given the places of the trigrams that are `known` from any.
 
-        An edit spoils at most three of a passage's trigrams, so a window must hold all but so many.
+        An edit spoils at most three of a piece's trigrams and one of its words, so a window must hold all but so many.
         """
         needed = self.length - 2 - 3 * self.max_edits
         if needed <= 0:
-            return np.arange(n_words - self.length)
+            strangers = np.r_[0, np.cumsum(words == 0)]
+            return np.flatnonzero(strangers[self.length :] - strangers[: -self.length] <= self.max_edits)
         last = known[needed - 1 :]
         first, before_first = known[: len(last)], np.r_[-1, known][: len(last)]
         return ranges(np.maximum(last + 3 - self.length, before_first + 1), first + 1)[1]
 
     def candidates(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The start of a window and the number of a passage wherever the two share a key, by start."""
+        """The start of a window and the number of a piece wherever the two share a key, by start."""
         for part in self._in_parts(starts):
             keys = cgk.lsh_keys(words[part[:, None] + np.arange(self.length)], self._repetitions).ravel()
             which, entries = ranges(*(np.searchsorted(self._keys, keys, side) for side in ("left", "right")))
-            pairs = part[which // len(self._repetitions)] * len(self.passages) + self._passage_of_key[entries]
-            yield from (divmod(pair, len(self.passages)) for pair in np.unique(pairs).tolist())
+            pairs = part[which // len(self._repetitions)] * len(self.pieces) + self._piece_of_key[entries]
+            yield from (divmod(pair, len(self.pieces)) for pair in np.unique(pairs).tolist())
 
 
 class BenchmarkIndex:
     """Benchmark items, ready to be searched for. Words are numbered from 1, and all others share the number 0."""
 
     def __init__(self, items: Sequence[tuple[int, str]], matching: Matching):
-        numbers, by_length = {}, defaultdict(dict)
-        for words, item_ids in _passages(items, matching).items():
-            by_length[len(words)][tuple(numbers.setdefault(word, len(numbers) + 1) for word in words)] = item_ids
+        numbers, by_length, passages = {}, defaultdict(dict), _passages(items, matching)
+        self._matching, self._item_ids = matching, list(passages.values())
+        self._passages = [[numbers.setdefault(word, len(numbers) + 1) for word in words] for words in passages]
+        for passage, words in enumerate(self._passages):
+            n_pieces = math.ceil(len(words) / MAX_WINDOW_WORDS)
+            for start, end in pairwise(len(words) * piece // n_pieces for piece in range(n_pieces + 1)):
+                by_length[end - start][passage, start] = words[start:end]
         self._vocabulary = pa.array(["", *numbers], pa.large_string())
         self._classes = [
-            _SizeClass(np.array(list(passages), np.int32), list(passages.values()), matching)
-            for passages in by_length.values()
+            _SizeClass(np.array(list(pieces.values()), np.int32), list(pieces), matching)
+            for pieces in by_length.values()
         ]
-        grams = [trigrams(size_class.passages.T).ravel() for size_class in self._classes]
+        grams = [trigrams(size_class.pieces.T).ravel() for size_class in self._classes]
         self._trigrams = np.unique(np.concatenate([*grams, [np.iinfo(np.int64).max]]))
         self._classes_of_trigram = np.zeros(len(self._trigrams), np.uint64)
         for number, own in enumerate(grams):
@@ -140,9 +153,9 @@ class BenchmarkIndex:
     def _numbered(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All words in one array, with a gap that no window spans around each text, and the texts' starts and ends."""
         lists = split_words(texts.to_pylist())
-        offsets, gaps = lists.offsets.to_numpy(), MAX_PASSAGE_WORDS * np.arange(1, len(texts) + 1)
+        offsets, gaps = lists.offsets.to_numpy(), MAX_WINDOW_WORDS * np.arange(1, len(texts) + 1)
         starts, ends = offsets[:-1] + gaps, offsets[1:] + gaps
-        words = np.zeros(offsets[-1] + MAX_PASSAGE_WORDS * (len(texts) + 1), np.int32)
+        words = np.zeros(offsets[-1] + MAX_WINDOW_WORDS * (len(texts) + 1), np.int32)
         words[ranges(starts, ends)[1]] = pc.index_in(lists.values, self._vocabulary).fill_null(0).to_numpy()
         return words, starts, ends
 
@@ -154,34 +167,48 @@ class BenchmarkIndex:
         is_known = self._trigrams[entries] == grams
         return places[is_known], self._classes_of_trigram[entries[is_known]]
 
-    def leaks(self, texts: pa.Array) -> pa.Array:
-        """For each text, the items in it, each with the edit distance of its closest passage."""
-        words, text_starts, text_ends = self._numbered(texts)
+    def _proposals(self, words: np.ndarray, text_ends: np.ndarray) -> dict[tuple[int, int], list[tuple[int, int]]]:
+        """By text and passage, the start and end of the stretches in which a key says that the passage may be."""
         places, classes = self._known_trigrams(words)
-        found = [{} for _ in range(len(texts))]
+        proposals = defaultdict(list)
         for number, size_class in enumerate(self._classes):
-            starts = size_class.possible_starts(places[(classes >> number) & 1 > 0], len(words))
-            for text, passage, start, end in _stretches(size_class, words, starts, text_ends):
-                stretch = words[max(start, text_starts[text]) : min(end, text_ends[text])]
-                edits = cgk.least_edits(size_class.passages[passage].tolist(), stretch.tolist())
-                if edits <= size_class.max_edits:
-                    for item_id in size_class.item_ids[passage]:
-                        found[text][item_id] = min(edits, found[text].get(item_id, edits))
-        leak = pa.struct({"item_id": pa.int64(), "edits": pa.int32()})
-        return pa.array([list(items.items()) for items in found], pa.list_(leak))
-
-
-def _stretches(size_class: _SizeClass, words: np.ndarray, starts: np.ndarray, text_ends: np.ndarray) -> list[list[int]]:
-    """Text, passage, start and end of what has to be verified. Overlapping candidates are verified together."""
-    stretches, latest = [], {}
-    for start, passage in size_class.candidates(words, starts):
-        text, end = int(text_ends.searchsorted(start, "right")), start + size_class.length + size_class.max_edits
-        if (text, passage) in latest and start <= latest[text, passage][3]:
-            latest[text, passage][3] = end
+            starts = size_class.possible_starts(places[(classes >> number) & 1 > 0], words)
+            for start, piece in size_class.candidates(words, starts):
+                passage, offset = size_class.origins[piece]
+                length = len(self._passages[passage])
+                margin = self._matching.max_edits(length) + size_class.length
+                text = int(text_ends.searchsorted(start, "right"))
+                proposals[text, passage].append((start - offset - margin, start - offset + length + margin))
+        return proposals
+
+    def hits(self, texts: pa.Array) -> pa.Array:
+        """For each text, the items in it, each with the edit distance of its closest passage and whether it is short."""
+        words, text_starts, text_ends = self._numbered(texts)
+        found = [{} for _ in range(len(texts))]
+        for (text, passage), stretches in self._proposals(words, text_ends).items():
+            wanted = self._passages[passage]
+            is_short = len(wanted) < self._matching.min_item_words
+            edits = min(
+                cgk.least_edits(wanted, words[max(start, text_starts[text]) : min(end, text_ends[text])].tolist())
+                for start, end in _merged(stretches)
+            )
+            if edits <= (0 if is_short else self._matching.max_edits(len(wanted))):
+                for item_id in self._item_ids[passage]:
+                    found[text][item_id, is_short] = min(edits, found[text].get((item_id, is_short), edits))
+        hit = pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "is_short": pa.bool_()})
+        listed = [[(item_id, edits, is_short) for (item_id, is_short), edits in own.items()] for own in found]
+        return pa.array(listed, pa.list_(hit))
+
+
+def _merged(stretches: Sequence[tuple[int, int]]) -> list[list[int]]:
+    """Stretches that overlap are verified together."""
+    merged = []
+    for start, end in sorted(stretches):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
         else:
-            latest[text, passage] = [text, passage, start - size_class.max_edits, end]
-            stretches.append(latest[text, passage])
-    return stretches
+            merged.append([start, end])
+    return merged
 
 
 def _parts(benchmark: DataFrame) -> list[DataFrame]:
@@ -192,45 +219,55 @@ def _parts(benchmark: DataFrame) -> list[DataFrame]:
 
 
 def _search(docs: DataFrame, part: DataFrame, matching: Matching) -> Column:
-    """The leaks of `text` from one part of the benchmark."""
+    """The hits of `text` from one part of the benchmark."""
     index = BenchmarkIndex(sorted(part.collect(), key=lambda item: item.text), matching)
-    return batch_function(docs, lambda: index.leaks, _LEAKS)(whole_text())
+    return batch_function(docs, lambda: index.hits, _HITS)(whole_text())
 
 
 def _search_in_passes(docs: DataFrame, parts: Sequence[DataFrame], matching: Matching, name: str) -> DataFrame:
-    """`find_leaks` part by part. Hits are filed under the text's digest, since ids may be null or repeated."""
+    """Add the hits, part by part. They are filed under the text's digest, since ids may be null or repeated."""
     digest, leaks = unused_name(docs, f"_digest_{name}"), unused_name(docs, f"_found_{name}")
     docs = docs.withColumn(digest, F.unhex(F.sha2(whole_text(), 256)))
     hits = union_all(
         materialize_compact(docs.select(F.col(digest), F.inline(_search(docs, part, matching))).distinct())
         for part in parts
     )
-    closest = hits.groupBy(digest, "item_id").agg(F.min("edits").alias("edits"))
-    by_text = closest.groupBy(digest).agg(F.collect_list(F.struct("item_id", "edits")).alias(leaks))
+    closest = hits.groupBy(digest, "item_id", "is_short").agg(F.min("edits").alias("edits"))
+    by_text = closest.groupBy(digest).agg(F.collect_list(F.struct("item_id", "edits", "is_short")).alias(leaks))
     return (
         look_up(docs, by_text, [digest], spread_by="doc_id", list_column=leaks)
         .select(*columns_of(docs), leaks)
-        .withColumn(name, F.sort_array(F.coalesce(leaks, F.array().cast(_LEAKS))))
+        .withColumn(name, F.coalesce(leaks, F.array().cast(_HITS)))
         .drop(digest, leaks)
     )
 
 
+def _with_hits(docs: DataFrame, benchmark: DataFrame, matching: Matching, name: str) -> DataFrame:
+    parts = _parts(benchmark)
+    if len(parts) > 1:
+        return _search_in_passes(docs, parts, matching, name)
+    return docs.withColumn(name, _search(docs, parts[0], matching) if parts else F.array().cast(_HITS))
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), name: str = "leaks"
 ) -> DataFrame:
     """Add the column `name`: the `item_id` and `edits` of each item of `benchmark` in the whole `text`, by item.
 
+    The ids of the items in it that are too short to count as leaks are added as `short_items`.
+
     `docs` has `doc_id` and `text`, and `benchmark` has `item_id` and `text`. Items with equal texts are all reported,
     an id with several texts is reported once, with its fewest edits, and a null id is reported as null. A null or
     empty text neither leaks nor is searched for, and an empty benchmark leaves all lists empty.
     """
-    parts = _parts(benchmark)
-    if len(parts) > 1:
-        return _search_in_passes(docs, parts, matching, name)
-    return docs.withColumn(name, F.sort_array(_search(docs, parts[0], matching)) if parts else F.array().cast(_LEAKS))
+    hits = unused_name(docs, f"_hits_{name}")
+    long, short = F.filter(hits, lambda hit: ~hit.is_short), F.filter(hits, lambda hit: hit.is_short)
+    found = {name: F.transform(long, lambda hit: hit.dropFields("is_short")), "short_items": short.item_id}
+    searched = _with_hits(docs, benchmark, matching, hits)
+    return searched.withColumns({column: F.sort_array(values) for column, values in found.items()}).drop(hits)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, unchanged."""
-    name = unused_name(docs, "_leaks")
-    return find_leaks(docs, benchmark, matching, name).filter(F.size(name) == 0).drop(name)
+    """The rows in which `find_leaks` finds no leak, unchanged. With a `min_item_words` of 1, any item is one."""
+    hits = unused_name(docs, "_hits")
+    return _with_hits(docs, benchmark, matching, hits).filter(F.forall(hits, lambda hit: hit.is_short)).drop(hits)

@@ -11,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.frames import assert_awkward_columns_kept, plan, with_awkward_columns
+from touchline.llm.dom import Page
 from touchline.llm.jobs import page_texts
-from touchline.llm.main_text import composite_density, extract_main_text, main_text
+from touchline.llm.main_text import composite_density, core_of, extract_main_text, main_text, measure
 
 FIRST = "The river rose for three days before the bridge was closed, and the council met twice. " * 3 + "Then it fell."
 SECOND = "Engineers will inspect the piers next week and hope to reopen one lane by next month. " * 2 + "Or not."
@@ -53,6 +54,40 @@ def test_the_title_points_to_an_article_that_is_shorter_than_its_unmarked_commen
     assert main_text(f"{top}{story.format('<h2>Bridge closed</h2>', PARAGRAPHS)}<div>{comments}</div>") == ARTICLE
 
 
+ARTICLE_PARTS = {
+    '<p>It closed at <span class="share-price">42 dollars</span> today.</p>': "It closed at 42 dollars today.",
+    '<p>No <span class="ad">ad</span> here.</p>': "No ad here.",
+    f'<section id="related-work"><h2>Earlier work</h2><p>{SECOND}</p></section>': f"Earlier work\n{SECOND}",
+    f'<section id="related-work"><p>{SECOND}</p></section>': SECOND,
+    '<h2 class="section-header">Costs</h2>': "Costs",
+    '<div class="section-header"><h2>Costs</h2><span>2 minutes</span></div>': "Costs",
+    "<section><header><h2>Costs</h2></header><p>High.</p></section>": "Costs\nHigh.",
+    "<div><p>Brief.</p></div>": "Brief.",
+    "<div><table><tr><td>1<td>2<tr><td>3<td>4</table></div>": "1\n2\n3\n4",
+    "<div><span>Sale</span> <b>today</b> <img src=x><a href=/shop>Buy now</a></div>": None,
+    "<div><p>Advertisement</p><p><a href=/shop>Buy</a> now</p></div>": None,
+    "<div><b>Half</b> <i>price</i> <span>now</span></div>": None,
+    f'<div class="advert">{SECOND}</div>': None,
+}
+
+
+@pytest.mark.parametrize("part", ARTICLE_PARTS, ids=range(len(ARTICLE_PARTS)))
+@pytest.mark.parametrize("frame", ["<article>{}</article>", f"<div>{LINKS}</div><div>{{}}</div><footer>Imprint"])
+def test_article_text_stays_under_any_name_and_sparse_boxes_go(frame, part):
+    expected = filter(None, ["Bridge closed", FIRST, ARTICLE_PARTS[part], FIRST])
+    assert main_text(frame.format(f"{HEADLINE}<p>{FIRST}</p>{part}<p>{FIRST}</p>")) == "\n".join(expected)
+
+
+@pytest.mark.parametrize("page", ["<article><div><header>{}</header></div>{}</article>", "<main><header>{}</header>{}"])
+def test_the_headline_may_be_in_a_header_at_any_depth(page):
+    assert main_text(page.format(HEADLINE, PARAGRAPHS)) == ARTICLE
+
+
+def test_the_first_of_two_equal_cores_is_taken():
+    boxes = [f"<div><div>{f'<p>{letter * 200}</p>' * 5}</div></div>" for letter in "ab"]
+    assert set(main_text("".join(boxes))) == {"a", "\n"}
+
+
 def test_references_white_space_and_broken_markup():
     page = """<article><P title="a>b">Modri&cacute; &amp;amp; <b>bo</i>ld&nbsp;&#x1F600;\n 1 < 2<p>
         <script>document.write("</p><p>no")</script><!-- <p>no --><style>p{}</style>a <a href=x>link</a>.</div>
@@ -87,18 +122,47 @@ def sample_article(page):
     return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
 
 
-def test_sample_pages(spark, sample_dir, sample_rows):
-    expected = [(p["page_id"], p["url"], sample_article(p), len(sample_article(p))) for p in sample_rows("pages")]
+def anonymous(markup):
+    return re.sub(r"(</?)(?:article|nav|footer|div)\b[^>]*", r"\1div", markup)
+
+
+def test_sample_pages(spark, sample_dir, sample_rows, monkeypatch):
+    pages = sample_rows("pages")
+    expected = [(p["page_id"], p["url"], sample_article(p), len(sample_article(p))) for p in pages]
     assert sorted(page_texts(spark, sample_dir).collect()) == sorted(expected)
+    monkeypatch.setattr("touchline.llm.main_text.composite_density", lambda *counts: 1.0)
+    assert mean(main_text(page["html"]) == sample_article(page) for page in pages) < 0.9
 
 
 def test_density_alone_finds_the_articles_of_pages_without_telling_names(sample_rows):
-    def anonymous(markup):
-        return re.sub(r"(</?)(?:article|nav|footer|div)\b[^>]*", r"\1div", markup)
-
     assert mean(main_text(anonymous(page["html"])) == sample_article(page) for page in sample_rows("pages")) > 0.9
 
 
+def test_the_core_is_that_of_a_plain_recursion(sample_rows):
+    def counts(element):
+        """Characters, those in links, tags and link tags."""
+        below = [(*counts(child), child.tag == "a") for child in element.children]
+        chars = own_chars(element) + sum(row[0] for row in below)
+        in_links = chars if element.tag == "a" else sum(row[1] for row in below)
+        return chars, in_links, sum(row[2] + 1 for row in below), sum(row[3] + row[4] for row in below)
+
+    def own_chars(element):
+        return sum(len(" ".join(run[0].split())) for run in page.runs if run and run[1] is element)
+
+    def density(chars, in_links=0, tags=0, links=0):
+        base = math.log(chars / (chars - in_links or 1) * (in_links or 1) + body[1] / body[0] * chars + math.e)
+        return chars and chars / (tags or 1) * math.log(chars / (in_links or 1) * (tags or 1) / (links or 1), base)
+
+    def density_sum(element):
+        own = 0 if element.tag == "a" else density(own_chars(element))
+        return own + sum(density(*counts(child)) for child in element.children)
+
+    for markup in [LAYOUTS["bare divs"], LAYOUTS["table"], *[page["html"] for page in sample_rows("pages")[:100]]]:
+        page = Page(anonymous(markup))
+        body = counts(page.elements[0])
+        assert core_of(page, measure(page, None), None) is max(page.elements, key=density_sum)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, f"<nav>{LINKS}</nav>"), (None, PARAGRAPHS * 3000), (5, "plain"), (5, "plain")]
     pages = with_awkward_columns(spark.createDataFrame(rows, "page_id bigint, html string"), "text")

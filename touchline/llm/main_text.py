@@ -2,9 +2,12 @@
 
 An element's density is its characters per tag, weighted down by the links among them. Content has many dense children,
 so the element with the greatest sum of its children's densities is the core of the article. The lowest density on the
-path from there to the body is the threshold: what lies beside the core must reach it to be added, and lists of links
-within must reach it to stay. Reader comments are as dense as articles, so what is marked as furniture is left out,
-and the box that follows the headline is favoured.
+path from there to the body is the threshold: what lies beside the core must reach it to be added, and the boxes within
+must reach it to stay, unless they hold nothing but running text.
+
+Menus and lists of links have next to no density. But reader comments, notices and sidebars can be as dense as any
+article, so a box counts less if it is named as such or follows the text under the headline. Names never remove inline
+text or a heading.
 
 Pages are handled one by one, in linear time and without a shuffle.
 """
@@ -16,7 +19,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import dropwhile, groupby, islice, takewhile
+from itertools import dropwhile, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,38 +27,54 @@ from pyspark.sql import DataFrame
 from touchline.llm.dom import CONTAINERS, TEXT_BLOCKS, Element, Page
 from touchline.llm.frames import batch_function, whole_text
 
-# The tags, ARIA roles and words in classes and ids by which pages mark what is not their article.
-_FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
-)
-_FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+# The tags and ARIA roles of controls and media, whose text is never prose.
+_CONTROL_TAGS = set("audio button canvas menu nav object select svg video".split())
+_CONTROL_ROLES = set("menu navigation search".split())
+# The tags, ARIA roles and words in classes and ids by which pages mark text that is not their article.
+_FURNITURE_TAGS = set("aside dialog footer form template".split())
+_FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form".split())
 _FURNITURE_WORDS = set(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
+    copyright footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
     replies share sharing sidebar social sponsor sponsored subscribe toolbar""".split()
 )
+# Words that only say where or in what form. Beside any other word, as in "related-work", a name leaves doubt.
+_LAYOUT_WORDS = set(
+    """area article articles bar block body bottom box buttons container content entry item left links list main page
+    post posts right section site slot stories text top widget wrap wrapper""".split()
+)
 # A class like "has-sidebar" or "tag-social" does not say what the element is.
 _QUALIFIERS = {"category", "has", "no", "tag", "with"}
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# What the density counts of a box with a doubtful name, and of one that ends after the text under the headline.
+DOUBTFUL_WEIGHT = 0.5
+TRAILING_WEIGHT = 1 / 6
+
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_LISTS = {"dl", "ol", "table", "td", "ul"}
 _LINK_LIST_SHARE = 0.6
-# The text that follows the headline counts this many times, so that unmarked comments do not outweigh a short article.
-_HEADLINE_WEIGHT = 6
+_PROSE_CHARS_PER_TAG = 30
 
 
-@dataclass
+@dataclass(slots=True)
 class Measures:
-    """What an element holds, with all that is below it."""
+    """What an element holds, with all that is below it. Loose characters are in a box but in no block of text.
+
+    `weight` is what the names of the element and those around it leave of its density.
+    """
 
     own_chars: int = 0
     chars: int = 0
     link_chars: int = 0
+    loose_chars: int = 0
     tags: int = 0
     link_tags: int = 0
+    has_heading: bool = False
     has_headline: bool = False
     has_main: bool = False
-    is_furniture: bool = False
+    weight: float = 1.0
     density: float = 0.0
     density_sum: float = 0.0
 
@@ -73,33 +92,50 @@ def _tidy(pieces: Iterable[str]) -> str:
     return " ".join("".join(pieces).split())
 
 
-def _called_furniture(element: Element) -> bool:
+def _names(element: Element) -> list[set[str]]:
+    """The telling words of each class and of the id. Inline elements and headings have no names that count."""
+    if element.block is not element or element.tag in _HEADINGS or element.tag in ("th", "tr"):
+        return []
+    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
+    worded = ({word.lower() for word in _WORD.findall(name)} - _LAYOUT_WORDS for name in names)
+    return [words for words in worded if not words & _QUALIFIERS]
+
+
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or bool(element.attributes) and {"header"} in _names(element)
+
+
+def _is_control(element: Element) -> bool:
+    return element.tag in _CONTROL_TAGS or element.attributes.get("role") in _CONTROL_ROLES
+
+
+def _weight_by_name(element: Element) -> float:
     attributes = element.attributes
     if element.tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
-        return True
+        return 0
+    if not attributes:
+        return 1
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        return True
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    worded = ({word.lower() for word in _WORD.findall(name)} for name in names)
-    # Highlighted program code has comments too.
-    return element.block.tag != "pre" and any(words & _FURNITURE_WORDS and not words & _QUALIFIERS for words in worded)
+        return 0
+    suspects = [words for words in _names(element) if words & _FURNITURE_WORDS]
+    return min((0 if words <= _FURNITURE_WORDS else DOUBTFUL_WEIGHT for words in suspects), default=1)
 
 
-def _is_furniture(element: Element, own: Measures, page_chars: int) -> bool:
-    """What wraps the article is no furniture by any name. Of an article's header only the headline stays."""
-    if element.tag == "header":
-        return not (own.has_headline and element.parent.tag == "article")
-    if element.parent.tag == "header":
-        return not own.has_headline
-    wraps_article = own.has_main or own.has_headline and own.chars > page_chars / 2
-    return not wraps_article and _called_furniture(element)
+def _weight(element: Element, own: Measures, page_chars: int) -> float:
+    """What wraps the article counts fully by any name. Of a header, unless it is the page's, only headings count."""
+    if own.has_main or own.has_headline and own.chars > page_chars / 2:
+        return 1
+    if _is_header(element):
+        return float(own.has_heading and element.parent.tag != "body")
+    return float(own.has_heading) if _is_header(element.parent) else _weight_by_name(element)
 
 
 def _headline(page: Page) -> Element | None:
     """Of the headings that are of the first rank or repeated in the page's title, the least likely to name the site."""
     framed, texts = set(), defaultdict(list)
     for element in page.elements[1:]:
-        is_frame = element.parent in framed or _called_furniture(element) and element.parent.tag != "article"
+        is_marked = element.tag == "header" or _is_control(element) or not _weight_by_name(element)
+        is_frame = element.parent in framed or is_marked and element.parent.tag not in ("article", "main")
         if is_frame and element.tag not in ("article", "main"):
             framed.add(element)
     for text, element in filter(None, page.runs):
@@ -113,19 +149,25 @@ def _headline(page: Page) -> Element | None:
 
 def measure(page: Page, headline: Element | None) -> dict[Element, Measures]:
     """The measures of every element."""
-    measures = {e: Measures(has_headline=e is headline, has_main=e.tag == "main") for e in page.elements}
+    measures = {
+        e: Measures(has_heading=e.tag in _HEADINGS, has_headline=e is headline, has_main=e.tag == "main")
+        for e in page.elements
+    }
     for text, element in filter(None, page.runs):
         measures[element].own_chars += len(_tidy([text]))
     for element in reversed(page.elements):
         own = measures[element]
         own.chars += own.own_chars
+        own.loose_chars += 0 if element.block.tag in TEXT_BLOCKS else own.own_chars
         if element.tag == "a" and "href" in element.attributes:
             own.link_chars = own.chars
         if above := measures.get(element.parent):
             above.chars += own.chars
             above.link_chars += own.link_chars
+            above.loose_chars += own.loose_chars
             above.tags += own.tags + 1
             above.link_tags += own.link_tags + (element.tag == "a")
+            above.has_heading |= own.has_heading
             above.has_headline |= own.has_headline
             above.has_main |= own.has_main
     body = measures[page.elements[0]]
@@ -137,8 +179,9 @@ def measure(page: Page, headline: Element | None) -> dict[Element, Measures]:
             # Text directly in an element counts as one more child.
             own.density_sum = composite_density(own.own_chars, 0, 0, 0, link_share)
         if above := measures.get(element.parent):
-            own.is_furniture = above.is_furniture or _is_furniture(element, own, body.chars)
-            above.density_sum += 0 if own.is_furniture else own.density
+            own.weight = above.weight and above.weight * _weight(element, own, body.chars)
+            own.density_sum *= own.weight
+            above.density_sum += own.weight * own.density
     return measures
 
 
@@ -153,61 +196,91 @@ def _container(element: Element) -> Element:
     return next(e for e in _path_to_body(element) if e.tag in CONTAINERS or e.tag in ("td", "body"))
 
 
-def _core(page: Page, measures: dict[Element, Measures], headline: Element | None) -> Element:
-    """The element with the greatest density sum."""
-    content = (e for text, e in filter(None, page.runs) if text.strip() and not measures[e].is_furniture)
+def core_of(page: Page, measures: dict[Element, Measures], headline: Element | None) -> Element:
+    """The element with the greatest density sum, and the first of several."""
+    ends = {element: place + measures[element].tags for place, element in enumerate(page.elements)}
+    content = (e for text, e in filter(None, page.runs) if text.strip() and measures[e].weight)
     following = (e for e in dropwhile(lambda e: e.block is not headline, content) if e.block is not headline)
-    weights = {_container(element): _HEADLINE_WEIGHT for element in islice(following, 1)}
-    candidates = (element for element in page.elements if not measures[element].is_furniture)
-    return max(candidates, key=lambda element: measures[element].density_sum * weights.get(element, 1))
+    lead_end = next((ends[_container(element)] for element in following), len(ends))
+    return max(page.elements, key=lambda e: measures[e].density_sum * (TRAILING_WEIGHT if ends[e] > lead_end else 1))
 
 
-def _companions(element: Element, measures: dict[Element, Measures], threshold: float) -> list[Element]:
-    """The siblings that continue an article: further parts of the same make, and loose paragraphs.
+def _make(element: Element) -> tuple[Element, str, str | None]:
+    """What siblings from one template have in common."""
+    return element.parent, element.tag, element.attributes.get("class")
+
+
+def _companions(box: Element, measures: dict[Element, Measures], threshold: float) -> list[Element]:
+    """The siblings that continue an article: further parts, as a rule of the same make, and loose paragraphs.
 
     They join if one of them reaches the threshold, or if they stand right beside the headline.
     """
-    siblings = [other for other in element.parent.children if other is not element and not measures[other].is_furniture]
-    under_headline = any(measures[other].has_headline and other.tag not in CONTAINERS for other in siblings)
-    make = element.tag, element.attributes.get("class")
-    is_telling = under_headline or make[1] or element.tag == "section"
-    parts = [other for other in siblings if is_telling and (other.tag, other.attributes.get("class")) == make]
-    paragraphs = [other for other in siblings if other.tag in TEXT_BLOCKS and (under_headline or element.parent.parent)]
+    siblings = [other for other in box.parent.children if other is not box and measures[other].weight]
+    under_headline = any(measures[other].has_headline and other.tag not in CONTAINERS - {"header"} for other in siblings)
+    is_telling = under_headline or box.attributes.get("class") or box.tag == "section"
+    parts = [other for other in siblings if is_telling and _make(other) == _make(box)]
+    paragraphs = [other for other in siblings if other.tag in TEXT_BLOCKS and (under_headline or box.parent.parent)]
     is_dense = any(measures[other].density >= threshold for other in parts + [p for p in paragraphs if p.tag == "p"])
     return parts + paragraphs if under_headline or is_dense else []
 
 
-def _article(path: list[Element], measures: dict[Element, Measures], threshold: float) -> set[Element]:
-    """The roots of the article, given the path from its core to the body."""
-    marked = [element for element in path if element.tag == "article"]
-    if marked:
-        return {marked[0]}
+def _roots(path: list[Element], measures: dict[Element, Measures], threshold: float) -> set[Element]:
+    """The core's box and what may join it, given the path from the core to the body. All still face the threshold.
+
+    The parts of one `<article>` need not be of one make, and nothing joins from beyond the headline's box.
+    """
     boxes = [e for e in path[:-1] if e.tag in CONTAINERS or e.tag == "td" and measures[e].has_headline]
     roots = {boxes[0] if boxes else path[-1]}
-    for box in takewhile(lambda element: not measures[element].has_headline, boxes):
-        roots.update(_companions(box, measures, threshold))
+    n_parts = next((depth for depth, box in enumerate(boxes) if box.tag == "article"), 0)
+    for depth, box in enumerate(boxes):
+        if depth < n_parts:
+            roots.add(boxes[depth + 1])
+        elif measures[box].has_headline or box.tag == "article":
+            break
+        else:
+            roots.update(_companions(box, measures, threshold))
     return roots
 
 
-def _is_navigation(element: Element, own: Measures) -> bool:
-    """Whether this is a box or list that is mostly links."""
-    is_list = element.tag in ("dl", "ol", "table", "td", "ul") and own.link_tags > 1
-    return (is_list or element.tag in CONTAINERS) and own.link_chars > _LINK_LIST_SHARE * own.chars
+def _is_running_text(box: Element, own: Measures, is_doubtful: bool, has_dense_twin: bool) -> bool:
+    """Whether a sparse box is merely short: a section, a table, or a paragraph or two."""
+    if own.link_chars > _LINK_LIST_SHARE * own.chars:
+        return False
+    if own.has_heading and (_is_header(box) or not own.loose_chars):
+        return True
+    is_prose = own.chars - own.link_chars >= _PROSE_CHARS_PER_TAG * max(own.tags, 1)
+    is_plain = not own.link_tags and (has_dense_twin or not own.loose_chars)
+    return is_prose and is_plain if is_doubtful else is_prose or is_plain or box.tag in _LISTS
 
 
-def main_text(markup: str) -> str:
-    """The article's blocks in page order, one per line, with references decoded and white space reduced to blanks."""
-    page = Page(markup.removeprefix("\ufeff"))
+def _shown(page: Page) -> set[Element]:
+    """The elements whose own text belongs to the article."""
     headline = _headline(page)
     measures = measure(page, headline)
-    path = list(_path_to_body(_core(page, measures, headline)))
+    path = list(_path_to_body(core_of(page, measures, headline)))
     threshold = min(measures[element].density for element in path)
-    roots, shown = {headline, *_article(path, measures, threshold)}, set()
+    dense_makes = {_make(e) for e in page.elements if e.tag in CONTAINERS and measures[e].density >= threshold}
+
+    def stays(element: Element, own: Measures) -> bool:
+        if not own.weight or _is_control(element):
+            return False
+        if own.has_headline or not (element.tag in CONTAINERS or element.tag in _LISTS and own.link_tags > 1):
+            return True
+        weight = own.weight / measures[element.parent].weight
+        is_dense = own.density * (1 if element in on_path else weight) >= threshold and own.density > 0
+        return is_dense or _is_running_text(element, own, weight < 1, _make(element) in dense_makes)
+
+    on_path, roots, shown = set(path), {headline, *_roots(path, measures, threshold)}, set()
     for element in page.elements:
-        own = measures[element]
-        is_noise = own.is_furniture or _is_navigation(element, own) and own.density <= threshold
-        if (element in roots or element.parent in shown) and not is_noise:
+        if (element in roots or element.parent in shown) and stays(element, measures[element]):
             shown.add(element)
+    return shown
+
+
+def main_text(markup: str) -> str:
+    """The article's blocks in page order, one per line, with references decoded and white space reduced to blanks."""
+    page = Page(markup.removeprefix("\ufeff"))
+    shown = _shown(page)
     blocks = (runs for is_text, runs in groupby(page.runs, bool) if is_text)
     lines = (_tidy(text for text, element in runs if element in shown) for runs in blocks)
     return "\n".join(filter(None, lines))

@@ -8,10 +8,13 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
 _REFINEMENTS = 2
+# A search measures the distances to this many neighbouring planes at once, when it first needs one of them.
+_PLANES_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -30,21 +33,30 @@ class Forest:
                 node += node + 1 + (np.einsum("ij,ij->i", vectors, normals[node]) > offsets[node])
         return nodes.T - n_splits + (n_splits + 1) * np.arange(n_trees, dtype=np.int32)
 
-    def search(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, the most promising first.
+    def leaves_by_cost(self, query: np.ndarray) -> Iterator[tuple[int, float]]:
+        """All leaves with their costs, the cheapest first.
 
         The trees share one priority queue. A branch costs the squared distances to the planes crossed to get there.
         """
         n_trees, n_splits = self.offsets.shape
-        margins = (self.normals @ query - self.offsets).tolist()
+
+        @cache
+        def margins(tree: int, block: int) -> list[float]:
+            planes = slice(block * _PLANES_AT_ONCE, (block + 1) * _PLANES_AT_ONCE)
+            return (self.normals[tree, planes] @ query - self.offsets[tree, planes]).tolist()
+
         queue = [(0.0, tree, 0) for tree in range(n_trees)]
         while queue:
             cost, tree, node = heapq.heappop(queue)
             while node < n_splits:
-                margin = margins[tree][node]
+                margin = margins(tree, node // _PLANES_AT_ONCE)[node % _PLANES_AT_ONCE]
                 heapq.heappush(queue, (cost + margin * margin, tree, 2 * node + 1 + (margin <= 0)))
                 node = 2 * node + 1 + (margin > 0)
-            yield tree * (n_splits + 1) + node - n_splits
+            yield tree * (n_splits + 1) + node - n_splits, cost
+
+    def search(self, query: np.ndarray) -> Iterator[int]:
+        """All leaves, the most promising first."""
+        return (leaf for leaf, _ in self.leaves_by_cost(query))
 
     def leaves_needed(self, queries: np.ndarray, wanted: Sequence[Sequence[Sequence[int]]], recall: float) -> int:
         """How many leaves a search must visit to find the share `recall` of the vectors that are `wanted`.

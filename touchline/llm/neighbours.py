@@ -1,34 +1,36 @@
 """Approximate nearest neighbours by Euclidean distance, with a forest of random-projection trees.
 
-The forest is grown on a bounded sample, and every vector is then filed under its leaf in each tree. A query takes
-leaves from the trees' shared priority queue and is sent to the vectors in them, which are ranked by exact distance.
-How many leaves it takes is measured beforehand: a few vectors that the trees have not seen are held against all rows
-by brute force. The more rows there are, the closer the neighbours and the fewer the leaves. On vectors without any
-structure it remains a large share of them.
+The top of the forest is grown on a bounded sample, and every vector is then filed under its leaf in each tree. Crowded
+leaves get `subtrees`, so the forest grows with the table. A query takes leaves from the trees' shared priority queue and
+is sent to the vectors in them, which are ranked by exact distance. How many leaves it takes is measured beforehand: a
+few vectors are held against all rows by brute force. On vectors without any structure it is a large share of all leaves.
 
 Vectors and queries meet by *branch*, a run of neighbouring leaves. A crowded branch is cut into tiles on both sides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
+from touchline.llm import subtrees
 from touchline.llm.forest import Forest, grow_forest
 from touchline.llm.frames import batch_function, sample_by_id
-from touchline.operators.joins import counts_side_by_side
+from touchline.llm.numerics import matrix
+from touchline.operators.joins import counts_side_by_side, lookup_table, union_all
 from touchline.operators.ordering import top_within
 from touchline.sources.scratch import materialize
 
 N_TREES = 4
 LEAF_SIZE = 16
+MAX_LEAF_ROWS = 128
 MAX_SAMPLE_ROWS = 36_000
 RECALL = 0.98
 N_PROBES = 200
@@ -36,18 +38,24 @@ N_PROBES = 200
 TILE_ROWS = 8_192
 
 # A query names its leaves in a branch by the bits of one number.
-_BRANCH_LEAVES = 64
+_BRANCH_LEAVES = subtrees.MAX_LEAVES
+_TRIAL_GROWTH = 8
 _QUERIES_AT_ONCE = 256
 _PAIRS = "query_id bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A forest, all vectors with their `leaves`, and up to `N_PROBES` of them that the forest was not grown on."""
+    """A forest, all vectors with their `leaves` in it, and up to `N_PROBES` of them that it was not grown on.
+
+    `levels` has the subtrees below the forest, and `filed` each vector once per tree with its last `leaf`.
+    """
 
     forest: Forest
     rows: DataFrame
     probes: np.ndarray
+    levels: Sequence[DataFrame]
+    filed: DataFrame
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -56,62 +64,94 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("bigint"), "embedding").dropna().filter(is_finite & is_not_zero)
 
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    return pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(-1, dimensions)
-
-
 def build_index(
-    vectors: DataFrame, n_trees: int = N_TREES, leaf_size: int = LEAF_SIZE, max_sample_rows: int = MAX_SAMPLE_ROWS
+    vectors: DataFrame,
+    n_trees: int = N_TREES,
+    leaf_size: int = LEAF_SIZE,
+    max_sample_rows: int = MAX_SAMPLE_ROWS,
+    max_leaf_rows: int = MAX_LEAF_ROWS,
+    dimensions: int | None = None,
 ) -> VectorIndex:
     """Index the `embedding` of every `vec_id`, with trees from half of a sample of at most `max_sample_rows`.
 
-    Rows without an id take no part. Nor do vectors that are null or zero, have a null or non-finite component, or are
-    not of the most common length.
+    A leaf of more than `max_leaf_rows` is divided further. Rows without an id take no part. Nor do vectors that are
+    null or zero, or have a null or non-finite component. An index holds vectors of one length: `dimensions`, or else
+    the most common. `search_vectors` builds one for each length.
     """
     usable = _usable(vectors)
-    dimensions = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
+    dimensions = dimensions or usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
     usable = usable.filter(F.size("embedding") == dimensions)
-    sample = _matrix(sample_by_id(usable, "vec_id", max_sample_rows).toArrow()["embedding"], dimensions)
+    sample = matrix(sample_by_id(usable, "vec_id", max_sample_rows).toArrow()["embedding"], dimensions)
     sample = np.random.default_rng(0).permutation(np.unique(sample, axis=0))
     forest = grow_forest(sample[::2], n_trees, leaf_size)
 
     def leaves_of(batch: pa.Array) -> pa.Array:
-        return pa.array(list(forest.leaves(_matrix(batch, dimensions))), pa.list_(pa.int32()))
-
-    filed = usable.withColumn("leaves", batch_function(usable, lambda: leaves_of, "array<int>")("embedding"))
-    return VectorIndex(forest, materialize(filed), sample[1::2][:N_PROBES])
+        return pa.array(list(forest.leaves(matrix(batch, dimensions))), pa.list_(pa.int32()))
 
+    rows = materialize(usable.withColumn("leaves", batch_function(usable, lambda: leaves_of, "array<int>")("embedding")))
+    filed = rows.select("vec_id", "embedding", F.explode(F.col("leaves").cast("array<bigint>")).alias("leaf"))
+    return VectorIndex(forest, rows, sample[1::2][:N_PROBES], *subtrees.grow(filed, leaf_size, max_leaf_rows))
 
-def leaves_to_visit(index: VectorIndex, k: int, recall: float = RECALL) -> int:
-    """How many leaves the index's probes need for the share `recall` of their true `k` nearest among all rows.
 
-    This reads the index once. Only each batch's nearest are shuffled, and `k` rows per probe are gathered.
-    """
+def _true_neighbours(index: VectorIndex, k: int) -> list[Row]:
+    """The rows nearest to each `probe`. Only each batch's nearest are shuffled, and `k` rows per probe are gathered."""
     probes = index.probes
-    if not len(probes):
-        return 1
 
     def nearest_in_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         # Measuring from one of the vectors keeps rounding errors small where all lie far from the origin.
-        vectors = _matrix(batch["embedding"], probes.shape[1]) - probes[0]
+        vectors = matrix(batch["embedding"], probes.shape[1]) - probes[0]
         scores = np.square(vectors).sum(axis=1) - 2 * (probes - probes[0]) @ vectors.T
         best = np.argpartition(scores, min(k, len(batch) - 1), axis=1)[:, : k + 1]
         probe, row = np.repeat(np.arange(len(probes)), best.shape[1]), best.ravel()
-        return pa.record_batch({"probe": probe, "score": scores[probe, row], "leaves": batch["leaves"].take(row)})
+        return batch.take(row).append_column("probe", probe).append_column("score", scores[probe, row])
 
-    near = index.rows.select("embedding", "leaves").mapInArrow(
-        lambda batches: map(nearest_in_batch, filter(len, batches)), "probe bigint, score double, leaves array<int>"
-    )
-    wanted = [[] for _ in probes]
+    schema = f"{index.rows.schema.toNullable().toDDL()}, probe bigint, score double"
+    near = index.rows.mapInArrow(lambda batches: map(nearest_in_batch, filter(len, batches)), schema)
     # A probe's very nearest is itself.
-    for row in top_within(near, ["probe"], ["score", "leaves"], k + 1, "rank").filter("rank > 1").collect():
-        wanted[row.probe].append(row.leaves)
-    return index.forest.leaves_needed(probes, wanted, recall)
+    return top_within(near, ["probe"], ["score", "vec_id"], k + 1, "rank").filter("rank > 1").collect()
+
 
+def _queue(queries: DataFrame, index: VectorIndex, n_leaves: int) -> DataFrame:
+    """Each `query_id` and `query` with its `n_leaves` cheapest `leaf`s below all subtrees, and their `turn` from 1."""
+    forest, visit = index.forest, pa.struct({"leaf": pa.int64(), "cost": pa.float64()})
 
-def _visits(queries: DataFrame, forest: Forest, n_leaves: int) -> DataFrame:
+    def routes(batch: pa.Array) -> pa.Array:
+        found = [list(islice(forest.leaves_by_cost(query), n_leaves)) for query in matrix(batch, len(batch[0]))]
+        return pa.array(found, pa.list_(visit))
+
+    routed = batch_function(queries, lambda: routes, "array<struct<leaf: bigint, cost: double>>")("query")
+    return subtrees.descend(queries.select("query_id", "query", F.inline(routed)), index.levels, n_leaves)
+
+
+def leaves_to_visit(index: VectorIndex, k: int, recall: float = RECALL) -> int:
+    """How many leaves the index's probes need for the share `recall` of their true `k` nearest among all rows."""
+    nearest = _true_neighbours(index, k) if len(index.probes) else []
+    wanted = [[] for _ in index.probes]
+    for row in nearest:
+        wanted[row.probe].append(row.leaves)
+    n_leaves = index.forest.leaves_needed(index.probes, wanted, recall)
+    if not (index.levels and nearest):
+        return n_leaves
+    spark = index.rows.sparkSession
+    probes = spark.createDataFrame(list(enumerate(index.probes.tolist())), "query_id bigint, query array<double>")
+    pairs = {(row.probe, row.vec_id) for row in nearest}
+    sought = index.filed.join(F.broadcast(spark.createDataFrame(list(pairs), "query_id bigint, vec_id bigint")), "vec_id")
+    homes = lookup_table(sought.select("query_id", "vec_id", "leaf").distinct())
+    n_needed, turns = math.ceil(recall * len(pairs)), []
+    while len(turns) < n_needed:
+        n_leaves *= _TRIAL_GROWTH
+        reached = _queue(probes, index, n_leaves).join(homes, ["query_id", "leaf"])
+        turns = sorted(turn for *_, turn in reached.groupBy("query_id", "vec_id").min("turn").collect())
+    return turns[n_needed - 1]
+
+
+def _visits(queries: DataFrame, index: VectorIndex, n_leaves: int) -> DataFrame:
     """Each query once for each `branch` in which it visits leaves, with these as the bits of `leaves`."""
-    dimensions = forest.normals.shape[2]
+    forest, dimensions = index.forest, index.forest.normals.shape[2]
+    usable = _usable(queries).filter(F.size("embedding") == dimensions).toDF("query_id", "query")
+    if index.levels:
+        by_branch = _queue(usable, index, n_leaves).groupBy("query_id", "query", _branch())
+        return materialize(by_branch.agg(F.expr(f"bit_or(shiftleft(1L, int(leaf % {_BRANCH_LEAVES}))) as leaves")))
 
     def route(query: np.ndarray) -> list[tuple[int, int]]:
         branches, leaves = np.divmod(list(islice(forest.search(query), n_leaves)), _BRANCH_LEAVES)
@@ -120,13 +160,15 @@ def _visits(queries: DataFrame, forest: Forest, n_leaves: int) -> DataFrame:
         return [visit for visit in enumerate(bits.tolist()) if visit[1]]
 
     def routes(batch: pa.Array) -> pa.Array:
-        visit = pa.struct({"branch": pa.int32(), "leaves": pa.int64()})
-        return pa.array(list(map(route, _matrix(batch, dimensions))), pa.list_(visit))
+        visit = pa.struct({"branch": pa.int64(), "leaves": pa.int64()})
+        return pa.array(list(map(route, matrix(batch, dimensions))), pa.list_(visit))
+
+    routed = batch_function(usable, lambda: routes, "array<struct<branch: bigint, leaves: bigint>>")("query")
+    return materialize(usable.withColumn("route", routed)).select("query_id", "query", F.inline("route"))
+
 
-    usable = _usable(queries).filter(F.size("embedding") == dimensions)
-    routed = batch_function(usable, lambda: routes, "array<struct<branch: int, leaves: bigint>>")("embedding")
-    routed_queries = materialize(usable.withColumn("route", routed).toDF("query_id", "query", "route"))
-    return routed_queries.select("query_id", "query", F.inline("route"))
+def _branch() -> Column:
+    return F.expr(f"leaf div {_BRANCH_LEAVES}").alias("branch")
 
 
 def _nearest_in_tile(filed: pa.Table, visits: pa.Table, k: int) -> Iterator[tuple[int, int, float]]:
@@ -136,12 +178,12 @@ def _nearest_in_tile(filed: pa.Table, visits: pa.Table, k: int) -> Iterator[tupl
     these are measured again, from the differences.
     """
     filed, dimensions = filed.sort_by("leaf"), len(filed["embedding"][0])
-    ids, vectors = filed["vec_id"].to_numpy(), _matrix(filed["embedding"], dimensions)
+    ids, vectors = filed["vec_id"].to_numpy(), matrix(filed["embedding"], dimensions)
     bounds = np.searchsorted(filed["leaf"].to_numpy() % _BRANCH_LEAVES, np.arange(_BRANCH_LEAVES + 1))
     squares = np.square(vectors).sum(axis=1)
     last_place = min(k + len(ids) - len(np.unique(ids)), len(ids)) - 1
     for part in visits.to_batches(_QUERIES_AT_ONCE):
-        queries, wanted = _matrix(part["query"], dimensions), part["leaves"].to_numpy()
+        queries, wanted = matrix(part["query"], dimensions), part["leaves"].to_numpy()
         rough = np.full((len(queries), len(ids)), np.inf)
         for leaf in np.flatnonzero(np.diff(bounds)):
             visitors, inside = np.flatnonzero((wanted >> leaf) & 1), slice(bounds[leaf], bounds[leaf + 1])
@@ -162,13 +204,8 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, reca
     its own id. Ties go to the smaller `vec_id`, and an id that is repeated counts once, at its smallest distance.
     """
     n_leaves = leaves_to_visit(index, k, recall)
-    filed = index.rows.select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
-    sides = {
-        "filed_tile": filed.withColumn("branch", (F.col("leaf") / _BRANCH_LEAVES).cast("int")),
-        "visit_tile": _visits(queries, index.forest, n_leaves),
-    }
-    # One row per branch, so the sample's size bounds it.
-    tiles = materialize(
+    sides = {"filed_tile": index.filed.select("*", _branch()), "visit_tile": _visits(queries, index, n_leaves)}
+    tiles = lookup_table(
         counts_side_by_side(["branch"], **sides)
         .withColumns({side: F.ceil(F.col(side) / TILE_ROWS) for side in sides})
         .filter(F.least(*sides) > 0)
@@ -177,7 +214,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, reca
     def tiled(side: str, other: str, spread_by: str) -> GroupedData:
         return (
             sides[side]
-            .join(F.broadcast(tiles), "branch")
+            .join(tiles, "branch")
             .withColumn(side, F.pmod(F.xxhash64(spread_by), side))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             .groupBy("branch", *sides)
@@ -191,3 +228,10 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, reca
     meetings = tiled("filed_tile", "visit_tile", "vec_id").cogroup(tiled("visit_tile", "filed_tile", "query_id"))
     once = meetings.applyInArrow(rerank, _PAIRS).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     return top_within(once, ["query_id"], ["score", "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
+
+
+def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = RECALL) -> DataFrame:
+    """`nearest_neighbours` for queries of any lengths, each among all `vectors` of its own length."""
+    lengths = [length for (length,) in _usable(queries).select(F.size("embedding")).distinct().collect()]
+    indexes = (build_index(vectors, dimensions=length) for length in sorted(lengths) or [1])
+    return union_all(nearest_neighbours(index, queries, k, recall) for index in indexes)

@@ -3,6 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix in double precision."""
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(-1, dimensions)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -107,3 +107,18 @@ def test_digests_of_the_sample_documents(spark, sample_dir, sample_rows):
         return doc["doc_id"], len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
     assert sorted(token_digests(spark, sample_dir).collect()) == sorted(map(digests, sample_rows("documents")))
+
+
+def test_round_trip_of_odd_rows(spark):
+    file = str(Path(os.environ["TOKENIZER_DIR"]) / WORD_LEVEL)
+    library, vocabulary = Tokenizer.from_file(file), Vocabulary(file)
+    library.no_truncation()
+    library.no_padding()
+    texts = [None, "", "Said twice.", "Said twice.", "A very long text, 12 times over. " * 20_000]
+    docs = with_awkward_columns(documents(spark, texts), "packed_ids", "decoded").coalesce(1)
+    found = bpe.round_trip(docs, vocabulary).collect()
+    for text, row in zip(texts, found, strict=True):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert (row.packed_ids, row.decoded) == (struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, False))
+    assert_awkward_columns_kept(found)
+    assert bpe.round_trip(docs.limit(0), vocabulary).collect() == []

@@ -1,4 +1,6 @@
+import re
 import zlib
+from collections import Counter
 from statistics import mean
 
 import numpy as np
@@ -7,6 +9,7 @@ import pytest
 from tests.llm.frames import assert_awkward_columns_kept, column, documents, with_awkward_columns
 from touchline.llm.jobs import document_languages
 from touchline.llm.language import fit_languages, identify_languages, trigram_vectors, weighted_trigrams
+from touchline.llm.numerics import mixed
 
 TRAINING = [
     ("en", "The weather was fine, and the children played in the garden with their friends."),
@@ -25,6 +28,20 @@ def profile(text):
     return weights @ trigram_vectors(grams)
 
 
+def plain_profile(text):
+    """Trigram by trigram, with vectors of +1 and -1 that are rotated and multiplied."""
+
+    def letter_vector(letter):
+        return 1.0 - 2 * np.unpackbits(mixed(64 * ord(letter) + np.arange(64)).view(np.uint8))
+
+    letters = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""])
+    grams = Counter(zip(letters, letters[1:], letters[2:]))
+    return sum(
+        np.roll(letter_vector(a), 128) * np.roll(letter_vector(b), 64) * letter_vector(c) * (n / grams.total()) ** 0.5
+        for (a, b, c), n in grams.items()
+    )
+
+
 def cosine(left, right):
     return left @ right / np.linalg.norm(left) / np.linalg.norm(right)
 
@@ -49,8 +66,8 @@ def test_scores_are_cosines_with_the_bundled_prototypes(spark):
     rows = sorted(identify_languages(documents(spark, texts).coalesce(1), model).collect())
     assert [row.lang_pred for row in rows] == ["en", "de", "ru"]
     for row in rows:
-        prototype = sum(profile(text) for lang, text in TRAINING if lang == row.lang_pred)
-        assert row.score == pytest.approx(cosine(profile(row.text), prototype), abs=1e-5)
+        prototype = sum(plain_profile(text) for lang, text in TRAINING if lang == row.lang_pred)
+        assert row.score == pytest.approx(cosine(plain_profile(row.text), prototype), abs=1e-5)
 
 
 def test_odd_rows(spark):
@@ -69,3 +86,8 @@ def test_ties_and_empty_tables(spark):
     ignorant = fitted(spark, [])
     assert column(identify_languages(docs, ignorant), "lang_pred") == ["und"]
     assert identify_languages(docs.limit(0), ignorant).collect() == []
+
+
+def test_too_many_languages_are_refused(spark):
+    with pytest.raises(ValueError, match="more than 2"):
+        fit_languages(spark.createDataFrame(TRAINING, "lang string, text string"), max_languages=2)

@@ -1,7 +1,9 @@
+import math
 import zlib
 from statistics import mean
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tests.llm.frames import assert_awkward_columns_kept, column, documents, plan, with_awkward_columns
@@ -57,3 +59,19 @@ def test_training_on_odd_rows_one_class_or_nothing(spark, prose):
     ignorant = fit_quality(docs.limit(0), labels.limit(0))
     assert column(score_quality(docs, ignorant), "score") == [0.5, 0.5, 0, 0, 0.5]
     assert score_quality(docs.limit(0), ignorant).collect() == []
+
+
+def test_scores_equal_those_from_compressing_each_text_by_hand(spark, model, sample_rows):
+    def size(text, dictionary):
+        packer = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+        n = math.ceil(len(text) / 1024)
+        return sum(len(packer.compress(text[len(text) * k // n : len(text) * (k + 1) // n])) for k in range(n))
+
+    def score(text):
+        saving = mean(size(text, bad) - size(text, good) for bad, good in model.dictionaries)
+        margin = (saving + 64 * model.typical_margin) / (len(text) + 64)
+        return 1 / (1 + math.exp(-model.slope * margin - model.intercept))
+
+    texts = [doc["text"] for doc in sample_rows("documents")[:100]]
+    expected = [score(text.encode()) for text in texts]
+    assert column(score_quality(documents(spark, texts), model), "score") == pytest.approx(expected)

@@ -1,8 +1,11 @@
 """All passwords, keys and tokens here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from itertools import pairwise
+from statistics import mean
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
@@ -91,3 +94,26 @@ def test_sample_documents(spark, sample_dir, sample_rows):
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
         assert bool(row.spans) == bool(spans)
+
+
+def test_random_spans_equal_those_of_two_plainly_counted_models(spark):
+    chance, classes = random.Random(1), [ascii_lowercase, ascii_uppercase, digits, "/_-", "+="]
+    randoms = ["".join(chance.choices(ascii_letters + digits + "+/", k=chance.randint(8, 30))) for _ in range(80)]
+
+    def likelihood(first, second, examples):
+        steps = [step for example in examples for step in pairwise(example)]
+        source, target = (next(members for members in classes if letter in members) for letter in (first, second))
+        from_class, from_letter = ([to for start, to in steps if start in starts] for starts in (source, first))
+        by_class = (sum(to in target for to in from_class) + 1) / (len(from_class) + 5) / len(target)
+        return 0.25 * by_class + 0.75 * (from_letter.count(second) + by_class) / (len(from_letter) + 1)
+
+    def is_random(token):
+        ratios = [likelihood(*step, randoms[:40]) / likelihood(*step, IDENTIFIERS[:8]) for step in pairwise(token)]
+        return re.search("[A-Za-z]", token) and mean(map(math.log, ratios)) >= 0.5
+
+    samples = [(token, True) for token in randoms[:40]] + [(token, False) for token in IDENTIFIERS[:8]]
+    counted = fit_secret_model(spark.createDataFrame(samples, "token string, is_random boolean"))
+    text = " é ".join(randoms[40:] + IDENTIFIERS)
+    expected = [("random", *token.span()) for token in re.finditer(r"\S{12,}", text) if is_random(token[0])]
+    assert 10 < len(expected) < 40
+    assert column(find_secrets(documents(spark, [text]), counted, min_token_length=12), "secrets") == [expected]

@@ -24,7 +24,6 @@ from touchline.llm.numerics import SYMBOL_BITS, mixed, trigrams
 
 DIMENSIONS = 4096
 UNDETERMINED = "und"
-# The prototypes travel with every task, at 16 KB each.
 MAX_LANGUAGES = 2_000
 
 _TEXTS_AT_ONCE = 128
@@ -97,11 +96,14 @@ def _bundle_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
             yield pa.record_batch({"lang": [language] * DIMENSIONS, "dimension": np.arange(DIMENSIONS), "value": total})
 
 
-def fit_languages(docs: DataFrame) -> LanguageModel:
-    """Learn a prototype for each `lang` from all rows whose `lang` is not null and whose `text` has a letter."""
+def fit_languages(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
+    """Learn a prototype for each `lang` from all rows whose `lang` is not null and whose `text` has a letter.
+
+    The prototypes travel with every task, at 16 KB each, so more than `max_languages` values are refused with an error.
+    """
     labelled = docs.select("lang", "text").dropna()
-    if docs.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    if docs.select("lang").dropna().distinct().count() > max_languages:
+        raise ValueError(f"lang has more than {max_languages} different values")
     sums = (
         limit_batches(labelled)
         .mapInArrow(_bundle_by_language, "lang string, dimension bigint, value double")

@@ -57,7 +57,7 @@ def _dictionary(lines: list[bytes]) -> bytes:
         return b"\n".join(lines)
 
 
-def _train_dictionaries(sample: DataFrame) -> Dictionaries:
+def _train_dictionaries(sample: DataFrame, n_lines: int) -> Dictionaries:
     """Draw about equally on all documents. Lines count once, and not at all if they occur under both labels."""
     lines = sample.withColumn("lines", F.regexp_extract_all("text", F.lit(rf"[^\n]{{1,{BLOCK_BYTES}}}"), 0))
     telling = materialize_compact(
@@ -70,7 +70,7 @@ def _train_dictionaries(sample: DataFrame) -> Dictionaries:
 
     def trained(half: int, label: int) -> bytes:
         own = telling.filter((F.col("half") == half) & (F.col("label") == label))
-        return _dictionary([row.line.encode() for row in own.orderBy(lot, "line").take(LINES_PER_DICTIONARY)])
+        return _dictionary([row.line.encode() for row in own.orderBy(lot, "line").take(n_lines)])
 
     return [[trained(half, label) for label in _LABELS] for half in _HALVES]
 
@@ -117,9 +117,13 @@ def _logistic_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, flo
     return float(weights[0]), float(weights[1])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_lines: int = LINES_PER_DICTIONARY
+) -> QualityModel:
     """Learn from the `text` of at most `max_rows` documents whose `doc_id` has a `quality` of 0 or 1 in `labels`.
 
+    Each dictionary is trained on at most `max_lines` of their lines, and the curve on their whole texts.
+
     Other labels and empty texts are ignored, copies count once, and a document with both labels is bad. Without any
     example the model gives every text 0.5.
     """
@@ -133,7 +137,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
         .distinct(),
         rows_per_file=2_000,
     )
-    dictionaries = _train_dictionaries(sample)
+    dictionaries = _train_dictionaries(sample, max_lines)
     unseen_saving = _savings(docs, dictionaries)[1 - F.col("half")]
     measured = sorted(sample.select(unseen_saving, F.octet_length("text"), "label").collect())
     savings, sizes, classes = np.array(measured, float).reshape(-1, 3).T

@@ -23,12 +23,13 @@ PATTERN_KINDS = ("assign", "access", "hex")
 RANDOM = "random"
 KINDS = (*PATTERN_KINDS, RANDOM)
 
-# A value given to a password-like name, a cloud access key id, a long hexadecimal number, and any long token.
+# A value given to a password-like name, a cloud access key id, a long hexadecimal number, and a token's letters.
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX = "[0-9a-f]{24,}"
-_LONG_TOKEN = "[A-Za-z0-9+/_-]{16,}={0,2}"
+_TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 MIN_ASSIGNED_LENGTH = 6
+MIN_TOKEN_LENGTH = 16
 
 # Nats per character by which the random model must win.
 THRESHOLD = 0.5
@@ -122,11 +123,14 @@ def _spans(text: Column, kind: str, pattern: str, secret_length: Callable[[Colum
     return F.filter(spans, lambda found: found.start.isNotNull())
 
 
-def find_secrets(docs: DataFrame, model: SecretModel, threshold: float = THRESHOLD) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: SecretModel, threshold: float = THRESHOLD, min_token_length: int = MIN_TOKEN_LENGTH
+) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each secret in the whole `text`, by start and then as in `KINDS`.
 
     Offsets count code points from 0, and the end is exclusive. Spans of one kind never overlap; those of different
-    kinds may. The span of an assignment is its value. A null or empty text has an empty list.
+    kinds may. The span of an assignment is its value. A null or empty text has an empty list. The models judge the
+    tokens of at least `min_token_length` characters; the lower that is, the more words look random by chance.
     """
 
     def assigned_length(match: Column) -> Column:
@@ -144,6 +148,6 @@ def find_secrets(docs: DataFrame, model: SecretModel, threshold: float = THRESHO
         _spans(whole_text(), "assign", _ASSIGNMENT, assigned_length),
         _spans(whole_text(), "access", _ACCESS_KEY, F.length),
         _spans(whole_text(), "hex", _HEX, F.length),
-        _spans(whole_text(), RANDOM, _LONG_TOKEN, length_if_random),
+        _spans(whole_text(), RANDOM, f"{_TOKEN_CHARACTER}{{{min_token_length},}}={{0,2}}", length_if_random),
     )
     return docs.withColumn("secrets", F.transform(F.sort_array(spans), named))

@@ -1,12 +1,17 @@
 import re
+from collections import defaultdict
+from statistics import mean
+from urllib.parse import urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.frames import assert_awkward_columns_kept, column, plan, with_awkward_columns
 from touchline.llm import bloom, url_filter
-from touchline.llm.jobs import url_verdicts
-from touchline.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from touchline.llm.jobs import crawl_verdicts, url_verdicts
+from touchline.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, thin_content_list
 
 
 def pages(spark, urls):
@@ -71,3 +76,45 @@ def test_sample_pages_with_a_list_from_a_file(spark, sample_dir, sample_rows, tm
     blocked = {page_id for page_id, host in hosts.items() if any(f".{host}".endswith(f".{entry}") for entry in listed)}
     rows = url_verdicts(spark, sample_dir, str(tmp_path / "list.txt")).collect()
     assert len(rows) == len(hosts) and {row.page_id for row in rows if row.verdict == BLOCK} == blocked
+
+
+def test_a_crawl_lists_its_thin_pages_and_the_domains_that_are_full_of_them(spark):
+    full, scripted = f"<p>{'word ' * 200}</p>", f"<script>{'x' * 900}</script><p>Hello"
+    rows = [*[(f"http://fine.test/{n}", full) for n in range(12)], ("http://fine.test/thin", scripted)]
+    rows += [("http://fine.test", ""), (None, None), *[("http://Farm.test:80/a", None)] * 3]
+    crawl = with_awkward_columns(spark.createDataFrame(rows, "url string, html string"), "host", "domain", "thin")
+    assert {row.entry for row in thin_content_list(crawl).collect()} == {"fine.test/thin", "farm.test/a", "farm.test"}
+    assert thin_content_list(crawl.limit(0)).collect() == []
+
+
+def test_verdicts_on_a_crawl_equal_a_set_lookup(spark, sample_rows, tmp_path, monkeypatch):
+    crawl = sample_rows("pages") + [
+        {"page_id": -n, "url": f"http://site{n % 100}.test/{n}", "html": "word " * 200 * bool(n % 7 and n % 50)}
+        for n in range(1, 3000)
+    ]
+    pq.write_table(pa.Table.from_pylist(crawl), tmp_path / "pages.parquet")
+    rules = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
+    addresses, thin_by_host, listed, cascades = {}, defaultdict(list), set(), []
+    for page in crawl:
+        _, host, path, *_ = urlsplit(page["url"])
+        addresses[page["page_id"]] = host, path
+        thin_by_host[host].append(len(re.sub(r"(?s)<(script|style)>.*?</\1>|<[^>]*>", "", page["html"])) < 500)
+        listed |= {host + path} if thin_by_host[host][-1] else set()
+    usual = mean(thin for own in thin_by_host.values() for thin in own)
+    domains = {host for host, own in thin_by_host.items() if sum(own) >= 3 and mean(own) >= 2 * usual}
+
+    def judged(page_id, host, path):
+        above = {host.split(".", cuts)[-1] for cuts in range(9)}
+        is_listed = host + path in listed or bool(above & domains)
+        fitting = [rule for rule in rules if any((domain + path).startswith(rule) for domain in above)]
+        rule = max(fitting, key=len, default=None)
+        return page_id, host, path, rule, rules.get(rule, BLOCK if is_listed else ALLOW), is_listed
+
+    def recording(*keys):
+        cascades.append(bloom.build_cascade(*keys))
+        return cascades[-1]
+
+    monkeypatch.setattr(url_filter, "build_cascade", recording)
+    expected = sorted(judged(page_id, *address) for page_id, address in addresses.items())
+    assert sorted(crawl_verdicts(spark, str(tmp_path)).collect()) == expected
+    assert domains and len(cascades[0]) > 2

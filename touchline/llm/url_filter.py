@@ -2,7 +2,8 @@
 
 The list is turned into a Bloom filter cascade over all keys that the pages have, so verdicts are exact although the
 pages are never joined or shuffled, and a host with most of the pages is no burden. A list of more than
-`MAX_KEYS_PER_CASCADE` is divided, and the pages go through one cascade after the other.
+`MAX_KEYS_PER_CASCADE` is divided, and the pages go through one cascade after the other. They are stored in between, so
+pass only the columns that you need.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.arrays import bind
 from touchline.llm.bloom import any_listed, build_cascade
 from touchline.llm.frames import whole_text, with_fields
 from touchline.sources.scratch import materialize
@@ -25,10 +27,12 @@ BLOCK = "block"
 # Under 25 MB of filters, even against a trillion keys.
 MAX_KEYS_PER_CASCADE = 5_000_000
 
+MIN_PAGE_CHARS = 500
+MIN_THIN_PAGES = 3
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _USER_PORT_OR_ROOT_DOT = r"(?s)\A.*@|\.?(?::[0-9]*)?\z"
-# No domain name has more labels.
-_MAX_LABELS = 127
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1|\z)[^>]*+>?|<[^>]*+>?"
 
 
 class Rule(NamedTuple):
@@ -59,11 +63,22 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _page_keys() -> Column:
-    """What a page may be listed as: its domain, each domain above that, and its domain with its path."""
-    domain = F.regexp_replace("host", _USER_PORT_OR_ROOT_DOT, "")
-    dotted = F.concat(F.lit("."), F.substring_index(domain, ".", -_MAX_LABELS))
-    return F.array_append(F.regexp_extract_all(dotted, F.lit(r"(?s)\.(?=(.*))"), 1), F.concat(domain, "path"))
+def _with_host_and_path(pages: DataFrame) -> DataFrame:
+    host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
+    return pages.withColumns({"host": _ascii_lower(host), "path": path})
+
+
+def _domain() -> Column:
+    return F.regexp_replace("host", _USER_PORT_OR_ROOT_DOT, "")
+
+
+def _page_keys(label_counts: Sequence[int]) -> Column:
+    """What a page may be listed as: its domain with its path, and as many of its last labels as any entry has."""
+
+    def keys(domain: Column) -> Column:
+        return F.array(F.concat(domain, "path"), *[F.substring_index(domain, ".", -count) for count in label_counts])
+
+    return F.array_distinct(bind(_domain(), keys))
 
 
 def _listed_keys(block_list: DataFrame) -> DataFrame:
@@ -79,14 +94,31 @@ def judge_urls(pages: DataFrame, block_list: DataFrame, rules: Sequence[Rule] =
     The longest rule wins; of equally long ones that with the longer host, and then the one that blocks. A url that is
     null or has no "://" has an empty host and path, and is allowed.
     """
-    host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
-    pages = pages.withColumns({"host": _ascii_lower(host), "path": path, "listed": F.lit(False)})
-    universe = pages.select(F.explode(_page_keys()).alias("key"))
+    pages = _with_host_and_path(pages).withColumn("listed", F.lit(False))
     keys = materialize(_listed_keys(block_list))
-    n_parts = math.ceil(keys.count() / MAX_KEYS_PER_CASCADE)
+    n_labels = F.size(F.split(F.substring_index("key", "/", 1), r"\."))
+    n_keys, label_counts = keys.agg(F.count("*"), F.collect_set(n_labels)).first()
+    page_keys = _page_keys(sorted(label_counts))
+    universe, n_parts = pages.select(F.explode(page_keys).alias("key")), math.ceil(n_keys / MAX_KEYS_PER_CASCADE)
     for part in range(n_parts):
         cascade = build_cascade(keys.filter(F.pmod(F.hash("key"), F.lit(n_parts)) == part), universe)
         pages = materialize(pages) if part else pages
-        pages = pages.withColumn("listed", F.col("listed") | any_listed(pages, cascade, _page_keys()))
+        pages = pages.withColumn("listed", F.col("listed") | any_listed(pages, cascade, page_keys))
     by_list = F.when(F.col("listed"), BLOCK).otherwise(ALLOW)
     return with_fields(pages, _longest_rule(rules)).withColumn("verdict", F.coalesce("verdict", by_list))
+
+
+def thin_content_list(pages: DataFrame, min_chars: int = MIN_PAGE_CHARS) -> DataFrame:
+    """A block list that a crawl itself suggests, from the `url` and `html` of all its pages.
+
+    A page is listed if it has fewer than `min_chars` characters outside its markup, and a domain if it has at least
+    `MIN_THIN_PAGES` such pages and twice the crawl's share of them. A null `html` is thin. A page without a host lists
+    nothing, and one without a path counts only towards its domain.
+    """
+    is_thin = F.length(F.regexp_replace(whole_text("html"), _MARKUP, "")) < min_chars
+    located = _with_host_and_path(pages).select(_domain().alias("domain"), "path", is_thin.cast("int").alias("thin"))
+    judged = materialize(located.filter("domain != ''"))
+    usual_share = judged.agg(F.avg("thin")).first()[0] or 0
+    stands_out = (F.sum("thin") >= MIN_THIN_PAGES) & (F.avg("thin") >= 2 * usual_share)
+    domains = judged.groupBy("domain").agg(stands_out.alias("stands_out")).filter("stands_out").select("domain")
+    return domains.union(judged.filter("thin = 1 and path != ''").select(F.concat("domain", "path"))).toDF("entry")

@@ -1,9 +1,13 @@
+import math
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.frames import assert_awkward_columns_kept, column, documents, plan, with_awkward_columns
+from touchline.llm import line_heads
 from touchline.llm.jobs import deduplicated_lines
 from touchline.llm.line_dedup import drop_recurring_lines, recurring_templates
 from touchline.operators import joins
@@ -65,6 +69,60 @@ def test_a_template_is_found_behind_more_frequent_unrelated_lines(spark, monkeyp
     assert dict(recurring_templates(docs).collect()) == {"Posted by <*> in News": len(NAMES)}
 
 
+def test_a_variable_among_the_leading_tokens_is_generalised(spark, prose):
+    names = [prose(4).replace(" ", "") for _ in range(50)]
+    lines = ["{} liked this post and shared it with all of their friends", "Hello {} and welcome back"]
+    docs = documents(spark, [line.format(name) for line in lines for name in [*names, names[0], names[0]]])
+    assert set(column(drop_recurring_lines(docs), "text")) == {""}
+    assert dict(recurring_templates(docs).collect()) == {line.format("<*>"): 50 for line in lines}
+
+
+def shapes_frame(spark, leaves):
+    """Distinct lines by leaf, with made-up frequencies."""
+    chance = random.Random(1)
+    lines = [(leaf, list(line)) for leaf, own in enumerate(leaves) for line in sorted(set(own))]
+    numbers = chance.sample(range(len(lines)), len(lines))
+    rows = [(leaf, shape, hashes, chance.choice([1, 1, 1, 2])) for shape, (leaf, hashes) in zip(numbers, lines)]
+    return rows, spark.createDataFrame(rows, "leaf bigint, shape bigint, hashes array<int>, n bigint").checkpoint()
+
+
+def random_lines(n_lines, *choices_by_place):
+    chance = random.Random(n_lines)
+    return [tuple(map(chance.randrange, choices_by_place)) for _ in range(n_lines)]
+
+
+def test_heads_equal_those_of_all_pairs(spark):
+    chance = random.Random(1)
+    clusters = [
+        tuple(token if chance.random() < 0.85 else chance.randrange(500) for token in line)
+        for line in random_lines(30, *[1] * 8, *[500] * 12) * 20
+    ]
+    leaves = [clusters, random_lines(900, 1, 1, 30, 30, 30, 1), random_lines(150, *[2] * 20), random_lines(3, 9, 9)]
+    rows, shapes = shapes_frame(spark, leaves)
+    expected = {}
+    for leaf in range(len(leaves)):
+        ranked = sorted((row for row in rows if row[0] == leaf), key=lambda row: (row[3], row[1]), reverse=True)
+        tokens = np.array([row[2] for row in ranked])
+        firsts = ((tokens[:, None] == tokens).sum(axis=2) >= math.ceil(0.7 * tokens.shape[1])).argmax(axis=1)
+        expected |= {row[1]: ranked[first][1] for row, first in zip(ranked, firsts) if ranked[first] is not row}
+    assert dict(line_heads.find_heads(shapes, 0.7).collect()) == expected
+
+
+def test_comparisons_grow_in_proportion_to_unlike_lines_that_share_their_constant_words(spark, monkeypatch):
+    compare, counts = line_heads.compare, Counter()
+
+    def counting(pairs, shapes):
+        counts[n_lines] += pairs.count()
+        return compare(pairs, shapes)
+
+    monkeypatch.setattr(line_heads, "compare", counting)
+    for n_lines in (1000, 2000):
+        words = n_lines // 3
+        leaves = [random_lines(n_lines, 1, 1, 10**9, 1, 10**9), random_lines(n_lines, 1, words, 1, words, 1, words)]
+        line_heads.find_heads(shapes_frame(spark, leaves)[1], 0.7)
+    assert 0 < counts[1000] < 20_000 and counts[2000] < 2.2 * counts[1000]
+
+
 def test_copies_count_once_and_the_first_document_may_keep_its_lines(spark, prose):
     copied, shared, endings = f"{prose(20)}\n{prose(20)}", prose(20), [prose(5) for _ in range(3)]
     versions = [f"{shared}\n{ending}" for ending in endings]
@@ -84,10 +142,12 @@ def test_odd_rows_and_a_hot_line(spark, prose):
     assert Counter((row.doc_id, row.text) for row in found) == Counter(expected)
     assert result.columns == docs.columns
     assert_awkward_columns_kept(found)
+    assert recurring_templates(docs).collect() == [("Menu", 4)]
 
 
 def test_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
+    assert recurring_templates(documents(spark, [])).collect() == []
 
 
 def test_sample_documents_against_plain_counting(spark, sample_dir, sample_rows):

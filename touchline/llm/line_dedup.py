@@ -3,13 +3,13 @@
 Lines are parsed as a log parser with a tree of fixed depth does (He et al., "Drain", 2017):
 
 1. Tokens with a digit, and addresses, are known to vary and are masked.
-2. The number of tokens and the leading tokens lead to a *leaf*.
+2. The number of tokens and the leading tokens lead to a *leaf*. Where too few texts take that way, the first of these
+   tokens is taken for a variable: the line goes to the wildcard child, and on from there by its next tokens.
 3. Within its leaf, a line joins the most frequent line that it resembles, its *head*. Tokens in which the lines of such
    a group differ are the variables of the group's *template*.
 
-Unlike in a log parser, the order of the lines does not matter. Each line gets the head that a comparison with its whole
-leaf would give, but is held only against lines that share a band of tokens with it. Lines travel as a hash per token.
-The texts are shuffled once, to meet the numbers of their dropped lines.
+Unlike in a log parser, the order of the lines does not matter; `line_heads` finds the heads. Lines travel as a hash per
+token. The texts are shuffled once, to meet the numbers of their dropped lines.
 """
 
 from __future__ import annotations
@@ -21,32 +21,33 @@ from pyspark.sql import functions as F
 
 from touchline.functions.arrays import bind
 from touchline.llm.frames import whole_text
-from touchline.operators.joins import broadcast_if_few, look_up, union_all, unused_name
-from touchline.operators.ordering import top_within
-from touchline.sources.scratch import materialize, materialize_compact
+from touchline.llm.line_heads import compare, find_heads
+from touchline.operators.joins import look_up, union_all, unused_name
+from touchline.sources.scratch import materialize_by, materialize_compact
 
 WILDCARD = "<*>"
 
-# Each pass tries more leaders per band, up to the most that Spark picks before a shuffle. The passes are not limited.
-LEADERS_GROWTH = 16
-LEADERS_PER_PASS = 1000
-
 _KNOWN_VARIABLE = r"(?<!\S)\S*?(?:[0-9@]|://)\S*+"
+_SALTS_PER_TEMPLATE = 32
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are grouped, and when a group is boilerplate.
 
-    Lines of a template have `leading_tokens` equal tokens, and the share `similarity` of their tokens equals their
-    head's. A template recurs if `min_docs` different texts have it. Exact copies of a document thus count once, and
-    are left to the deduplication of documents.
+    Lines of a template have `leading_tokens` equal tokens after at most as many wildcards, and the share `similarity`
+    of their tokens equals their head's. A template recurs if `min_docs` different texts have it. Exact copies of a
+    document thus count once, and are left to the deduplication of documents.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_docs: int = 3
 
+    def __post_init__(self):
+        if not (self.leading_tokens >= 0 and 0 < self.similarity <= 1):
+            raise ValueError("leading_tokens must not be negative, and similarity be in (0, 1]")
+
 
 def _tokens(line: Column) -> Column:
     """The tokens of a line. If masking would leave no letter, as in a table of figures, nothing is masked."""
@@ -63,8 +64,15 @@ def _document() -> Column:
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line that is not blank with its `leaf`, the `hashes` of its tokens, and `shape`, the hash of them all."""
+    """Each line that is not blank with the `hashes` of its tokens, `shape`, the hash of them all, and its `ways`.
+
+    The field n of `ways` is the leaf that the line reaches through n wildcards.
+    """
     tokens = F.col("tokens")
+    ways = [
+        F.xxhash64(F.size(tokens), F.lit(n), F.slice(tokens, n + 1, tree.leading_tokens)).alias(str(n))
+        for n in range(tree.leading_tokens + 1)
+    ]
     return (
         docs.select(_document().alias("document"), F.split("text", "\n").alias("lines"))
         .select("document", F.posexplode_outer("lines").alias("line_no", "line"))
@@ -73,95 +81,49 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         .select(
             "document",
             "line_no",
-            F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.leading_tokens)).alias("leaf"),
+            F.struct(*ways).alias("ways"),
             F.xxhash64(tokens).alias("shape"),
             F.transform(tokens, lambda token: F.hash(token)).alias("hashes"),
         )
     )
 
 
-def _max_differences(tree: TemplateTree) -> Column:
-    """In how many of its `hashes` a line may differ from its head."""
-    return F.size("hashes") - F.ceil(tree.similarity * F.size("hashes")).cast("int")
-
-
-def _bands(tree: TemplateTree) -> Column:
-    """The tokens after the leading ones, dealt into one more band than may differ, so similar lines share a band."""
-    n_bands = _max_differences(tree) + 1
-
-    def band(number: Column) -> Column:
-        first = number + tree.leading_tokens
-        places = F.sequence(first, F.greatest(first, F.size("hashes") - 1), n_bands)
-        return F.xxhash64("leaf", number, F.transform(places, lambda place: F.get("hashes", place)))
-
-    return F.transform(F.sequence(F.lit(0), n_bands - 1), band)
-
-
-def _compare(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Add to stored pairs of `shape` and `head` the shape's `hashes`, and the places of their `differences`."""
-    hashes = shapes.select("shape", "hashes")
-    of_heads = hashes.toDF("head", "head_hashes").join(broadcast_if_few(pairs.select("head").distinct()), "head")
-    with_own = hashes.join(broadcast_if_few(pairs), "shape")
-    both = look_up(with_own, of_heads, ["head"], spread_by="shape", list_column="head_hashes")
-    places = F.sequence(F.lit(0), F.size("hashes") - 1)
-    return both.withColumn("differences", F.filter(places, lambda n: F.get("hashes", n) != F.get("head_hashes", n)))
-
-
-def _in_bands(banded: DataFrame, having: Column) -> DataFrame:
-    """The rows of the bands for which the aggregate `having` is true, stored."""
-    bands = banded.groupBy("band").agg(having.alias("wanted")).filter("wanted")
-    return materialize_compact(look_up(banded, bands, ["band"], spread_by="shape").filter("wanted").drop("wanted"))
-
-
-def _heads(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """For each `shape` that resembles others of a higher rank, by frequency and then hash: the highest, as `head`.
-
-    In each pass the highest shapes of each band lead it. They are compared with those in the band that have no better
-    head yet, and then leave it. A large group of similar lines is thus settled as soon as one of them leads; only
-    lines that share a band and resemble no leader are compared pair by pair.
-    """
-    ranked = shapes.select("shape", F.struct("n", "shape").alias("rank"), F.explode(_bands(tree)).alias("band"))
-    waiting = _in_bands(ranked, having=F.count("*") > 1).withColumn("best", F.col("rank"))
-    matches, n_leaders = [waiting.select("shape", F.col("rank").alias("leader")).limit(0)], 1
-    while not waiting.isEmpty():
-        highest = top_within(waiting, ["band"], [F.desc("rank")], n_leaders, "place")
-        leaders = highest.groupBy("band").agg(F.collect_list("rank").alias("leaders"))
-        led = look_up(waiting, leaders, ["band"], spread_by="shape", list_column="leaders")
-        pairs = materialize_compact(
-            led.select("shape", "best", F.explode("leaders").alias("leader"))
-            .filter("leader > best")
-            .select("shape", "leader", F.col("leader.shape").alias("head"))
-            .distinct()
-        )
-        similar = _compare(pairs, shapes).filter(F.size("differences") <= _max_differences(tree))
-        matches.append(materialize_compact(similar.groupBy("shape").agg(F.max("leader").alias("leader"))))
-        waiting = _in_bands(
-            led.filter(F.col("rank") < F.array_min("leaders"))
-            .join(broadcast_if_few(matches[-1]), "shape", "left")
-            .select("band", "shape", "rank", F.greatest("best", "leader").alias("best")),
-            having=F.max("rank") > F.min("best"),
-        )
-        n_leaders = min(n_leaders * LEADERS_GROWTH, LEADERS_PER_PASS)
-    return union_all(matches).groupBy("shape").agg(F.max("leader")["shape"].alias("head"))
+def _in_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines that reach a `leaf` together with enough other texts, each by the first of its ways that does."""
+    arrived = []
+    for way in lines.schema["ways"].dataType.names:
+        lines = lines.withColumn("leaf", F.col("ways")[way])
+        leaves = lines.groupBy("leaf").agg((F.count_distinct("document.content") >= tree.min_docs).alias("is_busy"))
+        tried = look_up(lines, leaves.filter("is_busy"), ["leaf"], spread_by="document")
+        arrived.append(tried.filter("is_busy").drop("is_busy", "ways"))
+        lines = tried.filter("is_busy is null").drop("is_busy")
+    return union_all(arrived)
 
 
 def _mine(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The lines that may recur, each with its `shape` and `head`, the recurring templates by head, and the shapes."""
-    lines = materialize(_parsed_lines(docs, tree))
-    busy_leaves = lines.groupBy("leaf").count().filter(F.col("count") >= tree.min_docs)
-    busy = materialize(look_up(lines, busy_leaves, ["leaf"], spread_by="document").dropna(subset="count").drop("count"))
+    busy = materialize_by(_in_leaves(materialize_by(_parsed_lines(docs, tree)), tree))
     shapes = materialize_compact(busy.groupBy("leaf", "shape", "hashes").agg(F.count("*").alias("n")))
-    members = look_up(busy, _heads(shapes, tree), ["shape"], spread_by="document").select(
+    members = look_up(busy, find_heads(shapes, tree.similarity), ["shape"], spread_by="document").select(
         "document", "line_no", "shape", F.coalesce("head", "shape").alias("head")
     )
-    templates = members.groupBy("head").agg(
-        F.count_distinct("document.content").alias("n_docs"), F.min(F.struct("document", "line_no")).alias("first")
+    templates = (
+        members.groupBy("head", F.col("document.content").alias("content"))
+        .agg(F.min(F.struct("document", "line_no")).alias("first"))
+        .groupBy("head", F.pmod("content", F.lit(_SALTS_PER_TEMPLATE)))
+        .agg(F.count("*").alias("n_docs"), F.min("first").alias("first"))
+        .groupBy("head")
+        .agg(F.sum("n_docs").alias("n_docs"), F.min("first").alias("first"))
     )
     return members, templates.filter(F.col("n_docs") >= tree.min_docs), shapes
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """What `drop_recurring_lines` drops: each `template`, with `WILDCARD` for its variables, and its `n_docs`."""
+    """What `drop_recurring_lines` drops: each `template`, with `WILDCARD` for its variables, and its `n_docs`.
+
+    Null and blank texts have no lines, repeated rows count once, and an empty table has no templates. Only `doc_id` and
+    `text` are read, and the id may be null.
+    """
 
     def shown(tokens: Column) -> Column:
         variables = F.coalesce("variables", F.array())
@@ -178,7 +140,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     members, templates, shapes = _mine(docs, tree)
     pairs = materialize_compact(members.filter("shape != head").select("shape", "head").distinct())
     variables = (
-        _compare(pairs, shapes)
+        compare(pairs, shapes)
         .select("head", F.explode("differences").alias("place"))
         .groupBy("head")
         .agg(F.collect_set("place").alias("variables"))

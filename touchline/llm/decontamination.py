@@ -182,7 +182,7 @@ class BenchmarkIndex:
         return proposals
 
     def hits(self, texts: pa.Array) -> pa.Array:
-        """For each text, the items in it, each with the edit distance of its closest passage and whether it is short."""
+        """For each text, the items in it, each with the distance of its closest passage and whether it is short."""
         words, text_starts, text_ends = self._numbered(texts)
         found = [{} for _ in range(len(texts))]
         for (text, passage), stretches in self._proposals(words, text_ends).items():

@@ -216,7 +216,7 @@ def _companions(box: Element, measures: dict[Element, Measures], threshold: floa
     They join if one of them reaches the threshold, or if they stand right beside the headline.
     """
     siblings = [other for other in box.parent.children if other is not box and measures[other].weight]
-    under_headline = any(measures[other].has_headline and other.tag not in CONTAINERS - {"header"} for other in siblings)
+    under_headline = any(measures[e].has_headline and e.tag not in CONTAINERS - {"header"} for e in siblings)
     is_telling = under_headline or box.attributes.get("class") or box.tag == "section"
     parts = [other for other in siblings if is_telling and _make(other) == _make(box)]
     paragraphs = [other for other in siblings if other.tag in TEXT_BLOCKS and (under_headline or box.parent.parent)]

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance, with a forest of random-projection trees.
 
 The top of the forest is grown on a bounded sample, and every vector is then filed under its leaf in each tree. Crowded
-leaves get `subtrees`, so the forest grows with the table. A query takes leaves from the trees' shared priority queue and
-is sent to the vectors in them, which are ranked by exact distance. How many leaves it takes is measured beforehand: a
-few vectors are held against all rows by brute force. On vectors without any structure it is a large share of all leaves.
+leaves get `subtrees`, so the forest grows with the table. A query takes leaves from the trees' shared priority queue
+and is sent to the vectors in them, which are ranked by exact distance. How many leaves it takes is measured beforehand,
+by holding a few vectors against all rows. On vectors without any structure it is a large share of all leaves.
 
 Vectors and queries meet by *branch*, a run of neighbouring leaves. A crowded branch is cut into tiles on both sides.
 """
@@ -88,7 +88,8 @@ def build_index(
     def leaves_of(batch: pa.Array) -> pa.Array:
         return pa.array(list(forest.leaves(matrix(batch, dimensions))), pa.list_(pa.int32()))
 
-    rows = materialize(usable.withColumn("leaves", batch_function(usable, lambda: leaves_of, "array<int>")("embedding")))
+    leaves = batch_function(usable, lambda: leaves_of, "array<int>")("embedding")
+    rows = materialize(usable.withColumn("leaves", leaves))
     filed = rows.select("vec_id", "embedding", F.explode(F.col("leaves").cast("array<bigint>")).alias("leaf"))
     return VectorIndex(forest, rows, sample[1::2][:N_PROBES], *subtrees.grow(filed, leaf_size, max_leaf_rows))
 
@@ -135,8 +136,8 @@ def leaves_to_visit(index: VectorIndex, k: int, recall: float = RECALL) -> int:
     spark = index.rows.sparkSession
     probes = spark.createDataFrame(list(enumerate(index.probes.tolist())), "query_id bigint, query array<double>")
     pairs = {(row.probe, row.vec_id) for row in nearest}
-    sought = index.filed.join(F.broadcast(spark.createDataFrame(list(pairs), "query_id bigint, vec_id bigint")), "vec_id")
-    homes = lookup_table(sought.select("query_id", "vec_id", "leaf").distinct())
+    sought = F.broadcast(spark.createDataFrame(list(pairs), "query_id bigint, vec_id bigint"))
+    homes = lookup_table(index.filed.join(sought, "vec_id").select("query_id", "vec_id", "leaf").distinct())
     n_needed, turns = math.ceil(recall * len(pairs)), []
     while len(turns) < n_needed:
         n_leaves *= _TRIAL_GROWTH

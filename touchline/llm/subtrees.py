@@ -55,8 +55,8 @@ def _passed_down(rows: DataFrame, vector: str, level: DataFrame, n_leaves: int)
         vectors, offsets = matrix(own[vector], len(own[vector][0])), trees["offsets"][0].values.to_numpy()[None]
         tree = Forest(matrix(trees["normals"], vectors.shape[1])[None], offsets)
         origins, leaves, costs = map(np.array, _cheapest(tree, vectors, n_leaves))
-        moved = own.take(origins)
-        reached = {"leaf": trees["first_leaf"][0].as_py() + leaves.astype(int), "cost": moved["cost"].to_numpy() + costs}
+        moved, first_leaf = own.take(origins), trees["first_leaf"][0].as_py()
+        reached = {"leaf": first_leaf + leaves.astype(np.int64), "cost": moved["cost"].to_numpy() + costs}
         return pa.table({name: reached.get(name, moved[name]) for name in columns})
 
     columns = rows.columns

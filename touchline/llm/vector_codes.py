@@ -98,7 +98,8 @@ def fit_codebooks(vectors: DataFrame, quantisation: Quantisation = Quantisation(
     no_entries = np.zeros((quantisation.parts, 0, -(-longest // quantisation.parts)), np.int64)
     firsts = usable.orderBy(F.asc_nulls_last("vec_id"), "embedding").take(quantisation.entries)
     seeds = pa.array([row.embedding for row in firsts], pa.list_(pa.float64()))
-    codebooks = Codebooks(Codebooks(no_entries, quantisation.scale).parts_of(seeds).astype(np.int64), quantisation.scale)
+    first_entries = Codebooks(no_entries, quantisation.scale).parts_of(seeds)
+    codebooks = Codebooks(first_entries.astype(np.int64), quantisation.scale)
     for _ in range(quantisation.rounds if firsts else 0):
         codebooks = _improved(usable.select("embedding"), codebooks)
     return codebooks

@@ -37,6 +37,26 @@ def run_sql(name, folder):
         return connection.sql(sql_for(name)).to_arrow_table().to_pylist()
 
 
+def plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(frame):
+    """Run a query, and count the rows that its file scans had to read."""
+
+    def below(node):
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def rows(frame):
     return frame.toArrow().to_pylist()
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.session import shuffle_partitions
+from touchline.sources.layouts import is_among
 from touchline.sources.scratch import materialize, materialize_compact
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_IDS_IN_FILTER = 1_000
 
 # A tile of `fan_out` pairs about this many items with about this many subscriptions.
 TILE_EDGE = 500
@@ -84,6 +86,27 @@ def flag_found(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataF
     return rows.join(known, key == F.col(flag), "left").withColumn(flag, found)
 
 
+def translate(rows: DataFrame, column: str, mapping: DataFrame, name: str) -> DataFrame:
+    """Add `name`: the second column of the row of `mapping` whose first column, which is unique, equals `column`."""
+    # As in `flag_found`, nulls travel under a hash.
+    key = F.coalesce(column, F.hash(rows.columns[0]).cast(rows.schema[column].dataType))
+    joined = rows.join(mapping.toDF("_source", name), key == F.col("_source"), "left")
+    return joined.withColumn(name, F.when(F.col(column).isNotNull(), F.col(name))).drop("_source")
+
+
+def among(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps a table's rows with one of the `ids`, a single integer column of the same name.
+
+    Few ids become a filter, by which the scan skips most of a sorted table. More are joined.
+    """
+    (column,), distinct = ids.columns, ids.dropna().distinct()
+    few = [value for (value,) in distinct.take(MAX_IDS_IN_FILTER + 1)]
+    if len(few) <= MAX_IDS_IN_FILTER:
+        return lambda table: table.filter(is_among(column, few))
+    many = lookup_table(distinct)
+    return lambda table: table.join(many, column, "left_semi").select(*table.columns)
+
+
 def fan_out(items: DataFrame, subscriptions: DataFrame, topic: Sequence[str]) -> DataFrame:
     """Pair each item with every subscription to its topic. Both inputs are read twice.
 

@@ -85,14 +85,15 @@ def running(
     order: Order,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    minima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add sums and maxima over the rows of the same group that come earlier in `order`, which must have no ties.
+    """Add sums and extremes over the rows of the same group that come earlier in `order`, which must have no ties.
 
-    Without earlier rows a sum is 0 and a maximum null.
+    Without earlier rows a sum is 0 and an extreme null.
     """
-    sums, maxima = sums or {}, maxima or {}
-    values = {**sums, **maxima}
-    folds = {name: F.sum if name in sums else F.max for name in values}
+    sums, maxima, minima = sums or {}, maxima or {}, minima or {}
+    values = {**sums, **maxima, **minima}
+    folds = {name: F.sum if name in sums else F.max if name in maxima else F.min for name in values}
     local = materialize(
         _sliced(rows, [*keys, *order]).withColumns(
             {f"_here_{name}": folds[name](values[name]).over(_preceding(["_slice", *keys], order)) for name in values}
@@ -114,6 +115,7 @@ def running(
         *[column for column in rows.columns if column not in values],
         *[(F.zeroifnull(f"_here_{name}") + F.zeroifnull(f"_before_{name}")).alias(name) for name in sums],
         *[F.greatest(f"_here_{name}", f"_before_{name}").alias(name) for name in maxima],
+        *[F.least(f"_here_{name}", f"_before_{name}").alias(name) for name in minima],
     )
 
 

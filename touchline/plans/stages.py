@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import union_all
 from touchline.sources.warehouse import Warehouse
 
 
+def row_checksum() -> Column:
+    """A hash of all columns, in a type that can be summed over any number of rows."""
+    # Through JSON, since hashing the columns directly cannot tell which of them is the null one.
+    row = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.xxhash64(row).cast("decimal(28,0)")
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A short text that changes when the rows do, whatever their order or layout."""
-    # Through JSON, since hashing the columns directly cannot tell which of them is the null one.
-    row_hash = F.xxhash64(F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}))
-    count, checksum = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
+    count, checksum = rows.agg(F.count("*"), F.sum(row_checksum())).first()
     return f"{count}-{int(checksum or 0) % 2**64:016x}"
 
 
@@ -23,6 +30,12 @@ def files_fingerprint(*tables: DataFrame) -> str:
     return fingerprint(union_all(table.select(*facts) for table in tables).distinct())
 
 
+def tables_fingerprint(warehouse: Warehouse, *names: str) -> str:
+    """Like `files_fingerprint`, for tables in any layout."""
+    listing = warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return fingerprint(listing.load([path for name in names for path in warehouse.paths(name)]).drop("content"))
+
+
 class Stages:
     """The stages that a job has finished on some `inputs`, a fingerprint. With other inputs all are due again."""
 
@@ -36,8 +49,9 @@ class Stages:
     def due(self, stage: str) -> bool:
         return stage not in self._finished
 
-    def finish(self, stage: str, **changes) -> None:
+    def finish(self, stage: str, progress: Mapping[str, object] | None = None, **changes) -> None:
         """Commit the `changes` of a stage, as in `Warehouse.commit`, together with the fact that it is done."""
         finished = [*self._finished, stage]
-        self._warehouse.commit(progress={self._job: {"inputs": self.inputs, "finished": finished}}, **changes)
+        progress = {**(progress or {}), self._job: {"inputs": self.inputs, "finished": finished}}
+        self._warehouse.commit(progress=progress, **changes)
         self._finished = finished

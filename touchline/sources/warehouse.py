@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import cached_property, partial, reduce
-from typing import NamedTuple
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cached_property, lru_cache, partial, reduce
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
 from touchline.session import together
 from touchline.sources import files
 from touchline.sources.csv_files import read_csv, write_csv
+from touchline.sources.layouts import Buckets, Partitions, Ranges, is_among, read_buckets, read_partitions
 from touchline.sources.schemas import TABLES
 from touchline.sources.scratch import scratch_dir
 
@@ -20,7 +22,7 @@ Tables = Mapping[str, DataFrame]
 
 COMMITS = "_commits"
 
-# An append adds a folder to its table. The one that would exceed this number rewrites the table as a single folder.
+# An append or a change of some partitions adds a folder. The one that would exceed this number rewrites the table.
 MAX_FOLDERS_PER_TABLE = 100
 
 _VERSION = "_version"
@@ -61,6 +63,18 @@ def _new_entry(rows: DataFrame, *paths: str) -> dict:
     return {"schema": rows.schema.toNullable().toDDL(), "paths": list(paths)}
 
 
+def _partitioned(entry: dict, read: Callable[[str, str], DataFrame]) -> DataFrame:
+    """The rows of a partitioned table with the column that files them. `read` takes a schema and a path."""
+    schema, column = StructType.fromDDL(entry["schema"]), entry["partition_by"]
+    schema = schema if column in schema.names else schema.add(column, LongType())
+    rows = read_partitions(partial(read, schema.toDDL()), entry["paths"], column, entry["replaces"])
+    return rows.select(*schema.names)
+
+
+def _declared(rows: DataFrame, entry: dict) -> DataFrame:
+    return rows.select(*StructType.fromDDL(entry["schema"]).names)
+
+
 def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not keys:
         return rows
@@ -75,7 +89,8 @@ class Warehouse(Tables):
     It is only read. Without an `output_dir` the output goes to a fresh scratch folder.
 
     A commit writes each table to a new folder and then switches all of them over at once, so a job that stops
-    halfway leaves the earlier tables in place. Superseded folders are never deleted. One job writes at a time.
+    halfway leaves the earlier tables in place. Superseded folders are never deleted. One job writes at a time, and
+    streams that share a warehouse hold its `turn` while they work out and commit a batch.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
@@ -94,6 +109,15 @@ class Warehouse(Tables):
         published = self._journal.latest() if output_dir else None
         self._tables = published["tables"] if published else {}
         self.progress = published["progress"] if published else {}
+        self.turn = threading.Lock()
+        # A folder never changes, and listing one with many partitions takes a Spark job.
+        self._listed = lru_cache(4 * MAX_FOLDERS_PER_TABLE)(lambda ddl, path: spark.read.schema(ddl).parquet(path))
+
+    def with_input(self, name: str, folder: str | None) -> Self:
+        """This warehouse, which now takes one input table from another `folder`, if that is given."""
+        if folder:
+            self._inputs[name] = Warehouse(self.spark, folder)._entry(name)
+        return self
 
     @cached_property
     def output_dir(self) -> str:
@@ -109,6 +133,10 @@ class Warehouse(Tables):
     def _scan(self, entry: dict) -> DataFrame:
         if entry.get("csv"):
             return read_csv(self.spark, entry["paths"][0], entry["schema"])
+        if "buckets" in entry:
+            return read_buckets(self.spark, *entry["paths"], entry["schema"], *entry["buckets"])
+        if "partition_by" in entry:
+            return _declared(_partitioned(entry, self._listed), entry)
         return self.spark.read.schema(entry["schema"]).parquet(*entry["paths"])
 
     def _read(self, entry: dict) -> DataFrame:
@@ -126,6 +154,21 @@ class Warehouse(Tables):
             raise KeyError(f"no table named {name!r}; there are {', '.join(self)}")
         return self._read(self._entry(name))
 
+    def is_partitioned(self, name: str) -> bool:
+        return "partition_by" in (self._entry(name) or {})
+
+    def partitioned(self, name: str) -> DataFrame:
+        """The rows of a partitioned table, with the column that files them even if that is hidden."""
+        return _partitioned(self._entry(name), self._listed)
+
+    @property
+    def n_commits(self) -> int:
+        return len(self._journal)
+
+    def changed_since(self, commit: int, *names: str) -> bool:
+        """Whether any of some tables was published by a later commit than the one with this number, from 1."""
+        return any(self._tables.get(name, {}).get("commit", 0) > commit for name in names)
+
     def or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table, or no rows in the shape of `like` if it has not been written yet."""
         return self[name] if name in self else like.limit(0)
@@ -156,6 +199,8 @@ class Warehouse(Tables):
     def checked_input(self, name: str) -> DataFrame:
         """Like `input`, but fail if the files lack a declared column, which would otherwise read as null."""
         declared = self.input(name)
+        if "partition_by" in self._inputs[name]:
+            return declared
         found = self.spark.read.parquet(*self._inputs[name]["paths"])
         missing = _leaf_columns(declared.schema) - _leaf_columns(found.schema)
         if missing:
@@ -164,20 +209,21 @@ class Warehouse(Tables):
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The files of an input table as they arrive."""
-        reader = self.spark.readStream.schema(self._inputs[name]["schema"])
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        entry, options = self._inputs[name], {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
 
-        def watched(path: str) -> DataFrame:
+        def watched(schema: str, path: str) -> DataFrame:
             # The file source takes a single file only in the form of a pattern.
             folder, _, leaf = path.rpartition("/")
+            reader = self.spark.readStream.schema(schema).options(**options)
             return reader.parquet(f"{folder}/{{{leaf}}}" if files.is_file(self.spark, path) else path)
 
-        return reduce(DataFrame.union, map(watched, self._inputs[name]["paths"]))
+        if "partition_by" in entry:
+            return _declared(_partitioned(entry, watched), entry)
+        return reduce(DataFrame.union, (watched(entry["schema"], path) for path in entry["paths"]))
 
     def commit(
         self,
-        replace: Mapping[str, DataFrame] | None = None,
+        replace: Mapping[str, DataFrame | Partitions | Buckets | Ranges] | None = None,
         append: Mapping[str, DataFrame | Keyed] | None = None,
         export: Mapping[str, DataFrame] | None = None,
         link: Mapping[str, Sequence[str]] | None = None,
@@ -193,16 +239,42 @@ class Warehouse(Tables):
             for write, changes in ((self._replace, replace), (self._append, append), (self._export, export))
             for name, rows in (changes or {}).items()
         }
-        tables = {**self._tables, **dict(zip(writes, together(self.spark, *writes.values())))}
+        changed = dict(zip(writes, together(self.spark, *writes.values())))
         for name, parts in (link or {}).items():
-            tables[name] = {**tables[parts[0]], "paths": [path for part in parts for path in tables[part]["paths"]]}
+            entries = [changed.get(part) or self._entry(part) for part in parts]
+            changed[name] = {**entries[0], "paths": [path for entry in entries for path in entry["paths"]]}
+        tables = {**self._tables, **{name: {**entry, "commit": self.n_commits + 1} for name, entry in changed.items()}}
         progress = {**self.progress, **(progress or {})}
         self._journal.add({"inputs": self._inputs, "tables": tables, "progress": progress})
         self._tables, self.progress = tables, progress
 
-    def _replace(self, name: str, rows: DataFrame, path: str) -> dict:
-        rows.write.parquet(path)
-        return _new_entry(rows, path)
+    def _replace(self, name: str, change: DataFrame | Partitions | Buckets | Ranges, path: str) -> dict:
+        if isinstance(change, DataFrame):
+            change.write.parquet(path)
+            return _new_entry(change, path)
+        if isinstance(change, Partitions):
+            return self._replace_partitions(name, change, path)
+        change.write(path)
+        layout = {"buckets": [change.column, change.count]} if isinstance(change, Buckets) else {}
+        return {**_new_entry(change.rows, path), **layout}
+
+    def _replace_partitions(self, name: str, change: Partitions, path: str) -> dict:
+        """Like Spark's dynamic partition overwrite, but the old files stay, so that the commit is all or nothing."""
+        entry = self._entry(name)
+        if change.values is None:
+            change.write(path)
+            declared = change.rows.drop(change.column) if change.hidden else change.rows
+            return {**_new_entry(declared, path), "partition_by": change.column, "replaces": {}}
+        if not change.values:
+            return entry
+        replaces = {old: values for old, values in entry["replaces"].items() if not set(values) <= set(change.values)}
+        paths = [old for old in entry["paths"] if old in replaces or old not in entry["replaces"]]
+        if len(paths) >= MAX_FOLDERS_PER_TABLE:
+            is_new = is_among(change.column, change.values)
+            rows = self.partitioned(name).filter(~is_new).unionByName(change.rows.filter(is_new))
+            return self._replace_partitions(name, change._replace(rows=rows, values=None), path)
+        change.write(path)
+        return {**entry, "paths": [*paths, path], "replaces": {**replaces, path: list(change.values)}}
 
     def _export(self, name: str, rows: DataFrame, path: str) -> dict:
         write_csv(rows, path)
@@ -219,5 +291,6 @@ class Warehouse(Tables):
             rows = _latest(self._scan(entry).union(rows), keys)
             # Sorted by key, a large folder lets readers of a few keys skip most of it.
             rows, paths = rows.orderBy(*keys) if keys else rows, []
+            entry = {"schema": entry["schema"], "keys": list(keys)}
         rows.write.parquet(path)
         return {**entry, "paths": [*paths, path]}

@@ -39,12 +39,13 @@ def run_stream(
         # The union moves the batch from the stream's session, which has adaptive execution off, to the job's.
         # A repeated batch is computed too, since that is what advances the stream's state.
         batch = materialize(no_rows.union(batch))
-        if job in warehouse.progress and number <= warehouse.progress[job]:
+        if job in warehouse.progress and (number <= warehouse.progress[job] or batch.isEmpty()):
             return
-        changes = changes_for(batch)
-        if any(map(warehouse.is_input, changes)):
-            raise ValueError(f"the input holds the tables of an earlier {job}; resume it in its own output folder")
-        warehouse.commit(append=changes, progress={job: number})
+        with warehouse.turn:
+            changes = changes_for(batch)
+            if any(map(warehouse.is_input, changes)):
+                raise ValueError(f"the input holds the tables of an earlier {job}; resume it in its own output folder")
+            warehouse.commit(append=changes, progress={job: number})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(take)

@@ -7,9 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.cascade import cascade, effects, tables_after
+from touchline.operators.cascade import cascade, deleted_keys, effects, tables_after
 from touchline.operators.joins import flag_found, lookup_table, union_all
 from touchline.plans.admin.entities import ENTITIES, Entity
+from touchline.plans.by_season import by_season
+from touchline.plans.fans import feed_upkeep
 from touchline.plans.requests import (
     APPLIED,
     FORBIDDEN,
@@ -53,21 +55,28 @@ def targets_by_table(applied: DataFrame) -> dict[str, DataFrame]:
     return dict(zip([entity.table for entity in ENTITIES], concurrently(applied.sparkSession, ids, ENTITIES)))
 
 
-def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Carry admins' deletions through all tables in one commit. Returns each row that was deleted or set to null.
-
-    Tables in which nothing changes are not written again.
-    """
-    warehouse = Warehouse(spark, data_dir, output_dir)
+def apply_deletes(warehouse: Warehouse) -> None:
+    """Commit the delete requests that the warehouse has not seen, with all their effects."""
     ledger = Ledger(warehouse, "cascade_delete")
     judged = materialize(judge_deletes(ledger.unseen(), warehouse))
     applied = F.col("status") == APPLIED
     affected = cascade(warehouse, targets_by_table(judged.filter(applied)))
-    no_effects = spark.createDataFrame([], "table_name string, row_key string, effect string").limit(0)
+    no_effects = warehouse.spark.createDataFrame([], "table_name string, row_key string, effect string").limit(0)
+    feeds = feed_upkeep.after_deletion(warehouse, deleted_keys(affected, feed_upkeep.REFERENCES))
     ledger.commit(
         judged.filter(applied),
         judged.filter(~applied),
-        append={"cascade_delete_effects": union_all([no_effects, *effects(affected)])},
-        replace=tables_after(warehouse, affected),
+        append={"cascade_delete_effects": union_all([no_effects, *effects(affected)]), **feeds.append},
+        replace={**by_season(warehouse, tables_after(warehouse, affected), arrange=False), **feeds.replace},
     )
+
+
+def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry admins' deletions through all tables in one commit. Returns each row that was deleted or set to null.
+
+    Feed items go with their match, team or player, and are listed in `<feed>_removed`. Tables in which nothing changes
+    are not written again, nor such seasons of the tables that are stored by season.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    apply_deletes(warehouse)
     return warehouse["cascade_delete_effects"]

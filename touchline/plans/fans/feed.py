@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.football import GOAL, is_played, score_text
-from touchline.operators.joins import fan_out, union_all
+from touchline.operators.joins import fan_out, lookup_table, union_all
 from touchline.operators.ordering import numbered_within
+from touchline.plans.fans.feed_upkeep import BATCH_FEED, next_activity_id
 from touchline.plans.fans.follows import FOLLOW, TARGET, follow_rows
 from touchline.plans.repeats import first_copies
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Tables, Warehouse
 
 ITEM = ("activity_type", "related_match_id", "event_id")
+_SHOWN = ("user_id", *ITEM, "related_team_id", "related_player_id", "created_at", "title")
 
 
 def subscriptions(user_follows: DataFrame, users: DataFrame) -> DataFrame:
@@ -23,6 +25,11 @@ def subscriptions(user_follows: DataFrame, users: DataFrame) -> DataFrame:
     return materialize(follows.join(users.select("user_id", "last_login"), "user_id"))
 
 
+def concerned(followers: DataFrame, news: DataFrame) -> DataFrame:
+    """The follows of just the teams and players in the news, so that little news shuffles only few."""
+    return materialize(followers.join(lookup_table(news.select(*TARGET).distinct()), TARGET, "left_semi"))
+
+
 def _audiences(team_id: str, other_type: str, other_id: str) -> Column:
     """News has two audiences: a team's followers, and another target's unless they follow that team too."""
 
@@ -95,28 +102,31 @@ def deliver(news: DataFrame, followers: DataFrame) -> DataFrame:
     return first_audience.unionByName(second_audience).drop(*TARGET, "unless_team_id", "since")
 
 
-def _whole_feed(tables: Tables) -> DataFrame:
+def whole_feed(tables: Tables) -> DataFrame:
+    """All results and goals, delivered."""
     matches = tables["league_matches"]
     goals = first_copies(tables["match_events"].filter(F.col("event_type") == GOAL))
     news = materialize(union_all([goal_news(goals, matches), result_news(matches)]))
     return deliver(news, subscriptions(tables["user_follows"], tables["app_users"]))
 
 
+def as_items(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Delivered news as unread items for the warehouse's feed, with ids that it has not used. Store them only once."""
+    activity_id = F.monotonically_increasing_id() + next_activity_id(warehouse)
+    return delivered.select(activity_id.alias("activity_id"), *_SHOWN, F.lit(False).alias("is_read"))
+
+
 def activity_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the feed of results and goals for all fans, every item unread."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    shown = ("user_id", *ITEM, "related_team_id", "related_player_id", "created_at", "title")
-    feed = _whole_feed(warehouse).select(
-        F.monotonically_increasing_id().alias("activity_id"), *shown, F.lit(False).alias("is_read")
-    )
-    warehouse.commit(replace={"activity_feed": feed})
-    return warehouse["activity_feed"].select(*shown)
+    warehouse.commit(replace={BATCH_FEED: as_items(whole_feed(warehouse), warehouse)})
+    return warehouse[BATCH_FEED].select(*_SHOWN)
 
 
 def unread_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fan's feed items since their last login, numbered newest first, with how many there are."""
     unread = (
-        _whole_feed(Warehouse(spark, data_dir))
+        whole_feed(Warehouse(spark, data_dir))
         .filter(F.col("last_login").isNull() | (F.col("last_login") < F.col("created_at")))
         .select("user_id", *ITEM, "created_at")
     )

@@ -1,7 +1,8 @@
 """The incremental load: all merges of fetched pages into the stored football tables, in one restartable run.
 
 Each stage sees the tables as the one before has left them, so a new team gets its players and matches in the same run.
-Stages only add rows and update values, so the tables are consistent whenever the run stops.
+Stages only add rows and update values, so the tables are consistent whenever the run stops. Standings, matches and
+line-ups are stored by season, and only the seasons that change are written.
 """
 
 from __future__ import annotations
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 
 from touchline.operators.joins import counts_side_by_side, union_all
 from touchline.operators.merge import INSERTED
+from touchline.plans.by_season import by_season
 from touchline.plans.ingest import match_pages, merges
 from touchline.plans.ingest.identities import ids_by
 from touchline.plans.ingest.pages import FIXTURES, MATCH, SQUAD, STANDINGS
 from touchline.plans.ingest.quarantine import accepted
-from touchline.plans.ingest.season import parse_pages, season_squads, uniform_rejects
+from touchline.plans.ingest.season import pages_fingerprint, parse_pages, season_squads, uniform_rejects
 from touchline.plans.ingest.table_pages import PARSERS
 from touchline.plans.repeats import latest_lineups
-from touchline.plans.stages import Stages, files_fingerprint
+from touchline.plans.stages import Stages
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Tables, Warehouse
 
@@ -49,7 +51,7 @@ def _merge_squads_and_results(warehouse: Warehouse) -> dict[str, Tables]:
         "top_up/season_squads": season_squads(squads),
         "top_up/row_rejects": uniform_rejects(team_seasons=standings, players=squads, league_matches=fixtures),
     }
-    return {"replace": tables}
+    return {"replace": by_season(warehouse, tables)}
 
 
 def _merge_match_details(warehouse: Warehouse) -> dict[str, Tables]:
@@ -60,7 +62,7 @@ def _merge_match_details(warehouse: Warehouse) -> dict[str, Tables]:
     lineups = merges.merge(warehouse, "match_lineups", match_pages.lineups(listings), stored_lineups)
     rejects = uniform_rejects(match=match_pages.unmatched(digests), match_lineups=listings, match_events=noted)
     return {
-        "replace": {"match_lineups": lineups.table, "top_up/detail_rejects": rejects},
+        "replace": by_season(warehouse, {"match_lineups": lineups.table, "top_up/detail_rejects": rejects}),
         "append": {"match_events": merges.new_goal_events(warehouse["match_events"], match_pages.goals(noted))},
     }
 
@@ -93,16 +95,22 @@ def _season_totals(tables: Tables) -> DataFrame:
     return seasons.select("season_id", *[F.zeroifnull(name).alias(name) for name in figures])
 
 
-def season_top_up(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add what the pages of the configured seasons say to the stored tables. Returns what each season then holds.
-
-    Stored rows keep their ids. What could not be used goes to `top_up_rejects`.
-    """
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    inputs = files_fingerprint(warehouse.input("seasons"), warehouse.input("site_pages"))
-    stages = Stages(warehouse, "season_top_up", inputs)
+def top_up(warehouse: Warehouse) -> None:
+    """Run the stages that are due for the input."""
+    stages = Stages(warehouse, "season_top_up", pages_fingerprint(warehouse))
     for stage, changes in STAGES.items():
         if stages.due(stage):
             stages.finish(stage, **changes(warehouse))
     warehouse.commit(link={"top_up_rejects": [f"top_up/{part}_rejects" for part in ("team", "row", "detail")]})
+
+
+def season_top_up(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
+) -> DataFrame:
+    """Add what the pages of the configured seasons say to the stored tables. Returns what each season then holds.
+
+    `pages_dir` may hold a newer fetch log. Stored rows keep their ids. What could not be used goes to `top_up_rejects`.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir).with_input("site_pages", pages_dir)
+    top_up(warehouse)
     return _season_totals(warehouse)

@@ -11,7 +11,7 @@ from touchline.operators.cooldown import apply_cooldown
 from touchline.plans.game.checks import OK, PICK_MATCH, PICK_ROUTES, check_requests
 from touchline.plans.requests import active_users
 from touchline.sources.scratch import materialize
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Tables, Warehouse
 
 PICKER = ["user_id", "prediction_type"]
 
@@ -44,9 +44,8 @@ def pick_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("request_id", *PICKER, "received_at", "accepted", "next_available")
 
 
-def pick_eligibility(spark: SparkSession, data_dir: str, now: str = DUMP_TIME) -> DataFrame:
-    """Tell every active fan, for both daily kinds, whether they may pick `now` and, if not, when."""
-    tables = Warehouse(spark, data_dir)
+def eligibility(tables: Tables, now: str) -> DataFrame:
+    """For every active fan and both daily kinds, the last stored prediction and whether its cooldown is over `now`."""
     latest = (
         _timed_daily(tables["user_predictions"])
         .groupBy(*PICKER)
@@ -66,3 +65,8 @@ def pick_eligibility(spark: SparkSession, data_dir: str, now: str = DUMP_TIME) -
             next_available.alias("next_available"),
         )
     )
+
+
+def pick_eligibility(spark: SparkSession, data_dir: str, now: str = DUMP_TIME) -> DataFrame:
+    """Tell every active fan, for both daily kinds, whether they may pick `now` and, if not, when."""
+    return eligibility(Warehouse(spark, data_dir), now)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.football import accuracy_percentage
 from touchline.operators.joins import lookup_table
 from touchline.operators.merge import upsert
-from touchline.operators.ordering import MAX_PAGE_SIZE, check_page, numbered, page, top_within
+from touchline.operators.ordering import MAX_PAGE_SIZE, check_page, numbered, page, running, top_within
 from touchline.sources.warehouse import Warehouse
 
 COUNTERS = ("total_predictions", "correct_predictions", "total_points")
@@ -52,11 +52,44 @@ def with_ranks(entries: DataFrame) -> DataFrame:
     return ranked.join(shared, "total_points").select(*entries.columns, *RANKS)
 
 
+def with_shared_rank(rungs: DataFrame) -> DataFrame:
+    """Add to each distinct `total_points`, which `n_fans` hold, the `rank_shared` of these fans."""
+    above = running(rungs, [], [F.desc("total_points")], sums={"rank_shared": F.col("n_fans")})
+    return above.withColumn("rank_shared", F.col("rank_shared") + 1)
+
+
 def leaderboard(users: DataFrame, predictions: DataFrame) -> DataFrame:
     """The leaderboard table: every user with totals and ranks."""
     return with_ranks(with_zero_totals(users.select("user_id", "username"), prediction_totals(predictions)))
 
 
+class Board:
+    """The totals of a warehouse's fans, for a job that changes some predictions.
+
+    The stored leaderboard has them if it was last written along with `progress`, and no job has changed the fans or
+    their predictions since. Only otherwise are all predictions counted.
+    """
+
+    _COUNTED = "leaderboard/counted"
+
+    def __init__(self, warehouse: Warehouse):
+        counted = warehouse.progress.get(self._COUNTED)
+        sources = ("leaderboard", "app_users", "user_predictions")
+        self.is_stored = counted is not None and not warehouse.changed_since(counted, *sources)
+        self.progress = {self._COUNTED: warehouse.n_commits + 1}
+        if self.is_stored:
+            self.entries = warehouse["leaderboard"].drop(*RANKS)
+        else:
+            users = warehouse["app_users"].select("user_id", "username")
+            self.entries = with_zero_totals(users, prediction_totals(warehouse["user_predictions"]))
+
+    def after(self, gains: DataFrame) -> DataFrame:
+        """The leaderboard for the warehouse's next commit, given what that adds to some fans' `COUNTERS`."""
+        joined = self.entries.join(gains.select("user_id", F.struct(*COUNTERS).alias("gain")), "user_id", "left")
+        added = joined.withColumns({name: F.col(name) + F.zeroifnull(f"gain.{name}") for name in COUNTERS})
+        return with_ranks(with_accuracy(added.drop("gain")))
+
+
 def unranked_entries(users: DataFrame) -> DataFrame:
     """Leaderboard rows for new users."""
     zeros = with_accuracy(users.withColumns({name: F.lit(0).cast("bigint") for name in COUNTERS}))
@@ -80,7 +113,8 @@ def merge_totals(warehouse: Warehouse, board: DataFrame) -> DataFrame:
 def leaderboard_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute every fan's totals, accuracy and ranks from the stored predictions, and replace the leaderboard."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    warehouse.commit(replace={"leaderboard": leaderboard(warehouse["app_users"], warehouse["user_predictions"])})
+    board = leaderboard(warehouse["app_users"], warehouse["user_predictions"])
+    warehouse.commit(replace={"leaderboard": board}, progress=Board(warehouse).progress)
     return warehouse["leaderboard"]
 
 

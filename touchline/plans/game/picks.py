@@ -16,13 +16,13 @@ from touchline.operators.merge import with_new_ids
 from touchline.plans.forecasts.training import MATCH, MATCH_ANSWER, SEASON, SEASON_ANSWER, trained
 from touchline.plans.game.checks import OK, PICK_MATCH, PICK_SEASON, check_requests
 from touchline.plans.game.cooldown import PICKER, judge_picks, valid_picks
-from touchline.plans.game.leaderboard import leaderboard
+from touchline.plans.game.leaderboard import Board, prediction_totals
 from touchline.plans.game.seasons import calendar_seasons, season_year
 from touchline.plans.requests import Ledger
 from touchline.plans.training.features import sent_match_features, sent_season_features
 from touchline.sources.schemas import REQUEST_ORDER
 from touchline.sources.scratch import materialize
-from touchline.sources.warehouse import Warehouse, as_table
+from touchline.sources.warehouse import Warehouse
 
 COOLING_DOWN = "cooling_down"
 
@@ -77,8 +77,8 @@ def file_predictions(scored: DataFrame, predictions: DataFrame, seasons: DataFra
 def _play(
     warehouse: Warehouse, route: str, columns: Sequence[str], score: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Validate, apply the cooldown, score and store a route's new picks, and rebuild the leaderboard, in one commit."""
-    ledger = Ledger(warehouse, route)
+    """Validate, apply the cooldown, score and store a route's new picks, and add them to the board, in one commit."""
+    ledger, board = Ledger(warehouse, route), Board(warehouse)
     users = warehouse["app_users"]
     predictions = warehouse["user_predictions"]
     checked = materialize(check_requests(ledger.unseen(), [route], warehouse["teams"], users, columns))
@@ -90,7 +90,8 @@ def _play(
         filed,
         refused.select(*REQUEST_ORDER, "user_id", "status", "next_available"),
         append={"user_predictions": filed, "seasons": new_seasons},
-        replace={"leaderboard": leaderboard(users, predictions.unionByName(as_table("user_predictions", filed)))},
+        replace={"leaderboard": board.after(prediction_totals(filed))},
+        progress=board.progress,
     )
     return ledger.accepted()
 

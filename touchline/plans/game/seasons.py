@@ -10,9 +10,10 @@ from touchline.functions.time import DUMP_TIME, moment
 from touchline.operators.merge import collapse, with_new_ids
 from touchline.operators.ordering import leaders_within
 from touchline.plans.game.checks import PICK_ROUTES
+from touchline.plans.game.leaderboard import Board, prediction_totals
 from touchline.plans.repeats import distinct_events
 from touchline.sources.scratch import materialize
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Tables, Warehouse
 
 CALENDAR_SEASON = ("season_id", "league_id", "start_date", "end_date")
 
@@ -80,6 +81,21 @@ def settle(predictions: DataFrame, leaders: DataFrame) -> DataFrame:
     return materialize(open_picks).unionByName(predictions.filter(~is_open).withColumn("settled_now", F.lit(False)))
 
 
+def settle_ended(tables: Tables, now: str) -> DataFrame:
+    """`settle` for the seasons that ended before `now`."""
+    ended = tables["seasons"].filter(F.col("end_date") < moment(now).cast("date")).select("season_id")
+    leaders = season_leaders(tables["team_seasons"], tables["league_matches"], tables["match_events"])
+    return settle(tables["user_predictions"], leaders.join(ended, "season_id"))
+
+
+def settling_gains(predictions: DataFrame, settled: DataFrame) -> DataFrame:
+    """What `settle` adds to the counters of the fans whose `predictions` it has `settled`."""
+    earlier = predictions.filter("is_correct is null").selectExpr("prediction_id", "zeroifnull(points_earned) as had")
+    changed = settled.filter("settled_now").join(earlier, "prediction_id")
+    gains = prediction_totals(changed.withColumn("points_earned", F.expr("bigint(points_earned) - had")))
+    return gains.withColumn("total_predictions", F.lit(0))
+
+
 def season_get_or_create(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find or create the calendar season of each year with picks. The result shows only ids that existed before."""
     warehouse = Warehouse(spark, data_dir, output_dir)
@@ -98,12 +114,17 @@ def season_get_or_create(spark: SparkSession, data_dir: str, output_dir: str | N
 def season_picks_settle(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = DUMP_TIME
 ) -> DataFrame:
-    """Settle the open picks of champion, top scorer and top provider for seasons that ended before `now`."""
+    """Settle the open picks of champion, top scorer and top provider for seasons that ended before `now`.
+
+    A leaderboard that was up to date gets the new points too.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    ended = warehouse["seasons"].filter(F.col("end_date") < moment(now).cast("date")).select("season_id")
-    leaders = season_leaders(warehouse["team_seasons"], warehouse["league_matches"], warehouse["match_events"])
-    settled = settle(warehouse["user_predictions"], leaders.join(ended, "season_id"))
-    warehouse.commit(replace={"user_predictions": settled.drop("settled_now")})
+    settled, board = settle_ended(warehouse, now), Board(warehouse) if "leaderboard" in warehouse else None
+    tables, progress = {"user_predictions": settled.drop("settled_now")}, {}
+    if board and board.is_stored:
+        tables["leaderboard"] = board.after(settling_gains(warehouse["user_predictions"], settled))
+        progress = board.progress
+    warehouse.commit(replace=tables, progress=progress)
     return settled.filter(F.col("prediction_type").isin(*SEASON_LONG_TYPES)).select(
         "prediction_id", "user_id", "season_id", "prediction_type", "settled_now", "is_correct", "points_earned"
     )

@@ -9,7 +9,7 @@ from touchline.operators.joins import union_all
 from touchline.operators.ordering import MAX_PAGE_SIZE, numbered, page, page_number
 from touchline.plans.league.matches import TEAM_CARD
 from touchline.plans.requests import route_entity, sent_to, target_id
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Tables, Warehouse
 
 PLAYER_CARD = (
     "player_id",
@@ -91,25 +91,38 @@ def team_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def entity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all lookups of a team, player or match by id, including those for ids that do not exist."""
-    tables = Warehouse(spark, data_dir)
+def entity_entries(tables: Tables) -> DataFrame:
+    """What a lookup tells of each team, player and match."""
 
     def entries(entity: str, table: str, detail: Column) -> DataFrame:
         key = [F.lit(entity).alias("entity"), F.col(f"{entity}_id").alias("entity_id")]
         return tables[table].select(*key, F.lit(True).alias("found"), detail, "ext_id")
 
-    entities = union_all(
+    return union_all(
         [
             entries("team", "teams", F.col("team_name").alias("entity_name")),
             entries("player", "players", F.col("full_name").alias("entity_name")),
             entries("match", "league_matches", F.col("match_date")),
         ]
     )
+
+
+def lookup_requests(requests: DataFrame) -> DataFrame:
+    """The requests for a team, player or match, each once, with their `entity` and `entity_id`."""
     routes = ["get_team", "get_player", "get_match"]
+    return sent_to(requests, routes, route_entity().alias("entity"), target_id().alias("entity_id"))
+
+
+def answer_lookups(asked: DataFrame, entries: DataFrame) -> DataFrame:
+    """The answer to each of the `lookup_requests` from some `entity_entries`."""
     return (
-        sent_to(tables["api_requests"], routes, route_entity().alias("entity"), target_id().alias("entity_id"))
-        .join(entities, ["entity", "entity_id"], "left")
+        asked.join(entries, ["entity", "entity_id"], "left")
         .withColumn("found", F.col("found").isNotNull())
         .select("request_id", "entity", "entity_id", "found", "entity_name", "match_date", "ext_id")
     )
+
+
+def entity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer all lookups of a team, player or match by id, including those for ids that do not exist."""
+    tables = Warehouse(spark, data_dir)
+    return answer_lookups(lookup_requests(tables["api_requests"]), entity_entries(tables))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.models.boosting import BoostedModel
+from touchline.models.scoreline import ScorelineModel
 from touchline.sources import files
 
+Model = BoostedModel | ScorelineModel
+
 
 class ModelNotFound(FileNotFoundError):
     """A model folder holds no finished model of the kind that was asked for."""
@@ -15,7 +18,7 @@ class ModelNotFound(FileNotFoundError):
 class ModelFolder:
     """Each version holds a model, its `predictions` for the training set, and the `evaluation` of those."""
 
-    def __init__(self, spark: SparkSession, model_type: type[BoostedModel], path: str):
+    def __init__(self, spark: SparkSession, model_type: type[Model], path: str):
         self._spark = spark
         self._model_type = model_type
         self.path = files.absolute(spark, path)
@@ -36,7 +39,7 @@ class ModelFolder:
             raise ModelNotFound(f"{self.path} holds no {kind} model; train one with {kind}_model_train")
         return f"{self.path}/{self._versions.latest()['version']}"
 
-    def model(self) -> BoostedModel:
+    def model(self) -> Model:
         return self._model_type.load(self._spark, self.current_version())
 
     def predictions(self) -> DataFrame:

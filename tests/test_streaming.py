@@ -10,13 +10,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.application import Application
-from tests.support.tables import assert_same, by, rows, run_sql, write_file, write_tables
+from tests.support.tables import assert_same, by, only, rows, run_sql, write_file, write_tables
 from touchline.operators.joins import fan_out
 from touchline.plans.fans.feed import goal_news, subscriptions
 from touchline.plans.game.picks import match_pick_game
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming import fans, football, game
-from touchline.streaming.feed import feed_changes, live_feed, stream_activity_feed, stream_news_feed
+from touchline.streaming import fans, football, game, ladder, reminders
+from touchline.streaming.feed import feed_changes, live_feed, stream_activity_feed, stream_news_feed, stream_result_feed
 from touchline.streaming.runner import Pace
 
 ONE_FILE = Pace(max_files_per_batch=1)
@@ -28,6 +28,8 @@ SOURCES = {
     fans.stream_follower_counts: "api_requests",
     game.stream_pick_cooldown: "api_requests",
     game.stream_leaderboard: "user_predictions",
+    ladder.stream_rank_ladder: "user_predictions",
+    reminders.stream_pick_reminders: "api_requests",
 }
 
 
@@ -66,6 +68,16 @@ def test_stream_ends_like_the_batch(spark, feed, odd_dir, output_dir, job):
         assert_same(follows, run_sql("follow_requests_apply", odd_dir))
     if job is game.stream_pick_cooldown:
         assert_same(written["live_picks"], run_sql("pick_cooldown", odd_dir))
+    if job is ladder.stream_rank_ladder:
+        ranks = ladder.live_ranks(spark, output_dir)
+        assert_same(ranks, [only(fan, ranks.columns) for fan in run_sql("leaderboard_rebuild", odd_dir)])
+    if job is reminders.stream_pick_reminders:
+        assert not written["live_reminders"].filter("not stands").isEmpty()
+
+
+def test_results_are_announced_once_with_a_horizon_of_a_day(feed, odd_dir):
+    items = feed(stream_result_feed, "league_matches", horizon_days=1)
+    assert_same(items.drop("related_match_id", "title"), run_sql("announced_results", odd_dir))
 
 
 def test_live_game_takes_back_displaced_picks(spark, feed, odd_dir, tmp_path, small_models, output_dir):

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current as files arrive in `<data_dir>/<table>.parquet`.
 
-Rows may come arbitrarily late, so no job uses a watermark, and the final tables do not depend on the order of arrival,
-the batch boundaries or restarts. The other tables are taken as they are when the stream starts.
+Rows may come arbitrarily late, and the final tables do not depend on the order of arrival, the batch boundaries or
+restarts. Where a watermark bounds the running state, older rows are settled against the written tables. The other
+tables are taken as they are when the stream starts.
 """

@@ -1,44 +1,46 @@
-"""The live feed: goals and admins' edits, delivered to followers as they arrive.
+"""The live feed: results, goals and admins' edits, delivered to followers as they arrive.
 
-Both streams append to `live_activity_feed`. An item is written once and keeps its id. A late request may take away the
-ground for an earlier one's items, which `live_news` then says, so read the feed through `live_feed`.
+All three streams append to `live_activity_feed`. An item is written once and keeps its id. A late request may take away
+the ground for an earlier one's items, which `live_news` then says, and `live_feed_reads` says when items were read. So
+read the feed through `live_feed`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.functions.football import GOAL
+from touchline.functions.football import GOAL, is_played
 from touchline.functions.rules import FEED_RULES, any_broken, was_sent
-from touchline.operators.joins import flag_found, lookup_table, union_all
+from touchline.operators.joins import among, flag_found, lookup_table, union_all
 from touchline.operators.ordering import numbered
 from touchline.plans.admin import patches
 from touchline.plans.admin.entities import TEAM
-from touchline.plans.fans.feed import deliver, edit_news, goal_news, subscriptions
-from touchline.plans.fans.follows import TARGET
+from touchline.plans.fans.feed import concerned, deliver, edit_news, goal_news, result_news, subscriptions
+from touchline.plans.fans.feed_upkeep import LIVE_FEED as FEED
 from touchline.plans.requests import APPLIED
 from touchline.sources.schemas import EVENT_IDENTITY, REQUEST_ORDER
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Keyed, Warehouse, conform
+from touchline.streaming.once import HORIZON_DAYS, Horizon, new_events
 from touchline.streaming.runner import Changes, Pace, run_stream
 
-FEED = "live_activity_feed"
+READS = "live_feed_reads"
+# The items whose news has been withdrawn or restored, for those who follow the feed's files.
+REVISED = f"{FEED}_revised"
+
 FEED_SCHEMA = """activity_id bigint, user_id bigint, activity_type string, request_id bigint, related_match_id bigint,
     event_minute int, related_team_id bigint, related_player_id bigint, created_at timestamp_ntz, title string,
     is_read boolean"""
 
 # Each stream has a range of ids of its own, and each of its batches a part of that.
-_FIRST_IDS = {"stream_activity_feed": 1, "stream_news_feed": 2**62}
+_FIRST_IDS = {"stream_activity_feed": 1, "stream_result_feed": 2**61, "stream_news_feed": 2**62}
 _IDS_PER_BATCH = 2**36
 
 
-def concerned(followers: DataFrame, news: DataFrame) -> DataFrame:
-    """The follows of just the teams and players in the news, so that a small batch shuffles only few."""
-    return materialize(followers.join(lookup_table(news.select(*TARGET).distinct()), TARGET, "left_semi"))
-
-
 def feed_changes(news: DataFrame, followers: DataFrame, first_id: int) -> Changes:
     """The unread items for some news, numbered from `first_id`, and the news that the feed does not admit."""
     news, is_refused = materialize(news), any_broken(FEED_RULES)
@@ -54,32 +56,77 @@ def _first_id(warehouse: Warehouse, job: str) -> int:
     return _FIRST_IDS[job] + (warehouse.progress.get(job, -1) + 1) * _IDS_PER_BATCH
 
 
-def _current_items(warehouse: Warehouse) -> DataFrame:
-    if "live_news" not in warehouse:
-        return warehouse[FEED]
-    withdrawn = lookup_table(warehouse["live_news"].filter("not stands").select("request_id"))
-    return flag_found(warehouse[FEED], "request_id", withdrawn, "withdrawn").filter("not withdrawn").drop("withdrawn")
+def current_items(warehouse: Warehouse, of_fans: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The items that are not withdrawn, with `is_read` and `read_at` as they stand; of all fans or those selected."""
+    items = of_fans(warehouse[FEED])
+    if "live_news" in warehouse:
+        withdrawn = lookup_table(warehouse["live_news"].filter("not stands").select("request_id"))
+        items = flag_found(items, "request_id", withdrawn, "withdrawn").filter("not withdrawn").drop("withdrawn")
+    reads = warehouse.or_empty(READS, like=items.selectExpr("user_id", "activity_id", "created_at as read_at"))
+    flagged = items.join(of_fans(reads), ["user_id", "activity_id"], "left")
+    return flagged.withColumn("is_read", F.col("read_at").isNotNull()).select(*items.columns, "read_at")
 
 
 def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All items that the feed's streams have written to a folder and not withdrawn."""
-    return _current_items(Warehouse(spark, data_dir))
+    """All items that the feed's streams have written to a folder and not withdrawn, with their read state."""
+    return current_items(Warehouse(spark, data_dir))
 
 
-def stream_activity_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+def _followers(warehouse: Warehouse) -> DataFrame:
+    return subscriptions(warehouse["user_follows"], warehouse["app_users"])
+
+
+def _deliver_results(warehouse: Warehouse, followers: DataFrame, pace: Pace, horizon_days: int = HORIZON_DAYS) -> None:
+    horizon = Horizon(("home_team_id", "away_team_id", "match_date"), "match_date", horizon_days)
+
+    def changes_for(batch: DataFrame) -> Changes:
+        results = horizon.new_rows(batch, warehouse.get("live_announced_results"))
+        items = feed_changes(result_news(results), followers, _first_id(warehouse, "stream_result_feed"))
+        return {**items, "live_announced_results": results}
+
+    played = warehouse.stream("league_matches", pace.max_files_per_batch).filter(is_played())
+    results = horizon.watch(played.select("match_id", *horizon.keys, "home_score", "away_score"))
+    run_stream(warehouse, "stream_result_feed", results, changes_for, pace)
+
+
+def stream_result_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Append an item to the live feed for each arriving goal and fan of its team or scorer, once per goal."""
+    """Append an item to the live feed for each arriving result and fan of either team, once per result.
+
+    Matches with the same teams and time are one result. The running state forgets those more than `horizon_days` before
+    the latest. Rows from before that still count, unless `live_announced_results` has them.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    followers = subscriptions(warehouse["user_follows"], warehouse["app_users"])
+    _deliver_results(warehouse, _followers(warehouse), pace, horizon_days)
+    results = warehouse["live_announced_results"].withColumnRenamed("match_id", "related_match_id")
+    items = warehouse[FEED].filter(F.col("activity_type") == "match_result").join(results, "related_match_id")
+    about = ("home_team_id", "away_team_id", "created_at", "related_team_id", "related_match_id", "title")
+    return items.select("user_id", *about)
+
+
+def _deliver_goals(warehouse: Warehouse, followers: DataFrame, pace: Pace) -> None:
     matches = warehouse["league_matches"]
 
-    def changes_for(new_goals: DataFrame) -> Changes:
-        return feed_changes(goal_news(new_goals, matches), followers, _first_id(warehouse, "stream_activity_feed"))
+    def changes_for(batch: DataFrame) -> Changes:
+        goals = new_events(batch, warehouse.get("live_announced_goals"))
+        items = feed_changes(goal_news(goals, matches), followers, _first_id(warehouse, "stream_activity_feed"))
+        return {**items, "live_announced_goals": goals.select(*EVENT_IDENTITY)}
 
-    events = warehouse.stream("match_events", pace.max_files_per_batch)
-    goals = events.filter(F.col("event_type") == GOAL).dropDuplicates(list(EVENT_IDENTITY))
+    goals = warehouse.stream("match_events", pace.max_files_per_batch).filter(F.col("event_type") == GOAL)
     run_stream(warehouse, "stream_activity_feed", goals, changes_for, pace)
+
+
+def stream_activity_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Append an item to the live feed for each arriving goal and fan of its team or scorer, once per goal."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    _deliver_goals(warehouse, _followers(warehouse), pace)
     shown = ("user_id", "related_match_id", "event_minute", "related_player_id", "related_team_id", "created_at")
     return warehouse[FEED].filter(F.col("activity_type") == "goal").select(*shown)
 
@@ -98,19 +145,13 @@ def _edits(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def stream_news_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Append an item to the live feed for each arriving team or player update and fan of that team or player.
-
-    Only renames depend on each other. A batch that brings one has all renames judged again; other updates are final.
-    """
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    followers = subscriptions(warehouse["user_follows"], warehouse["app_users"])
+def _deliver_news(warehouse: Warehouse, followers: DataFrame, pace: Pace) -> None:
+    horizon = Horizon(REQUEST_ORDER, "received_at")
 
     def changes_for(batch: DataFrame) -> Changes:
         undecided = {"stands": F.lit(None).cast("boolean"), "delivered": F.lit(False)}
-        edits = materialize(_edits(batch, warehouse).withColumns(undecided))
+        unseen = horizon.new_rows(batch, warehouse.get("live_news"))
+        edits = materialize(_edits(unseen, warehouse).withColumns(undecided))
         clashes = edits.select("request_id").limit(0)
         if not edits.dropna(subset="team_name").isEmpty():
             earlier_renames = warehouse.or_empty("live_news", like=edits).dropna(subset="team_name")
@@ -122,10 +163,28 @@ def stream_news_feed(
         news = edit_news(changed.filter("stands and not delivered"))
         verdicts = changed.withColumn("delivered", F.expr("delivered or stands")).drop("clash")
         items = feed_changes(news, followers, _first_id(warehouse, "stream_news_feed"))
-        return {**items, "live_news": Keyed(verdicts, ["request_id"])}
+        revised = changed.filter("delivered").select("request_id")
+        if not revised.isEmpty():
+            items = {**items, REVISED: among(revised)(warehouse[FEED])}
+        return {**items, "live_news": Keyed(verdicts, REQUEST_ORDER)}
 
     requests = warehouse.stream("api_requests", pace.max_files_per_batch)
-    updates = requests.filter(F.col("route").isin("update_team", "update_player")).dropDuplicates(["request_id"])
+    updates = horizon.watch(requests.filter(F.col("route").isin("update_team", "update_player")))
     run_stream(warehouse, "stream_news_feed", updates, changes_for, pace)
+
+
+def stream_news_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Append an item to the live feed for each arriving team or player update and fan of that team or player.
+
+    Only renames depend on each other. A batch that brings one has all renames judged again; other updates are final.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    _deliver_news(warehouse, _followers(warehouse), pace)
     about = ("activity_type", "related_team_id", "related_player_id", "created_at", "title")
-    return _current_items(warehouse).dropna(subset="request_id").select("user_id", "request_id", "activity_id", *about)
+    return current_items(warehouse).dropna(subset="request_id").select("user_id", "request_id", "activity_id", *about)
+
+
+# The streams that fill the feed, each as a function of a warehouse, its `subscriptions` and a pace.
+PRODUCERS = (_deliver_results, _deliver_goals, _deliver_news)

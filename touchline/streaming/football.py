@@ -13,6 +13,7 @@ from touchline.plans.ingest.table_pages import fixture_rows
 from touchline.plans.league.standings import TEAM_SEASON, season_records, with_league_position
 from touchline.sources.schemas import EVENT_IDENTITY
 from touchline.sources.warehouse import Keyed, Warehouse
+from touchline.streaming.once import new_events
 from touchline.streaming.runner import Changes, Pace, run_stream
 
 
@@ -69,8 +70,12 @@ def stream_event_ingest(
 ) -> DataFrame:
     """Append arriving match events to `live_match_events`, each once, however far apart its copies come."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    events = warehouse.stream("match_events", pace.max_files_per_batch).dropDuplicates(list(EVENT_IDENTITY))
-    run_stream(warehouse, "stream_event_ingest", events, lambda new: {"live_match_events": new}, pace)
+
+    def changes_for(batch: DataFrame) -> Changes:
+        return {"live_match_events": new_events(batch, warehouse.get("live_match_events"))}
+
+    events = warehouse.stream("match_events", pace.max_files_per_batch)
+    run_stream(warehouse, "stream_event_ingest", events, changes_for, pace)
     return warehouse["live_match_events"].select(*EVENT_IDENTITY)
 
 

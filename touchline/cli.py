@@ -15,30 +15,31 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.plans import by_season
 from touchline.plans.admin import catalog, creates, deletes, patches, replay, snapshot
-from touchline.plans.fans import accounts, audience, feed, follows
-from touchline.plans.forecasts import reports, scoring, training
-from touchline.plans.game import checks, cooldown, leaderboard, picks, seasons
-from touchline.plans.ingest import identities, leagues, match_pages, merges, pages, season, table_pages, top_up
-from touchline.plans.league import directory, matches, scorers, standings
+from touchline.plans.fans import accounts, audience, feed, follows, relink
+from touchline.plans.forecasts import finish_odds, reports, scorelines, scoring, training
+from touchline.plans.game import checks, cooldown, leaderboard, matchday, picks, seasons
+from touchline.plans.ingest import identities, leagues, match_pages, merges, pages, reload, season, table_pages, top_up
+from touchline.plans.league import directory, lookups, match_log, matches, scorers, standings
 from touchline.plans.quality import consistency, constraints, repair
 from touchline.plans.training import extracts, features
 from touchline.session import build_session
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming import fans, football, game
+from touchline.streaming import fans, football, game, ladder, read_state, reminders
 from touchline.streaming import feed as live_feed
 
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
-    *(pages, table_pages, match_pages, identities, leagues, merges, season, top_up),
-    *(standings, scorers, matches, directory),
+    *(pages, table_pages, match_pages, identities, leagues, merges, season, top_up, reload, by_season),
+    *(standings, scorers, matches, directory, match_log, lookups),
     *(creates, patches, deletes, catalog, snapshot, replay),
-    *(accounts, follows, feed, audience),
-    *(checks, cooldown, picks, seasons, leaderboard),
-    *(extracts, features, training, scoring, reports),
+    *(accounts, follows, feed, relink, audience),
+    *(checks, cooldown, picks, seasons, leaderboard, matchday),
+    *(extracts, features, training, scoring, reports, scorelines, finish_odds),
     *(constraints, consistency, repair),
-    *(football, fans, live_feed, game),
+    *(football, fans, live_feed, read_state, game, ladder, reminders),
 )
 
 

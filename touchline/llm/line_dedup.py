@@ -8,8 +8,8 @@ Lines are parsed as a log parser with a tree of fixed depth does (He et al., "Dr
 3. Within its leaf, a line joins the most frequent line that it resembles, its *head*. Tokens in which the lines of such
    a group differ are the variables of the group's *template*.
 
-Unlike in a log parser, the order of the lines does not matter; `line_heads` finds the heads. Lines travel as a hash per
-token. The texts are shuffled once, to meet the numbers of their dropped lines.
+Unlike in a log parser, the order of the lines does not matter; `line_heads` finds the heads. Only the distinct lines of
+busy leaves are taken apart into tokens. The texts are shuffled only if very many lines are dropped, and then once.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.arrays import bind
-from touchline.llm.frames import whole_text
+from touchline.llm.frames import columns_of, whole_text
 from touchline.llm.line_heads import compare, find_heads
 from touchline.operators.joins import look_up, union_all, unused_name
-from touchline.sources.scratch import materialize_by, materialize_compact
+from touchline.sources.scratch import materialize, materialize_compact
 
 WILDCARD = "<*>"
 
@@ -49,13 +49,13 @@ class TemplateTree:
             raise ValueError("leading_tokens must not be negative, and similarity be in (0, 1]")
 
 
-def _tokens(line: Column) -> Column:
-    """The tokens of a line. If masking would leave no letter, as in a table of figures, nothing is masked."""
+def _masked(line: Column) -> Column:
+    """A line's tokens with a blank between. If masking would leave no letter, as among figures, nothing is masked."""
     spaced = F.regexp_replace(line, r"\s+", " ")
     masked = F.regexp_replace(spaced, _KNOWN_VARIABLE, WILDCARD)
     # Most lines are plain prose, and looking is much cheaper than replacing.
     is_plain = ~(line.rlike(r"[0-9@\t-\r]") | line.contains("://") | line.contains("  "))
-    return F.split(F.trim(F.when(is_plain, line).when(masked.rlike(r"\pL"), masked).otherwise(spaced)), " ")
+    return F.trim(F.when(is_plain, line).when(masked.rlike(r"\pL"), masked).otherwise(spaced))
 
 
 def _document() -> Column:
@@ -64,37 +64,29 @@ def _document() -> Column:
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line that is not blank with the `hashes` of its tokens, `shape`, the hash of them all, and its `ways`.
-
-    The field n of `ways` is the leaf that the line reaches through n wildcards.
-    """
-    tokens = F.col("tokens")
-    ways = [
-        F.xxhash64(F.size(tokens), F.lit(n), F.slice(tokens, n + 1, tree.leading_tokens)).alias(str(n))
-        for n in range(tree.leading_tokens + 1)
-    ]
+    """Each line that is not blank, `masked`, with its hash as `shape` and its `ways` by number of wildcards."""
+    n_blanks = F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(" ")))
+    leading = F.split(F.substring_index("masked", " ", 2 * tree.leading_tokens), " ")
+    depths = range(tree.leading_tokens + 1)
+    ways = F.array(*[F.xxhash64("n_blanks", F.lit(n), F.slice("leading", n + 1, tree.leading_tokens)) for n in depths])
     return (
         docs.select(_document().alias("document"), F.split("text", "\n").alias("lines"))
         .select("document", F.posexplode_outer("lines").alias("line_no", "line"))
         .filter(F.col("line").rlike(r"\S"))
-        .select("document", "line_no", _tokens(F.col("line")).alias("tokens"))
-        .select(
-            "document",
-            "line_no",
-            F.struct(*ways).alias("ways"),
-            F.xxhash64(tokens).alias("shape"),
-            F.transform(tokens, lambda token: F.hash(token)).alias("hashes"),
-        )
+        .select("document", "line_no", _masked(F.col("line")).alias("masked"))
+        .withColumns({"n_blanks": n_blanks, "leading": leading})
+        .select("document", "line_no", "masked", F.xxhash64("masked").alias("shape"), ways.alias("ways"))
     )
 
 
 def _in_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines that reach a `leaf` together with enough other texts, each by the first of its ways that does."""
-    arrived = []
-    for way in lines.schema["ways"].dataType.names:
-        lines = lines.withColumn("leaf", F.col("ways")[way])
-        leaves = lines.groupBy("leaf").agg((F.count_distinct("document.content") >= tree.min_docs).alias("is_busy"))
-        tried = look_up(lines, leaves.filter("is_busy"), ["leaf"], spread_by="document")
+    """The lines that share one of their ways with enough other texts, with the first such as their `leaf`."""
+    ways = lines.select("document.content", F.posexplode("ways").alias("depth", "leaf"))
+    leaves = ways.groupBy("depth", "leaf").agg((F.count_distinct("content") >= tree.min_docs).alias("is_busy"))
+    busy, arrived = materialize_compact(leaves.filter("is_busy")), []
+    for depth in range(tree.leading_tokens + 1):
+        level = busy.filter(F.col("depth") == depth).drop("depth")
+        tried = look_up(lines.withColumn("leaf", F.col("ways")[depth]), level, ["leaf"], spread_by="document")
         arrived.append(tried.filter("is_busy").drop("is_busy", "ways"))
         lines = tried.filter("is_busy is null").drop("is_busy")
     return union_all(arrived)
@@ -102,9 +94,12 @@ def _in_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _mine(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The lines that may recur, each with its `shape` and `head`, the recurring templates by head, and the shapes."""
-    busy = materialize_by(_in_leaves(materialize_by(_parsed_lines(docs, tree)), tree))
-    shapes = materialize_compact(busy.groupBy("leaf", "shape", "hashes").agg(F.count("*").alias("n")))
-    members = look_up(busy, find_heads(shapes, tree.similarity), ["shape"], spread_by="document").select(
+    busy = _in_leaves(materialize(_parsed_lines(docs, tree)), tree)
+    hashes = F.transform(F.split("masked", " "), lambda token: F.hash(token))
+    distinct = busy.groupBy("leaf", "shape", "masked").agg(F.count("*").alias("n"))
+    shapes = materialize_compact(distinct.withColumn("hashes", hashes).drop("masked"))
+    placed = materialize_compact(busy.select("document", "line_no", "shape"), rows_per_file=100_000)
+    members = look_up(placed, find_heads(shapes, tree.similarity), ["shape"], spread_by="document").select(
         "document", "line_no", "shape", F.coalesce("head", "shape").alias("head")
     )
     templates = (
@@ -149,7 +144,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         templates.select("head", "n_docs", "first.*")
         .join(examples, ["document", "line_no"])
         .join(variables, "head", "left")
-        .select("head", bind(_tokens(F.col("line")), shown).alias("template"), "n_docs")
+        .select("head", bind(F.split(_masked(F.col("line")), " "), shown).alias("template"), "n_docs")
         .distinct()
         .drop("head")
     )
@@ -178,9 +173,10 @@ def drop_recurring_lines(
 
     shortened = F.when(F.col(numbers).isNotNull(), bind(F.split(whole_text(), "\n"), remaining))
     counted = {count_as: F.zeroifnull(F.array_size(numbers))} if count_as else {}
-    # Stored line numbers let adaptive execution split a hot document, and a hash join spares sorting the texts.
+    keyed = docs.withColumn(document, _document())
     return (
-        docs.join(materialize_compact(by_document).hint("shuffle_hash"), _document() == F.col(document), "left")
+        look_up(keyed, by_document, [document], spread_by="doc_id", list_column=numbers)
+        .select(*columns_of(docs), numbers)
         .withColumns({"text": F.coalesce(shortened, "text"), **counted})
-        .drop(document, numbers)
+        .drop(numbers)
     )

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.sources import files
 
+ROWS_PER_FILE = 20_000
+
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -36,18 +38,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_compact(rows: DataFrame, rows_per_file: int = 20_000) -> DataFrame:
-    """Like `materialize`, for a result that may be small and should then not leave a tiny file per shuffle partition.
-
-    The rows are computed in all their partitions and counted. Only the writing is left to fewer tasks.
-    """
+def materialize_counted(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> tuple[DataFrame, int]:
+    """`materialize_compact`, and the number of rows."""
     cached = rows.persist()
     try:
-        return materialize(cached.coalesce(cached.count() // rows_per_file + 1))
+        n_rows = cached.count()
+        return materialize(cached.coalesce(n_rows // rows_per_file + 1)), n_rows
     finally:
         cached.unpersist()
 
 
+def materialize_compact(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Like `materialize`, for a result that may be small and should then not leave a tiny file per shuffle partition.
+
+    The rows are computed in all their partitions and counted. Only the writing is left to fewer tasks.
+    """
+    return materialize_counted(rows, rows_per_file)[0]
+
+
 def materialize_by(rows: DataFrame, column: str) -> DataFrame:
     """Like `materialize`, with a folder for each of the few values of `column`, so that a filter reads only its own."""
     path = files.unused_path(scratch_dir(rows.sparkSession))

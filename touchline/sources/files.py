@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,17 @@ def unused_path(parent: str) -> str:
     return f"{parent}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_path(spark: SparkSession, parent: str) -> Iterator[str]:
+    """An `unused_path` for the block to write to, which is removed afterwards."""
+    path = unused_path(parent)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
 class Journal:
     """A folder of numbered JSON documents, of which the newest is the current one.
 

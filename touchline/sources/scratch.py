@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,3 +63,12 @@ def materialize_by(rows: DataFrame, column: str) -> DataFrame:
     path = files.unused_path(scratch_dir(rows.sparkSession))
     rows.write.partitionBy(column).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """Large `rows` as Parquet that is removed after the block, so materialize what you derive from them within it."""
+    spark = rows.sparkSession
+    with files.temporary_path(spark, scratch_dir(spark)) as path:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)

@@ -9,7 +9,7 @@ Lines are parsed as a log parser with a tree of fixed depth does (He et al., "Dr
    a group differ are the variables of the group's *template*.
 
 Unlike in a log parser, the order of the lines does not matter; `line_heads` finds the heads. Only the distinct lines of
-busy leaves are taken apart into tokens. The texts are shuffled only if very many lines are dropped, and then once.
+busy leaves are taken apart into tokens. The texts are shuffled once, to meet the numbers of their dropped lines.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.arrays import bind
-from touchline.llm.frames import columns_of, whole_text
+from touchline.llm.frames import whole_text
 from touchline.llm.line_heads import compare, find_heads
 from touchline.operators.joins import look_up, union_all, unused_name
-from touchline.sources.scratch import materialize, materialize_compact
+from touchline.session import concurrently
+from touchline.sources.scratch import materialize_compact, stored_meanwhile
 
 WILDCARD = "<*>"
 
@@ -94,11 +95,12 @@ def _in_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _mine(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The lines that may recur, each with its `shape` and `head`, the recurring templates by head, and the shapes."""
-    busy = _in_leaves(materialize(_parsed_lines(docs, tree)), tree)
     hashes = F.transform(F.split("masked", " "), lambda token: F.hash(token))
-    distinct = busy.groupBy("leaf", "shape", "masked").agg(F.count("*").alias("n"))
-    shapes = materialize_compact(distinct.withColumn("hashes", hashes).drop("masked"))
-    placed = materialize_compact(busy.select("document", "line_no", "shape"), rows_per_file=100_000)
+    with stored_meanwhile(_parsed_lines(docs, tree)) as lines:
+        busy = _in_leaves(lines, tree)
+        distinct = busy.groupBy("leaf", "shape", "masked").agg(F.count("*").alias("n"))
+        wanted = [distinct.withColumn("hashes", hashes).drop("masked"), busy.select("document", "line_no", "shape")]
+        shapes, placed = concurrently(docs.sparkSession, materialize_compact, wanted)
     members = look_up(placed, find_heads(shapes, tree.similarity), ["shape"], spread_by="document").select(
         "document", "line_no", "shape", F.coalesce("head", "shape").alias("head")
     )
@@ -173,10 +175,10 @@ def drop_recurring_lines(
 
     shortened = F.when(F.col(numbers).isNotNull(), bind(F.split(whole_text(), "\n"), remaining))
     counted = {count_as: F.zeroifnull(F.array_size(numbers))} if count_as else {}
-    keyed = docs.withColumn(document, _document())
+    # The line numbers grow with the corpus, so they are never broadcast. Stored, they let adaptive execution split a
+    # hot document, and a hash join spares sorting the texts.
     return (
-        look_up(keyed, by_document, [document], spread_by="doc_id", list_column=numbers)
-        .select(*columns_of(docs), numbers)
+        docs.join(materialize_compact(by_document).hint("shuffle_hash"), _document() == F.col(document), "left")
         .withColumns({"text": F.coalesce(shortened, "text"), **counted})
-        .drop(numbers)
+        .drop(document, numbers)
     )

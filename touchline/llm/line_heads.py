@@ -22,7 +22,7 @@ from touchline.sources.scratch import materialize_compact
 
 # Each pass takes more probes of either kind, up to the most that Spark picks before a shuffle. Passes are not limited.
 FIRST_PROBES = 2
-PROBES_GROWTH = 8
+PROBES_GROWTH = 32
 MOST_PROBES = 1000
 
 # A cell is divided if that leaves no more than this share of its comparisons.

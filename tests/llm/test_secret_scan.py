@@ -98,7 +98,7 @@ def test_sample_documents(spark, sample_dir, sample_rows):
 
 def test_random_spans_equal_those_of_two_plainly_counted_models(spark):
     chance, classes = random.Random(1), [ascii_lowercase, ascii_uppercase, digits, "/_-", "+="]
-    randoms = ["".join(chance.choices(ascii_letters + digits + "+/", k=chance.randint(8, 30))) for _ in range(80)]
+    randoms = ["".join(chance.choices(ascii_letters + digits + "+/", k=chance.randint(8, 30))) for _ in range(840)]
 
     def likelihood(first, second, examples):
         steps = [step for example in examples for step in pairwise(example)]
@@ -108,12 +108,12 @@ def test_random_spans_equal_those_of_two_plainly_counted_models(spark):
         return 0.25 * by_class + 0.75 * (from_letter.count(second) + by_class) / (len(from_letter) + 1)
 
     def is_random(token):
-        ratios = [likelihood(*step, randoms[:40]) / likelihood(*step, IDENTIFIERS[:8]) for step in pairwise(token)]
+        ratios = [likelihood(*step, randoms[:800]) / likelihood(*step, IDENTIFIERS[:8]) for step in pairwise(token)]
         return re.search("[A-Za-z]", token) and mean(map(math.log, ratios)) >= 0.5
 
-    samples = [(token, True) for token in randoms[:40]] + [(token, False) for token in IDENTIFIERS[:8]]
+    samples = [(token, True) for token in randoms[:800]] + [(token, False) for token in IDENTIFIERS[:8]]
     counted = fit_secret_model(spark.createDataFrame(samples, "token string, is_random boolean"))
-    text = " é ".join(randoms[40:] + IDENTIFIERS)
+    text = " é ".join(randoms[800:] + IDENTIFIERS)
     expected = [("random", *token.span()) for token in re.finditer(r"\S{12,}", text) if is_random(token[0])]
     assert 10 < len(expected) < 40
     assert column(find_secrets(documents(spark, [text]), counted, min_token_length=12), "secrets") == [expected]

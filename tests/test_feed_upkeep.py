@@ -81,13 +81,13 @@ def test_a_matchday_survives_a_stop_and_tells_only_what_is_new(spark, odd, odd_d
     verdicts = by("prediction_id", run_sql("season_picks_settle", merged_dir))
     picks = [{**pick, **verdicts.get(pick["prediction_id"], {})} for pick in odd["user_predictions"]]
     board = run_sql("leaderboard_rebuild", write_tables(tmp_path / "settled", {**merged, "user_predictions": picks}))
-    before = by("user_id", run_sql("leaderboard_rebuild", odd_dir))
+    before = {fan["user_id"]: fan["rank_shared"] for fan in run_sql("leaderboard_rebuild", odd_dir)}
     counts = Counter((item["user_id"], item["activity_type"]) for item in items)
     counts += Counter((pick["user_id"], "settled") for pick in picks if pick.get("settled_now"))
     kinds = ["match_result", "goal", "settled"]
     assert {kind for _, kind in counts} == set(kinds)
     assert sorted(list(row.values()) for row in report) == sorted(
-        [fan, *(counts[fan, kind] for kind in kinds), now["total_points"], now["rank_shared"], before[fan]["rank_shared"]]
+        [fan, *(counts[fan, kind] for kind in kinds), now["total_points"], now["rank_shared"], before[fan]]
         for fan, now in by("user_id", board).items()
     )
     written = Warehouse(spark, output_dir)

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.tables import assert_same, by, rows, run_sql, write_file, write_tables
+from tests.support.tables import by, rows, run_sql, write_file, write_tables
 from touchline.plans.admin.deletes import cascade_delete
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.feed import live_feed, stream_result_feed
@@ -16,7 +16,10 @@ from touchline.streaming.read_state import stream_feed_read_state
 from touchline.streaming.reminders import stream_pick_reminders
 
 START = datetime(2024, 12, 1)
-FAN = {"app_users": [{"user_id": 1, "is_active": True, "is_admin": True}], "user_follows": [{"user_id": 1, "team_id": 1}]}
+FAN = {
+    "app_users": [{"user_id": 1, "is_active": True, "is_admin": True}],
+    "user_follows": [{"user_id": 1, "team_id": 1}],
+}
 TEAMS = {"teams": [{"team_id": 1, "team_name": "One"}, {"team_id": 2, "team_name": "Two"}]}
 
 

@@ -44,7 +44,7 @@ def test_the_model_beats_the_league_means_and_never_looks_ahead(spark, tmp_path,
     assert all(row[f"score_{side}"] == int(row[f"{side}_rate"]) for row in found.values() for side in SIDES)
 
     def deviance(column):
-        pairs = [(row[f"{side}_score"], found[row["match_id"]][column.format(side)]) for row in tested for side in SIDES]
+        pairs = [(m[f"{side}_score"], found[m["match_id"]][column.format(side)]) for m in tested for side in SIDES]
         return mean(2 * ((goals and goals * math.log(goals / rate)) - goals + rate) for goals, rate in pairs)
 
     models = f"{output_dir}/models"
@@ -74,7 +74,8 @@ def test_rates_are_finite_and_positive_with_next_to_no_history(spark, tmp_path,
 def exact_odds(matches):
     """By going through all the ways in which the open matches can end."""
     played = [row for row in matches if None not in (row["home_score"], row["away_score"])]
-    usual = [mean(np.sign(row["home_score"] - row["away_score"]).item() == sign for row in played) for sign in (1, 0, -1)]
+    signs = np.sign([row["home_score"] - row["away_score"] for row in played])
+    usual = [(signs == sign).mean() for sign in (1, 0, -1)]
     unplayed, odds = [row for row in matches if row["home_score"] is row["away_score"] is None], {}
     for season in {row["season_id"] for row in unplayed}:
         results, fixtures = ([row for row in part if row["season_id"] == season] for part in (played, unplayed))
@@ -100,7 +101,7 @@ def exact_odds(matches):
 def test_odds_are_close_to_the_exact_ones_in_a_task_or_spread_out(spark, tmp_path, monkeypatch, rows_per_task):
     monkeypatch.setattr(finish_odds, "MAX_ROWS_PER_TASK", rows_per_task)
     matches = [match(n, 2 * n + 1, 2 * n + 2, (n % 3, n % 2)) for n in range(10)]
-    forecasts = [("0.5", "0.3", "0.2"), ("2", "0", "1"), ("0", "0", "0"), ("0.9", None, "0.1"), ("-0.1", "1", "1"), None]
+    forecasts = [("0.5", "0.3", "0.2"), ("2", "0", "1"), ("0", "0", "0"), ("0.9", None, "0.1"), ("-1", "1", "1"), None]
     pairs = [(5, 17), (19, 21), (1, 20), (3, 3), (13, 2), (6, 7)]
     matches += [match(10 + n, *pair, chances=chances) for n, (pair, chances) in enumerate(zip(pairs, forecasts))]
     matches += [match(20, 1, 99, (1, None)), match(21, 1, 2, (1, 0), season_id=2), match(22, 4, 3, season_id=-3)]

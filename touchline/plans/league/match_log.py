@@ -44,13 +44,14 @@ def arranged_by_match(tables: Tables) -> dict[str, DataFrame | Buckets]:
 
 
 def _stacked_in_buckets(matches: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
-    """The rows of all `parts` for the `matches`. A union would lose the buckets, so each match's rows go as a list."""
-    schema, lists = union_all(parts).schema, matches.select("match_id")
+    """The `matches` joined with the rows of all `parts`. A union would lose the buckets, so the rows go as lists."""
+    schema, lists = union_all(parts).schema, matches
     row = F.struct(*[name for name in schema.names if name != "match_id"])
     for number, part in enumerate(parts):
         by_match = conform(part, schema).groupBy("match_id").agg(F.collect_list(row).alias(f"part_{number}"))
         lists = lists.join(by_match.hint("merge"), "match_id", "left")
-    return lists.select("match_id", F.inline(F.flatten(F.array_compact(F.array(*lists.columns[1:])))))
+    rows = F.flatten(F.array_compact(F.array(*lists.drop(*matches.columns).columns)))
+    return lists.select(*matches.columns, F.inline(rows))
 
 
 def player_records(matches: DataFrame, lineups: DataFrame, events: DataFrame, bucketed: bool = False) -> DataFrame:
@@ -60,20 +61,20 @@ def player_records(matches: DataFrame, lineups: DataFrame, events: DataFrame, bu
     """
     listed = lineups.select("match_id", "player_id", "lineup_id", "team_id", "is_starter", "minutes_played")
     parts = [listed, first_copies(events.dropna(subset="player_id"))]
-    per_player = (
-        (_stacked_in_buckets(matches, parts) if bucketed else union_all(parts))
-        .groupBy("match_id", "player_id")
+    matches = matches.select("match_id", "season_id", "match_date", "home_team_id", "away_team_id")
+    team = F.col("team_id")
+    side = F.when(team == F.col("home_team_id"), "H").when(team == F.col("away_team_id"), "A")
+    figures = ("is_starter", "minutes_played", *_COUNTED_EVENTS, "xg", "xa")
+    return (
+        (_stacked_in_buckets(matches, parts) if bucketed else matches.join(union_all(parts), "match_id"))
+        .groupBy(*matches.columns, "player_id")
         .agg(
             F.coalesce(F.max_by("team_id", "lineup_id"), F.min_by("team_id", "event_id")).alias("team_id"),
             *[F.max_by(name, "lineup_id").alias(name) for name in ("is_starter", "minutes_played")],
             *[F.count_if(F.col("event_type") == kind).alias(name) for name, kind in _COUNTED_EVENTS.items()],
             *[F.sum(name).alias(name) for name in ("xg", "xa")],
         )
-    )
-    team = F.col("team_id")
-    side = F.when(team == F.col("home_team_id"), "H").when(team == F.col("away_team_id"), "A")
-    return per_player.join(matches.hint("merge") if bucketed else matches, "match_id").select(
-        "match_id", "player_id", "season_id", "match_date", team, side.alias("side"), *per_player.columns[3:]
+        .select("match_id", "player_id", "season_id", "match_date", team, side.alias("side"), *figures)
     )
 
 

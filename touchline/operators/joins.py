@@ -8,15 +8,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
 from touchline.session import shuffle_partitions
 from touchline.sources.layouts import is_among
 from touchline.sources.scratch import materialize, materialize_counted
 
 MAX_BROADCAST_ROWS = 500_000
-# A row of a broadcast table takes about as much room as this many values in a list.
-_VALUES_PER_ROW = 8
 MAX_IDS_IN_FILTER = 1_000
 
 # A tile of `fan_out` pairs about this many items with about this many subscriptions.
@@ -62,23 +59,23 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_few(materialize(rows))
 
 
-def _n_values(data_type: DataType) -> int:
-    return sum(_n_values(field.dataType) for field in data_type) if isinstance(data_type, StructType) else 1
-
-
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, list_column: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    list_column: str | None = None,
+    elements_per_row: int = 1,
 ) -> DataFrame:
     """Left-join a narrow `table` that has one row per key to `rows`, any share of which may have the same key.
 
     A table that is counted to be small is broadcast. Otherwise each key is salted by the column `spread_by`, and a
     row of the table is copied only to the salts that ask for it; `rows` is then read twice. If the table has a
-    `list_column`, its elements count too, by their width.
+    `list_column`, every `elements_per_row` of its elements count as a row.
     """
     keys, (table, size) = list(keys), materialize_counted(table)
     if list_column:
-        width = _n_values(table.schema[list_column].dataType.elementType)
-        size += table.select(F.explode(list_column)).count() * width / _VALUES_PER_ROW
+        size = max(size, table.select(F.explode_outer(list_column)).count() / elements_per_row)
     if size <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), keys, "left")
     salt = unused_name(rows, "_salt")

@@ -27,6 +27,8 @@ MOST_PROBES = 1000
 
 # A cell is divided if that leaves no more than this share of its comparisons.
 _WORTHWHILE_SHARE = 0.5
+# A row of a broadcast table takes about as much room as this many hashes.
+_HASHES_PER_ROW = 8
 
 
 def _max_differences(similarity: float) -> Column:
@@ -55,7 +57,7 @@ def compare(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
     hashes = shapes.select("shape", "hashes")
     of_heads = hashes.toDF("head", "head_hashes").join(broadcast_if_few(pairs.select("head").distinct()), "head")
     with_own = hashes.join(broadcast_if_few(pairs), "shape")
-    both = look_up(with_own, of_heads, ["head"], spread_by="shape", list_column="head_hashes")
+    both = look_up(with_own, of_heads, ["head"], "shape", list_column="head_hashes", elements_per_row=_HASHES_PER_ROW)
     places = F.sequence(F.lit(0), F.size("hashes") - 1)
     return both.withColumn("differences", F.filter(places, lambda n: F.get("hashes", n) != F.get("head_hashes", n)))
 

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.groups import map_groups
-from touchline.operators.joins import look_up
-from touchline.sources.scratch import materialize_compact
+from touchline.operators.joins import broadcast_if_few, look_up, lookup_table
+from touchline.sources.scratch import materialize_compact, materialize_counted
 
 EDGE_SCHEMA = "node bigint, parent bigint"
 EDGES_PER_BATCH = 500_000
+MAX_SEARCH_STEPS = 8
 
 
 def as_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
@@ -67,3 +68,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _only_stars(edges):
         edges = _contracted(_to_grandparents(edges))
     return edges.withColumnRenamed("parent", "component")
+
+
+def enclosure(links: DataFrame, start: DataFrame, max_steps: int = MAX_SEARCH_STEPS) -> DataFrame:
+    """Distinct nodes, ready for joins, that include those of `start` and share no key with any other node.
+
+    `links` is stored and has two fixed-width columns, a node and one of its keys; `start` has the same node column.
+    The search spreads from `start`, and while it has found few nodes the links are only scanned, never shuffled. It
+    gives just the components of `start`, or all nodes if `max_steps` steps do not reach their end.
+    """
+    node, key = links.columns
+    nodes, n_nodes = materialize_counted(start.select(node).distinct())
+    for _ in range(max_steps):
+        known = broadcast_if_few(nodes)
+        keys = lookup_table(links.join(known, node, "left_semi").select(key).distinct())
+        nodes, n_found = materialize_counted(links.join(keys, key, "left_semi").select(node).union(nodes).distinct())
+        if n_found == n_nodes:
+            return known
+        n_nodes = n_found
+    return lookup_table(links.select(node).union(nodes).distinct())

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from touchline.functions.football import GOAL, is_played
 from touchline.functions.rules import FEED_RULES, any_broken, was_sent
+from touchline.operators.components import enclosure
 from touchline.operators.joins import among, flag_found, lookup_table, union_all
 from touchline.operators.ordering import numbered
 from touchline.plans.admin import patches
@@ -145,6 +146,18 @@ def _edits(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _reopened(renames: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The earlier renames that are in a dispute with new `renames`, and the stored teams that may have a part in it."""
+    teams = warehouse["teams"]
+    if "live_news" not in warehouse:
+        return renames.limit(0), teams
+    earlier = materialize(warehouse["live_news"].dropna(subset="team_name"))
+    # Should two names' hashes collide, one more dispute is judged again.
+    wishes = union_all(rows.selectExpr("team_id", "xxhash64(team_name) as name") for rows in (renames, earlier, teams))
+    rivals = enclosure(wishes, renames)
+    return earlier.join(rivals, "team_id", "left_semi"), teams.join(rivals, "team_id", "left_semi")
+
+
 def _deliver_news(warehouse: Warehouse, followers: DataFrame, pace: Pace) -> None:
     horizon = Horizon(REQUEST_ORDER, "received_at")
 
@@ -152,11 +165,11 @@ def _deliver_news(warehouse: Warehouse, followers: DataFrame, pace: Pace) -> Non
         undecided = {"stands": F.lit(None).cast("boolean"), "delivered": F.lit(False)}
         unseen = horizon.new_rows(batch, warehouse.get("live_news"))
         edits = materialize(_edits(unseen, warehouse).withColumns(undecided))
-        clashes = edits.select("request_id").limit(0)
-        if not edits.dropna(subset="team_name").isEmpty():
-            earlier_renames = warehouse.or_empty("live_news", like=edits).dropna(subset="team_name")
+        renames, clashes = edits.dropna(subset="team_name"), edits.select("request_id").limit(0)
+        if not renames.isEmpty():
+            earlier_renames, teams = _reopened(renames, warehouse)
             edits = materialize(edits.unionByName(earlier_renames))
-            clashes = patches.name_clashes(edits.dropna(subset="team_name"), warehouse["teams"])
+            clashes = patches.name_clashes(edits.dropna(subset="team_name"), teams)
         stands = ~F.col("clash")
         judged = flag_found(edits, "request_id", clashes, "clash")
         changed = materialize(judged.filter(~stands.eqNullSafe(F.col("stands"))).withColumn("stands", stands))
@@ -178,7 +191,8 @@ def stream_news_feed(
 ) -> DataFrame:
     """Append an item to the live feed for each arriving team or player update and fan of that team or player.
 
-    Only renames depend on each other. A batch that brings one has all renames judged again; other updates are final.
+    Only renames depend on each other. A new one has those judged again that are linked to it through teams wanting the
+    same names; other updates are final.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     _deliver_news(warehouse, _followers(warehouse), pace)

@@ -25,7 +25,7 @@ from touchline.operators.ordering import top_within
 from touchline.plans.admin import creates, patches
 from touchline.plans.admin.deletes import delete_requests
 from touchline.plans.admin.entities import MATCH, PLAYER, TEAM
-from touchline.plans.fans import accounts, follows
+from touchline.plans.fans import accounts, feed_upkeep, follows
 from touchline.plans.forecasts.training import both_models
 from touchline.plans.game import picks
 from touchline.plans.game.checks import OK, PICK_ROUTES, check_requests
@@ -239,6 +239,7 @@ def request_log_replay(spark: SparkSession, data_dir: str, model_dir: str, outpu
 
     It always starts from the dumps, and its output is like a fresh dump: later jobs should get only newer requests.
     New rows get the ids in `reserved_ids`, if the folder has it, so that later requests for them find them.
+    Feed items about rows that are gone afterwards move to `<feed>_removed` in the same commit.
     Returns the `status` of every request that tried to change something.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
@@ -269,5 +270,6 @@ def request_log_replay(spark: SparkSession, data_dir: str, model_dir: str, outpu
     tables["replay_verdicts"] = _verdicts(
         pick_verdicts, follow_verdicts, *[table.verdicts for table in replayed.values()]
     )
-    warehouse.commit(replace=tables)
+    feeds = feed_upkeep.after_rebuild(warehouse, tables)
+    warehouse.commit(replace={**tables, **feeds.replace}, append=feeds.append)
     return warehouse["replay_verdicts"]

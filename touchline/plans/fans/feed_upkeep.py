@@ -1,4 +1,4 @@
-"""Keeping the feeds true when the matches, teams and players that their items point at are deleted or reloaded.
+"""Keeping the feeds true when the matches, teams and players that their items point at are deleted or replaced.
 
 An item never loses a reference: it moves along with all of them, or leaves the feed for `<feed>_removed`, which says
 why in `effect`. Items that stay keep their id, and with it their read state.
@@ -7,6 +7,7 @@ why in `effect`. Items that stay keep their id, and with it their read state.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -61,12 +62,13 @@ def after_deletion(warehouse: Warehouse, gone: Tables) -> FeedChanges:
     return _sift(warehouse, DELETED, judge)
 
 
-def after_reload(warehouse: Warehouse, reloaded: Tables) -> FeedChanges:
-    """Point the items at the `reloaded` rows with the same site ids, and withdraw those for which one is missing."""
+def _relinked(warehouse: Warehouse, tables: Tables, pair: Callable[[DataFrame, DataFrame], DataFrame]) -> FeedChanges:
+    """Move the items to the rows of `tables`. `pair` matches `old_id` and `new_id`, each given with its `ext_id`."""
 
+    @cache
     def successors(table: str) -> DataFrame:
-        old, new = (rows.select(*TABLES[table].key, "ext_id") for rows in (warehouse.optional(table), reloaded[table]))
-        return lookup_table(old.toDF("old_id", "ext_id").join(new, "ext_id").drop("ext_id"))
+        old, new = (rows.select(*TABLES[table].key, "ext_id") for rows in (warehouse.optional(table), tables[table]))
+        return lookup_table(pair(old.toDF("old_id", "ext_id"), new.toDF("new_id", "ext_id")).select("old_id", "new_id"))
 
     def judge(items: DataFrame) -> tuple[DataFrame, DataFrame]:
         for table, column in REFERENCES.items():
@@ -78,6 +80,27 @@ def after_reload(warehouse: Warehouse, reloaded: Tables) -> FeedChanges:
     return _sift(warehouse, WITHDRAWN, judge)
 
 
+def after_reload(warehouse: Warehouse, reloaded: Tables) -> FeedChanges:
+    """Point the items at the `reloaded` rows with the same site ids, and withdraw those for which one is missing."""
+    return _relinked(warehouse, reloaded, lambda old, new: old.join(new, "ext_id"))
+
+
+def after_rebuild(warehouse: Warehouse, rebuilt: Tables) -> FeedChanges:
+    """Carry the items over to tables that were `rebuilt` from the dumps, whatever has been published since these.
+
+    A row that has its id and site id as before is the same row, so one without a site id is known by its id alone.
+    Otherwise the lowest id that did not have the site id before takes its place, so a row that merely shared the site
+    id of a deleted one gets none of its items. An item is withdrawn if one of its rows has no successor.
+    """
+
+    def pair(old: DataFrame, new: DataFrame) -> DataFrame:
+        heirs = new.subtract(old).groupBy("ext_id").agg(F.min("new_id").alias("new_id"))
+        unmoved = old.intersect(new).withColumn("new_id", F.col("old_id"))
+        return unmoved.unionByName(old.subtract(new).join(heirs, "ext_id"))
+
+    return _relinked(warehouse, rebuilt, pair)
+
+
 def mentioned_ids(warehouse: Warehouse, table: str) -> list[DataFrame]:
     """For each feed, the ids of a table that its items point at."""
     feeds = [warehouse[feed] for feed in FEEDS if feed in warehouse and table in REFERENCES]

@@ -12,6 +12,7 @@ from touchline.functions.rules import VALUE_RULES
 from touchline.operators.cascade import NULLED, effects
 from touchline.operators.joins import flag_found, union_all
 from touchline.plans.admin.catalog import row_counts
+from touchline.plans.fans import feed_upkeep
 from touchline.sources.schemas import CASCADE, DATABASE_TABLES
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Tables, Warehouse
@@ -77,7 +78,7 @@ def catalog_repair(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     A row is dropped as 'invalid' if a required value breaks a rule, as an 'orphan' if a row that it cannot do without
     is gone, or as a 'repeat' of another. Other bad values and references are 'nulled'. Each such row is kept as it was
-    in `repair_rejects/<table>`.
+    in `repair_rejects/<table>`. Feed items about rows that the repaired tables lack move to `<feed>_removed`.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     dumps = {name: warehouse.input(name) for name in DATABASE_TABLES}
@@ -89,5 +90,7 @@ def catalog_repair(spark: SparkSession, data_dir: str, output_dir: str | None =
     accounted_for = {name: union_all([repaired[name], rejects[name].filter(~_stays())]) for name in dumps}
     if sorted(row_counts(accounted_for).collect()) != sorted(row_counts(dumps).collect()):
         raise RuntimeError(f"kept and dropped rows do not add up; has {data_dir} changed during the repair?")
-    warehouse.commit(replace={**repaired, **{f"repair_rejects/{name}": rows for name, rows in rejects.items()}})
+    feeds = feed_upkeep.after_rebuild(warehouse, repaired)
+    set_aside = {f"repair_rejects/{name}": rows for name, rows in rejects.items()}
+    warehouse.commit(replace={**repaired, **set_aside, **feeds.replace}, append=feeds.append)
     return union_all(effects({name: warehouse[f"repair_rejects/{name}"] for name in dumps}))

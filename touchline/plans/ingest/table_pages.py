@@ -57,28 +57,45 @@ def _column_names(header: Column) -> Column:
     return F.transform(header, name)
 
 
-def table_rows(pages: DataFrame) -> DataFrame:
-    """The body rows of each page's data table: `row_no`, `row_html`, and the arrays `columns` and `cells`.
+def _report_href(row: Column) -> Column:
+    anchors = F.filter(markup.flat_elements(row, "a"), lambda anchor: anchor.contains(site.MATCH_PATH))
+    reports = F.filter(anchors, lambda anchor: site.is_match_link(markup.first_href(anchor), markup.text(anchor)))
+    return decode_entities(markup.first_href(F.get(reports, 0)))
+
+
+def _subject_href(row: Column) -> Column:
+    """A row's link to the team, player or match that it is about."""
+    kind = F.col("page_kind")
+    return (
+        F.when(kind == STANDINGS, markup.first_href(row, site.SQUAD_PATH))
+        .when(kind == SQUAD, markup.first_href(row, site.PLAYER_PATH))
+        .when(kind == FIXTURES, _report_href(row))
+    )
+
+
+def table_rows(pages: DataFrame, *carried: str) -> DataFrame:
+    """The body rows of each page's data table: `row_no`, the arrays `columns` and `cells`, and its subject's `href`.
 
     Rows that repeat the header are dropped. A page without a usable table gives one row, with a `reject_reason`.
+    Each row has its page's `carried` columns too.
     """
-    table, header = F.col("table"), F.col("header")
+    table, header, page = F.col("table"), F.col("header"), (*PAGE, *carried)
     return (
-        pages.select(*PAGE, markup.without_inner_tables(_data_table()).alias("table"))
+        pages.select(*page, markup.without_inner_tables(_data_table()).alias("table"))
         .withColumn("header", markup.cell_texts(F.try_element_at(markup.head_rows(table), F.lit(-1))))
         .withColumn("columns", _column_names(header))
         .select(
-            *PAGE,
+            *page,
             "header",
             "columns",
             F.posexplode(F.when(header.isNull(), F.array(F.lit(None))).otherwise(markup.body_rows(table))),
         )
         .select(
-            *PAGE,
+            *page,
             "header",
             "columns",
             F.when(header.isNotNull(), F.col("pos") + 1).alias("row_no"),
-            F.col("col").alias("row_html"),
+            _subject_href(F.col("col")).alias("href"),
             markup.cell_texts(F.col("col")).alias("cells"),
             F.when(header.isNull(), NO_TABLE).alias("reject_reason"),
         )
@@ -102,16 +119,16 @@ def _or_rejected(reason: Column) -> Column:
     return F.coalesce("reject_reason", reason).alias("reject_reason")
 
 
-def standings_rows(pages: DataFrame) -> DataFrame:
+def standings_rows(rows: DataFrame) -> DataFrame:
     """A typed row per team on standings pages. A missing figure is 0; one that is no whole number rejects the row."""
     name_heading = F.get(F.filter("columns", lambda heading: heading.rlike("Squad|Team")), 0)
-    linked_id = site.external_id(markup.first_href(F.col("row_html"), site.SQUAD_PATH))
+    linked_id = site.external_id(F.col("href"))
     figures = {
         name: site.whole_number(F.coalesce(_cell(heading), F.lit("0"))) for name, heading in FIGURE_HEADINGS.items()
     }
     unreadable = F.expr(" or ".join(f"{name} is null" for name in figures))
     return (
-        _rows_with(table_rows(pages), team_name=_cell(name_heading))
+        _rows_with(rows, team_name=_cell(name_heading))
         .withColumns(figures)
         .select(
             *ROW,
@@ -124,12 +141,12 @@ def standings_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def squad_rows(pages: DataFrame) -> DataFrame:
+def squad_rows(rows: DataFrame) -> DataFrame:
     """A typed row per player on squad pages. A player without a site id is rejected."""
     shirt = F.when(F.array_contains("columns", "#"), _cell("#")).otherwise(_cell("Num"))
     return (
-        _rows_with(table_rows(pages), full_name=_cell("Player"))
-        .withColumn("player_ext_id", site.external_id(markup.first_href(F.col("row_html"), site.PLAYER_PATH)))
+        _rows_with(rows, full_name=_cell("Player"))
+        .withColumn("player_ext_id", site.external_id(F.col("href")))
         .select(
             *ROW,
             site.external_id(F.col("url")).alias("team_ext_id"),
@@ -144,13 +161,7 @@ def squad_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def _report_href(row: Column) -> Column:
-    anchors = F.filter(markup.flat_elements(row, "a"), lambda anchor: anchor.contains(site.MATCH_PATH))
-    reports = F.filter(anchors, lambda anchor: site.is_match_link(markup.first_href(anchor), markup.text(anchor)))
-    return decode_entities(markup.first_href(F.get(reports, 0)))
-
-
-def fixture_rows(pages: DataFrame) -> DataFrame:
+def fixture_rows(rows: DataFrame) -> DataFrame:
     """A typed row per completed match, one with a score and a match report, on fixtures pages."""
 
     def unreadable(column: str, source: Column) -> Column:
@@ -175,19 +186,20 @@ def fixture_rows(pages: DataFrame) -> DataFrame:
         .when(unreadable("home_xg", _cell("xG")) | unreadable("away_xg", _cell("xG.1")), "bad_xg")
     )
     return (
-        _rows_with(table_rows(pages), score=_cell("Score"), report=_report_href(F.col("row_html")))
+        _rows_with(rows, score=_cell("Score"), report=F.col("href"))
         .withColumn("halves", site.score_halves(F.col("score")))
         .withColumns(values)
         .select(*ROW, *values, _or_rejected(reason))
     )
 
 
+# What turns the `table_rows` of each kind of page into typed rows.
 PARSERS = {STANDINGS: standings_rows, SQUAD: squad_rows, FIXTURES: fixture_rows}
 
 
 def parse_current(site_pages: DataFrame, kind: str) -> DataFrame:
     """The typed rows, accepted and rejected, of the current pages of a kind."""
-    return PARSERS[kind](current_pages(site_pages, [kind]))
+    return PARSERS[kind](table_rows(current_pages(site_pages, [kind])))
 
 
 def _load(warehouse: Warehouse, kind: str) -> DataFrame:

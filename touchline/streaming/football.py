@@ -9,7 +9,7 @@ from touchline.functions import markup
 from touchline.plans.ingest.merges import ROW_ORDER
 from touchline.plans.ingest.pages import FIXTURES, was_fetched
 from touchline.plans.ingest.quarantine import accepted, rejected
-from touchline.plans.ingest.table_pages import fixture_rows
+from touchline.plans.ingest.table_pages import fixture_rows, table_rows
 from touchline.plans.league.standings import TEAM_SEASON, season_records, with_league_position
 from touchline.sources.schemas import EVENT_IDENTITY
 from touchline.sources.warehouse import Keyed, Warehouse
@@ -52,7 +52,7 @@ def stream_page_ingest(
         .repartition(spark.sparkContext.defaultParallelism, "page_id")
         .withColumn("html", markup.visible(F.col("html")))
     )
-    run_stream(warehouse, "stream_page_ingest", fixture_rows(pages), changes_for, pace)
+    run_stream(warehouse, "stream_page_ingest", fixture_rows(table_rows(pages)), changes_for, pace)
     return warehouse["live_results"].select(
         "match_ext_id",
         *[f"first.{column}" for column in fixed],

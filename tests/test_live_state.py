@@ -1,19 +1,25 @@
 """What the streams hold and have written after each batch."""
 
+import time
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import count
 from pathlib import Path
+from threading import Event
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support.tables import by, rows, run_sql, write_file, write_tables
 from touchline.plans.admin.deletes import cascade_delete
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.feed import live_feed, stream_result_feed
 from touchline.streaming.ladder import stream_rank_ladder
-from touchline.streaming.read_state import stream_feed_read_state
+from touchline.streaming.read_state import UNREAD_COUNTS, stream_feed_read_state
 from touchline.streaming.reminders import stream_pick_reminders
+from touchline.streaming.runner import Pace, run_stream, side_by_side
 
 START = datetime(2024, 12, 1)
 FAN = {
@@ -134,3 +140,43 @@ def test_withdrawn_and_deleted_items_leave_the_unread_count(spark, tmp_path, out
     assert unread() == ["match_result"]
     cascade_delete(spark, folder, output_dir)
     assert unread() == []
+
+
+def test_a_failing_stream_stops_those_beside_it(spark, tmp_path, output_dir):
+    def fail(batch):
+        raise ValueError("no room")
+
+    warehouse = Warehouse(spark, write_tables(tmp_path / "input", TEAMS), output_dir)
+    jobs = {"sound": lambda batch: {"copied_teams": batch}, "failing": fail}
+    streams = [partial(run_stream, warehouse, job, warehouse.stream("teams"), work) for job, work in jobs.items()]
+    with pytest.raises(StreamingQueryException, match="no room"):
+        side_by_side(spark, Pace(interval="100 milliseconds"), *streams)
+    assert not spark.streams.active
+
+
+def test_the_running_feed_counts_a_new_result_as_unread_until_it_is_stopped(spark, tmp_path, output_dir, arrive):
+    visit = {"request_id": 1, "received_at": at(1), "route": "get_team", "user_id": 1}
+    folder = write_tables(tmp_path / "input", {**FAN, **TEAMS, "api_requests": [visit]}, skip=["league_matches"])
+    arrive(folder, "league_matches", result(1, 0))
+    write_file(tmp_path / "later.parquet", "league_matches", [result(2, 5)])
+    pace = Pace(interval="500 milliseconds", until=Event())
+
+    def wait_for_unread(n_unread):
+        deadline = time.monotonic() + 300
+        while time.monotonic() < deadline and not state.done():
+            counts = Warehouse(spark, folder, output_dir).get(UNREAD_COUNTS)
+            if counts is not None and rows(counts) == [{"user_id": 1, "n_unread": n_unread}]:
+                return
+            time.sleep(1)
+        pytest.fail(f"the count never became {n_unread}: {state.done() and state.exception()}")
+
+    with ThreadPoolExecutor(1) as pool:
+        state = pool.submit(stream_feed_read_state, spark, folder, output_dir, pace)
+        try:
+            wait_for_unread(0)
+            (tmp_path / "later.parquet").rename(Path(folder) / "league_matches.parquet" / "later.parquet")
+            wait_for_unread(1)
+        finally:
+            pace.until.set()
+    assert {row["created_at"]: row["read_at"] for row in rows(state.result())} == {at(0): at(1), at(5): None}
+    assert not spark.streams.active

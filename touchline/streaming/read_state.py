@@ -8,6 +8,7 @@ a batch looks again at its own fans' items around the times that it brings.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from touchline.session import together
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Keyed, Warehouse
 from touchline.streaming.feed import FEED, PRODUCERS, READS, REVISED, current_items
-from touchline.streaming.runner import Changes, Pace, run_stream
+from touchline.streaming.runner import Changes, Pace, run_stream, side_by_side
 
 READ_WITHIN_HOURS = 168
 
@@ -95,10 +96,12 @@ def stream_feed_read_state(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     followers = subscriptions(warehouse["user_follows"], warehouse["app_users"])
-    catch_up = Pace(max_files_per_batch=pace.max_files_per_batch)
-    together(spark, *[partial(produce, warehouse, followers, catch_up) for produce in PRODUCERS])
-    beside = [partial(produce, warehouse, followers, pace) for produce in PRODUCERS if pace.interval]
-    together(spark, partial(track_reads, warehouse, pace, hours), *beside)
+    producers = [partial(produce, warehouse, followers) for produce in PRODUCERS]
+    together(spark, *[partial(produce, replace(pace, interval=None)) for produce in producers])
+    if pace.interval:
+        side_by_side(spark, pace, partial(track_reads, warehouse, hours=hours), *producers)
+    else:
+        track_reads(warehouse, pace, hours)
     states = (
         current_items(warehouse)
         .groupBy("user_id", "activity_type", "created_at")

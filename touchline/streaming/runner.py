@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from threading import Event
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.session import concurrently
 from touchline.sources import files
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Keyed, Warehouse, conform
 
 Changes = Mapping[str, DataFrame | Keyed]
 
+_SECONDS_BETWEEN_LOOKS = 1
+
 
 @dataclass(frozen=True)
 class Pace:
-    """With an `interval` such as '30 seconds' a stream runs until stopped; without, until it has caught up."""
+    """With an `interval` such as '30 seconds' a stream runs until stopped; without, until it has caught up.
+
+    Setting the event `until` stops it from another thread. A batch that is cut short is done again by the next run.
+    """
 
     interval: str | None = None
     max_files_per_batch: int | None = None
+    until: Event | None = None
 
 
 def run_stream(
@@ -49,11 +57,27 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(take)
-    writer.start(checkpointLocation=checkpoint).awaitTermination()
+    query = writer.start(checkpointLocation=checkpoint)
+    while not query.awaitTermination(_SECONDS_BETWEEN_LOOKS):
+        if pace.until and pace.until.is_set():
+            query.stop()
     if job not in warehouse.progress:
         take(no_rows, -1)
 
 
+def side_by_side(spark: SparkSession, pace: Pace, *streams: Callable[[Pace], None]) -> None:
+    """Run endless streams that need each other. When one fails or is stopped, all stop, and a failure is raised."""
+    shared = replace(pace, until=pace.until or Event())
+
+    def run(stream: Callable[[Pace], None]) -> None:
+        try:
+            stream(shared)
+        finally:
+            shared.until.set()
+
+    concurrently(spark, run, streams)
+
+
 def accumulated(totals: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The new totals of just those keys that have `increments`."""
     sums = [F.sum(column).alias(column) for column in increments.columns if column not in keys]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.joins import union_all
 from touchline.operators.merge import collapse
-from touchline.operators.ordering import running
+from touchline.operators.ordering import numbered_within, running
 from touchline.plans.requests import (
     APPLIED,
     NO_USER,
@@ -135,8 +135,31 @@ def follow_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listed_follows(user_follows: DataFrame, users: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
+    """Each follow of a known fan and target once, with its place by target id in the fan's list of teams or players."""
+    targets = union_all(
+        table.select(F.lit(kind), f"{kind}_id", name).toDF(*TARGET, "target_name")
+        for kind, table, name in (("team", teams, "team_name"), ("player", players, "full_name"))
+    )
+    known = stored_follows(user_follows).join(users, "user_id", "left_semi").join(targets, TARGET)
+    listed = numbered_within(known, ["user_id", "target_type"], ["target_id"], "list_no", size="list_size")
+    return listed.select(*FOLLOW, "target_name", "followed_at", "list_no", "list_size")
+
+
+def follow_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fan's lists of followed teams and players, with a row per entry, so that a list may be of any length.
+
+    An entry has the earliest known time of its follow. Fans who follow no known team or player have no row.
+    """
+    tables = Warehouse(spark, data_dir)
+    return listed_follows(tables["user_follows"], tables["app_users"], tables["teams"], tables["players"])
+
+
 def followed_teams_and_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every fan the ids and names of the teams and players that they follow."""
+    """For every fan the ids and names of the teams and players that they follow.
+
+    A fan's lists must fit in a row. `follow_lists` has no such limit.
+    """
     tables = Warehouse(spark, data_dir)
     fans, lists = tables["app_users"].select("user_id"), []
     for kind, table, name in (("team", "teams", "team_name"), ("player", "players", "full_name")):

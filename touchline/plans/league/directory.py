@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import union_all
-from touchline.operators.ordering import MAX_PAGE_SIZE, numbered, page, page_number
+from touchline.operators.ordering import MAX_PAGE_SIZE, numbered, numbered_within, page, page_number
 from touchline.plans.league.matches import TEAM_CARD
 from touchline.plans.requests import route_entity, sent_to, target_id
 from touchline.sources.warehouse import Tables, Warehouse
@@ -57,7 +57,8 @@ def player_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every team its squad, staff, leagues, matches and followers.
 
-    Each table is reduced to one row per team before any join, so a popular team multiplies nothing.
+    Each table is reduced to one row per team before any join, so a popular team multiplies nothing. A squad's ids
+    must fit in a row; `team_rosters` has no such limit.
     """
     tables = Warehouse(spark, data_dir)
     squads = tables["players"].groupBy("team_id").agg(F.sort_array(F.collect_list("player_id")).alias("player_ids"))
@@ -91,6 +92,28 @@ def team_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def team_members(teams: DataFrame, players: DataFrame) -> DataFrame:
+    """Each team's players, numbered by id, and its staff, numbered in their stored order without the null entries."""
+    team, person = ["team_id", "team_name"], ["full_name", "dob", "nationality"]
+    signed = players.select("team_id", "player_id", *person, F.col("player_position").alias("job_title"))
+    squads = numbered_within(signed.join(teams.select(*team), "team_id"), ["team_id"], ["player_id"], "list_no")
+    staff = teams.select(*team, F.posexplode(F.array_compact("staff")).alias("place", "member")).select(
+        *team, "member.*", (F.col("place").cast("bigint") + 1).alias("list_no")
+    )
+    lists = {"player": squads, "staff": staff}
+    members = union_all(rows.withColumn("member_type", F.lit(kind)) for kind, rows in lists.items())
+    return members.select(*team, "member_type", "list_no", "player_id", *person, "job_title")
+
+
+def team_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's squad and staff, with a row per person, so that a squad may be of any size.
+
+    A player's `job_title` is their position, and staff have no `player_id`. Players of no known team have no row.
+    """
+    tables = Warehouse(spark, data_dir)
+    return team_members(tables["teams"], tables["players"])
+
+
 def entity_entries(tables: Tables) -> DataFrame:
     """What a lookup tells of each team, player and match."""
 

@@ -1,19 +1,28 @@
 """Tables that are stored by season: a change writes its own seasons, and a read opens only its own."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.support.match_pages import current_match_pages, match_details
 from tests.support.tables import assert_same, by, only, plan, rows, rows_scanned, run_sql, write_tables
+from touchline.plans.admin.patches import match_patch
+from touchline.plans.admin.replay import request_log_replay
 from touchline.plans.by_season import FACT_TABLES, by_season, season_facts, store_by_season
+from touchline.plans.forecasts.scoring import match_forecast_refresh
 from touchline.plans.ingest import reload
+from touchline.plans.quality.consistency import event_dedupe
+from touchline.plans.quality.repair import catalog_repair
+from touchline.session import together
 from touchline.sources import warehouse as warehouses
 from touchline.sources.layouts import Partitions
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.football import stream_event_ingest
 
+NO_SEASON = "__HIVE_DEFAULT_PARTITION__"
+
 
 def season_files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).glob("*/*/season_id=*/*.parquet")}
@@ -125,6 +134,41 @@ def test_one_result_rewrites_one_season_and_appended_rows_are_filed_later(spark,
     assert stream_event_ingest(spark, output_dir).count() == len(run_sql("stream_event_ingest", odd_dir)) + 1
 
 
+@pytest.fixture(scope="module")
+def filed_dir(spark, odd_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("filed"))
+    store_by_season(spark, odd_dir, folder)
+    return folder
+
+
+def rows_by_season(warehouse, name):
+    """A fact table's rows, each under the season that it belongs to, wherever it is stored."""
+    matches = by("match_id", warehouse["league_matches"])
+    seasons = defaultdict(Counter)
+    for row in rows(warehouse[name]):
+        season_id = row["season_id"] if "season_id" in row else matches.get(row["match_id"], {}).get("season_id")
+        seasons[season_id][repr(sorted(row.items()))] += 1
+    return seasons
+
+
+@pytest.mark.parametrize("job", [match_patch, event_dedupe, catalog_repair, match_forecast_refresh, request_log_replay])
+def test_edits_keep_tables_by_season_and_write_only_what_changes(spark, request, odd_dir, filed_dir, tmp_path, job):
+    uses_models = job in (match_forecast_refresh, request_log_replay)
+    run = partial(job, spark, **({"model_dir": request.getfixturevalue("small_models")} if uses_models else {}))
+    plain_dir, edited_dir = str(tmp_path / "plain"), str(tmp_path / "edited")
+    runs = partial(run, odd_dir, output_dir=plain_dir), partial(run, filed_dir, output_dir=edited_dir)
+    assert_same(*together(spark, *runs))
+
+    stored, plain, edited = (Warehouse(spark, folder) for folder in (odd_dir, plain_dir, edited_dir))
+    changed = set()
+    for name in FACT_TABLES:
+        before, after = rows_by_season(stored, name), rows_by_season(plain, name)
+        assert edited.is_partitioned(name) and rows_by_season(edited, name) == after
+        seasons = [season_id for season_id in after if after[season_id] != before[season_id]]
+        changed |= {(name, NO_SEASON if season_id is None else str(season_id)) for season_id in seasons}
+    assert written_since({}, edited_dir) == changed != set()
+
+
 def test_partitions_can_be_emptied_or_null_and_their_folders_stay_few(spark, odd_dir, output_dir, monkeypatch):
     monkeypatch.setattr(warehouses, "MAX_FOLDERS_PER_TABLE", 3)
     warehouse = Warehouse(spark, odd_dir, output_dir)

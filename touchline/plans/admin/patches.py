@@ -14,6 +14,7 @@ from touchline.operators.claims import refused_claims
 from touchline.operators.joins import flag_found
 from touchline.operators.merge import patch
 from touchline.plans.admin.entities import MATCH, PLAYER, TEAM, Entity
+from touchline.plans.by_season import by_season
 from touchline.plans.requests import (
     APPLIED,
     FORBIDDEN,
@@ -92,8 +93,8 @@ def patched(stored: DataFrame, judged: DataFrame, entity: Entity) -> DataFrame:
 
 def _apply(warehouse: Warehouse, ledger: Ledger, entity: Entity, judged: DataFrame) -> DataFrame:
     judged, applied = materialize(judged), F.col("status") == APPLIED
-    updated = patched(warehouse[entity.table], judged, entity)
-    ledger.commit(judged.filter(applied), judged.filter(~applied), replace={entity.table: updated})
+    updated = {entity.table: patched(warehouse[entity.table], judged, entity)}
+    ledger.commit(judged.filter(applied), judged.filter(~applied), replace=by_season(warehouse, updated, arrange=False))
     return (
         warehouse[entity.table]
         .join(ledger.accepted().groupBy(entity.key).count(), entity.key, "left")
@@ -118,7 +119,10 @@ def player_patch(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def match_patch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply admins' corrections of dates, scores, expected goals and attendance in order."""
+    """Apply admins' corrections of dates, scores, expected goals and attendance in order.
+
+    If the matches are stored by season, only the seasons that change are written.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     ledger = Ledger(warehouse, "match_patch")
     judged = judge_updates(ledger.unseen(), warehouse["app_users"], warehouse["league_matches"], MATCH)

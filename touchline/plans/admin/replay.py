@@ -25,6 +25,7 @@ from touchline.operators.ordering import top_within
 from touchline.plans.admin import creates, patches
 from touchline.plans.admin.deletes import delete_requests
 from touchline.plans.admin.entities import MATCH, PLAYER, TEAM
+from touchline.plans.by_season import by_season
 from touchline.plans.fans import accounts, feed_upkeep, follows
 from touchline.plans.forecasts.training import both_models
 from touchline.plans.game import picks
@@ -271,5 +272,5 @@ def request_log_replay(spark: SparkSession, data_dir: str, model_dir: str, outpu
         pick_verdicts, follow_verdicts, *[table.verdicts for table in replayed.values()]
     )
     feeds = feed_upkeep.after_rebuild(warehouse, tables)
-    warehouse.commit(replace={**tables, **feeds.replace}, append=feeds.append)
+    warehouse.commit(replace={**by_season(warehouse, tables, arrange=False), **feeds.replace}, append=feeds.append)
     return warehouse["replay_verdicts"]

@@ -14,6 +14,7 @@ from touchline.functions.time import DUMP_TIME, moment
 from touchline.models.boosting import Boosting
 from touchline.models.season import SeasonModel
 from touchline.operators.ordering import numbered_within
+from touchline.plans.by_season import by_season
 from touchline.plans.forecasts.training import MATCH, MATCH_ANSWER, SEASON, SEASON_ANSWER, train_season_model, trained
 from touchline.plans.game.checks import OK, PREDICT_MATCH, PREDICT_SEASON, check_requests
 from touchline.plans.ingest.season import ingest
@@ -85,7 +86,8 @@ def match_forecast_refresh(
     forecasts = merged.filter("forecast is not null").select(
         "match_id", F.col("fresh").isNotNull().alias("refreshed"), "forecast.*"
     )
-    warehouse.commit(replace={"league_matches": merged.drop("fresh"), "match_forecasts": forecasts})
+    tables = {"league_matches": merged.drop("fresh"), "match_forecasts": forecasts}
+    warehouse.commit(replace=by_season(warehouse, tables, arrange=False))
     return warehouse["match_forecasts"].drop("score_home", "score_away")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.football import GOAL, is_played, total_goals
+from touchline.plans.by_season import by_season
 from touchline.plans.repeats import first_copies
 from touchline.sources.schemas import EVENT_IDENTITY
 from touchline.sources.scratch import materialize
@@ -39,7 +40,7 @@ def event_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Repair the event table by collapsing events that were stored more than once."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     repaired = materialize(first_copies(warehouse["match_events"]))
-    warehouse.commit(replace={"match_events": as_table("match_events", repaired)})
+    warehouse.commit(replace=by_season(warehouse, {"match_events": as_table("match_events", repaired)}, arrange=False))
     return repaired
 
 

@@ -12,6 +12,7 @@ from touchline.functions.rules import VALUE_RULES
 from touchline.operators.cascade import NULLED, effects
 from touchline.operators.joins import flag_found, union_all
 from touchline.plans.admin.catalog import row_counts
+from touchline.plans.by_season import by_season
 from touchline.plans.fans import feed_upkeep
 from touchline.sources.schemas import CASCADE, DATABASE_TABLES
 from touchline.sources.scratch import materialize
@@ -92,5 +93,6 @@ def catalog_repair(spark: SparkSession, data_dir: str, output_dir: str | None =
         raise RuntimeError(f"kept and dropped rows do not add up; has {data_dir} changed during the repair?")
     feeds = feed_upkeep.after_rebuild(warehouse, repaired)
     set_aside = {f"repair_rejects/{name}": rows for name, rows in rejects.items()}
-    warehouse.commit(replace={**repaired, **set_aside, **feeds.replace}, append=feeds.append)
+    changed = by_season(warehouse, repaired, arrange=False)
+    warehouse.commit(replace={**changed, **set_aside, **feeds.replace}, append=feeds.append)
     return union_all(effects({name: warehouse[f"repair_rejects/{name}"] for name in dumps}))

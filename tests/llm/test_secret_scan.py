@@ -26,9 +26,9 @@ IDENTIFIERS = """
 """.split()
 
 
-def by_patterns(text):
+def by_patterns(text, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -88,7 +88,7 @@ def test_sample_documents(spark, sample_dir, sample_rows):
     rows = secret_spans(spark, sample_dir).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        spans = by_patterns(texts[row.doc_id])
+        spans = by_patterns(texts[row.doc_id], whole_matches=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert [row.n_assign, row.n_access, row.n_hex] == [sum(s[0] == kind for s in spans) for kind, *_ in PATTERNS]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
@@ -96,6 +96,12 @@ def test_sample_documents(spark, sample_dir, sample_rows):
         assert bool(row.spans) == bool(spans)
 
 
+def test_the_listed_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    documents(spark, ['😀 Token = "abcdef" password=short']).write.parquet(str(tmp_path / "documents.parquet"))
+    checksum = hashlib.sha256(b"assign:2:17").hexdigest()
+    assert secret_spans(spark, str(tmp_path)).collect() == [(0, 1, 0, 0, checksum, "assign:2:17")]
+
+
 def test_random_spans_equal_those_of_two_plainly_counted_models(spark):
     chance, classes = random.Random(1), [ascii_lowercase, ascii_uppercase, digits, "/_-", "+="]
     randoms = ["".join(chance.choices(ascii_letters + digits + "+/", k=chance.randint(8, 30))) for _ in range(840)]

@@ -124,18 +124,23 @@ def _spans(text: Column, kind: str, pattern: str, secret_length: Callable[[Colum
 
 
 def find_secrets(
-    docs: DataFrame, model: SecretModel, threshold: float = THRESHOLD, min_token_length: int = MIN_TOKEN_LENGTH
+    docs: DataFrame,
+    model: SecretModel,
+    threshold: float = THRESHOLD,
+    min_token_length: int = MIN_TOKEN_LENGTH,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each secret in the whole `text`, by start and then as in `KINDS`.
 
     Offsets count code points from 0, and the end is exclusive. Spans of one kind never overlap; those of different
-    kinds may. The span of an assignment is its value. A null or empty text has an empty list. The models judge the
-    tokens of at least `min_token_length` characters; the lower that is, the more words look random by chance.
+    kinds may. The span of an assignment is its value, or with `whole_assignments` all from its name on. A null or empty
+    text has an empty list. The models judge the tokens of at least `min_token_length` characters; the lower that is,
+    the more words look random by chance.
     """
 
     def assigned_length(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, _ASSIGNMENT, 1))
-        return F.when(length >= MIN_ASSIGNED_LENGTH, length)
+        return F.when(length >= MIN_ASSIGNED_LENGTH, F.length(match) if whole_assignments else length)
 
     def length_if_random(token: Column) -> Column:
         return F.when(token.rlike("[A-Za-z]") & (randomness(token, model) >= threshold), F.length(token))

@@ -9,12 +9,15 @@ import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import islice
 
 import numpy as np
 
 _REFINEMENTS = 2
 # A search measures the distances to this many neighbouring planes at once, when it first needs one of them.
 _PLANES_AT_ONCE = 64
+_SHORT_SEARCH = 32
+_QUERIES_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -58,14 +61,34 @@ class Forest:
         """All leaves, the most promising first."""
         return (leaf for leaf, _ in self.leaves_by_cost(query))
 
+    def first_leaves(self, queries: np.ndarray, n_leaves: int) -> Iterator[np.ndarray]:
+        """For each query, the first `n_leaves` of its `search`.
+
+        A long search opens most of the forest, so its queue is filled with all leaves at once and then sorted.
+        """
+        n_trees, n_splits, dimensions = self.normals.shape
+        if n_leaves <= _SHORT_SEARCH:
+            yield from (np.array(list(islice(self.search(query), n_leaves))) for query in queries)
+            return
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            some = queries[start : start + _QUERIES_AT_ONCE]
+            products = some @ self.normals.reshape(-1, dimensions).T
+            margins = products.reshape(len(some), n_trees, n_splits) - self.offsets
+            costs = np.zeros((len(some), n_trees, 1))
+            for depth in range(n_splits.bit_length()):
+                level = margins[:, :, 2**depth - 1 : 2 ** (depth + 1) - 1]
+                children = [costs + np.square(crossed(level, 0)) for crossed in (np.maximum, np.minimum)]
+                costs = np.stack(children, axis=3).reshape(len(some), n_trees, -1)
+            yield from np.argsort(costs.reshape(len(some), -1), axis=1, kind="stable")[:, :n_leaves]
+
     def leaves_needed(self, queries: np.ndarray, wanted: Sequence[Sequence[Sequence[int]]], recall: float) -> int:
         """How many leaves a search must visit to find the share `recall` of the vectors that are `wanted`.
 
         These are given for each query, as their `leaves`.
         """
         needed = []
-        for query, own in zip(queries, wanted):
-            turn_of_leaf = np.argsort(list(self.search(query)))
+        for order, own in zip(self.first_leaves(queries, self.offsets.size + len(self.offsets)), wanted):
+            turn_of_leaf = np.argsort(order)
             needed.extend(turn_of_leaf[leaves].min() + 1 for leaves in own)
         return int(np.quantile(needed, recall, method="higher")) if needed else 1
 

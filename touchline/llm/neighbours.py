@@ -3,9 +3,11 @@
 The top of the forest is grown on a bounded sample, and every vector is then filed under its leaf in each tree. Crowded
 leaves get `subtrees`, so the forest grows with the table. A query takes leaves from the trees' shared priority queue
 and is sent to the vectors in them, which are ranked by exact distance. How many leaves it takes is measured beforehand,
-by holding a few vectors against all rows. On vectors without any structure it is a large share of all leaves.
+by holding a few vectors against all rows. On vectors without any structure it is a large share of all leaves. Such a
+long queue would cost far more in the subtrees than it spares, so it takes the leaves of the top whole.
 
 Vectors and queries meet by *branch*, a run of neighbouring leaves. A crowded branch is cut into tiles on both sides.
+Whole leaves of a large table are searched tree by tree, for what is no further than a query's neighbours so far.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, repeat
+from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +27,10 @@ from touchline.llm import subtrees
 from touchline.llm.forest import Forest, grow_forest
 from touchline.llm.frames import batch_function, sample_by_id
 from touchline.llm.numerics import matrix
+from touchline.llm.reranking import nearest_in_tile
 from touchline.operators.joins import counts_side_by_side, lookup_table, union_all
 from touchline.operators.ordering import top_within
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, stored_meanwhile
 
 N_TREES = 4
 LEAF_SIZE = 16
@@ -35,12 +39,14 @@ MAX_SAMPLE_ROWS = 36_000
 RECALL = 0.98
 N_PROBES = 200
 
-TILE_ROWS = 8_192
+# A side of a tile has about so many vectors, or so many components if the vectors are long.
+TILE_ROWS = 1 << 18
+TILE_VALUES = 1 << 24
+# A queue that goes through the subtrees makes the square of its length in rows, for each query and level.
+MAX_QUEUE_IN_SUBTREES = 32
 
 # A query names its leaves in a branch by the bits of one number.
 _BRANCH_LEAVES = subtrees.MAX_LEAVES
-_TRIAL_GROWTH = 8
-_QUERIES_AT_ONCE = 256
 _PAIRS = "query_id bigint, vec_id bigint, score double"
 
 
@@ -48,14 +54,33 @@ _PAIRS = "query_id bigint, vec_id bigint, score double"
 class VectorIndex:
     """A forest, all vectors with their `leaves` in it, and up to `N_PROBES` of them that it was not grown on.
 
-    `levels` has the subtrees below the forest, and `filed` each vector once per tree with its last `leaf`.
+    The subtrees below the forest are grown when they are first needed.
     """
 
     forest: Forest
     rows: DataFrame
     probes: np.ndarray
-    levels: Sequence[DataFrame]
-    filed: DataFrame
+    leaf_size: int
+    max_leaf_rows: int
+
+    @property
+    def in_forest(self) -> DataFrame:
+        """Each vector once per tree, with its `leaf` above the subtrees."""
+        return self.rows.select("vec_id", "embedding", F.explode(F.col("leaves").cast("array<bigint>")).alias("leaf"))
+
+    @cached_property
+    def _grown(self) -> tuple[list[DataFrame], DataFrame]:
+        return subtrees.grow(self.in_forest, self.leaf_size, self.max_leaf_rows)
+
+    @property
+    def levels(self) -> Sequence[DataFrame]:
+        """The subtrees below the forest."""
+        return self._grown[0]
+
+    @property
+    def filed(self) -> DataFrame:
+        """Each vector once per tree, with its last `leaf`."""
+        return self._grown[1]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -90,8 +115,7 @@ def build_index(
 
     leaves = batch_function(usable, lambda: leaves_of, "array<int>")("embedding")
     rows = materialize(usable.withColumn("leaves", leaves))
-    filed = rows.select("vec_id", "embedding", F.explode(F.col("leaves").cast("array<bigint>")).alias("leaf"))
-    return VectorIndex(forest, rows, sample[1::2][:N_PROBES], *subtrees.grow(filed, leaf_size, max_leaf_rows))
+    return VectorIndex(forest, rows, sample[1::2][:N_PROBES], leaf_size, max_leaf_rows)
 
 
 def _true_neighbours(index: VectorIndex, k: int) -> list[Row]:
@@ -124,91 +148,67 @@ def _queue(queries: DataFrame, index: VectorIndex, n_leaves: int) -> DataFrame:
     return subtrees.descend(queries.select("query_id", "query", F.inline(routed)), index.levels, n_leaves)
 
 
-def leaves_to_visit(index: VectorIndex, k: int, recall: float = RECALL) -> int:
-    """How many leaves the index's probes need for the share `recall` of their true `k` nearest among all rows."""
+def _search_depth(index: VectorIndex, k: int, recall: float) -> tuple[int, bool]:
+    """`leaves_to_visit`, and whether these are leaves below the subtrees."""
     nearest = _true_neighbours(index, k) if len(index.probes) else []
     wanted = [[] for _ in index.probes]
     for row in nearest:
         wanted[row.probe].append(row.leaves)
     n_leaves = index.forest.leaves_needed(index.probes, wanted, recall)
-    if not (index.levels and nearest):
-        return n_leaves
+    if not (nearest and n_leaves <= MAX_QUEUE_IN_SUBTREES and index.levels):
+        return n_leaves, False
     spark = index.rows.sparkSession
     probes = spark.createDataFrame(list(enumerate(index.probes.tolist())), "query_id bigint, query array<double>")
     pairs = {(row.probe, row.vec_id) for row in nearest}
     sought = F.broadcast(spark.createDataFrame(list(pairs), "query_id bigint, vec_id bigint"))
     homes = lookup_table(index.filed.join(sought, "vec_id").select("query_id", "vec_id", "leaf").distinct())
-    n_needed, turns = math.ceil(recall * len(pairs)), []
-    while len(turns) < n_needed:
-        n_leaves *= _TRIAL_GROWTH
-        reached = _queue(probes, index, n_leaves).join(homes, ["query_id", "leaf"])
-        turns = sorted(turn for *_, turn in reached.groupBy("query_id", "vec_id").min("turn").collect())
-    return turns[n_needed - 1]
+    reached = _queue(probes, index, MAX_QUEUE_IN_SUBTREES).join(homes, ["query_id", "leaf"])
+    turns = sorted(turn for *_, turn in reached.groupBy("query_id", "vec_id").min("turn").collect())
+    n_needed = math.ceil(recall * len(pairs))
+    return (turns[n_needed - 1], True) if len(turns) >= n_needed else (n_leaves, False)
 
 
-def _visits(queries: DataFrame, index: VectorIndex, n_leaves: int) -> DataFrame:
-    """Each query once for each `branch` in which it visits leaves, with these as the bits of `leaves`."""
+def leaves_to_visit(index: VectorIndex, k: int, recall: float = RECALL) -> int:
+    """How many leaves the index's probes need for the share `recall` of their true `k` nearest among all rows.
+
+    These are leaves below the subtrees if `MAX_QUEUE_IN_SUBTREES` of them are enough, and else those of the forest.
+    """
+    return _search_depth(index, k, recall)[0]
+
+
+def _routes(queries: DataFrame, index: VectorIndex, n_leaves: int, in_subtrees: bool) -> DataFrame:
+    """Each query with its `route`: every `branch` in which it visits leaves, with these as the bits of `leaves`."""
     forest, dimensions = index.forest, index.forest.normals.shape[2]
     usable = _usable(queries).filter(F.size("embedding") == dimensions).toDF("query_id", "query")
-    if index.levels:
+    if in_subtrees:
         by_branch = _queue(usable, index, n_leaves).groupBy("query_id", "query", _branch())
-        return materialize(by_branch.agg(F.expr(f"bit_or(shiftleft(1L, int(leaf % {_BRANCH_LEAVES}))) as leaves")))
+        visits = by_branch.agg(F.expr(f"bit_or(shiftleft(1L, int(leaf % {_BRANCH_LEAVES}))) as leaves"))
+        return materialize(visits.selectExpr("query_id", "query", "array(struct(branch, leaves)) as route"))
 
-    def route(query: np.ndarray) -> list[tuple[int, int]]:
-        branches, leaves = np.divmod(list(islice(forest.search(query), n_leaves)), _BRANCH_LEAVES)
+    def route(visited: np.ndarray) -> list[tuple[int, int]]:
+        branches, leaves = np.divmod(visited, _BRANCH_LEAVES)
         bits = np.zeros(branches.max() + 1, np.int64)
         np.bitwise_or.at(bits, branches, 1 << leaves)
         return [visit for visit in enumerate(bits.tolist()) if visit[1]]
 
     def routes(batch: pa.Array) -> pa.Array:
         visit = pa.struct({"branch": pa.int64(), "leaves": pa.int64()})
-        return pa.array(list(map(route, matrix(batch, dimensions))), pa.list_(visit))
+        return pa.array(list(map(route, forest.first_leaves(matrix(batch, dimensions), n_leaves))), pa.list_(visit))
 
     routed = batch_function(usable, lambda: routes, "array<struct<branch: bigint, leaves: bigint>>")("query")
-    return materialize(usable.withColumn("route", routed)).select("query_id", "query", F.inline("route"))
+    return materialize(usable.withColumn("route", routed))
 
 
 def _branch() -> Column:
     return F.expr(f"leaf div {_BRANCH_LEAVES}").alias("branch")
 
 
-def _nearest_in_tile(filed: pa.Table, visits: pa.Table, k: int) -> Iterator[tuple[int, int, float]]:
-    """Each query's `k` nearest in the leaves that it visits.
-
-    Matrix products give the distances quickly but with rounding errors. All that might be among the nearest in spite of
-    these are measured again, from the differences.
-    """
-    filed, dimensions = filed.sort_by("leaf"), len(filed["embedding"][0])
-    ids, vectors = filed["vec_id"].to_numpy(), matrix(filed["embedding"], dimensions)
-    bounds = np.searchsorted(filed["leaf"].to_numpy() % _BRANCH_LEAVES, np.arange(_BRANCH_LEAVES + 1))
-    squares = np.square(vectors).sum(axis=1)
-    last_place = min(k + len(ids) - len(np.unique(ids)), len(ids)) - 1
-    for part in visits.to_batches(_QUERIES_AT_ONCE):
-        queries, wanted = matrix(part["query"], dimensions), part["leaves"].to_numpy()
-        rough = np.full((len(queries), len(ids)), np.inf)
-        for leaf in np.flatnonzero(np.diff(bounds)):
-            visitors, inside = np.flatnonzero((wanted >> leaf) & 1), slice(bounds[leaf], bounds[leaf + 1])
-            rough[visitors, inside] = squares[inside] - 2 * queries[visitors] @ vectors[inside].T
-        for query_id, query, estimates in zip(part["query_id"].to_pylist(), queries, rough):
-            estimates[ids == query_id] = np.inf
-            rounding = 1e-15 * dimensions * (squares.max() + query @ query)
-            close = np.flatnonzero(estimates < np.partition(estimates, last_place)[last_place] + rounding)
-            distances = np.sqrt(np.square(vectors[close] - query).sum(axis=1))
-            best = np.lexsort([ids[close], distances])[: last_place + 1]
-            yield from zip(repeat(query_id), ids[close[best]].tolist(), distances[best].tolist())
-
-
-def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, recall: float = RECALL) -> DataFrame:
-    """`query_id`, `rank` from 1, `vec_id` and the distance as `score` for the `k` nearest found for each query.
-
-    `queries` has `vec_id` and `embedding`; those that `build_index` would leave out get no rows. A query does not find
-    its own id. Ties go to the smaller `vec_id`, and an id that is repeated counts once, at its smallest distance.
-    """
-    n_leaves = leaves_to_visit(index, k, recall)
-    sides = {"filed_tile": index.filed.select("*", _branch()), "visit_tile": _visits(queries, index, n_leaves)}
+def _candidates(filed: DataFrame, visits: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    """Each visit's `k` nearest within its `reach`, from every tile of its branch."""
+    sides = {"filed_tile": filed, "visit_tile": visits}
     tiles = lookup_table(
         counts_side_by_side(["branch"], **sides)
-        .withColumns({side: F.ceil(F.col(side) / TILE_ROWS) for side in sides})
+        .withColumns({side: F.ceil(F.col(side) / tile_rows) for side in sides})
         .filter(F.least(*sides) > 0)
     )
 
@@ -221,16 +221,47 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, reca
             .groupBy("branch", *sides)
         )
 
-    def rerank(filed: pa.Table, visits: pa.Table) -> pa.Table:
-        found = list(_nearest_in_tile(filed, visits, k)) if len(filed) else []
-        pair = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-        return pa.Table.from_struct_array(pa.array(found, pair))
-
     meetings = tiled("filed_tile", "visit_tile", "vec_id").cogroup(tiled("visit_tile", "filed_tile", "query_id"))
-    once = meetings.applyInArrow(rerank, _PAIRS).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    return meetings.applyInArrow(lambda vectors, queries: nearest_in_tile(vectors, queries, k), _PAIRS)
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    once = pairs.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     return top_within(once, ["query_id"], ["score", "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
 
 
+def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, recall: float = RECALL) -> DataFrame:
+    """`query_id`, `rank` from 1, `vec_id` and the distance as `score` for the `k` nearest found for each query.
+
+    `queries` has `vec_id` and `embedding`; those that `build_index` would leave out get no rows. A query does not find
+    its own id. Ties go to the smaller `vec_id`, and an id that is repeated counts once, at its smallest distance.
+    """
+    n_trees, n_splits, dimensions = index.forest.normals.shape
+    tile_rows = min(TILE_ROWS, TILE_VALUES // dimensions + 1)
+    n_leaves, in_subtrees = _search_depth(index, k, recall)
+    routes = _routes(queries, index, n_leaves, in_subtrees)
+    filed = (index.filed if in_subtrees else index.in_forest).select(
+        "vec_id", "embedding", _branch(), (F.col("leaf") % _BRANCH_LEAVES).alias("leaf")
+    )
+
+    def searched(routed: DataFrame, reach: Column = F.lit(math.inf), branches: Column = F.lit(True)) -> DataFrame:
+        visits = routed.select("query_id", "query", reach.alias("reach"), F.inline("route"))
+        return _candidates(filed.filter(branches), visits.filter(branches), k, tile_rows)
+
+    if in_subtrees or index.rows.count() <= tile_rows:
+        return _ranked(searched(routes), k)
+    # Only one tree's copy of the vectors is on disk at a time. The first leaf alone already rules out most vectors.
+    found = searched(_routes(queries, index, 1, False))
+    for tree in range(n_trees):
+        with stored_meanwhile(_ranked(found, k)) as stored:
+            so_far = materialize(stored)
+        bounded = routes.join(so_far.filter(F.col("rank") == k).select("query_id", "score"), "query_id", "left")
+        in_tree = F.expr(f"branch * {_BRANCH_LEAVES} div {n_splits + 1}") == tree
+        closer = searched(materialize(bounded), F.coalesce("score", F.lit(math.inf)), in_tree)
+        found = closer.unionByName(so_far.drop("rank"))
+    return _ranked(found, k)
+
+
 def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = RECALL) -> DataFrame:
     """`nearest_neighbours` for queries of any lengths, each among all `vectors` of its own length."""
     lengths = [length for (length,) in _usable(queries).select(F.size("embedding")).distinct().collect()]

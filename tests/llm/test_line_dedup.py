@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -123,6 +124,26 @@ def test_comparisons_grow_in_proportion_to_unlike_lines_that_share_their_constan
     assert 0 < counts[1000] < 20_000 and counts[2000] < 2.2 * counts[1000]
 
 
+def test_no_copy_of_the_texts_stays_in_shuffle_files_when_nothing_can_be_broadcast(spark, prose, monkeypatch):
+    def shuffle_files():
+        return {path for folder in blocks.localDirsString() for path in Path(folder).glob("*/shuffle_*.data")}
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    texts = [f"It was {prose(3000)}" for _ in range(100)]
+    before = shuffle_files()
+    result = drop_recurring_lines(documents(spark, [f"{text}\nMenu" for text in texts]))
+    assert sum(path.stat().st_size for path in shuffle_files() - before if path.exists()) < sum(map(len, texts)) / 10
+    assert column(result, "text") == texts
+
+
+def test_crowded_leaves_and_repeated_rows_give_the_same_heads(spark, monkeypatch):
+    _, shapes = shapes_frame(spark, [random_lines(30, 1, 1, 1, 99), random_lines(4, 1, 1, 1, 99), [(1, 2, 3, 4)]])
+    expected = dict(line_heads.find_heads(shapes, 0.7).collect())
+    monkeypatch.setattr(line_heads, "MAX_SHAPES_IN_ONE_TASK", 10)
+    assert dict(line_heads.find_heads(shapes.union(shapes), 0.7).collect()) == expected != {}
+
+
 def test_copies_count_once_and_the_first_document_may_keep_its_lines(spark, prose):
     copied, shared, endings = f"{prose(20)}\n{prose(20)}", prose(20), [prose(5) for _ in range(3)]
     versions = [f"{shared}\n{ending}" for ending in endings]

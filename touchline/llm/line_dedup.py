@@ -9,11 +9,14 @@ Lines are parsed as a log parser with a tree of fixed depth does (He et al., "Dr
    a group differ are the variables of the group's *template*.
 
 Unlike in a log parser, the order of the lines does not matter; `line_heads` finds the heads. Only the distinct lines of
-busy leaves are taken apart into tokens. The texts are shuffled once, to meet the numbers of their dropped lines.
+busy leaves are taken apart into tokens. Until then a line travels as a few hashes. The texts are shuffled twice, to
+meet the numbers of these lines and of the dropped ones, and the first shuffle is freed before the second.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,9 +24,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.arrays import bind
 from touchline.llm.frames import whole_text
-from touchline.llm.line_heads import compare, find_heads
-from touchline.operators.joins import look_up, union_all, unused_name
-from touchline.session import concurrently
+from touchline.llm.line_heads import compare, find_heads, shapes_among
+from touchline.operators.joins import broadcast_if_few, union_all, unused_name
 from touchline.sources.scratch import materialize_compact, stored_meanwhile
 
 WILDCARD = "<*>"
@@ -65,7 +67,7 @@ def _document() -> Column:
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line that is not blank, `masked`, with its hash as `shape` and its `ways` by number of wildcards."""
+    """Each line that is not blank, with its hash once masked as `shape`, and its `ways` by number of wildcards."""
     n_blanks = F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(" ")))
     leading = F.split(F.substring_index("masked", " ", 2 * tree.leading_tokens), " ")
     depths = range(tree.leading_tokens + 1)
@@ -76,43 +78,95 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         .filter(F.col("line").rlike(r"\S"))
         .select("document", "line_no", _masked(F.col("line")).alias("masked"))
         .withColumns({"n_blanks": n_blanks, "leading": leading})
-        .select("document", "line_no", "masked", F.xxhash64("masked").alias("shape"), ways.alias("ways"))
+        .select("document", "line_no", F.xxhash64("masked").alias("shape"), ways.alias("ways"))
     )
 
 
-def _in_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines that share one of their ways with enough other texts, with the first such as their `leaf`."""
-    ways = lines.select("document.content", F.posexplode("ways").alias("depth", "leaf"))
-    leaves = ways.groupBy("depth", "leaf").agg((F.count_distinct("content") >= tree.min_docs).alias("is_busy"))
-    busy, arrived = materialize_compact(leaves.filter("is_busy")), []
-    for depth in range(tree.leading_tokens + 1):
-        level = busy.filter(F.col("depth") == depth).drop("depth")
-        tried = look_up(lines.withColumn("leaf", F.col("ways")[depth]), level, ["leaf"], spread_by="document")
-        arrived.append(tried.filter("is_busy").drop("is_busy", "ways"))
-        lines = tried.filter("is_busy is null").drop("is_busy")
-    return union_all(arrived)
-
-
-def _mine(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The lines that may recur, each with its `shape` and `head`, the recurring templates by head, and the shapes."""
-    hashes = F.transform(F.split("masked", " "), lambda token: F.hash(token))
-    with stored_meanwhile(_parsed_lines(docs, tree)) as lines:
-        busy = _in_leaves(lines, tree)
-        distinct = busy.groupBy("leaf", "shape", "masked").agg(F.count("*").alias("n"))
-        wanted = [distinct.withColumn("hashes", hashes).drop("masked"), busy.select("document", "line_no", "shape")]
-        shapes, placed = concurrently(docs.sparkSession, materialize_compact, wanted)
-    members = look_up(placed, find_heads(shapes, tree.similarity), ["shape"], spread_by="document").select(
-        "document", "line_no", "shape", F.coalesce("head", "shape").alias("head")
+def _ways(lines: DataFrame) -> DataFrame:
+    return lines.select("document.*", "line_no", "shape", F.posexplode("ways").alias("depth", "leaf"))
+
+
+def _busy_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each `leaf` to which the lines of enough different texts have a way."""
+    counted = _ways(lines).groupBy("leaf").agg(F.count_distinct("content").alias("n_docs"))
+    return counted.filter(F.col("n_docs") >= tree.min_docs).select("leaf")
+
+
+def _in_leaves(lines: DataFrame, busy: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each `shape` that has a busy way, with the first such as `leaf`, its `n` lines, and where one of these is."""
+    # All lines of a shape have the same ways, so each busy one counts them all.
+    n_lines = F.array_max(F.array(*[F.count_if(F.col("depth") == depth) for depth in range(tree.leading_tokens + 1)]))
+    example = F.struct(F.min_by("doc_id", "content").alias("doc_id"), F.min("content").alias("content"))
+    return (
+        _ways(lines)
+        .join(broadcast_if_few(busy), "leaf", "left_semi")
+        .groupBy("shape")
+        .agg(
+            F.min_by("leaf", "depth").alias("leaf"),
+            n_lines.alias("n"),
+            example.alias("document"),
+            F.min_by("line_no", "content").alias("line_no"),
+        )
     )
-    templates = (
+
+
+def _by_example(shapes: DataFrame) -> DataFrame:
+    """For each `document`, the shapes whose tokens are `wanted` from it."""
+    return shapes.groupBy("document").agg(F.collect_list(F.struct("line_no", "leaf", "shape", "n")).alias("wanted"))
+
+
+def _with_tokens(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The `wanted` shapes with the `hashes` of their tokens. A repeated row of `docs` repeats its shapes."""
+
+    def picked(lines: Column) -> Column:
+        return F.transform("wanted", lambda shape: shape.withField("line", F.get(lines, shape.line_no)))
+
+    return (
+        docs.select(_document().alias("document"), "text")
+        .join(wanted.hint("shuffle_hash"), "document")
+        .select(F.inline_outer(bind(F.split("text", "\n"), picked)))
+        .withColumn("hashes", F.transform(F.split(_masked(F.col("line")), " "), lambda token: F.hash(token)))
+        .select("leaf", "shape", "n", "hashes")
+    )
+
+
+def _may_recur(shapes: DataFrame, heads: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `head` of each `shape` that is frequent by itself or has to do with another. That may be the shape itself."""
+    frequent = shapes.filter(F.col("n") >= tree.min_docs).select("shape")
+    involved = union_all([heads, heads.select(F.col("head").alias("shape")), frequent])
+    return involved.groupBy("shape").agg(F.coalesce(F.max("head"), "shape").alias("head"))
+
+
+def _templates(members: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each recurring template's `head`, its `n_docs`, and where its `first` line is."""
+    return (
         members.groupBy("head", F.col("document.content").alias("content"))
         .agg(F.min(F.struct("document", "line_no")).alias("first"))
         .groupBy("head", F.pmod("content", F.lit(_SALTS_PER_TEMPLATE)))
         .agg(F.count("*").alias("n_docs"), F.min("first").alias("first"))
         .groupBy("head")
         .agg(F.sum("n_docs").alias("n_docs"), F.min("first").alias("first"))
+        .filter(F.col("n_docs") >= tree.min_docs)
     )
-    return members, templates.filter(F.col("n_docs") >= tree.min_docs), shapes
+
+
+@contextmanager
+def _mined(docs: DataFrame, tree: TemplateTree) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
+    """The lines that may recur, each with its `shape` and `head`, the recurring templates by head, and the shapes.
+
+    All are removed after the block.
+    """
+    with ExitStack() as steps:
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return steps.enter_context(stored_meanwhile(rows))
+
+        lines = stored(_parsed_lines(docs, tree))
+        placed = stored(_in_leaves(lines, stored(_busy_leaves(lines, tree)), tree))
+        shapes = stored(_with_tokens(stored(_by_example(placed)), docs))
+        heads = stored(_may_recur(placed, find_heads(shapes, tree.similarity), tree))
+        members = stored(lines.drop("ways").join(broadcast_if_few(heads), "shape"))
+        yield members, stored(_templates(members, tree)), shapes
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -134,8 +188,10 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     examples = docs.select(_document().alias("document"), "text").select(
         "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    members, templates, shapes = _mine(docs, tree)
-    pairs = materialize_compact(members.filter("shape != head").select("shape", "head").distinct())
+    with _mined(docs, tree) as (members, templates, shapes):
+        pairs = materialize_compact(members.filter("shape != head").select("shape", "head").distinct())
+        shapes = shapes_among(shapes, pairs.select(F.explode(F.array("shape", "head")).alias("shape")))
+        templates = materialize_compact(templates)
     variables = (
         compare(pairs, shapes)
         .select("head", F.explode("differences").alias("place"))
@@ -161,13 +217,14 @@ def drop_recurring_lines(
     text that exists in many versions is not lost altogether. All rows stay, even if nothing is left of their text.
     Blank lines and null texts are never changed, and repeated rows are all changed alike.
     """
-    members, templates, _ = _mine(docs, tree)
-    firsts = templates.select("head", F.col("first.document.content").alias("first_content"))
-    dropped = look_up(members, firsts, ["head"], spread_by="document").dropna(subset="first_content")
-    if keep_first:
-        dropped = dropped.filter("document.content != first_content")
     document, numbers = unused_name(docs, "_document"), unused_name(docs, "_line_numbers")
-    by_document = dropped.groupBy(F.col("document").alias(document)).agg(F.collect_set("line_no").alias(numbers))
+    with _mined(docs, tree) as (members, templates, _):
+        firsts = templates.select("head", F.col("first.document.content").alias("first_content"))
+        dropped = members.join(broadcast_if_few(firsts), "head")
+        if keep_first:
+            dropped = dropped.filter("document.content != first_content")
+        by_document = dropped.groupBy(F.col("document").alias(document)).agg(F.collect_set("line_no").alias(numbers))
+        by_document = materialize_compact(by_document)
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -178,7 +235,7 @@ def drop_recurring_lines(
     # The line numbers grow with the corpus, so they are never broadcast. Stored, they let adaptive execution split a
     # hot document, and a hash join spares sorting the texts.
     return (
-        docs.join(materialize_compact(by_document).hint("shuffle_hash"), _document() == F.col(document), "left")
+        docs.join(by_document.hint("shuffle_hash"), _document() == F.col(document), "left")
         .withColumns({"text": F.coalesce(shortened, "text"), **counted})
         .drop(document, numbers)
     )

@@ -16,15 +16,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import broadcast_if_few, look_up, lookup_table, union_all
+from touchline.operators.joins import broadcast_if_few, look_up, union_all
 from touchline.operators.ordering import top_within
-from touchline.sources.scratch import materialize_compact
+from touchline.sources.scratch import materialize, materialize_compact, stored_meanwhile
 
 # Each pass takes more probes of either kind, up to the most that Spark picks before a shuffle. Passes are not limited.
 FIRST_PROBES = 2
 PROBES_GROWTH = 32
 MOST_PROBES = 1000
 
+# The bands of a leaf with no more shapes than this are counted within one task.
+MAX_SHAPES_IN_ONE_TASK = 1000
+
+_HASHES_PER_TASK = 5_000_000
 # A cell is divided if that leaves no more than this share of its comparisons.
 _WORTHWHILE_SHARE = 0.5
 # A row of a broadcast table takes about as much room as this many hashes.
@@ -36,20 +40,43 @@ def _max_differences(similarity: float) -> Column:
     return F.size("hashes") - F.ceil(similarity * F.size("hashes")).cast("int")
 
 
+def shapes_among(shapes: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One stored row of `shapes` for each `shape` that is `chosen`."""
+    with stored_meanwhile(chosen.select("shape").distinct()) as distinct:
+        rows = shapes.join(broadcast_if_few(distinct), "shape", "left_semi").select("leaf", "shape", "n", "hashes")
+        with stored_meanwhile(rows) as kept, stored_meanwhile(kept.distinct()) as once:
+            return materialize(once)
+
+
 def _not_alone(shapes: DataFrame, similarity: float) -> DataFrame:
     """A first cut that is cheaper than counting tokens: the shapes that have a band of tokens in common with another.
 
-    Tokens are dealt into one more band than may differ, so a shape without such a band resembles none.
+    Tokens are dealt into one more band than may differ, so a shape without such a band resembles none. A row for each
+    band would outweigh the text, so bands travel to their leaf as lists. Only a crowded leaf is spread band by band.
     """
-    n_bands = _max_differences(similarity) + 1
 
     def band(first: Column) -> Column:
-        places = F.sequence(first, F.size("hashes") - 1, n_bands)
-        return F.xxhash64("leaf", first, F.transform(places, lambda place: F.get("hashes", place)))
+        places = F.sequence(first, F.size("hashes") - 1, "n_bands")
+        return F.hash(first, F.transform(places, lambda place: F.get("hashes", place)))
+
+    def banded(how: str) -> DataFrame:
+        own = shapes.join(crowded, "leaf", how).withColumn("n_bands", _max_differences(similarity) + 1)
+        return own.select("leaf", "shape", F.transform(F.sequence(F.lit(0), F.col("n_bands") - 1), band).alias("bands"))
+
+    def by_band(rows: DataFrame) -> DataFrame:
+        return rows.select("leaf", "shape", F.explode_outer("bands").alias("band"))
 
-    banded = shapes.select("shape", F.explode(F.transform(F.sequence(F.lit(0), n_bands - 1), band)).alias("band"))
-    shared = look_up(banded, banded.groupBy("band").count().filter("count > 1"), ["band"], spread_by="shape")
-    return shapes.join(lookup_table(shared.dropna(subset="count").select("shape").distinct()), "shape")
+    sizes = shapes.groupBy("leaf").agg(F.count("*").alias("n_shapes"), F.sum(F.size("hashes")).alias("n_hashes"))
+    with stored_meanwhile(sizes) as leaves:
+        crowded = broadcast_if_few(leaves.filter(F.col("n_shapes") > MAX_SHAPES_IN_ONE_TASK).select("leaf"))
+        n_tasks = (leaves.agg(F.sum("n_hashes")).first()[0] or 0) // _HASHES_PER_TASK
+        n_tasks = max(n_tasks, shapes.sparkSession.sparkContext.defaultParallelism)
+        together = by_band(banded("left_anti").repartition(n_tasks, "leaf"))
+        together = together.withColumn("count", F.count("*").over(Window.partitionBy("band", "leaf")))
+        spread = by_band(banded("left_semi"))
+        with stored_meanwhile(spread.groupBy("band", "leaf").count().filter("count > 1")) as shared:
+            counted = union_all([together, spread.join(broadcast_if_few(shared), ["band", "leaf"])])
+            return shapes_among(shapes, counted.filter("count > 1"))
 
 
 def compare(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -119,9 +146,9 @@ def _divide(waiting: DataFrame, shapes: DataFrame, similarity: float, crowd: int
 def find_heads(shapes: DataFrame, similarity: float) -> DataFrame:
     """For each `shape` that has the share `similarity` of its tokens from higher ones: the highest, as `head`.
 
-    `shapes` is stored and has `leaf`, `shape`, `hashes` and `n`. The shapes of a leaf are equally long.
+    `shapes` is stored and has `leaf`, `shape`, `hashes` and `n`. The shapes of a leaf are equally long. Rows may repeat.
     """
-    shapes = materialize_compact(_not_alone(shapes, similarity))
+    shapes = _not_alone(shapes, similarity)
     ranked = shapes.selectExpr("leaf as cell", "shape", "struct(n, shape) as rank", "struct(n, shape) as best")
     waiting, n_probes = _open_cells(ranked), FIRST_PROBES
     matches = [ranked.selectExpr("shape", "rank as leader").limit(0)]

@@ -13,7 +13,10 @@ from touchline.sources import files
 
 ROWS_PER_FILE = 20_000
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _CHOOSING_FOLDER = threading.Lock()
+_FREEING_SHUFFLES = threading.RLock()
 
 
 def scratch_dir(spark: SparkSession) -> str:
@@ -65,10 +68,26 @@ def materialize_by(rows: DataFrame, column: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A write in the block frees its shuffle files as it ends, and not whenever the driver collects its garbage."""
+    with _FREEING_SHUFFLES:
+        before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
-    """Large `rows` as Parquet that is removed after the block, so materialize what you derive from them within it."""
+    """Large `rows` as Parquet that is removed after the block, so materialize what you derive from them within it.
+
+    The shuffles that made the rows are freed at once, so a chain of such steps needs only the disk of its largest.
+    """
     spark = rows.sparkSession
     with files.temporary_path(spark, scratch_dir(spark)) as path:
-        rows.write.parquet(path)
+        with _freeing_shuffles(spark):
+            rows.write.parquet(path, compression="zstd")
         yield spark.read.schema(rows.schema).parquet(path)

@@ -42,6 +42,13 @@ def test_bucketed_tables_join_without_a_shuffle_and_crowded_matches_are_kept_apa
     assert Warehouse(spark, odd_dir, output_dir).n_commits == 1
 
 
+def test_buckets_stay_small_as_the_tables_outgrow_the_cores(spark):
+    n_rows = spark.sparkContext.defaultParallelism * 500_000
+    tables = dict.fromkeys(match_log.MATCH_TABLES, spark.range(n_rows).selectExpr("id div 100 as match_id"))
+    arranged = match_log.arranged_by_match(tables)
+    assert all(3 * n_rows / arranged[match_log.BUCKETED + name].count <= 1_000_000 for name in tables)
+
+
 def test_a_few_matches_are_read_from_a_few_pages(spark, large_dir, output_dir):
     match_log.player_match_log(spark, large_dir, output_dir)
     records = match_log.match_records(spark, output_dir, "17,50000")

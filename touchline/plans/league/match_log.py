@@ -7,6 +7,7 @@ one task would clog its bucket, so it is kept apart under `by_match/crowded/` an
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,8 @@ from touchline.sources.warehouse import Tables, Warehouse, conform
 MATCH_TABLES = ("league_matches", "match_lineups", "match_events")
 BUCKETED, CROWDED = "by_match/", "by_match/crowded/"
 
-ROWS_PER_BUCKET = 20_000_000
+# One task sorts and groups a whole bucket.
+ROWS_PER_BUCKET = 1_000_000
 MAX_ROWS_PER_MATCH = 10_000
 # The most that Spark allows by default.
 MAX_BUCKETS = 100_000
@@ -34,7 +36,8 @@ def arranged_by_match(tables: Tables) -> dict[str, DataFrame | Buckets]:
     """All rows of the `MATCH_TABLES`, in the tables to publish."""
     ids = union_all(tables[name].select("match_id") for name in MATCH_TABLES)
     crowded = lookup_table(ids.groupBy("match_id").count().filter(F.col("count") > MAX_ROWS_PER_MATCH))
-    n_buckets = min(max(ids.count() // ROWS_PER_BUCKET, ids.sparkSession.sparkContext.defaultParallelism), MAX_BUCKETS)
+    cores = ids.sparkSession.sparkContext.defaultParallelism
+    n_buckets = min(max(math.ceil(ids.count() / ROWS_PER_BUCKET), cores), MAX_BUCKETS)
 
     def part(name: str, how: str) -> DataFrame:
         return tables[name].join(crowded, "match_id", how).select(*tables[name].columns)

@@ -13,6 +13,7 @@ from tests.support.tables import assert_same, by, only, rows, run_sql, write_tab
 from touchline.cli import build_parser
 from touchline.functions.features import MATCH_FEATURES
 from touchline.functions.football import PROBABILITIES
+from touchline.models import boosting
 from touchline.models.boosting import Boosting
 from touchline.models.match import MatchModel
 from touchline.models.versions import ModelFolder, ModelNotFound
@@ -184,6 +185,23 @@ def test_season_models_train_on_a_file_without_ids(spark, odd_dir, tmp_path):
     assert reports.season_model_report(spark, str(tmp_path / "model")).count() == 2
 
 
+def test_training_takes_no_more_tasks_than_cores_however_many_examples(spark, monkeypatch):
+    cores, partitions, fit = spark.sparkContext.defaultParallelism, [], MatchModel.estimator_type.fit
+
+    def counting(estimator, examples):
+        partitions.append(examples.rdd.getNumPartitions())
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(boosting, "EXAMPLES_PER_PARTITION", 10)
+    monkeypatch.setattr(boosting, "shuffle_partitions", lambda _: 4 * cores)
+    monkeypatch.setattr(MatchModel.estimator_type, "fit", counting)
+    columns = "id as match_id", "double(id % 3) as lead", "substr('ADH', int(id % 3) + 1, 1) as result"
+    examples = spark.range(100 * cores).selectExpr(*columns)
+    model = MatchModel.fit(examples, QUICK, ["lead"])
+    assert partitions == [cores, cores]
+    assert model.score(examples).filter("model_outcome != result").isEmpty()
+
+
 def test_a_missing_feature_counts_as_zero(spark, small_models):
     model = ModelFolder(spark, MatchModel, small_models).model()
     zeros = spark.createDataFrame([(1, *[0.0] * len(MATCH_FEATURES))], ["id", *MATCH_FEATURES])

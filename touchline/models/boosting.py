@@ -56,7 +56,7 @@ class BoostedModel:
         if not count:
             raise ValueError(f"there are no examples to train the {cls.kind} model on")
         # A layout that does not depend on the input files makes the scaling and the trees the same from run to run.
-        partitions = min(math.ceil(count / EXAMPLES_PER_PARTITION), shuffle_partitions(examples.sparkSession))
+        partitions = _partitions(examples.sparkSession, count)
         examples = materialize(examples.repartition(partitions, key).sortWithinPartitions(key))
         scaling = Scaling.fit(examples, features)
         labels = [target.cast("double").alias(f"_{name}") for name, target in targets.items()]
@@ -116,5 +116,11 @@ class BoostedModel:
         return cls(Scaling(**saved["scaling"]), dict(zip(saved["ensembles"], ensembles)), Boosting(**saved["boosting"]))
 
 
+def _partitions(spark: SparkSession, n_examples: int) -> int:
+    """One wave of tasks at most: in each of the thousands of stages, every further task only adds its own overhead."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(math.ceil(n_examples / EXAMPLES_PER_PARTITION), shuffle_partitions(spark), cores)
+
+
 def _vector(scaling: Scaling) -> Column:
     return array_to_vector(F.array(*scaling.scaled()))

@@ -8,7 +8,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.frames import assert_awkward_columns_kept, with_awkward_columns
+from tests.support.disk import shuffle_files, total_size
 from touchline.llm.jobs import DEFAULT_TOKENIZER
+from touchline.operators import joins
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -100,3 +102,13 @@ def test_stage_on_odd_rows_and_an_empty_table(spark, sample_dir, fresh_text, sta
         assert result.dtypes == docs.dtypes
         assert_awkward_columns_kept(rows)
     assert stage(spark, docs.limit(0), sample_dir).collect() == []
+
+
+def test_the_line_stage_frees_its_shuffles_when_nothing_can_be_broadcast(spark, sample_dir, prose, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    texts = [f"It was {prose(3000)}" for _ in range(100)]
+    docs = spark.createDataFrame([(n, f"{text}\nMenu") for n, text in enumerate(texts)], "doc_id bigint, text string")
+    before = shuffle_files(spark)
+    result = corpus_pipeline.deduplicate_lines(spark, docs, sample_dir)
+    assert total_size(shuffle_files(spark) - before) < sum(map(len, texts)) / 10
+    assert sorted(result.collect()) == list(enumerate([f"{texts[0]}\nMenu", *texts[1:]]))

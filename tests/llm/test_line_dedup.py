@@ -2,12 +2,12 @@ import math
 import random
 import re
 from collections import Counter
-from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.llm.frames import assert_awkward_columns_kept, column, documents, plan, with_awkward_columns
+from tests.support.disk import shuffle_files, total_size
 from touchline.llm import line_heads
 from touchline.llm.jobs import deduplicated_lines
 from touchline.llm.line_dedup import drop_recurring_lines, recurring_templates
@@ -125,15 +125,11 @@ def test_comparisons_grow_in_proportion_to_unlike_lines_that_share_their_constan
 
 
 def test_no_copy_of_the_texts_stays_in_shuffle_files_when_nothing_can_be_broadcast(spark, prose, monkeypatch):
-    def shuffle_files():
-        return {path for folder in blocks.localDirsString() for path in Path(folder).glob("*/shuffle_*.data")}
-
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     texts = [f"It was {prose(3000)}" for _ in range(100)]
-    before = shuffle_files()
+    before = shuffle_files(spark)
     result = drop_recurring_lines(documents(spark, [f"{text}\nMenu" for text in texts]))
-    assert sum(path.stat().st_size for path in shuffle_files() - before if path.exists()) < sum(map(len, texts)) / 10
+    assert total_size(shuffle_files(spark) - before) < sum(map(len, texts)) / 10
     assert column(result, "text") == texts
 
 

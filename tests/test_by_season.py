@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.match_pages import current_match_pages, match_details
 from tests.support.tables import assert_same, by, only, plan, rows, rows_scanned, run_sql, write_tables
@@ -13,6 +14,7 @@ from touchline.plans.admin.replay import request_log_replay
 from touchline.plans.by_season import FACT_TABLES, by_season, season_facts, store_by_season
 from touchline.plans.forecasts.scoring import match_forecast_refresh
 from touchline.plans.ingest import reload
+from touchline.plans.ingest.top_up import season_top_up
 from touchline.plans.quality.consistency import event_dedupe
 from touchline.plans.quality.repair import catalog_repair
 from touchline.session import together
@@ -183,3 +185,28 @@ def test_partitions_can_be_emptied_or_null_and_their_folders_stay_few(spark, odd
     assert after([1]) == ("bc", 2)
     assert after([None], (None, "e")) == ("be", 3)
     assert after([-3], (-3, "f")) == ("bef", 1)
+
+
+def test_a_top_up_packs_many_seasons_and_changes_still_write_only_their_own(spark, odd, tmp_path, output_dir):
+    first = odd["league_matches"][0]
+    older = [{**first, "match_id": 10**6 + n, "season_id": 10**6 + n, "ext_id": None} for n in range(1_001)]
+    folder = write_tables(tmp_path / "input", {**odd, "league_matches": [*odd["league_matches"], *older]})
+    season_top_up(spark, folder, output_dir)
+    assert len(list(Path(output_dir).glob("league_matches/**/*.parquet"))) < 20
+    assert_same(season_facts(spark, output_dir, "league_matches", 10**6), older[:1])
+
+    warehouse = Warehouse(spark, folder, output_dir)
+    matches = warehouse["league_matches"]
+    corrected = matches.withColumn("home_score", F.expr("if(match_id = 1000000, 77, home_score)"))
+    warehouse.commit(replace=by_season(warehouse, {"league_matches": corrected}))
+    assert_same(spark.read.parquet(warehouse.paths("league_matches")[-1]), [{**older[0], "home_score": 77}])
+    assert_same(warehouse["league_matches"], corrected)
+
+
+def test_packed_seasons_get_their_folders_when_they_are_filed(spark, odd_dir, filed_dir, output_dir, monkeypatch):
+    monkeypatch.setattr("touchline.plans.by_season.MAX_SEASONS_UNPACKED", 1)
+    warehouse = Warehouse(spark, odd_dir, output_dir)
+    warehouse.commit(replace=by_season(warehouse, {name: warehouse[name] for name in FACT_TABLES}))
+    assert not season_files(output_dir)
+    assert_same(store_by_season(spark, odd_dir, output_dir), store_by_season(spark, filed_dir))
+    assert written_since({}, output_dir) == written_since({}, filed_dir)

@@ -210,3 +210,29 @@ def test_packed_seasons_get_their_folders_when_they_are_filed(spark, odd_dir, fi
     assert not season_files(output_dir)
     assert_same(store_by_season(spark, odd_dir, output_dir), store_by_season(spark, filed_dir))
     assert written_since({}, output_dir) == written_since({}, filed_dir)
+
+
+def test_a_first_reload_finds_its_changes_without_scanning_the_seasons_folders(spark, odd_dir, output_dir, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    monkeypatch.setattr(warehouses, "read_partitions", stop)
+    with pytest.raises(InterruptedError):
+        reload.season_reload(spark, odd_dir, output_dir)
+    assert Warehouse(spark, odd_dir, output_dir).progress["season_reload"]["finished"] == ["parse", "reload"]
+
+
+def test_listing_many_folders_takes_no_more_tasks_than_cores(spark, odd_dir, output_dir):
+    context, warehouse = spark.sparkContext, Warehouse(spark, odd_dir, output_dir)
+    n_folders = context.defaultParallelism + 40
+    warehouse.commit(replace={"numbers": Partitions(spark.range(n_folders).selectExpr("id", "id as part"), "part")})
+    context.addJobTag("listing")
+    try:
+        numbers = warehouse["numbers"]
+    finally:
+        context.removeJobTag("listing")
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    (job,) = context._jsc.sc().statusTracker().getJobIdsForTag("listing")
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks <= context.defaultParallelism and numbers.count() == n_folders

@@ -96,7 +96,8 @@ def table_rows(pages: DataFrame, *carried: str) -> DataFrame:
             "columns",
             F.when(header.isNotNull(), F.col("pos") + 1).alias("row_no"),
             _subject_href(F.col("col")).alias("href"),
-            markup.cell_texts(F.col("col")).alias("cells"),
+            # Spark would copy a plain column's expression into the filter, and so take each row apart twice.
+            F.explode(F.array(markup.cell_texts(F.col("col")))).alias("cells"),
             F.when(header.isNull(), NO_TABLE).alias("reject_reason"),
         )
         .filter(header.isNull() | (F.col("cells") != header))

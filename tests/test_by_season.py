@@ -13,6 +13,7 @@ from touchline.plans.admin.patches import match_patch
 from touchline.plans.admin.replay import request_log_replay
 from touchline.plans.by_season import FACT_TABLES, by_season, season_facts, store_by_season
 from touchline.plans.forecasts.scoring import match_forecast_refresh
+from touchline.plans.game.matchday import matchday_refresh
 from touchline.plans.ingest import reload
 from touchline.plans.ingest.top_up import season_top_up
 from touchline.plans.quality.consistency import event_dedupe
@@ -203,6 +204,13 @@ def test_a_top_up_packs_many_seasons_and_changes_still_write_only_their_own(spar
     assert_same(warehouse["league_matches"], corrected)
 
 
+def test_a_matchday_makes_no_folder_for_each_of_many_seasons(spark, odd_dir, output_dir, monkeypatch):
+    monkeypatch.setattr("touchline.plans.by_season.MAX_SEASONS_UNPACKED", 1)
+    assert not matchday_refresh(spark, odd_dir, output_dir).isEmpty()
+    assert not season_files(output_dir)
+    assert all(map(Warehouse(spark, output_dir).is_partitioned, FACT_TABLES[:3]))
+
+
 def test_packed_seasons_get_their_folders_when_they_are_filed(spark, odd_dir, filed_dir, output_dir, monkeypatch):
     monkeypatch.setattr("touchline.plans.by_season.MAX_SEASONS_UNPACKED", 1)
     warehouse = Warehouse(spark, odd_dir, output_dir)

@@ -124,6 +124,28 @@ def test_comparisons_grow_in_proportion_to_unlike_lines_that_share_their_constan
     assert 0 < counts[1000] < 20_000 and counts[2000] < 2.2 * counts[1000]
 
 
+def test_unlike_near_copies_of_one_leaf_are_not_shuffled_pair_by_pair(spark, monkeypatch):
+    compare, n_pairs = line_heads.compare, []
+
+    def counting(pairs, shapes):
+        n_pairs.append(pairs.count())
+        return compare(pairs, shapes)
+
+    def with_copies(length, n_changed):
+        """Made-up lines, each with a copy whose last tokens differ."""
+        lines = random_lines(30, *[10**9] * length)
+        return lines + [(*line[:-n_changed], *[~token for token in line[-n_changed:]]) for line in lines]
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(line_heads, "compare", counting)
+    rows, shapes = shapes_frame(spark, [with_copies(64, 1), with_copies(150, 45)])
+    ranked = sorted(rows, key=lambda row: (row[3], row[1]))
+    heads = {(leaf, hashes[0]): shape for leaf, shape, hashes, _ in ranked}
+    expected = {shape: head for leaf, shape, hashes, _ in rows if (head := heads[leaf, hashes[0]]) != shape}
+    assert dict(line_heads.find_heads(shapes, 0.7).collect()) == expected
+    assert len(expected) == 60 and sum(n_pairs) < len(rows)
+
+
 def test_no_copy_of_the_texts_stays_in_shuffle_files_when_nothing_can_be_broadcast(spark, prose, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     texts = [f"It was {prose(3000)}" for _ in range(100)]

@@ -8,7 +8,8 @@ steps take turns until no cell is left, and neither loses a match:
 - A crowded cell is divided by rare tokens (Bayardo, Ma and Srikant, 2007). Two shapes that differ in at most d places
   have one of their d + 1 rarest tokens in common. That scatters a crowd of unlike lines.
 
-Work grows with the square of a cell only if its lines neither resemble each other nor have any rare tokens.
+Work grows with the square of a cell only if its lines neither resemble each other nor have any rare tokens. Probes
+meet their cell as *sketches* of four bits a token, and only the pairs that these leave possible are compared in full.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ _HASHES_PER_TASK = 5_000_000
 _WORTHWHILE_SHARE = 0.5
 # A row of a broadcast table takes about as much room as this many hashes.
 _HASHES_PER_ROW = 8
+# So many shapes of a cell share a copy of its probes, so that the copies never outweigh the cell.
+_SHAPES_PER_LOT = 2 * MOST_PROBES
+_DIGITS_PER_WORD = 16
+_LAST_BIT_OF_EACH_DIGIT = 0x1111_1111_1111_1111
 
 
 def _max_differences(similarity: float) -> Column:
@@ -40,6 +45,30 @@ def _max_differences(similarity: float) -> Column:
     return F.size("hashes") - F.ceil(similarity * F.size("hashes")).cast("int")
 
 
+def _sketch() -> Column:
+    """The last hex digit of each of the `hashes`, packed into words."""
+
+    def with_digit(digits: Column, token: Column) -> Column:
+        return F.shiftleft(digits, 4).bitwiseOR(token.bitwiseAND(0xF))
+
+    def word(start: Column) -> Column:
+        return F.aggregate(F.slice("hashes", start, _DIGITS_PER_WORD), F.lit(0).cast("bigint"), with_digit)
+
+    return F.transform(F.sequence(F.lit(1), F.size("hashes"), F.lit(_DIGITS_PER_WORD)), word)
+
+
+def _min_differences(sketch: Column, other: Column) -> Column:
+    """In how many places two shapes differ at least, since equal tokens have equal digits."""
+
+    def unequal_digits(word: Column, other_word: Column) -> Column:
+        bits = word.bitwiseXOR(other_word)
+        for shift in (2, 1):
+            bits = bits.bitwiseOR(F.shiftright(bits, shift))
+        return F.bit_count(bits.bitwiseAND(_LAST_BIT_OF_EACH_DIGIT))
+
+    return F.aggregate(F.zip_with(sketch, other, unequal_digits), F.lit(0), lambda total, n: total + n)
+
+
 def shapes_among(shapes: DataFrame, chosen: DataFrame) -> DataFrame:
     """One stored row of `shapes` for each `shape` that is `chosen`."""
     with stored_meanwhile(chosen.select("shape").distinct()) as distinct:
@@ -91,7 +120,7 @@ def compare(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
 
 def _open_cells(waiting: DataFrame) -> DataFrame:
     """The rows of the cells in which a shape might improve on its `best` head, with their `size` and `top` rank."""
-    waiting = waiting.select("cell", "shape", "rank", "best")
+    waiting = waiting.select("cell", "shape", "rank", "best", "sketch", "may_differ")
     cells = waiting.groupBy("cell").agg(
         F.count("*").alias("size"), F.max("rank").alias("top"), F.min("best").alias("least")
     )
@@ -104,15 +133,21 @@ def _probe(waiting: DataFrame, n_probes: int) -> tuple[DataFrame, DataFrame]:
 
     The probes are a cell's highest shapes, which may settle many, and those with the worst heads, which keep it open.
     """
+
+    def is_promising(probe: Column) -> Column:
+        could_gain = (probe.rank > F.col("best")) | (F.col("rank") > probe.best)
+        return could_gain & (_min_differences(F.col("sketch"), probe.sketch) <= F.col("may_differ"))
+
     orders = [F.desc("rank")], ["best", "shape"]
     chosen = union_all(top_within(waiting, ["cell"], order, n_probes, "turn") for order in orders)
-    probes = chosen.groupBy("cell").agg(F.collect_set(F.struct("rank", "best")).alias("probes"))
-    probed = look_up(waiting, probes, ["cell"], spread_by="shape", list_column="probes")
-    promising = F.filter("probes", lambda probe: (probe.rank > F.col("best")) | (F.col("rank") > probe.best))
+    probes = chosen.groupBy("cell").agg(F.collect_set(F.struct("rank", "best", "sketch")).alias("probes"))
+    in_lots = waiting.withColumn("lot", F.pmod("shape", F.ceil(F.col("size") / _SHAPES_PER_LOT)))
+    probed = look_up(in_lots, probes, ["cell"], spread_by="lot", list_column="probes")
+    promising = F.filter("probes", is_promising)
     pairs = probed.select("rank", F.explode(promising.rank).alias("other")).select(
         F.least("rank", "other").shape.alias("shape"), F.greatest("rank", "other").alias("leader")
     )
-    others = probed.filter(~F.array_contains("probes.rank.shape", F.col("shape"))).drop("probes")
+    others = probed.filter(~F.array_contains("probes.rank.shape", F.col("shape"))).drop("probes", "lot")
     return pairs.distinct().withColumn("head", F.col("leader.shape")), others
 
 
@@ -149,7 +184,9 @@ def find_heads(shapes: DataFrame, similarity: float) -> DataFrame:
     `shapes` is stored and has `leaf`, `shape`, `hashes` and `n`. The shapes of a leaf are equally long. Rows may repeat.
     """
     shapes = _not_alone(shapes, similarity)
-    ranked = shapes.selectExpr("leaf as cell", "shape", "struct(n, shape) as rank", "struct(n, shape) as best")
+    sketched = shapes.withColumns({"sketch": _sketch(), "may_differ": _max_differences(similarity)})
+    ranks = "struct(n, shape) as rank", "struct(n, shape) as best"
+    ranked = sketched.selectExpr("leaf as cell", "shape", *ranks, "sketch", "may_differ")
     waiting, n_probes = _open_cells(ranked), FIRST_PROBES
     matches = [ranked.selectExpr("shape", "rank as leader").limit(0)]
     while not waiting.isEmpty():

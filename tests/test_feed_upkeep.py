@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 
 from tests.support.tables import assert_same, by, only, read_tables, rows, run_sql, write_tables
+from touchline.operators import joins
+from touchline.plans.fans import feed_upkeep
 from touchline.plans.fans.relink import feed_relink
 from touchline.plans.game import leaderboard, matchday
 from touchline.plans.game.picks import match_pick_game
@@ -106,3 +108,29 @@ def test_picks_and_settling_add_to_a_current_board(spark, odd_dir, output_dir, s
     assert_same(written["leaderboard"], leaderboard.leaderboard(written["app_users"], written["user_predictions"]))
     written.commit(replace={"user_predictions": written["user_predictions"].limit(1)})
     assert not leaderboard.Board(written).is_stored
+
+
+def test_a_feed_is_joined_once_however_many_tables_it_points_at(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    stored = {
+        "league_matches": [{"match_id": 1, "ext_id": "a"}, {"match_id": 2, "ext_id": "b"}],
+        "teams": [{"team_id": 1, "ext_id": "a"}],
+        "players": [{"player_id": 1, "ext_id": "a"}, {"player_id": 2}],
+    }
+    warehouse = Warehouse(spark, write_tables(tmp_path / "input", stored), output_dir)
+    items = [(1, 1, 1, 1), (2, 1, 1, 1), (3, 1, 1, None), (4, None, None, None), (5, 2, 1, None), (6, None, 1, 2)]
+    schema = ", ".join(f"{column} bigint" for column in ["activity_id", *feed_upkeep.REFERENCES.values()])
+    warehouse.commit(replace={"activity_feed": spark.createDataFrame(items, schema)})
+    reloaded = {
+        name: spark.createDataFrame([(7, "a")], f"{kind}_id bigint, ext_id string") for kind, name in TARGETS.items()
+    }
+    gone = {"league_matches": spark.range(2, 3), "teams": spark.range(0), "players": spark.range(2, 3)}
+    moved = [(1, 7, 7, 7), (2, 7, 7, 7), (3, 7, 7, None), items[3]]
+    for changes, effect, expected in [
+        (feed_upkeep.after_deletion(warehouse, gone), "deleted", items[:4]),
+        (feed_upkeep.after_reload(warehouse, reloaded), "withdrawn", moved),
+    ]:
+        staying, going = changes.replace["activity_feed"], changes.append["activity_feed_removed"]
+        assert staying._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+        assert sorted(staying.collect()) == expected
+        assert sorted(going.collect()) == [(*item, effect) for item in items[4:]]

@@ -32,16 +32,33 @@ class FeedChanges(NamedTuple):
     append: dict[str, DataFrame]
 
 
+def references(items: DataFrame) -> DataFrame:
+    """Each combination of match, team and player that items point at, once.
+
+    All fans' items about one piece of news have the same, so looking these up spares a join of the feed per table.
+    """
+    return items.select(*REFERENCES.values()).distinct()
+
+
+def join_references(items: DataFrame, known: DataFrame, how: str = "inner") -> DataFrame:
+    """Join items to what is `known` about their `references`, among which null equals null."""
+    renamed = {column: f"_{column}" for column in REFERENCES.values()}
+    is_same = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
+    return items.join(known.withColumnsRenamed(renamed), is_same, how).drop(*renamed.values())
+
+
 def _sift(warehouse: Warehouse, effect: str, judge: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> FeedChanges:
     """Let `judge` part each feed into the items that stay and those that go. If none is deleted, it stays as is."""
     changes = FeedChanges({}, {})
     for feed in filter(warehouse.__contains__, FEEDS):
         columns = warehouse[feed].columns
         staying, going = (items.select(*columns) for items in judge(warehouse[feed]))
-        going = materialize(going)
-        if effect != DELETED or not going.isEmpty():
-            changes.replace[feed] = staying
-            changes.append[f"{feed}_removed"] = going.withColumn("effect", F.lit(effect))
+        if effect == DELETED:
+            going = materialize(going)
+            if going.isEmpty():
+                continue
+        changes.replace[feed] = staying
+        changes.append[f"{feed}_removed"] = going.withColumn("effect", F.lit(effect))
     return changes
 
 
@@ -54,10 +71,12 @@ def after_deletion(warehouse: Warehouse, gone: Tables) -> FeedChanges:
     hit = {column: gone[table] for table, column in REFERENCES.items() if table in gone}
 
     def judge(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+        targets = references(items)
         for column, ids in hit.items():
-            items = flag_found(items, column, ids, f"lost_{column}")
+            targets = flag_found(targets, column, ids, f"lost_{column}")
         is_lost = _any([F.col(f"lost_{column}") for column in hit])
-        return items.filter(~is_lost), items.filter(is_lost)
+        lost = lookup_table(targets.filter(is_lost).select(*REFERENCES.values()))
+        return join_references(items, lost, "left_anti"), join_references(items, lost, "left_semi")
 
     return _sift(warehouse, DELETED, judge)
 
@@ -71,11 +90,13 @@ def _relinked(warehouse: Warehouse, tables: Tables, pair: Callable[[DataFrame, D
         return lookup_table(pair(old.toDF("old_id", "ext_id"), new.toDF("new_id", "ext_id")).select("old_id", "new_id"))
 
     def judge(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+        targets = references(items)
         for table, column in REFERENCES.items():
-            items = translate(items, column, successors(table), f"new_{column}")
+            targets = translate(targets, column, successors(table), f"new_{column}")
         moves = {column: F.col(f"new_{column}") for column in REFERENCES.values()}
         is_lost = _any([F.col(column).isNotNull() & new_id.isNull() for column, new_id in moves.items()])
-        return items.filter(~is_lost).withColumns(moves), items.filter(is_lost)
+        found = lookup_table(targets.filter(~is_lost))
+        return join_references(items, found).withColumns(moves), join_references(items, found, "left_anti")
 
     return _sift(warehouse, WITHDRAWN, judge)
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from touchline.operators.joins import translate, union_all
 from touchline.plans.admin.deletes import apply_deletes
 from touchline.plans.fans.feed import as_items, whole_feed
-from touchline.plans.fans.feed_upkeep import BATCH_FEED, REFERENCES
+from touchline.plans.fans.feed_upkeep import BATCH_FEED, REFERENCES, join_references, references
 from touchline.plans.ingest.relinking import RELINKED
 from touchline.plans.ingest.season import ALL_BUT_SEASONS, ingest
 from touchline.plans.stages import Stages, files_fingerprint
 from touchline.sources.schemas import TABLES
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Tables, Warehouse
 
 _ORIGINAL = "feed_relink/original"
@@ -20,10 +21,11 @@ _ORIGINAL = "feed_relink/original"
 
 def _fates(tables: Tables) -> DataFrame:
     """What became of each original item, going by the written feed and the written football tables."""
-    relinked = tables[BATCH_FEED].withColumn("effect", F.lit(RELINKED))
+    targets = references(tables[BATCH_FEED])
     site_ids = {table: f"{column.split('_')[1]}_ext_id" for table, column in REFERENCES.items()}
     for table, name in site_ids.items():
-        relinked = translate(relinked, REFERENCES[table], tables[table].select(*TABLES[table].key, "ext_id"), name)
+        targets = translate(targets, REFERENCES[table], tables[table].select(*TABLES[table].key, "ext_id"), name)
+    relinked = join_references(tables[BATCH_FEED], materialize(targets)).withColumn("effect", F.lit(RELINKED))
     original = tables[_ORIGINAL].select("activity_id", F.col("related_match_id").alias("old_match_id"))
     return (
         union_all([relinked, tables[f"{BATCH_FEED}_removed"]] if f"{BATCH_FEED}_removed" in tables else [relinked])

@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support.tables import by, rows, run_sql, write_file, write_tables
 from touchline.plans.admin.deletes import cascade_delete
 from touchline.sources.warehouse import Warehouse
+from touchline.streaming import read_state
 from touchline.streaming.feed import live_feed, stream_result_feed
 from touchline.streaming.ladder import stream_rank_ladder
 from touchline.streaming.read_state import UNREAD_COUNTS, stream_feed_read_state
@@ -180,3 +181,25 @@ def test_the_running_feed_counts_a_new_result_as_unread_until_it_is_stopped(spar
             pace.until.set()
     assert {row["created_at"]: row["read_at"] for row in rows(state.result())} == {at(0): at(1), at(5): None}
     assert not spark.streams.active
+
+
+def test_only_items_that_a_visit_can_reach_are_sorted_among_the_visits(spark, tmp_path, output_dir, monkeypatch):
+    first_visits, sorted_times = read_state.first_visits, []
+
+    def noting(moments, visits, within):
+        sorted_times.extend(row.at for row in moments.collect())
+        return first_visits(moments, visits, within)
+
+    monkeypatch.setattr(read_state, "first_visits", noting)
+    items = [(hour, fan, at(hour), False) for hour in range(100) for fan in (1, 2)]
+    feed = spark.createDataFrame(items, "activity_id bigint, user_id bigint, created_at timestamp_ntz, is_read boolean")
+    warehouse = Warehouse(spark, str(tmp_path / "input"), output_dir)
+    warehouse.commit(replace={read_state.FEED: feed})
+    visits = spark.createDataFrame([(1, at(50), True), (1, at(52), True)], "user_id long, at timestamp_ntz, v boolean")
+    batch = feed.selectExpr("user_id", "created_at as at", "false as is_visit").union(visits)
+    changes = read_state.read_changes(batch, warehouse, hours=2)
+    assert sorted(changes[read_state.READS].rows.collect()) == [
+        (1, hour, at(visit)) for hour, visit in [(48, 50), (49, 50), (50, 52), (51, 52)]
+    ]
+    assert dict(changes[UNREAD_COUNTS].rows.collect()) == {1: 96, 2: 100}
+    assert sorted(sorted_times) == [at(hour) for hour in range(48, 53)]

@@ -3,7 +3,7 @@
 The site stores no read receipts, so a visit stands in for one: any request that a fan sends. An item is read at its
 fan's first visit after it, unless that comes too long after. Items and visits are two streams, and either may be
 arbitrarily late, which a stream-stream join with its watermarks would not allow. Both are kept in tables instead, and
-a batch looks again at its own fans' items around the times that it brings.
+a batch looks again at its own fans' items around the times that it brings, as far as a visit can reach them.
 """
 
 from __future__ import annotations
@@ -39,6 +39,14 @@ def first_visits(moments: DataFrame, visits: DataFrame, within: Column) -> DataF
     return ahead.filter(~F.col("is_visit") & (F.col("read_at") <= F.col("at") + within)).drop("is_visit")
 
 
+def _in_reach(items: DataFrame, visits: DataFrame, spans: DataFrame, within: Column) -> DataFrame:
+    """The items in their fan's span that lie neither too long before the fan's first visit nor after the last."""
+    visited = visits.groupBy("user_id").agg((F.min("at") - within).alias("earliest"), F.max("at").alias("latest"))
+    bounds = F.greatest("since", "earliest").alias("since"), F.least("until", "latest").alias("until")
+    reach = lookup_table(visited.join(spans, "user_id").select("user_id", *bounds))
+    return materialize(items.join(reach, "user_id").filter("at between since and until").select(*items.columns))
+
+
 def read_changes(batch: DataFrame, warehouse: Warehouse, hours: int) -> Changes:
     """The visits, read times and unread counts that a batch of `user_id`, `at` and `is_visit` brings.
 
@@ -54,8 +62,9 @@ def read_changes(batch: DataFrame, warehouse: Warehouse, hours: int) -> Changes:
     earlier = earlier.filter(F.col("at").between(F.col("since"), F.col("until") + within)).select(*visits.columns)
 
     items = current_items(warehouse, of_fans).selectExpr("user_id", "activity_id", "created_at as at", "read_at as was")
-    in_reach = items.join(spans, "user_id").filter("at between since and until")
-    firsts = first_visits(in_reach.select(*visits.columns), visits.union(earlier), within)
+    all_visits = visits.union(earlier)
+    in_reach = _in_reach(items, all_visits, spans, within)
+    firsts = first_visits(in_reach.select(*visits.columns), all_visits, within)
     reads = materialize(in_reach.join(firsts, visits.columns).filter("not read_at <=> was"))
     tallies = [
         items.selectExpr("user_id", "int(was is null) as unread"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from touchline.functions.features import MATCH_FEATURES
 from touchline.functions.football import AWAY_WIN, HOME_WIN, OUTCOMES, likeliest_outcome
 from touchline.models.boosting import BoostedModel, Boosting
+from touchline.models.estimators import BoostedClassifier
 
 
 class MatchModel(BoostedModel):
@@ -23,7 +24,7 @@ class MatchModel(BoostedModel):
 
     kind = "match"
     labels = OUTCOMES
-    estimator_type = GBTClassifier
+    estimator_type = BoostedClassifier
     ensemble_type = GBTClassificationModel
 
     @classmethod

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.features import SEASON_FEATURES
 from touchline.models.boosting import BoostedModel, Boosting
+from touchline.models.estimators import BoostedRegressor
 
 # Each target with the column of its label.
 TARGETS = {"points": "points", "position": "league_position"}
@@ -18,7 +19,7 @@ class SeasonModel(BoostedModel):
 
     kind = "season"
     labels = tuple(TARGETS)
-    estimator_type = GBTRegressor
+    estimator_type = BoostedRegressor
     ensemble_type = GBTRegressionModel
 
     @classmethod

@@ -15,7 +15,7 @@ from touchline.plans.admin.replay import request_log_replay
 from touchline.plans.fans.audience import approx_team_audience
 from touchline.plans.fans.follows import stored_follows
 from touchline.plans.game import leaderboard, seasons
-from touchline.plans.game.picks import match_pick_game, season_pick_game
+from touchline.plans.game.picks import match_pick_game, score_match_picks, season_pick_game
 from touchline.plans.league.standings import season_table_seed
 from touchline.plans.quality.consistency import event_dedupe
 from touchline.plans.training.features import match_request_features
@@ -167,3 +167,32 @@ def test_replay_equals_serving_the_whole_log_in_order(spark, odd, tmp_path, smal
         assert_same(table, [only(row, table.columns) for row in application.rows(name)])
     follows = spark.createDataFrame(application.rows("user_follows"), TABLES["user_follows"].schema)
     assert_same(stored_follows(written["user_follows"]), stored_follows(follows))
+
+
+def test_the_model_is_not_asked_about_picks_with_fixed_chances(spark, small_models, monkeypatch):
+    asked, score = [], MatchModel.score
+
+    def noting(model, picks):
+        asked.extend(row["request_id"] for row in rows(picks))
+        return score(model, picks)
+
+    def stats(points):
+        return f"struct({points} as points, 5 wins, 5 draws, 5 losses, 20 gf, 20 ga, 0 gd, 1d xg)"
+
+    monkeypatch.setattr(MatchModel, "score", noting)
+    picks = spark.createDataFrame([(1, 41), (2, 40), (3, 20), (4, 19), (5, None)], "request_id long, points int")
+    picks = picks.selectExpr(
+        "request_id",
+        "1L as user_id",
+        "'match_outcome' as prediction_type",
+        "timestamp_ntz'2024-01-01' as received_at",
+        "1L as team_id",
+        "'H' as predicted_outcome",
+        f"{stats('points')} as team_stats",
+        f"{stats(30)} as away_stats",
+    )
+    scored = by("request_id", score_match_picks(ModelFolder(spark, MatchModel, small_models).model(), picks))
+    assert sorted(asked) == [2, 3, 5]
+    assert [scored[key]["overridden"] for key in range(1, 6)] == [True, False, False, True, None]
+    assert [[scored[key][name] for name in PROBABILITIES] for key in (1, 4)] == [[0.85, 0.1, 0.05], [0.05, 0.1, 0.85]]
+    assert all(sum(row[name] for name in PROBABILITIES) == pytest.approx(1) for row in scored.values())

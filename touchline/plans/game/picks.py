@@ -46,10 +46,16 @@ def _as_predictions(scored: DataFrame, *details: str) -> DataFrame:
 
 
 def score_match_picks(model: MatchModel, picks: DataFrame) -> DataFrame:
-    """Match picks as scored predictions. Where one side is far ahead on points, fixed chances replace the model's."""
+    """Match picks, which should be materialized, as scored predictions.
+
+    Where one side is far ahead on points, fixed chances replace the model's, so the model is not asked.
+    """
+    override = mismatch_override(F.col("team_stats.points"), F.col("away_stats.points"))
+    is_mismatch = override["overridden"].eqNullSafe(True)
+    asked = model.score(picks.filter(~is_mismatch).select("*", *sent_match_features()))
     scored = (
-        model.score(picks.select("*", *sent_match_features()))
-        .withColumns(mismatch_override(F.col("team_stats.points"), F.col("away_stats.points")))
+        union_all([asked, picks.filter(is_mismatch)])
+        .withColumns(override)
         .withColumn("model_outcome", likeliest_outcome())
         .withColumn("is_correct", F.col("predicted_outcome") == F.col("model_outcome"))
     )
